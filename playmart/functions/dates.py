@@ -33,6 +33,11 @@ def parse_date(text: Column, formats: Mapping[str, str] = RELEASE_FORMATS) -> Co
     return F.coalesce(*attempts)
 
 
+def date_parts(day: Column | str, prefix: str = "") -> dict[str, Column]:
+    """The date's `year`, `month` and `day` of the month, under prefixed names."""
+    return {f"{prefix}year": F.year(day), f"{prefix}month": F.month(day), f"{prefix}day": F.dayofmonth(day)}
+
+
 def period_number(instant: Column | str, seconds: int) -> Column:
     """Which period of the given length, counted from 1970-01-01 00:00 UTC, holds the instant."""
     return F.floor(F.unix_seconds(instant) / seconds)

@@ -7,6 +7,7 @@ from playmart.functions.dates import parse_date
 from playmart.functions.text import clean_list
 from playmart.operators.cleaning import fill_unknown, placeholders_to_null, zeros_to_null
 from playmart.sources.inputs import read_input
+from playmart.sources.keyed_json import document_entries, game_records
 
 LIST_COLUMNS = ("developers", "publishers", "genres")
 SCORE_COLUMNS = ("metacritic_score", "user_score")
@@ -35,6 +36,16 @@ def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_games(read_input(spark, data_dir, "raw_games"))
 
 
+def clean_documents(documents: DataFrame) -> DataFrame:
+    """The games of keyed JSON documents, cleaned."""
+    return clean_games(game_records(document_entries(documents)))
+
+
+def read_later_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later download, which was landed as JSON documents, cleaned."""
+    return clean_documents(read_input(spark, data_dir, "catalog_files"))
+
+
 def per_genre(games: DataFrame, *columns: Column | str) -> DataFrame:
     """The columns once for each distinct element of the cleaned `genres`, which becomes `genre_name`."""
     return games.select(*columns, F.explode(F.array_distinct("genres")).alias("genre_name"))
@@ -47,4 +58,4 @@ def most_played_first() -> list[Column]:
 
 def with_lists_as_text(games: DataFrame) -> DataFrame:
     """The games with each list's non-null elements joined by `|`, for flat reports."""
-    return games.withColumns({name: F.array_join(name, "|") for name in LIST_COLUMNS})
+    return games.withColumns({name: F.array_join(name, "|") for name in LIST_COLUMNS if name in games.columns})

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.concurrency import map_together
+from playmart.functions.dates import date_parts
 from playmart.functions.numbers import percent_to_fraction
 from playmart.games.catalog import SOURCE_ORDER, per_genre
 from playmart.operators.dimensions import first_seen_keys, look_up_keys, sorted_keys
@@ -56,8 +57,7 @@ def _rows_of(name: str, games: DataFrame, keys: Mapping[str, DataFrame]) -> Data
         case "dim_genres" | "dim_publishers" | "dim_developers":
             return keys[TABLES[name].primary_key[0]]
         case "dim_date":
-            parts = {"release_year": F.year, "release_month": F.month, "release_day": F.dayofmonth}
-            return keys["date_id"].withColumns({column: part("release_date") for column, part in parts.items()})
+            return keys["date_id"].withColumns(date_parts("release_date", prefix="release_"))
         case "bridge_game_genres":
             return look_up_keys(per_genre(games, "game_id"), keys["genre_id"], "genre_name")
         case "fact_game_statistics":

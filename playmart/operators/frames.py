@@ -1,6 +1,6 @@
 """Small helpers for putting plans together."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def row_counts(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """One row for each frame, with its name in the column `label` and its `row_count`."""
+    return union_all(df.agg(F.lit(name).alias(label), F.count("*").alias("row_count")) for name, df in frames.items())
+
+
 def with_parsed(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
 

@@ -41,6 +41,11 @@ def sum_before(value: Column) -> Running:
     return Running(value, F.sum, F.sum, lambda near, far: F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0)))
 
 
+def sum_after(value: Column) -> Running:
+    """The sum over the later rows; 0 if there are none."""
+    return replace(sum_before(value), backwards=True)
+
+
 def max_before(value: Column) -> Running:
     """The greatest value of the earlier rows."""
     return Running(value, F.max, F.max, F.greatest)

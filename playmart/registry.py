@@ -1,5 +1,7 @@
 """The jobs that the command line offers."""
 
+import importlib
+import pkgutil
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -7,10 +9,19 @@ from pyspark.sql import DataFrame
 
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
-JOBS: dict[str, Callable[..., DataFrame]] = {}
+_JOB_PACKAGES = ("playmart.plans", "playmart.streaming", "playmart.models", "playmart.inspection")
+_jobs: dict[str, Callable[..., DataFrame]] = {}
 
 
 def job(function: Job) -> Job:
     """Offer a function of `(spark, data_dir, ...)` as a command; its further parameters become options."""
-    JOBS[function.__name__] = function
+    _jobs[function.__name__] = function
     return function
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job, by name."""
+    for package in map(importlib.import_module, _JOB_PACKAGES):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
+    return dict(sorted(_jobs.items()))

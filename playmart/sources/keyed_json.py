@@ -11,6 +11,7 @@ from playmart.functions.numbers import exact_int, parse_double, parse_id
 from playmart.functions.records import parse_json
 from playmart.operators.frames import with_parsed
 from playmart.operators.ranking import number_rows
+from playmart.storage.scratch import materialize
 
 RECORD_FIELDS = {
     "name": "string",
@@ -34,14 +35,21 @@ _TEXT_IN_PLACE_OF_RECORD = r'("[0-9]++"\s*+:\s*+")(?=[{\\])'
 
 
 def read_document_files(spark: SparkSession, path: str) -> DataFrame:
-    """JSON files as documents `(file_id, body)`, one per file, numbered in path order.
+    """JSON files as documents `(file_id, body)`, with ids that ascend in path order.
 
-    A file is read by one task and must stay below 2 GB; a larger catalogue comes as many files.
+    A file is one document. It is read by one task and must stay below 2 GB, so a larger catalogue
+    comes as many files, or as JSON Lines: if `path` ends in `.jsonl`, each line is a document, and
+    files of any size are split over tasks.
     """
-    content = spark.read.format("binaryFile").load(path)
-    file_ids = number_rows(content.select("path"), ["path"], "file_id")
-    body = F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}"))
-    return content.join(file_ids, "path").select("file_id", body.alias("body"))
+    if path.rstrip("/").endswith(".jsonl"):
+        content = spark.read.text(path).selectExpr("value AS content", "_metadata")
+    else:
+        content = spark.read.format("binaryFile").load(path).select("content", "_metadata")
+    blocks = content.select("content", F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"))
+    body = F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}")).alias("body")
+    documents = materialize(blocks.select(body, "block", F.monotonically_increasing_id().alias("read_no")))
+    file_ids = number_rows(documents.select("block", "read_no"), ["block", "read_no"], "file_id")
+    return documents.join(file_ids.drop("block"), "read_no").select("file_id", "body")
 
 
 def document_entries(documents: DataFrame) -> DataFrame:

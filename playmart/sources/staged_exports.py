@@ -4,7 +4,8 @@ Records of all eight tables lie mixed. They are read in one scan, with each tabl
 looked up by `table_name`, rather than in one scan per table.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,17 +76,25 @@ def typed_records(staged: DataFrame) -> DataFrame:
     return conform(text, COLUMN_TYPES, F.col("malformed"))
 
 
-def exports(staged: DataFrame) -> Iterator[tuple[int, dict[str, DataFrame]]]:
-    """Each export in turn, as the typed records of the tables that it holds.
+@dataclass(frozen=True)
+class StagedExport:
+    """One export: the typed records of the tables that it holds, and how many each has."""
+
+    number: int
+    tables: dict[str, DataFrame]
+    record_counts: dict[str, int]
+
+
+def split_exports(staged: DataFrame) -> list[StagedExport]:
+    """The exports, oldest first.
 
     The text is parsed once, into a folder per export and table, so a load reads only its own records.
     """
     typed = materialize(typed_records(staged).drop("csv_text"), "export_no", "table_name")
-    held = {tuple(row) for row in typed.select("export_no", "table_name").distinct().collect()}
-    for export_no in sorted({export_no for export_no, _ in held}):
-        export = typed.where(F.col("export_no") == export_no)
-        yield export_no, {
-            name: export.where(F.col("table_name") == name).select(*table.columns, "misfit")
-            for name, table in TABLES.items()
-            if (export_no, name) in held
-        }
+    exports: dict[int, StagedExport] = {}
+    for number, name, count in sorted(typed.groupBy("export_no", "table_name").count().collect()):
+        export = exports.setdefault(number, StagedExport(number, {}, {}))
+        records = typed.where(f"export_no = {number} AND table_name = '{name}'")
+        export.tables[name] = records.select(*TABLES[name].columns, "misfit")
+        export.record_counts[name] = count
+    return list(exports.values())

@@ -36,10 +36,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    file_system, hadoop_path = _resolve(spark, path)
-    return file_system.getContentSummary(hadoop_path).getLength()
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and those above it, unless it exists."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.mkdirs(hadoop_path)
 
 
 def new_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from playmart.functions.dates import utc_date
 from playmart.storage import files
 from playmart.storage.scratch import checkpoint
-from playmart.storage.tables import partition_values, read_table, replace_partitions
+from playmart.storage.tables import partition_values, read_partitions, read_table, replace_partitions
 
 DEFAULT_BUCKETS = 8
 
@@ -63,12 +63,14 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        return self._stored().drop(self.partitioning.name)
+        self._complete_last_merge()
+        return read_table(self.spark, self.path, self._schema).drop(self.partitioning.name)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored content of the partitions that `rows` fall into, with the partition column."""
+        self._complete_last_merge()
         touched = partition_values(self._partitioned(rows), self.partitioning.name)
-        return self._stored().where(F.col(self.partitioning.name).isin(touched))
+        return read_partitions(self.spark, self.path, self._schema, self.partitioning.name, touched)
 
     def start_with(self, rows: DataFrame) -> None:
         """Store the first content, unless the table exists already."""
@@ -96,10 +98,6 @@ class MergedTable:
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partitioning.name, self.partitioning.value)
 
-    def _stored(self) -> DataFrame:
-        self._complete_last_merge()
-        return read_table(self.spark, self.path, self._schema)
-
     def _exists(self) -> bool:
         return any(name.startswith("_created-") for name in files.list_names(self.spark, self.path))
 

@@ -11,19 +11,33 @@ from pyspark.sql.types import StructType
 from playmart.storage import files
 
 
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few rows, such as a status report, that needs no Python worker to be read."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = _struct(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a table with its columns in declared order; one that was never written is empty."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = _struct(schema)
     if not files.exists(spark, path):
         return small_frame(spark, [], struct)
-    return spark.read.schema(struct).parquet(path).select(*(f"`{name}`" for name in struct.names))
+    return spark.read.schema(struct).parquet(path).select(*struct.names)
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType | str, column: str, values: Iterable) -> DataFrame:
+    """Read the folders of some date or number values of the partition column, without listing the others."""
+    struct = _struct(schema)
+    folders = sorted({f"{column}={value}" for value in values}.intersection(files.list_names(spark, path)))
+    if not folders:
+        return small_frame(spark, [], struct)
+    reader = spark.read.schema(struct).option("basePath", path)
+    return reader.parquet(*(f"{path}/{folder}" for folder in folders)).select(*struct.names)
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
