@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.games.achievements import achievement_facts, most_played
 from playmart.games.catalog import read_games
 from playmart.games.star import CATALOG_TABLES, build_star, game_measures
+from playmart.operators.frames import row_counts
 from playmart.plans.enrichment import recorded_service
 from playmart.registry import job
 from playmart.sources.lookup_service import URL_TEMPLATE, request_url
-from playmart.warehouse.views import publish_in_session
+from playmart.warehouse.schema import TABLES
+from playmart.warehouse.views import VIEWS, publish_in_session
 
 
 def landed_star(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -31,7 +33,7 @@ def landed_star(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
 @job
 def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the whole star into the dashboard's wide table, with each game's genres in one string."""
-    return publish_in_session(spark, "dashboard_view", landed_star(spark, data_dir, *CATALOG_TABLES, "fact_achievements"))
+    return publish_in_session(spark, "dashboard_view", landed_star(spark, data_dir, *TABLES))
 
 
 @job
@@ -51,3 +53,10 @@ def popularity_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def achievements_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the enriched games by mean achievement completion, beside their statistics."""
     return publish_in_session(spark, "achievements_view", landed_star(spark, data_dir, "dim_games", "fact_achievements"))
+
+
+@job
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all four views to the session's SQL over one shared star, and count their rows."""
+    tables = landed_star(spark, data_dir, *TABLES)
+    return row_counts({name: publish_in_session(spark, name, tables) for name in VIEWS}, "view_name")

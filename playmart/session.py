@@ -14,6 +14,9 @@ DEFAULT_SETTINGS = {
     # the skew join. This keeps the true size of outsized blocks.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loaders and iterative jobs run the same few plans many times; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each column expression makes plans ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
