@@ -1,6 +1,5 @@
 """Models that learn from older releases and then rate every game."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -83,17 +82,16 @@ def suggest_missing_genres(spark: SparkSession, data_dir: str, before_year: int
         .withColumn("has_genre", F.size("genres") > 0)
         .withColumn("in_training", trains_on(F.col("has_genre"), before_year))
     )
-    examples = games.where("in_training").select("words", F.explode("genres").alias("genre"))
-    genre_count = examples.select("genre").distinct().count()
-    if genre_count == 0:
+    genre = F.explode("genres").alias("genre")
+    if games.where("in_training").isEmpty():
         suggested = games.withColumn("suggested_genre", F.lit(None).cast("string"))
     else:
-        stages = [
-            StringIndexer(inputCol="genre", outputCol="label"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=max(_GENRE_MODEL_WEIGHTS // genre_count, 1)),
-            NaiveBayes(rawPredictionCol="", probabilityCol=""),
-        ]
-        genres, vocabulary, classifier = Pipeline(stages=stages).fit(examples).stages
+        genres = StringIndexer(inputCol="genre", outputCol="label").fit(games.where("in_training").select(genre))
+        vocabulary_size = max(_GENRE_MODEL_WEIGHTS // len(genres.labels), 1)
+        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size)
+        games = counter.fit(games.where("in_training")).transform(games)
+        examples = genres.transform(games.where("in_training").select("features", genre))
+        classifier = NaiveBayes(rawPredictionCol="", probabilityCol="").fit(examples)
         names = IndexToString(inputCol="prediction", outputCol="suggested_genre", labels=genres.labels)
-        suggested = names.transform(classifier.transform(vocabulary.transform(games)))
+        suggested = names.transform(classifier.transform(games))
     return suggested.select("game_id", "has_genre", "in_training", "suggested_genre")

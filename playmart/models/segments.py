@@ -31,7 +31,8 @@ def segment_games(spark: SparkSession, data_dir: str, segments: int = 8, seed: i
     measured = read_input(spark, data_dir, "raw_games").where(" AND ".join(f"{axis} >= 0" for axis in AXES))
     points = checkpoint(_standardised(measured.select("game_id", *(F.log1p(axis).alias(axis) for axis in AXES))))
     points = points.withColumn("features", array_to_vector(F.array(*AXES)))
-    if points.isEmpty():
+    # MLlib's k-means needs at least two different points.
+    if points.where(" OR ".join(f"{axis} <> 0" for axis in AXES)).isEmpty():
         assigned = points.withColumn("prediction", F.lit(0))
     else:
         assigned = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points).transform(points)

@@ -1,16 +1,22 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node joins the neighbour with the lowest hash, and the edges are rewritten between
-those leaders. The graph shrinks by a constant factor whatever its shape, so even one long chain takes
-only a logarithmic number of steps, each cheaper than the one before.
+In each step every node draws a hash and joins the lowest draw near it, and the edges are rewritten
+between those leaders. The graph shrinks by a constant factor whatever its shape, so even one long chain
+takes only a logarithmic number of steps. "Near" is a node's neighbours and whatever else it reaches over
+edges in the same task, which cuts short the tail of steps on an already small graph.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.skew import join_back
+from playmart.operators import local_components
+from playmart.operators.skew import join_back, join_lookup
 from playmart.storage.scratch import checkpoint, materialize
 
+# Tasks get that module's code with the job, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(local_components)
+
 
 def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add `component`, which two nodes share exactly if the two-column `edges` connect them."""
@@ -19,18 +25,16 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, seed=len(steps)))
         for end in ("a", "b"):
-            renamed = join_back(edges, leaders.withColumnRenamed("node", end), [end], "degree")
-            edges = renamed.withColumn(end, F.col("leader")).select("a", "b")
-        edges = _simple(edges)
-        steps.append(leaders.select("node", "leader"))
+            edges = join_back(edges, leaders.toDF(end, f"leader_{end}", "degree"), [end], "degree").drop("degree")
+        edges = _simple(edges.selectExpr("leader_a AS a", "leader_b AS b"))
+        steps.append(leaders.drop("degree"))
 
     # Follow the leaders from the last, smallest step back, so that each step is joined only once.
-    labels = None
-    for step in reversed([nodes.withColumn("leader", F.col(node)), *steps]):
-        if labels is not None:
-            followed = step.join(labels.selectExpr("node AS leader", "leader AS _final"), "leader", "left")
-            step = followed.withColumn("leader", F.coalesce("_final", "leader")).select(*step.columns)
-        labels = step
+    *earlier, labels = [nodes.withColumn("leader", F.col(node)), *steps]
+    for step in reversed(earlier):
+        final = materialize(labels.selectExpr("node AS leader", "leader AS _final"))
+        followed = join_lookup(step, final, ["leader"], "left")
+        labels = followed.withColumn("leader", F.coalesce("_final", "leader")).select(*step.columns)
     return labels.withColumnRenamed("leader", "component")
 
 
@@ -40,8 +44,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
-
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("ticket"))
-    return ends.groupBy("node").agg(F.min("ticket")["node"].alias("leader"), F.count("*").alias("degree"))
+    kind = edges.schema["a"].dataType.simpleString()
+    drawn = edges.withColumns({f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    offers = drawn.mapInArrow(local_components.propose_leaders, f"node {kind}, draw bigint, leader {kind}, degree bigint")
+    return offers.groupBy("node").agg(F.min_by("leader", "draw").alias("leader"), F.sum("degree").alias("degree"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.dates import ISO_FORMAT, parse_date
 from playmart.functions.numbers import parse_double, parse_whole
+from playmart.operators.skew import join_lookup
 
 
 def parse_as(text: Column, data_type: str) -> Column:
@@ -38,11 +39,6 @@ def conform(df: DataFrame, types: Mapping[str, str], malformed: Column) -> DataF
     return typed.select(*df.columns, reduce(or_, lost, malformed).alias("misfit"))
 
 
-def any_null(columns: Sequence[str]) -> Column:
-    """Whether a row lacks a value in one of the columns."""
-    return reduce(or_, map(F.isnull, columns))
-
-
 def repeated_values(df: DataFrame, columns: Sequence[str], *details: Column) -> DataFrame:
     """The combinations without a null that several rows hold, with their `record_count` and any further aggregates."""
     groups = df.dropna(subset=list(columns)).groupBy(*columns).agg(F.count("*").alias("record_count"), *details)
@@ -50,8 +46,5 @@ def repeated_values(df: DataFrame, columns: Sequence[str], *details: Column) ->
 
 
 def orphans(children: DataFrame, parents: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The children whose foreign key has no null and is held by no parent.
-
-    Both sides reach the join straight from a shuffle, so adaptive execution splits a hot key's children.
-    """
-    return children.dropna(subset=list(columns)).join(parents.select(*columns), list(columns), "left_anti")
+    """The children whose foreign key has no null and is held by no parent. Parents should not repeat."""
+    return join_lookup(children.dropna(subset=list(columns)), parents.select(*columns), columns, "left_anti")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def overall(df: DataFrame, aggregate: Column) -> Column:
     return df.agg(aggregate).scalar()
 
 
+def any_null(columns: Iterable[str]) -> Column:
+    """Whether a row lacks a value in one of the columns."""
+    return reduce(or_, map(F.isnull, columns))
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or blanks."""
     return F.col(f"`{name.replace('`', '``')}`")

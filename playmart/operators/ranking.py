@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.storage.scratch import checkpoint
+from playmart.storage.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -28,10 +28,10 @@ def sorted_slices(df: DataFrame, order: Order) -> DataFrame:
     """Sort into even slices, and add the slice's number `_slice` and an ascending `_place`.
 
     `order` should have no ties. The cuts between slices come from a sample and may move from one
-    evaluation to the next, so the result is checkpointed.
+    evaluation to the next, so the result is stored.
     """
     in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(in_order.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    return materialize(in_order.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
 
 
 def number_rows(df: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:

@@ -9,36 +9,45 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import MINUTE, period_number
 from playmart.operators.ranking import Order, sorted_slices
 from playmart.operators.skew import hot_keys
+from playmart.storage.scratch import checkpoint
 
-_UNCUT = -(2**63)
+_FIRST_SLICE = -(2**63)
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of `value` over the rows strictly before a row or, if `backwards`, strictly after it."""
+    """An aggregate of `value` over the rows strictly before a row or, if `backwards`, strictly after it.
+
+    `fold` aggregates values in window order, and `join` puts the part from the row's own slice together
+    with that from the others. Where order matters, `pick` chooses the value that stands for a slice.
+    """
 
     value: Column
-    over_rows: Callable[[Column], Column]
-    of_slice: Callable[[Column], Column]
+    fold: Callable[[Column], Column]
     join: Callable[[Column, Column], Column]
+    pick: Callable[[Column, Column], Column] | None = None
     backwards: bool = False
 
-    def window(self, keys: Sequence[str], place: str) -> WindowSpec:
-        order = F.desc(place) if self.backwards else F.asc(place)
-        return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+        window = Window.partitionBy(*keys).orderBy(*map(F.desc if self.backwards else F.asc, order))
+        return self.fold(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    def of_slice(self, order: Sequence[str]) -> Column:
+        if self.pick is None:
+            return self.fold(self.value)
+        return self.pick(self.value, F.when(self.value.isNotNull(), F.struct(*order)))
 
 
 def sum_before(value: Column) -> Running:
     """The sum over the earlier rows; 0 if there are none."""
-    return Running(value, F.sum, F.sum, lambda near, far: F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0)))
+    return Running(value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
 
 def sum_after(value: Column) -> Running:
@@ -48,52 +57,53 @@ def sum_after(value: Column) -> Running:
 
 def max_before(value: Column) -> Running:
     """The greatest value of the earlier rows."""
-    return Running(value, F.max, F.max, F.greatest)
+    return Running(value, F.max, F.greatest)
 
 
 def last_before(value: Column) -> Running:
     """The nearest earlier value that isn't null."""
-    return Running(value, _nearest, partial(_outermost, F.max_by), F.coalesce)
+    return Running(value, _nearest, F.coalesce, pick=F.max_by)
 
 
 def first_after(value: Column) -> Running:
     """The nearest later value that isn't null."""
-    return Running(value, _nearest, partial(_outermost, F.min_by), F.coalesce, backwards=True)
+    return Running(value, _nearest, F.coalesce, pick=F.min_by, backwards=True)
 
 
 def _nearest(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def _outermost(choose: Callable[[Column, Column], Column], value: Column) -> Column:
-    return choose(value, F.when(value.isNotNull(), F.col("_place")))
-
-
 @dataclass(frozen=True)
 class Sequences:
-    """Rows that are ordered within each key and cut into slices. Keys must not be null."""
+    """Rows that are ordered within each key and cut into slices. Keys must not be null.
+
+    `cut_keys` lists the keys that may have several slices; None stands for all.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]
+    order: Sequence[str]
+    cut_keys: DataFrame | None = None
 
     @classmethod
     def by_order(cls, df: DataFrame, keys: Sequence[str], order: Order) -> Sequences:
         """Cut by a global sort, which gives even slices for any keys, or none, and any order without ties."""
-        return cls(sorted_slices(df, [*keys, *order]), keys)
+        return cls(sorted_slices(df, [*keys, *order]), keys, ["_place"])
 
     @classmethod
     def by_time(
         cls, df: DataFrame, key: str, order: Sequence[str], key_sample: DataFrame, slice_seconds: int = 10 * MINUTE
     ) -> Sequences:
-        """Cut only the hot keys, into spans of time, which spares a large feed the sort and the checkpoint.
+        """Cut only the hot keys, into spans of time, which spares a large feed the stored global sort.
 
         `order` starts with a timestamp, null for "before all others". Hot keys are counted in
         `key_sample`, usually the feed's raw table; it affects the balance but never the result.
         """
-        hot = hot_keys(key_sample.groupBy(key).count(), [key], "count")
-        span = F.coalesce(period_number(order[0], slice_seconds), F.lit(_UNCUT + 1))
-        cuts = {"_slice": F.when(F.col("_shards").isNull(), _UNCUT).otherwise(span), "_place": F.struct(*order)}
-        return cls(df.join(hot, key, "left").withColumns(cuts).drop("_shards"), [key])
+        hot = F.broadcast(checkpoint(hot_keys(key_sample.groupBy(key).count(), [key], "count")))
+        span = F.when(F.isnotnull("_shards"), period_number(order[0], slice_seconds))
+        sliced = df.join(hot, key, "left").withColumn("_slice", F.coalesce(span, F.lit(_FIRST_SLICE)))
+        return cls(sliced.drop("_shards"), [key], order, hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -107,16 +117,13 @@ class Sequences:
     def scan(self, **columns: Running) -> Sequences:
         """Add running aggregates under the given names."""
         slice_keys = [*self.keys, "_slice"]
-        summaries = (
-            self.sliced.where(F.col("_slice") != _UNCUT)
-            .groupBy(*slice_keys)
-            .agg(*(running.of_slice(running.value).alias(name) for name, running in columns.items()))
-        )
         near, far, joined = {}, {}, {}
         for name, running in columns.items():
-            near[name] = running.over_rows(running.value).over(running.window(slice_keys, "_place"))
-            far[f"_far_{name}"] = running.over_rows(F.col(name)).over(running.window(self.keys, "_slice"))
+            near[name] = running.over(running.value, slice_keys, self.order)
+            far[f"_far_{name}"] = running.over(F.col(name), self.keys, ["_slice"])
             joined[name] = running.join(F.col(name), F.col(f"_far_{name}"))
-        carried = summaries.withColumns(far).drop(*columns)
+        cut = self.sliced if self.cut_keys is None else self.sliced.join(self.cut_keys, list(self.keys), "left_semi")
+        summaries = cut.groupBy(*slice_keys).agg(*(each.of_slice(self.order).alias(name) for name, each in columns.items()))
+        carried = summaries.withColumns(far).drop(*columns).dropna("all", subset=list(far))
         scanned = self.sliced.withColumns(near).join(carried, slice_keys, "left")
         return replace(self, sliced=scanned.withColumns(joined).drop(*far))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.skew import join_back
+from playmart.session import shuffle_partitions
 from playmart.storage.scratch import materialize
 
 
@@ -15,7 +16,9 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     place are one edit from each other, so linking each to the first connects them.
     """
     texts = texts.toDF("text")
-    stubs = texts.where("text <> ''").selectExpr("text", "explode(sequence(1, length(text))) AS place")
+    # Each text becomes many stubs, so the texts are spread out before they grow.
+    spread = texts.where("text <> ''").repartition(shuffle_partitions(texts.sparkSession), "text")
+    stubs = spread.selectExpr("text", "explode(sequence(1, length(text))) AS place")
     stubs = stubs.withColumn("stub", F.expr("overlay(text, '', place, 1)"))
     insertions = stubs.join(texts.toDF("stub"), "stub", "left_semi").select("text", "stub")
     families = stubs.groupBy("stub", "place").agg(F.min("text").alias("first"), F.count("*").alias("size"))

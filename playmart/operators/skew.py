@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import overall
+from playmart.operators.frames import any_null, overall
 from playmart.session import shuffle_partitions
 
 # A key is hot if it alone would fill more than a quarter of an even shuffle partition.
@@ -16,11 +16,11 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """The keys too large for one task, each with `_shards`, the number of pieces to cut it into.
 
     `sizes` has one row per key. Each hot key holds more than 1/(4P) of the total, for P shuffle
-    partitions, so the result has fewer than 4P rows at any scale and is marked for broadcast.
+    partitions, so the result has fewer than 4P rows at any scale and is safe to broadcast.
     """
     pieces = _HOT_KEYS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
     shards = F.ceil(F.try_divide(size, overall(sizes, F.sum(size))) * pieces)
-    return F.broadcast(sizes.select(*keys, shards.alias("_shards")).where("_shards > 1"))
+    return sizes.select(*keys, shards.alias("_shards")).where("_shards > 1")
 
 
 def will_be_broadcast(df: DataFrame) -> bool:
@@ -29,18 +29,32 @@ def will_be_broadcast(df: DataFrame) -> bool:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
-    """Attach a stored summary, with one row per key, to the rows that it was computed from.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_sample: DataFrame | None = None
+) -> DataFrame:
+    """Join rows that may have hot keys to a lookup with one row per key; `how` is inner or any left join.
 
-    `size` names the summary's count of each key's rows. A small summary is left for Spark to
-    broadcast. Beyond that size the join is salted: a hot key's rows are dealt over several shards,
-    and its one summary row is repeated for each.
+    A small lookup is left for Spark to broadcast. Beyond that size the join is salted: a hot key's rows
+    are dealt over several shards by their hash, and its one lookup row is repeated for each. Hot keys
+    are counted in `rows`, or in `key_sample` if that is cheaper to scan; they never affect the result.
     """
-    keys = list(keys)
+    if will_be_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
+    counted = (rows if key_sample is None else key_sample).groupBy(*keys).count()
+    return _salted_join(rows, lookup, list(keys), how, hot_keys(counted, keys, "count"))
+
+
+def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
+    """`join_lookup` for a stored summary of the rows themselves, whose column `size` already counts them."""
     if will_be_broadcast(summary):
-        return rows.join(summary, keys, how)
-    hot = hot_keys(summary, keys, size)
-    shards = F.coalesce("_shards", F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("_shard", F.pmod(F.xxhash64(*rows.columns), shards))
-    repeated = summary.join(hot, keys, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        return rows.join(summary, list(keys), how)
+    return _salted_join(rows, summary, list(keys), how, hot_keys(summary, keys, size))
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:
+    hot, shards = F.broadcast(hot), F.coalesce("_shards", F.lit(1))
+    # Rows with a null key match nothing, so they may go anywhere.
+    row_shards = F.when(any_null(keys), shuffle_partitions(rows.sparkSession) * _HOT_KEYS_PER_PARTITION).otherwise(shards)
+    dealt = rows.join(hot, keys, "left").withColumn("_shard", F.pmod(F.xxhash64(*rows.columns), row_shards))
+    repeated = lookup.join(hot, keys, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     return dealt.drop("_shards").join(repeated.drop("_shards"), [*keys, "_shard"], how).drop("_shard")

@@ -140,7 +140,7 @@ def find_sales(updates: DataFrame) -> DataFrame:
     The updates of one sale are those that have the same next update without a discount.
     """
     states = last_updates(updates.select("game_id", *UPDATE_ORDER, "delisted", "discount"), "changed_at")
-    ends = Sequences.by_order(states, ["game_id"], ["changed_at"]).scan(
+    ends = Sequences.by_time(states, "game_id", ["changed_at"], key_sample=updates).scan(
         sale_end=first_after(F.when(~on_sale(), F.col("changed_at")))
     )
     runs = ends.rows.where(on_sale()).groupBy("game_id", "sale_end")

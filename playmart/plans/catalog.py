@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import run_together
 from playmart.games.catalog import LIST_COLUMNS, SCORE_COLUMNS, clean_documents, read_games, with_lists_as_text
-from playmart.games.star import CATALOG_TABLES, build_star
+from playmart.games.star import CATALOG_TABLES, FACT_KEYS, build_star
+from playmart.operators.skew import join_lookup
 from playmart.registry import job
 from playmart.sources.csv_files import read_own_csv, write_csv_tables
 from playmart.sources.inputs import read_input
@@ -113,11 +114,11 @@ def catalog_to_star(
     stage_star(read_documents(spark, data_dir, json_path), folder)
     staged = {name: read_own_csv(spark, folder, TABLES[name]) for name in CATALOG_TABLES}
     genre_ids = F.array_join(F.sort_array(F.collect_list("genre_id")).cast("array<string>"), ",")
-    games = staged["fact_game_statistics"].join(
-        staged["bridge_game_genres"].groupBy("game_id").agg(genre_ids.alias("genre_ids")), "game_id", "left"
-    )
-    for key, dimension in TABLES["fact_game_statistics"].foreign_keys.items():
-        games = games.join(staged[dimension], key, "left")
+    games = fact = staged["fact_game_statistics"]
+    for key in FACT_KEYS:
+        games = join_lookup(games, staged[TABLES["fact_game_statistics"].foreign_keys[key]], [key], "left", key_sample=fact)
+    genres = staged["bridge_game_genres"].groupBy("game_id").agg(genre_ids.alias("genre_ids"))
+    games = games.join(staged["dim_games"], "game_id").join(genres, "game_id")
     return games.select(
         *TABLES["dim_games"].columns,
         *TABLES["dim_developers"].columns,

@@ -11,7 +11,7 @@ from playmart.games.catalog import SOURCE_ORDER, read_games
 from playmart.operators.cleaning import fill_unknown, placeholders_to_null
 from playmart.operators.frames import overall, with_parsed
 from playmart.operators.profiling import drop_sparse_columns, missing_values, numeric_summary, unknown_values
-from playmart.operators.skew import join_back
+from playmart.operators.skew import join_back, join_lookup
 from playmart.registry import job
 from playmart.sources.inputs import read_as_stored, read_input
 from playmart.storage.scratch import materialize, output_folder
@@ -87,7 +87,7 @@ def audit_csv_edition(spark: SparkSession, data_dir: str, output_dir: str | None
         "line_id", parse_id(game_id).alias("game_id"), name.alias("csv_name"), price.try_cast("double").alias("csv_price")
     )
     games = read_input(spark, data_dir, "raw_games").selectExpr("game_id", "name", "price", "true AS known")
-    compared = readable.join(games, "game_id", "left").selectExpr(
+    compared = join_lookup(readable, games, ["game_id"], "left").selectExpr(
         "line_id",
         "game_id",
         """CASE WHEN known IS NULL THEN 'unknown_game'

@@ -103,7 +103,8 @@ def sync_genre_bridge(
 ) -> DataFrame:
     """Bring the stored `genre_links` up to date with each game's last update, and list the links that changed.
 
-    A deleted link keeps its row with `linked` false, and every row notes the update that decided it.
+    A deleted link keeps its row with `linked` false. One further row per game, without a genre, notes the
+    update that the game is synced to, so that an older one that arrives late changes nothing.
     """
     link = ["game_id", "genre_name"]
     table = MergedTable(
@@ -117,16 +118,21 @@ def sync_genre_bridge(
     table.start_with(per_genre(catalog, "game_id", F.lit(True).alias("linked"), *UPDATE_ORDER))
 
     updates = last_updates(read_input(spark, data_dir, "game_updates").select("game_id", *UPDATE_ORDER, "delisted", "genres"))
-    stored = table.read().where("linked").groupBy("game_id").agg(F.collect_list("genre_name").alias("stored"))
+    revision = F.struct(*UPDATE_ORDER)
+    old = F.collect_list(F.when(F.col("linked"), F.col("genre_name"))).alias("old")
+    stored = table.read().groupBy("game_id").agg(old, F.max(revision).alias("synced"))
     nothing = F.array().cast("array<string>")
-    sides = updates.join(stored, "game_id", "left").withColumns(
-        {"old": F.coalesce("stored", nothing), "new": F.when(F.col("delisted"), nothing).otherwise(clean_list("genres"))}
+    touched = F.concat(F.array_except("new", "old"), F.array_except("old", "new"), F.array(F.lit(None)))
+    changes = checkpoint(
+        updates.join(stored, "game_id", "left")
+        .where(F.isnull("synced") | (revision > F.col("synced")))
+        .withColumn("old", F.coalesce("old", nothing))
+        .withColumn("new", F.when(F.col("delisted"), nothing).otherwise(clean_list("genres")))
+        .withColumn("genre_name", F.explode(touched))
+        .selectExpr(*link, "array_contains(new, genre_name) IS TRUE AS linked", *UPDATE_ORDER)
     )
-    changed = F.concat(F.array_except("new", "old"), F.array_except("old", "new"))
-    changes = sides.withColumn("genre_name", F.explode(changed))
-    changes = checkpoint(changes.selectExpr(*link, "array_contains(new, genre_name) AS linked", *UPDATE_ORDER))
     table.merge(changes)
-    return changes.selectExpr(*link, "IF(linked, 'insert', 'delete') AS change_type")
+    return changes.dropna(subset=link).selectExpr(*link, "IF(linked, 'insert', 'delete') AS change_type")
 
 
 @job
@@ -135,7 +141,7 @@ def price_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
     terms = ("delisted", "price", "discount")
     updates = read_input(spark, data_dir, "game_updates").select("game_id", *UPDATE_ORDER, *terms)
     versions = (
-        Sequences.by_order(last_updates(updates, "changed_at"), ["game_id"], ["changed_at"])
+        Sequences.by_time(last_updates(updates, "changed_at"), "game_id", ["changed_at"], key_sample=updates)
         .scan(previous=last_before(F.struct(*terms)))
         .where(~F.struct(*terms).eqNullSafe(F.col("previous")))
         .scan(earlier=sum_before(F.lit(1)), valid_to=first_after(F.col("changed_at")))

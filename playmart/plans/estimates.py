@@ -7,6 +7,7 @@ from playmart.functions.dates import utc_date
 from playmart.functions.text import known_names
 from playmart.games.catalog import per_genre, read_games
 from playmart.games.feeds import on_sale, unique_readings
+from playmart.operators.skew import join_lookup
 from playmart.registry import job
 from playmart.sources.inputs import read_input
 from playmart.storage.scratch import output_folder
@@ -34,7 +35,8 @@ def approx_developers_per_genre(spark: SparkSession, data_dir: str) -> DataFrame
 @job
 def approx_player_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the typical and the extreme player counts of each genre, over all polls."""
-    readings = unique_readings(read_input(spark, data_dir, "player_counts")).join(read_games(spark, data_dir), "game_id")
+    polls, games = read_input(spark, data_dir, "player_counts"), read_games(spark, data_dir).select("game_id", "genres")
+    readings = join_lookup(unique_readings(polls).drop("observed_at"), games, ["game_id"], key_sample=polls)
     quantiles = F.percentile_approx("player_count", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("at")
     genres = per_genre(readings, "player_count").groupBy("genre_name").agg(F.count("*").alias("reading_count"), quantiles)
     return genres.selectExpr("genre_name", "reading_count", "at[0] AS p50_players", "at[1] AS p90_players", "at[2] AS p99_players")

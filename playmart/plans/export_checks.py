@@ -121,6 +121,6 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     children = records.select(*RECORD_IDENTITY, F.inline(by_table(pointers))).where("id IS NOT NULL")
     children = children.join(materialize(parent_exports), ["export_no", "parent_table"])
-    missing = orphans(children, parents, ["parent_table", "parent_export", "id"])
+    missing = orphans(children, parents.distinct(), ["parent_table", "parent_export", "id"])
     missing = missing.unionByName(children.where("parent_export IS NULL"))
     return missing.selectExpr(*RECORD_IDENTITY, "column_name", "parent_table", "id AS missing_id")

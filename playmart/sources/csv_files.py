@@ -14,7 +14,14 @@ from playmart.operators.constraints import conform
 from playmart.storage import files
 from playmart.warehouse.schema import TABLES, Table
 
-DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {
+    "header": True,
+    "escape": '"',
+    # By default this is NUL, which would then vanish before a quote.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # A file with line breaks inside its fields is read by one task, so files are kept to a moderate size.
 _RECORDS_PER_FILE = 1_000_000

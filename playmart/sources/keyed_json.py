@@ -31,7 +31,7 @@ RECORD_FIELDS = {
 }
 
 # The opening quote of a text value under a numeric key, where that text could pass for an object.
-_TEXT_IN_PLACE_OF_RECORD = r'("[0-9]++"\s*+:\s*+")(?=[{\\])'
+_TEXT_IN_PLACE_OF_RECORD = r'("[0-9]++"\s*+:\s*+")(?=\{)'
 
 
 def read_document_files(spark: SparkSession, path: str) -> DataFrame:
@@ -59,8 +59,9 @@ def document_entries(documents: DataFrame) -> DataFrame:
     `reason` for setting the row aside, which is null for a good entry.
     """
     # Read as text, the object {} and the string "{}" look alike. A leading blank tells them apart.
-    marked = F.regexp_replace("body", _TEXT_IN_PLACE_OF_RECORD, "$1 ")
-    whole_document = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.col("body").alias("value")))
+    body = F.col("body")
+    marked = F.when(body.contains('"{'), F.regexp_replace(body, _TEXT_IN_PLACE_OF_RECORD, "$1 ")).otherwise(body)
+    whole_document = F.array(F.struct(F.lit(None).cast("string").alias("key"), body.alias("value")))
     entries = F.coalesce(F.map_entries(parse_json(marked, "map<string, string>")), whole_document)
     rows = documents.select("file_id", F.posexplode(entries).alias("place", "entry")).select(
         "file_id", "place", "entry.key", parse_id(F.col("entry.key")).alias("game_id"), F.col("entry.value").alias("record")

@@ -63,8 +63,9 @@ class RecordedService:
     batch_size: int | None = None
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        asked = self.responses.join(requests.select("game_id"), "game_id", "left_semi")
-        return requests.join(last_answers(asked), "game_id", "left").selectExpr(
+        # Where the requests are few, Catalyst moves this semi join below the aggregation.
+        answers = last_answers(self.responses).join(requests.select("game_id"), "game_id", "left_semi")
+        return requests.join(answers, "game_id", "left").selectExpr(
             "game_id", "url", "status", "body", "IF(response_id IS NULL, 'no answer', error) AS error"
         )
 

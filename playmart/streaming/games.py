@@ -9,10 +9,10 @@ from playmart.games.achievements import ANSWER_ORDER, last_answers, not_throttle
 from playmart.games.feeds import UPDATE_ORDER, as_first_updates, last_updates
 from playmart.games.totals import SUBTOTAL_SCHEMA, subtotals, totals
 from playmart.operators.cleaning import fill_unknown, placeholders_to_null
-from playmart.operators.constraints import orphans
 from playmart.operators.ranking import latest
+from playmart.operators.skew import join_lookup
 from playmart.registry import job
-from playmart.sources.inputs import read_input, stream_input
+from playmart.sources.inputs import SCHEMAS, read_input, stream_input
 from playmart.sources.keyed_json import document_entries, game_records, rejected_entries
 from playmart.storage import files
 from playmart.storage.merged_table import DEFAULT_BUCKETS, MergedTable, by_bucket
@@ -22,9 +22,8 @@ from playmart.streaming.runner import run_stream
 from playmart.warehouse.schema import TABLES
 
 
-def _quarantine(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Store rejected rows in the batch's own folder, which a replay overwrites."""
-    replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), path, "batch_id")
+def _once_each(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
 
 
 @job
@@ -49,6 +48,8 @@ def stream_catalog_files(
         by_bucket("game_id", buckets),
         combine=lambda rows: latest(rows, ["game_id"], ["file_id"]),
     )
+    rejected = "file_id bigint, key string, text string, reason string"
+    quarantine = MergedTable(spark, f"{path}_quarantine", rejected, by_bucket("file_id", buckets), _once_each)
 
     def take(documents: DataFrame, batch_id: int) -> None:
         entries = checkpoint(document_entries(documents))
@@ -56,7 +57,7 @@ def stream_catalog_files(
         run_together(
             spark,
             lambda: table.merge(games, batch_id),
-            lambda: _quarantine(rejected_entries(entries), f"{path}_quarantine", batch_id),
+            lambda: quarantine.merge(rejected_entries(entries), batch_id),
         )
 
     run_stream(stream_input(spark, data_dir, "catalog_files", files_per_batch), take, f"{path}_progress", poll_seconds)
@@ -79,15 +80,17 @@ def stream_achievement_scores(
     path = f"{output_folder(spark, output_dir)}/live_achievements"
     schema = "game_id bigint, avg_ach_pct double, response_id bigint, fetched_at timestamp"
     table = MergedTable(spark, path, schema, by_bucket("game_id", buckets), combine=last_answers)
+    rejected = f"{SCHEMAS['api_responses']}, reason string"
+    quarantine = MergedTable(spark, f"{path}_quarantine", rejected, by_bucket("response_id", buckets), _once_each)
 
     def take(answers: DataFrame, batch_id: int) -> None:
-        games = read_input(spark, data_dir, "raw_games")
-        scores = with_scores(last_answers(answers).join(games.select("game_id"), "game_id"))
-        strays = orphans(answers, games, ["game_id"]).distinct().withColumn("reason", F.lit("unknown_game"))
+        games = read_input(spark, data_dir, "raw_games").select("game_id")
+        scores = with_scores(last_answers(answers).join(games, "game_id"))
+        strays = join_lookup(answers.distinct(), games, ["game_id"], "left_anti", key_sample=answers)
         run_together(
             spark,
             lambda: table.merge(scores.select("game_id", "avg_ach_pct", *ANSWER_ORDER), batch_id),
-            lambda: _quarantine(strays, f"{path}_quarantine", batch_id),
+            lambda: quarantine.merge(strays.withColumn("reason", F.lit("unknown_game")), batch_id),
         )
 
     feed = not_throttled(stream_input(spark, data_dir, "api_responses", files_per_batch))

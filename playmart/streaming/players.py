@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playmart.concurrency import run_together
 from playmart.functions.dates import HOUR, period_number, period_start, seconds_between, utc_date
 from playmart.games.feeds import valid_readings
+from playmart.operators.skew import join_lookup
 from playmart.registry import job
 from playmart.sources.inputs import SCHEMAS, read_input, stream_input
 from playmart.storage.merged_table import DEFAULT_BUCKETS, MergedTable, by_bucket, by_day
@@ -40,7 +41,8 @@ def stream_land_player_counts(
         days = partition_values(readings, "stat_date")
         fresh = quarantine.unseen(landed.unseen(readings.distinct(), days, batch_id), days, batch_id)
         games = read_input(spark, data_dir, "raw_games").selectExpr("game_id", "true AS known")
-        judged = checkpoint(fresh.join(games, "game_id", "left").withColumn("outcome", F.expr(outcome)).drop("known"))
+        matched = join_lookup(fresh, games, ["game_id"], "left", key_sample=readings)
+        judged = checkpoint(matched.withColumn("outcome", F.expr(outcome)).drop("known"))
         run_together(
             spark,
             lambda: landed.store(judged.where("outcome = 'landed'"), batch_id),

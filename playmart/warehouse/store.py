@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,7 +70,7 @@ class Warehouse:
 
     def _create_if_absent(self) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_literal(self.folder)}")
-        location = self.spark.catalog.getDatabase(self.database).locationUri
+        location = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
         if files.qualified(self.spark, location) != self.folder:
             raise ValueError(f"The database {self.database} lies in {location}, not in {self.folder}")
         for name, table in TABLES.items():

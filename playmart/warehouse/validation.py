@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.constraints import any_null, orphans, repeated_values
-from playmart.operators.frames import union_all
+from playmart.operators.constraints import orphans, repeated_values
+from playmart.operators.frames import any_null, union_all
 from playmart.warehouse.schema import Table
 
-# How often each kind of violation occurs in one table.
+# For each kind of violation in one table, the number of records or distinct values that commit it.
 Problems = dict[str, int]
 
 
@@ -39,6 +39,7 @@ def find_problems(
     if table.unique_name:
         found.append((repeated_values(together, [table.unique_name]), F.lit("repeated_name")))
     for column, parent in table.foreign_keys.items():
-        found.append((orphans(records, parents[parent], [column]), F.lit(f"unknown_{column}")))
+        unknown = records.select(column).dropna().distinct().join(parents[parent], column, "left_anti")
+        found.append((unknown, F.lit(f"unknown_{column}")))
     violations = union_all(rows.select(problem.alias("problem")) for rows, problem in found)
     return dict(sorted(violations.groupBy("problem").count().collect()))

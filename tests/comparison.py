@@ -75,3 +75,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, statement: str)
         columns = [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
         assert result.dtypes == columns, f"found {result.dtypes}, expected {columns}"
         assert_rows(result, rows_of(expected.to_arrow_table()))
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The plan as text; after an action on `df` it includes what adaptive execution changed."""
+    return df._jdf.queryExecution().executedPlan().toString()
