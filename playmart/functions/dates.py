@@ -1,6 +1,7 @@
 """Date parsing, and UTC calendar arithmetic that ignores the session's time zone."""
 
 from collections.abc import Mapping
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,6 +54,14 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 
+def on_utc_day(instant: str, day: str | None) -> Column:
+    """Whether the instant falls on the ISO date, if one is given. As a plain range, this reaches a Parquet scan."""
+    if day is None:
+        return F.lit(True)
+    start = datetime.combine(date.fromisoformat(day), time.min, UTC)
+    return (F.col(instant) >= start) & (F.col(instant) < start + timedelta(days=1))
+
+
 def monday_of(day: Column) -> Column:
     """The Monday that starts the day's week."""
     return F.date_sub(day, F.weekday(day))

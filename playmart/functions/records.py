@@ -10,22 +10,20 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def csv_fields(record: Column) -> Column:
-    """A record's fields without their quoting. Backslashes and padding are plain text.
+    """A record's fields without their quoting; an empty one is null. Backslashes and padding are plain text.
 
     Unlike `from_csv`, this shows how many fields there really are.
     """
 
-    def unquoted(field: Column) -> Column:
+    def value(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+        is_quoted = field.startswith('"') & field.endswith('"')
+        return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
 
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_FIELD))
-    return F.when(record.contains('"'), F.transform(quoted, unquoted)).otherwise(F.split(record, ","))
-
-
-def csv_value(field: Column) -> Column:
-    """A field's value: its text, or null if it is empty."""
-    return F.when(field != "", field)
+    padded = F.concat(F.lit(","), record, F.lit(","))
+    is_plain = ~record.contains('"') & ~padded.contains(",,")
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_FIELD))
+    return F.when(is_plain, F.split(record, ",")).otherwise(F.transform(fields, value))
 
 
 def parse_json(text: Column, schema: str) -> Column:

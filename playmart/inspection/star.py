@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from playmart.games.catalog import SCORE_COLUMNS, SOURCE_ORDER, per_genre, read_games, read_later_games
 from playmart.operators.dimensions import first_appearances, first_seen_keys, sorted_keys
 from playmart.operators.ranking import number_rows
+from playmart.operators.skew import join_lookup
 from playmart.plans.views import landed_star
 from playmart.registry import job
 from playmart.sources.staged_exports import read_staged
+from playmart.storage.scratch import materialize
 from playmart.warehouse.merging import merge_records
 
 
@@ -21,37 +23,35 @@ def _credits(spark: SparkSession, data_dir: str) -> DataFrame:
 def later_publisher_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each game of the later download its publisher's existing key; null marks a new publisher."""
     publishers = landed_star(spark, data_dir, "dim_publishers")["dim_publishers"]
-    games = read_later_games(spark, data_dir).join(publishers, "publisher_name", "left")
-    return games.select("game_id", "publisher_name", "publisher_id")
+    games = materialize(read_later_games(spark, data_dir).select("game_id", "publisher_name"))
+    return join_lookup(games, publishers, ["publisher_name"], "left").select(*games.columns, "publisher_id")
 
 
 @job
 def dashboard_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the games that survive the joins to all three keyed dimensions, and so reach the dashboard."""
-    star = landed_star(spark, data_dir, "fact_game_statistics", "dim_developers", "dim_publishers", "dim_date")
-    return (
-        star["fact_game_statistics"]
-        .join(star["dim_date"], "date_id")
-        .join(star["dim_developers"], "developer_id")
-        .join(star["dim_publishers"], "publisher_id")
-        .select("game_id", "developer_name", "publisher_name", "release_date")
-    )
+    dimensions = {"date_id": "dim_date", "developer_id": "dim_developers", "publisher_id": "dim_publishers"}
+    star = landed_star(spark, data_dir, "fact_game_statistics", *dimensions.values())
+    games = fact = materialize(star["fact_game_statistics"].select("game_id", *dimensions))
+    for key, dimension in dimensions.items():
+        games = join_lookup(games, star[dimension], [key], key_sample=fact)
+    return games.select("game_id", "developer_name", "publisher_name", "release_date")
 
 
 @job
 def genre_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each genre's games with the price and peak that the genre view adds up."""
     star = landed_star(spark, data_dir, "dim_genres", "bridge_game_genres")
-    members = star["bridge_game_genres"].join(star["dim_genres"], "genre_id").join(star["fact_game_statistics"], "game_id")
-    return members.select("genre_name", "game_id", "price", "peak_ccu")
+    members = join_lookup(star["bridge_game_genres"], star["dim_genres"], ["genre_id"])
+    return members.join(star["fact_game_statistics"], "game_id").select("genre_name", "game_id", "price", "peak_ccu")
 
 
 @job
 def exported_game_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the genres of every game in the merged exports; a game without any has one row with null."""
     tables = merge_records(read_staged(spark, data_dir, "dim_games", "dim_genres", "bridge_game_genres")).tables
-    links = tables["dim_games"].join(tables["bridge_game_genres"], "game_id", "left")
-    return links.join(tables["dim_genres"], "genre_id", "left").select("game_id", "name", "genre_name")
+    links = join_lookup(tables["bridge_game_genres"], tables["dim_genres"], ["genre_id"], "left")
+    return tables["dim_games"].join(links, "game_id", "left").select("game_id", "name", "genre_name")
 
 
 @job

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from playmart.functions.dates import MINUTE, period_number
 from playmart.operators.ranking import Order, sorted_slices
 from playmart.operators.skew import hot_keys
-from playmart.storage.scratch import checkpoint
 
 _FIRST_SLICE = -(2**63)
 
@@ -78,18 +77,18 @@ def _nearest(value: Column) -> Column:
 class Sequences:
     """Rows that are ordered within each key and cut into slices. Keys must not be null.
 
-    `cut_keys` lists the keys that may have several slices; None stands for all.
+    `is_cut` selects the keys that may have several slices; the others need no summaries.
     """
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    cut_keys: DataFrame | None = None
+    is_cut: Column
 
     @classmethod
     def by_order(cls, df: DataFrame, keys: Sequence[str], order: Order) -> Sequences:
         """Cut by a global sort, which gives even slices for any keys, or none, and any order without ties."""
-        return cls(sorted_slices(df, [*keys, *order]), keys, ["_place"])
+        return cls(sorted_slices(df, [*keys, *order]), keys, ["_place"], F.lit(True))
 
     @classmethod
     def by_time(
@@ -100,10 +99,10 @@ class Sequences:
         `order` starts with a timestamp, null for "before all others". Hot keys are counted in
         `key_sample`, usually the feed's raw table; it affects the balance but never the result.
         """
-        hot = F.broadcast(checkpoint(hot_keys(key_sample.groupBy(key).count(), [key], "count")))
-        span = F.when(F.isnotnull("_shards"), period_number(order[0], slice_seconds))
-        sliced = df.join(hot, key, "left").withColumn("_slice", F.coalesce(span, F.lit(_FIRST_SLICE)))
-        return cls(sliced.drop("_shards"), [key], order, hot)
+        hot = hot_keys(key_sample.groupBy(key).count(), [key], "count")
+        is_hot = F.col(key).isin([row[key] for row in hot.collect()])
+        span = F.when(is_hot, period_number(order[0], slice_seconds))
+        return cls(df.withColumn("_slice", F.coalesce(span, F.lit(_FIRST_SLICE))), [key], order, is_hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -122,7 +121,7 @@ class Sequences:
             near[name] = running.over(running.value, slice_keys, self.order)
             far[f"_far_{name}"] = running.over(F.col(name), self.keys, ["_slice"])
             joined[name] = running.join(F.col(name), F.col(f"_far_{name}"))
-        cut = self.sliced if self.cut_keys is None else self.sliced.join(self.cut_keys, list(self.keys), "left_semi")
+        cut = self.sliced.where(self.is_cut)
         summaries = cut.groupBy(*slice_keys).agg(*(each.of_slice(self.order).alias(name) for name, each in columns.items()))
         carried = summaries.withColumns(far).drop(*columns).dropna("all", subset=list(far))
         scanned = self.sliced.withColumns(near).join(carried, slice_keys, "left")

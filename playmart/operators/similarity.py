@@ -17,7 +17,7 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     """
     texts = texts.toDF("text")
     # Each text becomes many stubs, so the texts are spread out before they grow.
-    spread = texts.where("text <> ''").repartition(shuffle_partitions(texts.sparkSession), "text")
+    spread = texts.where("text <> ''").repartition(shuffle_partitions(texts.sparkSession))
     stubs = spread.selectExpr("text", "explode(sequence(1, length(text))) AS place")
     stubs = stubs.withColumn("stub", F.expr("overlay(text, '', place, 1)"))
     insertions = stubs.join(texts.toDF("stub"), "stub", "left_semi").select("text", "stub")

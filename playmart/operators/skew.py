@@ -16,11 +16,13 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """The keys too large for one task, each with `_shards`, the number of pieces to cut it into.
 
     `sizes` has one row per key. Each hot key holds more than 1/(4P) of the total, for P shuffle
-    partitions, so the result has fewer than 4P rows at any scale and is safe to broadcast.
+    partitions, so there are fewer than 4P at any scale. They are collected and broadcast. If there are
+    none, Catalyst sees an empty table and drops the parts of a plan that handle them.
     """
-    pieces = _HOT_KEYS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
-    shards = F.ceil(F.try_divide(size, overall(sizes, F.sum(size))) * pieces)
-    return sizes.select(*keys, shards.alias("_shards")).where("_shards > 1")
+    spark = sizes.sparkSession
+    shards = F.ceil(F.try_divide(size, overall(sizes, F.sum(size))) * _HOT_KEYS_PER_PARTITION * shuffle_partitions(spark))
+    hot = sizes.select(*keys, shards.alias("_shards")).where("_shards > 1")
+    return F.broadcast(spark.createDataFrame(hot.toArrow(), hot.schema))
 
 
 def will_be_broadcast(df: DataFrame) -> bool:
@@ -52,7 +54,7 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: st
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:
-    hot, shards = F.broadcast(hot), F.coalesce("_shards", F.lit(1))
+    shards = F.coalesce("_shards", F.lit(1))
     # Rows with a null key match nothing, so they may go anywhere.
     row_shards = F.when(any_null(keys), shuffle_partitions(rows.sparkSession) * _HOT_KEYS_PER_PARTITION).otherwise(shards)
     dealt = rows.join(hot, keys, "left").withColumn("_shard", F.pmod(F.xxhash64(*rows.columns), row_shards))

@@ -7,7 +7,7 @@ window by game, or else pass through operators that cut a hot game into slices.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import HOUR, MICROS_PER_SECOND, monday_of, utc_date
+from playmart.functions.dates import HOUR, MICROS_PER_SECOND, monday_of, on_utc_day, utc_date
 from playmart.games.catalog import per_genre, read_games
 from playmart.games.feeds import (
     UPDATE_ORDER,
@@ -50,7 +50,7 @@ def daily_player_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, day: str | None = None
 ) -> DataFrame:
     """Write each game's player figures for every UTC day, or for just `day`, to `daily_player_stats`."""
-    readings = unique_readings(read_input(spark, data_dir, "player_counts"))
+    readings = unique_readings(read_input(spark, data_dir, "player_counts").where(on_utc_day("observed_at", day)))
     stats = readings.groupBy("game_id", utc_date("observed_at").alias("stat_date")).agg(
         F.count("*").alias("reading_count"),
         F.min("player_count").alias("min_players"),

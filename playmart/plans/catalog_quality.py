@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.dates import parse_date
 from playmart.functions.numbers import parse_id
-from playmart.functions.records import csv_fields, csv_value
+from playmart.functions.records import csv_fields
 from playmart.functions.text import UNKNOWN, matches
 from playmart.games.catalog import SOURCE_ORDER, read_games
 from playmart.operators.cleaning import fill_unknown, placeholders_to_null
@@ -74,7 +74,7 @@ def audit_csv_edition(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     lines = with_parsed(read_input(spark, data_dir, "catalog_csv"), "fields", csv_fields(F.col("csv_text")))
     game_id, name, peak, price = (
-        csv_value(F.get("fields", CSV_EDITION_HEADER.index(title))) for title in ("AppID", "Name", "Peak CCU", "Price")
+        F.get("fields", CSV_EDITION_HEADER.index(title)) for title in ("AppID", "Name", "Peak CCU", "Price")
     )
     shifted = parse_id(game_id).isNull() | ~matches(peak, "[0-9]++") | ~matches(price, r"[0-9]++(?:\.[0-9]++)?")
     malformed = ~F.array_size("fields").eqNullSafe(len(CSV_EDITION_HEADER))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import utc_date
+from playmart.functions.dates import on_utc_day, utc_date
 from playmart.functions.text import known_names
 from playmart.games.catalog import per_genre, read_games
 from playmart.games.feeds import on_sale, unique_readings
@@ -50,7 +50,7 @@ def approx_games_on_sale(
 
     One sketch per day, for all days or just `day`, is stored in `sale_sketches`; weeks are unions of those.
     """
-    discounted = read_input(spark, data_dir, "game_updates").where(on_sale())
+    discounted = read_input(spark, data_dir, "game_updates").where(on_sale() & on_utc_day("changed_at", day))
     sketches = discounted.groupBy(utc_date("changed_at").alias("sale_date")).agg(
         F.hll_sketch_agg("game_id", _SKETCH_BITS).alias("sketch")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from playmart.functions.numbers import INTEGER, parse_double
 from playmart.functions.text import matches
 from playmart.operators.constraints import orphans, parse_as, repeated_values
+from playmart.operators.skew import join_lookup
 from playmart.registry import job
 from playmart.sources.staged_exports import RECORD_IDENTITY, by_table, read_staged, record_cells, typed_records
 from playmart.storage.scratch import materialize
@@ -120,7 +121,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .drop("tables")
     )
     children = records.select(*RECORD_IDENTITY, F.inline(by_table(pointers))).where("id IS NOT NULL")
-    children = children.join(materialize(parent_exports), ["export_no", "parent_table"])
+    children = join_lookup(children, materialize(parent_exports), ["export_no", "parent_table"])
     missing = orphans(children, parents.distinct(), ["parent_table", "parent_export", "id"])
     missing = missing.unionByName(children.where("parent_export IS NULL"))
     return missing.selectExpr(*RECORD_IDENTITY, "column_name", "parent_table", "id AS missing_id")

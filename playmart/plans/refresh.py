@@ -9,7 +9,9 @@ Under the output folder it keeps:
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,27 +40,33 @@ STAGES = ("stage_catalog", "look_up", "stage_achievements", "validate", "load_di
 _CLOSED = "closed"
 
 
-@dataclass
+def _run_folder(spark: SparkSession, folder: str, start_over: bool) -> str:
+    """The folder of the run to resume, or else of a new one."""
+    runs = f"{folder}/runs"
+    last = max((int(name) for name in files.list_names(spark, runs) if name.isdigit()), default=0)
+    resume = last and not start_over and not files.exists(spark, f"{runs}/{last}/{_CLOSED}")
+    return f"{runs}/{last if resume else last + 1}"
+
+
+@dataclass(frozen=True)
 class _Run:
     """One refresh. Every stage can be repeated safely, so one that stopped halfway is simply run again."""
 
     spark: SparkSession
     folder: str
+    state: str
     warehouse: Warehouse
-    documents: DataFrame
+    read_documents: Callable[[], DataFrame]
     service: Service
     url_template: str
     top: int
 
-    def __post_init__(self) -> None:
-        runs = f"{self.folder}/runs"
-        number = max((int(name) for name in files.list_names(self.spark, runs) if name.isdigit()), default=1)
-        if files.exists(self.spark, f"{runs}/{number}/{_CLOSED}"):
-            number += 1
-        self.state = f"{runs}/{number}"
-        self.staging = f"{self.folder}/staging"
+    @property
+    def staging(self) -> str:
+        return f"{self.folder}/staging"
 
     def proceed(self, stop_after: str | None) -> None:
+        files.make_folder(self.spark, self.state)
         finished = files.list_names(self.spark, self.state)
         for stage in STAGES:
             if stage not in finished:
@@ -67,10 +75,11 @@ class _Run:
                 self._mark(stage)
             if stage == stop_after:
                 return
+        self.warehouse.publish_views()
         self._mark(_CLOSED)
 
     def stage_catalog(self) -> None:
-        stage_star(self.documents, self.staging)
+        stage_star(self.read_documents(), self.staging)
 
     def look_up(self) -> None:
         fact = read_own_csv(self.spark, self.staging, TABLES["fact_game_statistics"])
@@ -96,34 +105,37 @@ class _Run:
         self._load(DEPENDANTS)
 
     def _load(self, tables: tuple[Table, ...]) -> None:
-        self.warehouse.replace(
-            {table.name: self.spark.read.schema(table.ddl).parquet(f"{self.folder}/validated/{table.name}") for table in tables}
-        )
+        def validated(table: Table) -> DataFrame:
+            return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/validated/{table.name}")
+
+        self.warehouse.replace({table.name: validated(table) for table in tables})
 
     def _mark(self, name: str) -> None:
         files.touch(self.spark, f"{self.state}/{name}")
 
 
 def refresh_warehouse(
-    documents: DataFrame,
+    spark: SparkSession,
+    read_documents: Callable[[], DataFrame],
     service: Service,
     folder: str,
     database: str | None = None,
     url_template: str = URL_TEMPLATE,
     top: int = TOP_GAMES,
     stop_after: str | None = None,
+    start_over: bool = False,
 ) -> Warehouse:
     """Refresh the warehouse under `folder`, or carry on with the refresh that last stopped there.
 
     Invalid tables raise `InvalidExport` and leave the old content. `stop_after` names one of `STAGES`;
-    stopping after `validate` prepares everything ahead of a short loading window.
+    stopping after `validate` prepares everything ahead of a short loading window. `start_over` abandons
+    a stopped refresh. The documents are read only if their stage is still to do.
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"{stop_after!r} is none of the stages {', '.join(STAGES)}")
-    spark = documents.sparkSession
     warehouse = Warehouse(spark, f"{folder}/warehouse", database)
-    _Run(spark, folder, warehouse, documents, service, url_template, top).proceed(stop_after)
-    warehouse.publish_views()
+    state = _run_folder(spark, folder, start_over)
+    _Run(spark, folder, state, warehouse, read_documents, service, url_template, top).proceed(stop_after)
     return warehouse
 
 
@@ -138,15 +150,20 @@ def refresh_all(
     url_template: str = URL_TEMPLATE,
     top: int = TOP_GAMES,
     stop_after: str | None = None,
+    start_over: bool = False,
 ) -> DataFrame:
     """Run or resume the nightly refresh, publish the four views, and show the genre view.
 
-    Without a `service`, the landed responses answer the lookups.
+    Without a `service`, the landed responses answer the lookups. A refresh that is told to stop early
+    shows the tables' present sizes instead.
     """
-    documents = read_documents(spark, data_dir, json_path)
+    documents = partial(read_documents, spark, data_dir, json_path)
     service = service or recorded_service(spark, data_dir)
     folder = output_folder(spark, output_dir)
-    return refresh_warehouse(documents, service, folder, database, url_template, top, stop_after).read("genre_view")
+    warehouse = refresh_warehouse(
+        spark, documents, service, folder, database, url_template, top, stop_after, start_over
+    )
+    return warehouse.row_counts() if stop_after else warehouse.read("genre_view")
 
 
 @job
@@ -154,9 +171,9 @@ def refresh_resume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: str = "load_dimensions"
 ) -> DataFrame:
     """Rehearse recovery: stop a refresh during the load, restart it, and count every table and view."""
-    documents, service = read_documents(spark, data_dir), recorded_service(spark, data_dir)
+    documents, service = partial(read_documents, spark, data_dir), recorded_service(spark, data_dir)
     folder = output_folder(spark, output_dir)
-    refresh_warehouse(documents, service, folder, stop_after=stop_after)
-    counts = refresh_warehouse(documents, service, folder).row_counts([*TABLES, *VIEWS])
+    refresh_warehouse(spark, documents, service, folder, stop_after=stop_after)
+    counts = refresh_warehouse(spark, documents, service, folder).row_counts([*TABLES, *VIEWS])
     kind = F.when(F.col("object_name").isin(*VIEWS), "view").otherwise("table")
     return counts.select("object_name", kind.alias("object_kind"), "row_count")

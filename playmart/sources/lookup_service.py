@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.games.achievements import last_answers
+from playmart.operators.skew import will_be_broadcast
 from playmart.sources import paced_requests
 from playmart.sources.paced_requests import PacedRequests, Transport, http_get
 from playmart.storage.scratch import checkpoint
@@ -63,9 +64,10 @@ class RecordedService:
     batch_size: int | None = None
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        # Where the requests are few, Catalyst moves this semi join below the aggregation.
-        answers = last_answers(self.responses).join(requests.select("game_id"), "game_id", "left_semi")
-        return requests.join(answers, "game_id", "left").selectExpr(
+        responses, games = self.responses, requests.select("game_id")
+        if will_be_broadcast(games):
+            responses = responses.join(games, "game_id", "left_semi")
+        return requests.join(last_answers(responses), "game_id", "left").selectExpr(
             "game_id", "url", "status", "body", "IF(response_id IS NULL, 'no answer', error) AS error"
         )
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.records import csv_fields, csv_value
+from playmart.functions.records import csv_fields
 from playmart.operators.constraints import conform
 from playmart.operators.frames import union_all, with_parsed
 from playmart.sources.inputs import read_input
@@ -57,22 +57,24 @@ def record_cells(staged: DataFrame) -> DataFrame:
         "malformed",
         F.coalesce(F.get(names, "place"), F.lit("*")).alias("column_name"),
         F.get(types, "place").alias("declared_type"),
-        F.coalesce("text", csv_value(F.col("field"))).alias("raw_value"),
+        F.coalesce("text", "field").alias("raw_value"),
     )
 
 
+def _place(table: Table, column: str) -> int:
+    return table.csv_columns.index(column) if column in table.columns else -1
+
+
 def typed_records(staged: DataFrame) -> DataFrame:
     """Add every warehouse column in its type, and the flags `malformed` and `misfit`.
 
     A column is null where the record's table lacks it, and where its field is empty or misfits.
     """
-
-    def field(name: str) -> Column:
-        place = by_table(lambda table: table.csv_columns.index(name) if name in table.columns else None)
-        return F.get("fields", place)
-
-    quoted = split_records(staged).withColumns({name: field(name) for name in COLUMN_TYPES}).drop("fields")
-    text = quoted.withColumns({name: csv_value(F.col(name)) for name in COLUMN_TYPES})
+    # Plain array lookups keep the generated code small enough for the JVM to compile.
+    places = by_table(lambda table: f"array{tuple(_place(table, name) for name in COLUMN_TYPES)}")
+    split = split_records(staged).withColumn("places", places)
+    fields = {name: F.get("fields", F.get("places", number)) for number, name in enumerate(COLUMN_TYPES)}
+    text = split.withColumns(fields).drop("fields", "places")
     return conform(text, COLUMN_TYPES, F.col("malformed"))
 
 

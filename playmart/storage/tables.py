@@ -1,6 +1,7 @@
 """Parquet tables addressed by path."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,8 +58,11 @@ def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
 
 def replace_days(df: DataFrame, path: str, day_column: str, day: str | None = None) -> DataFrame:
     """Store every day of `df`, or just the ISO date `day`, as a folder each, and return the whole table."""
-    chosen = df if day is None else df.where(F.col(day_column) == F.lit(day).cast("date"))
-    replace_partitions(chosen, path, day_column)
+    if day is None:
+        replace_partitions(df, path, day_column)
+    else:
+        chosen = date.fromisoformat(day)
+        replace_table(df.where(F.col(day_column) == chosen).drop(day_column), f"{path}/{day_column}={chosen}")
     return read_table(df.sparkSession, path, df.schema)
 
 

@@ -10,13 +10,13 @@ from playmart.games.feeds import UPDATE_ORDER, as_first_updates, last_updates
 from playmart.games.totals import SUBTOTAL_SCHEMA, subtotals, totals
 from playmart.operators.cleaning import fill_unknown, placeholders_to_null
 from playmart.operators.ranking import latest
-from playmart.operators.skew import join_lookup
+from playmart.operators.skew import join_back
 from playmart.registry import job
 from playmart.sources.inputs import SCHEMAS, read_input, stream_input
 from playmart.sources.keyed_json import document_entries, game_records, rejected_entries
 from playmart.storage import files
 from playmart.storage.merged_table import DEFAULT_BUCKETS, MergedTable, by_bucket
-from playmart.storage.scratch import checkpoint, output_folder
+from playmart.storage.scratch import checkpoint, materialize, output_folder
 from playmart.storage.tables import read_table, replace_partitions
 from playmart.streaming.runner import run_stream
 from playmart.warehouse.schema import TABLES
@@ -85,13 +85,17 @@ def stream_achievement_scores(
 
     def take(answers: DataFrame, batch_id: int) -> None:
         games = read_input(spark, data_dir, "raw_games").select("game_id")
-        scores = with_scores(last_answers(answers).join(games, "game_id"))
-        strays = join_lookup(answers.distinct(), games, ["game_id"], "left_anti", key_sample=answers)
-        run_together(
-            spark,
-            lambda: table.merge(scores.select("game_id", "avg_ach_pct", *ANSWER_ORDER), batch_id),
-            lambda: quarantine.merge(strays.withColumn("reason", F.lit("unknown_game")), batch_id),
-        )
+
+        def score() -> None:
+            scores = with_scores(last_answers(answers).join(games, "game_id"))
+            table.merge(scores.select("game_id", "avg_ach_pct", *ANSWER_ORDER), batch_id)
+
+        def set_aside() -> None:
+            unknown = materialize(answers.groupBy("game_id").count().join(games, "game_id", "left_anti"))
+            strays = join_back(answers, unknown, ["game_id"], "count", "left_semi")
+            quarantine.merge(strays.withColumn("reason", F.lit("unknown_game")), batch_id)
+
+        run_together(spark, score, set_aside)
 
     feed = not_throttled(stream_input(spark, data_dir, "api_responses", files_per_batch))
     run_stream(feed, take, f"{path}_progress", poll_seconds)

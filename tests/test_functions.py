@@ -79,7 +79,7 @@ def test_csv_records_split_back_into_their_fields(spark, records):
         csv.writer(text).writerow(fields)
         return text.getvalue().removesuffix("\r\n")
 
-    assert evaluate(spark, csv_fields, map(written, records)) == records
+    assert evaluate(spark, csv_fields, map(written, records)) == [[text or None for text in fields] for fields in records]
 
 
 def test_a_long_field_full_of_quotes_is_split(spark):

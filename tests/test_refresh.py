@@ -1,5 +1,7 @@
 """The nightly refresh: its result, and what happens when it is stopped, repeated or given bad data."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -38,8 +40,8 @@ def service(spark, store):
 @pytest.fixture
 def refresh(spark, store, service, tmp_path):
     def run(data_dir=store, **options):
-        documents = read_input(spark, data_dir, "catalog_files")
-        return refresh_warehouse(documents, service, str(tmp_path / "out"), top=small_store.TOP, **options)
+        documents = partial(read_input, spark, data_dir, "catalog_files")
+        return refresh_warehouse(spark, documents, service, str(tmp_path / "out"), top=small_store.TOP, **options)
 
     return run
 
@@ -98,6 +100,11 @@ def test_earlier_content_is_replaced_but_never_by_invalid_tables(refresh, tmp_pa
     assert (tmp_path / "out/runs/3/closed").exists()
 
 
+def test_a_stopped_refresh_can_be_abandoned(refresh, empty_dir):
+    refresh(empty_dir, stop_after="stage_catalog")
+    assert_holds_small_store(refresh(start_over=True))
+
+
 def test_an_unknown_stage_is_refused(refresh):
     with pytest.raises(ValueError, match="none of the stages"):
         refresh(stop_after="lunch")

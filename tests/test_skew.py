@@ -92,6 +92,7 @@ def test_adaptive_execution_can_split_the_dashboards_joins_to_dimensions(large,
         *(f"hash(id, '{name}') AS {name}" for name in TABLES["fact_game_statistics"].columns[4:]),
     )
     tables["fact_game_statistics"] = materialize(fact)
+    tables["dim_games"] = large.range(60_000).selectExpr("id AS game_id", "string(id) AS name")
     large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
     large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
     dashboard = view_over(large, "dashboard_view", tables)
