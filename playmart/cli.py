@@ -39,7 +39,9 @@ def _add_command(commands, name: str, function: Callable) -> None:
     command.add_argument("data_dir", help="folder of the inputs")
     for parameter in list(inspect.signature(function).parameters.values())[2:]:
         _add_option(command, parameter)
-    command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder instead of showing it")
+    command.add_argument(
+        "--save", metavar="PATH", help="write the result to a new Parquet folder instead of showing it"
+    )
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to show, default: %(default)s")
     command.add_argument("--master", help="Spark master, if spark-submit doesn't set one")
 

@@ -17,7 +17,8 @@ def _statements() -> dict[str, str]:
 
 def _used_by(name: str) -> list[str]:
     """The statements that one needs, directly or not, each after those that it needs itself."""
-    direct = [used for line in re.findall(r"^-- uses: (.+)$", _statements()[name], re.MULTILINE) for used in line.split(", ")]
+    lines = re.findall(r"^-- uses: (.+)$", _statements()[name], re.MULTILINE)
+    direct = [used for line in lines for used in line.split(", ")]
     return list(dict.fromkeys(needed for used in direct for needed in (*_used_by(used), used)))
 
 

@@ -48,8 +48,11 @@ def with_elements(answers: DataFrame) -> DataFrame:
 
 def mean_percent(elements: Column | str) -> Column:
     """The mean percentage, summed in list order. An element without a number adds 0 but still counts."""
-    total = F.aggregate(elements, F.lit(0.0), lambda sum_, item: sum_ + F.coalesce(parse_double(item.percent), F.lit(0.0)))
-    return F.try_divide(total, F.array_size(elements))
+
+    def add(total: Column, element: Column) -> Column:
+        return total + F.coalesce(parse_double(element.percent), F.lit(0.0))
+
+    return F.try_divide(F.aggregate(elements, F.lit(0.0), add), F.array_size(elements))
 
 
 def with_scores(answers: DataFrame, failure_score: float | None = 0.0) -> DataFrame:

@@ -52,7 +52,9 @@ def price_list(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def sale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every discount as the fraction that the fact stores, and the price after it."""
-    return game_measures(_raw(spark, data_dir)).selectExpr("game_id", "discount", "price * (1 - discount) AS sale_price")
+    return game_measures(_raw(spark, data_dir)).selectExpr(
+        "game_id", "discount", "price * (1 - discount) AS sale_price"
+    )
 
 
 @job

@@ -75,7 +75,11 @@ def preview_documents(spark: SparkSession, data_dir: str, rows: int = 5) -> Data
 @job
 def document_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every key of the readable documents, and the `game_id` that it becomes, if any."""
-    return _entries(spark, data_dir).where("key IS NOT NULL").selectExpr("file_id", "place + 1 AS place", "key", "game_id")
+    return (
+        _entries(spark, data_dir)
+        .where("key IS NOT NULL")
+        .selectExpr("file_id", "place + 1 AS place", "key", "game_id")
+    )
 
 
 @job

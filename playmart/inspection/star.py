@@ -80,7 +80,9 @@ def company_debuts(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all credited companies by first appearance, the co-developers and co-publishers included."""
-    return first_seen_keys(_credits(spark, data_dir), "company_name", "company_id", [*SOURCE_ORDER, "place"]).drop("use_count")
+    return first_seen_keys(
+        _credits(spark, data_dir), "company_name", "company_id", [*SOURCE_ORDER, "place"]
+    ).drop("use_count")
 
 
 @job
@@ -100,7 +102,9 @@ def playtime_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_ratings_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the games of each release year and required age; unknown years and ages form groups too."""
     games = read_games(spark, data_dir)
-    return games.groupBy(F.year("release_date").alias("release_year"), "required_age").agg(F.count("*").alias("game_count"))
+    return games.groupBy(F.year("release_date").alias("release_year"), "required_age").agg(
+        F.count("*").alias("game_count")
+    )
 
 
 @job

@@ -24,7 +24,10 @@ def forecast_daily_peaks(spark: SparkSession, data_dir: str, half_life_days: flo
     first_day = F.date_sub(last_day, HORIZON_DAYS - 1)
     weight = F.greatest(F.pow(0.5, F.datediff(first_day, "stat_date") / half_life_days), F.lit(1e-12))
     history = peaks.where(F.col("stat_date") < first_day).select(
-        "game_id", F.weekday("stat_date").alias("weekday"), F.log1p("peak_players").alias("height"), weight.alias("weight")
+        "game_id",
+        F.weekday("stat_date").alias("weekday"),
+        F.log1p("peak_players").alias("height"),
+        weight.alias("weight"),
     )
     swings = history.withColumn("swing", F.col("height") - F.avg("height").over(Window.partitionBy("game_id")))
     seven_effects = F.broadcast(checkpoint(swings.groupBy("weekday").agg(F.avg("swing").alias("effect"))))
@@ -40,6 +43,9 @@ def forecast_daily_peaks(spark: SparkSession, data_dir: str, half_life_days: flo
         .join(seven_effects, "weekday", "left")
         .join(peaks.toDF("game_id", "forecast_date", "actual_peak"), ["game_id", "forecast_date"], "left")
         .selectExpr(
-            "game_id", "forecast_date", "actual_peak", "greatest(expm1(level + coalesce(effect, 0D)), 0D) AS forecast_peak"
+            "game_id",
+            "forecast_date",
+            "actual_peak",
+            "greatest(expm1(level + coalesce(effect, 0D)), 0D) AS forecast_peak",
         )
     )

@@ -46,5 +46,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     kind = edges.schema["a"].dataType.simpleString()
     drawn = edges.withColumns({f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-    offers = drawn.mapInArrow(local_components.propose_leaders, f"node {kind}, draw bigint, leader {kind}, degree bigint")
+    offers = drawn.mapInArrow(
+        local_components.propose_leaders, f"node {kind}, draw bigint, leader {kind}, degree bigint"
+    )
     return offers.groupBy("node").agg(F.min_by("leader", "draw").alias("leader"), F.sum("degree").alias("degree"))

@@ -18,7 +18,8 @@ def first_appearances(df: DataFrame, member: str, order: Order) -> DataFrame:
 
 def first_seen_keys(df: DataFrame, member: str, key: str, order: Order) -> DataFrame:
     """A key table that numbers the members 1..N by their first appearance."""
-    return number_rows(first_appearances(df, member, order), ["first_seen", member], key).select(key, member, "use_count")
+    members = first_appearances(df, member, order)
+    return number_rows(members, ["first_seen", member], key).select(key, member, "use_count")
 
 
 def sorted_keys(df: DataFrame, member: str, key: str) -> DataFrame:

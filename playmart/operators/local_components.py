@@ -24,7 +24,12 @@ def propose_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         ranks = np.argsort(by_draw)[codes]
         lowest = _lowest_reachable(*np.split(ranks, 2), size=len(draws))
         nodes = ends.dictionary.take(by_draw)
-        columns = {"node": nodes, "draw": draws[by_draw][lowest], "leader": nodes.take(lowest), "degree": np.bincount(ranks)}
+        columns = {
+            "node": nodes,
+            "draw": draws[by_draw][lowest],
+            "leader": nodes.take(lowest),
+            "degree": np.bincount(ranks),
+        }
         yield pa.RecordBatch.from_pydict(columns)
 
 

@@ -81,7 +81,11 @@ def numeric_summary(df: DataFrame) -> DataFrame:
         .agg(F.expr("sqrt(try_divide(sum(n * pow(value - mean_value, 2)), sum(n) - 1)) AS stddev_value"))
     )
     columns = small_frame(df.sparkSession, enumerate(names), "place int, column_name string")
-    return columns.join(summary, "place", "left").fillna(0, ["value_count", "zero_count", "distinct_count"]).drop("place")
+    return (
+        columns.join(summary, "place", "left")
+        .fillna(0, ["value_count", "zero_count", "distinct_count"])
+        .drop("place")
+    )
 
 
 def drop_sparse_columns(df: DataFrame, missing_limit: float = 0.5) -> DataFrame:

@@ -31,7 +31,8 @@ def sorted_slices(df: DataFrame, order: Order) -> DataFrame:
     evaluation to the next, so the result is stored.
     """
     in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(in_order.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return materialize(in_order.withColumns(places))
 
 
 def number_rows(df: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:

@@ -32,7 +32,9 @@ def ridge_by_group(df: DataFrame, keys: Sequence[str], inputs: Sequence[str], ta
         for row, col in cells:
             if col > pivot:
                 scaled = f"try_divide(m_{pivot}_{col}, m_{pivot}_{pivot})"
-                swept[f"m_{row}_{col}"] = F.expr(scaled if row == pivot else f"m_{row}_{col} - m_{row}_{pivot} * {scaled}")
+                swept[f"m_{row}_{col}"] = F.expr(
+                    scaled if row == pivot else f"m_{row}_{col} - m_{row}_{pivot} * {scaled}"
+                )
         matrix = matrix.withColumns(swept)
 
     coefficients = [f"m_{place}_{size}" for place in range(size)]

@@ -122,7 +122,9 @@ class Sequences:
             far[f"_far_{name}"] = running.over(F.col(name), self.keys, ["_slice"])
             joined[name] = running.join(F.col(name), F.col(f"_far_{name}"))
         cut = self.sliced.where(self.is_cut)
-        summaries = cut.groupBy(*slice_keys).agg(*(each.of_slice(self.order).alias(name) for name, each in columns.items()))
+        summaries = cut.groupBy(*slice_keys).agg(
+            *(each.of_slice(self.order).alias(name) for name, each in columns.items())
+        )
         carried = summaries.withColumns(far).drop(*columns).dropna("all", subset=list(far))
         scanned = self.sliced.withColumns(near).join(carried, slice_keys, "left")
         return replace(self, sliced=scanned.withColumns(joined).drop(*far))

@@ -13,7 +13,8 @@ _TIMELINE_ORDER = ("_at", "_side", "_tie")
 
 def _timeline(first: DataFrame, second: DataFrame, key: str, key_sample: DataFrame) -> Sequences:
     """Both inputs by key and `_at`. At one instant, the rows of `first` come first."""
-    rows = first.withColumn("_side", F.lit(1)).unionByName(second.withColumn("_side", F.lit(2)), allowMissingColumns=True)
+    first, second = first.withColumn("_side", F.lit(1)), second.withColumn("_side", F.lit(2))
+    rows = first.unionByName(second, allowMissingColumns=True)
     return Sequences.by_time(rows, key, [name for name in _TIMELINE_ORDER if name in rows.columns], key_sample)
 
 
@@ -44,8 +45,14 @@ def totals_before(
     """
     amounts = events.select(key, F.col(event_at).alias("_at"), F.col(value).alias("_value"))
     timeline = _timeline(probes.withColumnRenamed(at, "_at"), amounts, key, key_sample)
-    totals = timeline.scan(count_before=sum_before(F.isnotnull("_value").cast("int")), sum_before=sum_before(F.col("_value")))
-    return totals.rows.where("_side = 1").withColumnRenamed("_at", at).select(*probes.columns, "count_before", "sum_before")
+    totals = timeline.scan(
+        count_before=sum_before(F.isnotnull("_value").cast("int")), sum_before=sum_before(F.col("_value"))
+    )
+    return (
+        totals.rows.where("_side = 1")
+        .withColumnRenamed("_at", at)
+        .select(*probes.columns, "count_before", "sum_before")
+    )
 
 
 def spread_over_days(spans: DataFrame, days: DataFrame, first: str, until: str) -> DataFrame:

@@ -1,38 +1,29 @@
 """Analyses of the polled player counts.
 
 One game may hold a third of all readings. Readings are therefore reduced to days or weeks before any
-window by game, or else pass through operators that cut a hot game into slices.
+window by game.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.dates import HOUR, MICROS_PER_SECOND, monday_of, on_utc_day, utc_date
+from playmart.functions.dates import HOUR, monday_of, on_utc_day, period_number, utc_date
 from playmart.games.catalog import per_genre, read_games
-from playmart.games.feeds import (
-    UPDATE_ORDER,
-    as_first_updates,
-    daily_peaks,
-    last_updates,
-    on_sale,
-    unique_readings,
-    valid_readings,
-)
+from playmart.games.feeds import daily_peaks, unique_readings, valid_readings
 from playmart.operators.ranking import latest, number_rows, top_per_group
-from playmart.operators.sequences import Sequences, first_after
-from playmart.operators.temporal import as_of_join, spread_over_days, totals_before
+from playmart.operators.temporal import spread_over_days
 from playmart.registry import job
 from playmart.sources.inputs import read_input
 from playmart.storage.scratch import checkpoint, output_folder
 from playmart.storage.tables import replace_days
 
-_END_OF_TIME = f"timestamp_micros({2**63 - 1})"
-
 
 @job
 def current_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the games by their latest polled player count, beside price and catalogue peak."""
-    newest = latest(valid_readings(read_input(spark, data_dir, "player_counts")), ["game_id"], ["observed_at", "reading_id"])
+    newest = latest(
+        valid_readings(read_input(spark, data_dir, "player_counts")), ["game_id"], ["observed_at", "reading_id"]
+    )
     games = newest.join(read_games(spark, data_dir), "game_id").selectExpr(
         "game_id",
         "name AS game_name",
@@ -62,7 +53,9 @@ def daily_player_stats(
 
 
 @job
-def weekly_trending_games(spark: SparkSession, data_dir: str, count: int = 20, min_previous_peak: int = 10) -> DataFrame:
+def weekly_trending_games(
+    spark: SparkSession, data_dir: str, count: int = 20, min_previous_peak: int = 10
+) -> DataFrame:
     """List each week's fastest growing games, by their peak over that of the week before."""
     weeks = (
         valid_readings(read_input(spark, data_dir, "player_counts"))
@@ -114,56 +107,17 @@ def player_surges(
 
 
 @job
-def players_at_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every reading the price and discount that were in force at that instant."""
-    polls, updates = read_input(spark, data_dir, "player_counts"), read_input(spark, data_dir, "game_updates")
-    listed = as_first_updates(read_input(spark, data_dir, "raw_games")).selectExpr(
-        "game_id", *UPDATE_ORDER, "'catalog' AS price_source", "price", "discount"
-    )
-    changed = updates.selectExpr(
-        "game_id",
-        *UPDATE_ORDER,
-        "IF(delisted, 'delisted', 'update') AS price_source",
-        "IF(delisted, NULL, price) AS price",
-        "IF(delisted, NULL, discount) AS discount",
-    )
-    prices = listed.unionByName(changed.distinct())
-    traffic = polls.select("game_id").union(updates.select("game_id"))
-    readings = unique_readings(polls)
-    priced = as_of_join(readings, prices, "game_id", "observed_at", UPDATE_ORDER, traffic)
-    return priced.select(*readings.columns, "state.*").fillna({"price_source": "none"})
-
+def weekly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when each genre is played: its audience in each UTC hour of the week, where 1 is a usual hour.
 
-def find_sales(updates: DataFrame) -> DataFrame:
-    """Each unbroken run of discounted updates, as `game_id`, `sale_start`, `sale_end` and `max_discount`.
-
-    The updates of one sale are those that have the same next update without a discount.
+    Each game is measured against the mean of its own hours first, so that no giant drowns out the rest.
+    `weekday` runs from 1 for Monday.
     """
-    states = last_updates(updates.select("game_id", *UPDATE_ORDER, "delisted", "discount"), "changed_at")
-    ends = Sequences.by_time(states, "game_id", ["changed_at"], key_sample=updates).scan(
-        sale_end=first_after(F.when(~on_sale(), F.col("changed_at")))
-    )
-    runs = ends.rows.where(on_sale()).groupBy("game_id", "sale_end")
-    sales = runs.agg(F.min("changed_at").alias("sale_start"), F.max("discount").alias("max_discount"))
-    return sales.select("game_id", "sale_start", "sale_end", "max_discount")
-
-
-@job
-def sale_uplift(spark: SparkSession, data_dir: str, hours_before: int = 168) -> DataFrame:
-    """Measure how much each sale raised a game's mean audience over that of the week before it."""
-    polls, updates = read_input(spark, data_dir, "player_counts"), read_input(spark, data_dir, "game_updates")
-    sales = checkpoint(find_sales(updates))
-    marks = f"""map('lead_in', timestamp_micros(unix_micros(sale_start) - {hours_before * HOUR * MICROS_PER_SECOND}),
-                    'start', sale_start, 'end', coalesce(sale_end, {_END_OF_TIME}))"""
-    probes = sales.selectExpr("*", f"explode({marks}) AS (mark, instant)")
-    traffic = polls.select("game_id").union(updates.select("game_id"))
-    totals = totals_before(probes, unique_readings(polls), "game_id", "instant", "observed_at", "player_count", traffic)
-
-    def mean_between(first: str, last: str) -> Column:
-        sign = F.expr(f"CASE mark WHEN '{last}' THEN 1 WHEN '{first}' THEN -1 END")
-        return F.try_divide(F.sum(sign * F.col("sum_before")), F.sum(sign * F.col("count_before")))
-
-    means = totals.groupBy(*sales.columns).agg(
-        mean_between("lead_in", "start").alias("avg_before"), mean_between("start", "end").alias("avg_during")
-    )
-    return means.withColumn("uplift", F.try_divide("avg_during", "avg_before"))
+    weekday = (F.weekday(utc_date("observed_at")) + 1).alias("weekday")
+    hour = F.pmod(period_number("observed_at", HOUR), F.lit(24)).cast("int").alias("hour")
+    readings = unique_readings(read_input(spark, data_dir, "player_counts"))
+    slots = readings.groupBy("game_id", weekday, hour).agg(F.avg("player_count").alias("players"))
+    relative = slots.withColumn("level", F.try_divide("players", F.avg("players").over(Window.partitionBy("game_id"))))
+    played = relative.where("level IS NOT NULL").join(read_games(spark, data_dir), "game_id")
+    hours = per_genre(played, "weekday", "hour", "level").groupBy("genre_name", "weekday", "hour")
+    return hours.agg(F.count("*").alias("game_count"), F.avg("level").alias("audience_index"))

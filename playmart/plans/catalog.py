@@ -116,7 +116,9 @@ def catalog_to_star(
     genre_ids = F.array_join(F.sort_array(F.collect_list("genre_id")).cast("array<string>"), ",")
     games = fact = staged["fact_game_statistics"]
     for key in FACT_KEYS:
-        games = join_lookup(games, staged[TABLES["fact_game_statistics"].foreign_keys[key]], [key], "left", key_sample=fact)
+        games = join_lookup(
+            games, staged[TABLES["fact_game_statistics"].foreign_keys[key]], [key], "left", key_sample=fact
+        )
     genres = staged["bridge_game_genres"].groupBy("game_id").agg(genre_ids.alias("genre_ids"))
     games = games.join(staged["dim_games"], "game_id").join(genres, "game_id")
     return games.select(

@@ -84,7 +84,10 @@ def audit_csv_edition(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
     readable = lines.where("verdict IS NULL").select(
-        "line_id", parse_id(game_id).alias("game_id"), name.alias("csv_name"), price.try_cast("double").alias("csv_price")
+        "line_id",
+        parse_id(game_id).alias("game_id"),
+        name.alias("csv_name"),
+        price.try_cast("double").alias("csv_price"),
     )
     games = read_input(spark, data_dir, "raw_games").selectExpr("game_id", "name", "price", "true AS known")
     compared = join_lookup(readable, games, ["game_id"], "left").selectExpr(

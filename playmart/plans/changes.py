@@ -17,7 +17,6 @@ from playmart.games.totals import subtotals, totals
 from playmart.operators.dimensions import first_appearances, further_keys
 from playmart.operators.frames import overall
 from playmart.operators.ranking import latest, top_per_group
-from playmart.operators.sequences import Sequences, first_after, last_before, sum_before
 from playmart.operators.temporal import spread_over_days
 from playmart.registry import job
 from playmart.sources.inputs import read_input
@@ -27,7 +26,16 @@ from playmart.storage.scratch import checkpoint, output_folder
 from playmart.storage.tables import read_table, replace_days, replace_table
 from playmart.warehouse.schema import TABLES
 
-COMPARED_COLUMNS = ("name", "developer_name", "publisher_name", "release_date", "genres", "price", "discount", "peak_ccu")
+COMPARED_COLUMNS = (
+    "name",
+    "developer_name",
+    "publisher_name",
+    "release_date",
+    "genres",
+    "price",
+    "discount",
+    "peak_ccu",
+)
 
 
 @job
@@ -92,7 +100,9 @@ def upsert_game_statistics(
         by_bucket("game_id", buckets),
         combine=last_updates,
     )
-    table.start_with(game_measures(as_first_updates(read_input(spark, data_dir, "raw_games")), *UPDATE_ORDER, "delisted"))
+    table.start_with(
+        game_measures(as_first_updates(read_input(spark, data_dir, "raw_games")), *UPDATE_ORDER, "delisted")
+    )
     table.merge(game_measures(read_input(spark, data_dir, "game_updates"), *UPDATE_ORDER, "delisted"))
     return table.read().where("NOT delisted").drop("delisted")
 
@@ -117,7 +127,9 @@ def sync_genre_bridge(
     catalog = as_first_updates(read_games(spark, data_dir))
     table.start_with(per_genre(catalog, "game_id", F.lit(True).alias("linked"), *UPDATE_ORDER))
 
-    updates = last_updates(read_input(spark, data_dir, "game_updates").select("game_id", *UPDATE_ORDER, "delisted", "genres"))
+    updates = last_updates(
+        read_input(spark, data_dir, "game_updates").select("game_id", *UPDATE_ORDER, "delisted", "genres")
+    )
     revision = F.struct(*UPDATE_ORDER)
     old = F.collect_list(F.when(F.col("linked"), F.col("genre_name"))).alias("old")
     stored = table.read().groupBy("game_id").agg(old, F.max(revision).alias("synced"))
@@ -135,21 +147,6 @@ def sync_genre_bridge(
     return changes.dropna(subset=link).selectExpr(*link, "IF(linked, 'insert', 'delete') AS change_type")
 
 
-@job
-def price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write `price_history`: one version for each span in which a game's price, discount and listing held."""
-    terms = ("delisted", "price", "discount")
-    updates = read_input(spark, data_dir, "game_updates").select("game_id", *UPDATE_ORDER, *terms)
-    versions = (
-        Sequences.by_time(last_updates(updates, "changed_at"), "game_id", ["changed_at"], key_sample=updates)
-        .scan(previous=last_before(F.struct(*terms)))
-        .where(~F.struct(*terms).eqNullSafe(F.col("previous")))
-        .scan(earlier=sum_before(F.lit(1)), valid_to=first_after(F.col("changed_at")))
-        .rows.selectExpr("game_id", "earlier + 1 AS version_no", "changed_at AS valid_from", "valid_to", *terms)
-    )
-    return replace_table(versions, f"{output_folder(spark, output_dir)}/price_history")
-
-
 @job
 def upsert_achievement_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = DEFAULT_BUCKETS
@@ -198,7 +195,11 @@ def backfill_genre_totals(
     daily = last_updates(states.withColumn("since", utc_date("changed_at")), "since")
     listed = daily.withColumn("until", F.lead("since").over(Window.partitionBy("game_id").orderBy("since")))
     listed = listed.where("NOT delisted").withColumn("genres", clean_list("genres"))
-    spans = per_genre(listed, "since", "until", "price", "peak_ccu").groupBy("genre_name", "since", "until").agg(*subtotals())
+    spans = (
+        per_genre(listed, "since", "until", "price", "peak_ccu")
+        .groupBy("genre_name", "since", "until")
+        .agg(*subtotals())
+    )
     days = updates.select(utc_date("changed_at").alias("snapshot_date"))
     snapshots = spread_over_days(spans, days, "since", "until").groupBy("snapshot_date", "genre_name").agg(*totals())
     return replace_days(snapshots, f"{output_folder(spark, output_dir)}/genre_snapshots", "snapshot_date", day)

@@ -30,7 +30,9 @@ def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     companies = seats.groupBy("company_name").agg(F.expr("sum(IF(company_name = first, weight, 0)) AS games_led"))
     labelled = materialize(with_components(companies, "company_name", seats.select("company_name", "first")))
     groups = labelled.groupBy("component").agg(
-        F.min("company_name").alias("group_name"), F.count("*").alias("group_size"), F.sum("games_led").alias("group_games")
+        F.min("company_name").alias("group_name"),
+        F.count("*").alias("group_size"),
+        F.sum("games_led").alias("group_games"),
     )
     return join_back(labelled, materialize(groups), ["component"], "group_size").drop("component", "games_led")
 

@@ -38,8 +38,14 @@ def approx_player_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     polls, games = read_input(spark, data_dir, "player_counts"), read_games(spark, data_dir).select("game_id", "genres")
     readings = join_lookup(unique_readings(polls).drop("observed_at"), games, ["game_id"], key_sample=polls)
     quantiles = F.percentile_approx("player_count", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("at")
-    genres = per_genre(readings, "player_count").groupBy("genre_name").agg(F.count("*").alias("reading_count"), quantiles)
-    return genres.selectExpr("genre_name", "reading_count", "at[0] AS p50_players", "at[1] AS p90_players", "at[2] AS p99_players")
+    genres = (
+        per_genre(readings, "player_count")
+        .groupBy("genre_name")
+        .agg(F.count("*").alias("reading_count"), quantiles)
+    )
+    return genres.selectExpr(
+        "genre_name", "reading_count", "at[0] AS p50_players", "at[1] AS p90_players", "at[2] AS p99_players"
+    )
 
 
 @job

@@ -11,7 +11,14 @@ from playmart.functions.text import matches
 from playmart.operators.constraints import orphans, parse_as, repeated_values
 from playmart.operators.skew import join_lookup
 from playmart.registry import job
-from playmart.sources.staged_exports import RECORD_IDENTITY, by_table, read_staged, record_cells, typed_records
+from playmart.sources.staged_exports import (
+    RECORD_IDENTITY,
+    by_table,
+    primary_key,
+    read_staged,
+    record_cells,
+    typed_records,
+)
 from playmart.storage.scratch import materialize
 from playmart.warehouse.schema import COLUMN_TYPES, DIMENSIONS, TABLES, Table
 
@@ -55,14 +62,17 @@ def check_staged_types(spark: SparkSession, data_dir: str) -> DataFrame:
     misfits = F.when(F.col("malformed"), True).when(value.isNull(), False)
     for data_type in sorted(set(COLUMN_TYPES.values())):
         misfits = misfits.when(F.col("declared_type") == data_type, parse_as(value, data_type).isNull())
-    return record_cells(read_staged(spark, data_dir)).where(misfits).select(*RECORD_IDENTITY, "column_name", "raw_value")
+    return (
+        record_cells(read_staged(spark, data_dir))
+        .where(misfits)
+        .select(*RECORD_IDENTITY, "column_name", "raw_value")
+    )
 
 
 @job
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the primary keys that have a null part or are repeated within an export."""
-    key = by_table(lambda table: f"array({', '.join(table.primary_key)})").alias("key")
-    groups = _well_formed(spark, data_dir).groupBy("export_no", "table_name", key).count()
+    groups = _well_formed(spark, data_dir).groupBy("export_no", "table_name", primary_key()).count()
     return groups.selectExpr(
         "export_no",
         "table_name",
@@ -77,7 +87,9 @@ def check_unique_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the genre, publisher and developer names that several records of an export hold."""
     records = _well_formed(spark, data_dir, *(name for name, table in TABLES.items() if table.unique_name))
     named = records.withColumn("member_name", by_table(lambda table: table.unique_name))
-    return repeated_values(named, ["export_no", "table_name", "member_name"], F.min("record_id").alias("first_record_id"))
+    return repeated_values(
+        named, ["export_no", "table_name", "member_name"], F.min("record_id").alias("first_record_id")
+    )
 
 
 @job

@@ -37,7 +37,9 @@ def lookup_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("failed")
     )
     answers = with_elements(read_input(spark, data_dir, "api_responses"))
-    outcomes = answers.select("response_id", "game_id", utc_date("fetched_at").alias("fetch_date"), outcome.alias("outcome"))
+    outcomes = answers.select(
+        "response_id", "game_id", utc_date("fetched_at").alias("fetch_date"), outcome.alias("outcome")
+    )
     return (
         outcomes.distinct()
         .groupBy("fetch_date")
@@ -100,9 +102,21 @@ def rarest_achievements(spark: SparkSession, data_dir: str, count: int = 3) -> D
     usable = with_elements(read_input(spark, data_dir, "api_responses")).where("elements IS NOT NULL")
     answers = last_answers(usable.select("game_id", *ANSWER_ORDER, "elements"))
     rated = F.transform(
-        "elements", lambda item, place: F.struct(parse_double(item.percent).alias("pct"), place, item["name"].alias("name"))
+        "elements",
+        lambda item, place: F.struct(parse_double(item.percent).alias("pct"), place, item["name"].alias("name")),
     )
     rarest = F.slice(F.sort_array(F.filter(rated, lambda item: item.pct.isNotNull())), 1, count)
     return answers.select("game_id", F.posexplode(rarest).alias("place", "item")).selectExpr(
         "game_id", "place + 1 AS rank_no", "item.name AS achievement_name", "item.pct AS earned_pct"
     )
+
+
+@job
+def reconcile_achievement_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each game's number of achievements in the catalogue against that in its last usable answer."""
+    usable = with_elements(read_input(spark, data_dir, "api_responses")).where("elements IS NOT NULL")
+    answered = last_answers(usable.selectExpr("game_id", *ANSWER_ORDER, "size(elements) AS service_count"))
+    stated = read_input(spark, data_dir, "raw_games").selectExpr("game_id", "achievements AS catalog_count")
+    verdict = """CASE WHEN service_count IS NULL THEN 'unconfirmed' WHEN catalog_count IS NULL THEN 'only_in_service'
+                      WHEN catalog_count = service_count THEN 'agrees' ELSE 'differs' END AS verdict"""
+    return stated.join(answered, "game_id", "left").selectExpr(*stated.columns, "service_count", verdict)

@@ -61,7 +61,9 @@ def price_band_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     band = F.when(price.isNull() | (price < 0), "unknown").when(price == 0, "free")
     for limit in PRICE_LIMITS:
         band = band.when(price < limit, f"under_{limit}")
-    games = read_input(spark, data_dir, "raw_games").withColumn("price_band", band.otherwise(f"from_{PRICE_LIMITS[-1]}"))
+    games = read_input(spark, data_dir, "raw_games").withColumn(
+        "price_band", band.otherwise(f"from_{PRICE_LIMITS[-1]}")
+    )
     bands = games.groupBy("price_band").agg(
         F.count("*").alias("game_count"),
         F.sum("peak_ccu").alias("total_peak_ccu"),
@@ -102,11 +104,17 @@ def dashboard_cube(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     games = read_games(spark, data_dir).withColumn("genres", F.array_append("genres", F.lit(None).cast("string")))
     genre, publisher, year = axes = ("genre_name", "publisher_name", "release_year")
-    cells = per_genre(games, publisher, F.year("release_date").alias(year), "price", "peak_ccu").groupBy(*axes).agg(*subtotals())
+    cells = (
+        per_genre(games, publisher, F.year("release_date").alias(year), "price", "peak_ccu")
+        .groupBy(*axes)
+        .agg(*subtotals())
+    )
     cube = cells.groupingSets([axes, (genre, publisher), (genre, year), (genre,)], *axes)
     cube = cube.agg(F.grouping_id().alias("rolled_up"), *totals())
     level = F.expr("int(rolled_up) + IF(genre_name IS NULL, 4, 0) AS grouping_level")
-    return replace_table(cube.select(level, "*").drop("rolled_up"), f"{output_folder(spark, output_dir)}/dashboard_cube")
+    return replace_table(
+        cube.select(level, "*").drop("rolled_up"), f"{output_folder(spark, output_dir)}/dashboard_cube"
+    )
 
 
 @job

@@ -52,7 +52,9 @@ def popularity_view(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def achievements_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the enriched games by mean achievement completion, beside their statistics."""
-    return publish_in_session(spark, "achievements_view", landed_star(spark, data_dir, "dim_games", "fact_achievements"))
+    return publish_in_session(
+        spark, "achievements_view", landed_star(spark, data_dir, "dim_games", "fact_achievements")
+    )
 
 
 @job

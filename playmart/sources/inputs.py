@@ -18,7 +18,8 @@ SCHEMAS = {
         update_id bigint, game_id bigint, changed_at timestamp, received_at timestamp, delisted boolean,
         genres array<string>, price double, achievements int, average_playtime_forever int, discount double,
         peak_ccu int""",
-    "player_counts": "reading_id bigint, game_id bigint, observed_at timestamp, received_at timestamp, player_count int",
+    "player_counts": """
+        reading_id bigint, game_id bigint, observed_at timestamp, received_at timestamp, player_count int""",
     "staged_records": _STAGED,
     "staged_lookups": _STAGED,
 }

@@ -64,7 +64,11 @@ def document_entries(documents: DataFrame) -> DataFrame:
     whole_document = F.array(F.struct(F.lit(None).cast("string").alias("key"), body.alias("value")))
     entries = F.coalesce(F.map_entries(parse_json(marked, "map<string, string>")), whole_document)
     rows = documents.select("file_id", F.posexplode(entries).alias("place", "entry")).select(
-        "file_id", "place", "entry.key", parse_id(F.col("entry.key")).alias("game_id"), F.col("entry.value").alias("record")
+        "file_id",
+        "place",
+        "entry.key",
+        parse_id(F.col("entry.key")).alias("game_id"),
+        F.col("entry.value").alias("record"),
     )
     reason = """CASE WHEN key IS NULL THEN 'unreadable_document'
                      WHEN game_id IS NULL THEN 'key_is_no_id'

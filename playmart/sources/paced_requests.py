@@ -12,6 +12,8 @@ import pyarrow as pa
 # Takes a URL and a timeout in seconds. Returns the status and the body, or raises if nothing came back.
 Transport = Callable[[str, float], tuple[int, str | None]]
 
+_ANSWER_COLUMNS = (("status", pa.int32()), ("body", pa.string()), ("error", pa.string()))
+
 
 def http_get(url: str, timeout: float) -> tuple[int, str | None]:
     """The default transport. An error status is an answer like any other."""
@@ -36,7 +38,7 @@ class PacedRequests:
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             answers = [self._ask(url) for url in batch.column("url").to_pylist()]
-            for place, (name, kind) in enumerate([("status", pa.int32()), ("body", pa.string()), ("error", pa.string())]):
+            for place, (name, kind) in enumerate(_ANSWER_COLUMNS):
                 batch = batch.append_column(name, pa.array([answer[place] for answer in answers], kind))
             yield batch
 

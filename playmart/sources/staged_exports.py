@@ -38,6 +38,11 @@ def by_table(expression: Callable[[Table], object | None]) -> Column:
     return F.expr(f"CASE table_name {branches} END")
 
 
+def primary_key() -> Column:
+    """A typed record's primary key as the list `key`, whichever its table."""
+    return by_table(lambda table: f"array({', '.join(table.primary_key)})").alias("key")
+
+
 def split_records(staged: DataFrame) -> DataFrame:
     """Add `fields`, and flag as `malformed` the records that are null or have the wrong number of them."""
     split = with_parsed(staged, "fields", csv_fields(F.col("csv_text")))
@@ -52,7 +57,9 @@ def record_cells(staged: DataFrame) -> DataFrame:
     fields = F.posexplode_outer(F.expr("IF(malformed, NULL, fields)")).alias("place", "field")
     names = by_table(lambda table: f"array{table.csv_columns}")
     types = by_table(lambda table: f"array{tuple(table.types[name] for name in table.csv_columns)}")
-    return split_records(staged).select(*RECORD_IDENTITY, "malformed", F.expr("IF(malformed, csv_text, NULL) AS text"), fields).select(
+    whole_text = F.expr("IF(malformed, csv_text, NULL) AS text")
+    cells = split_records(staged).select(*RECORD_IDENTITY, "malformed", whole_text, fields)
+    return cells.select(
         *RECORD_IDENTITY,
         "malformed",
         F.coalesce(F.get(names, "place"), F.lit("*")).alias("column_name"),

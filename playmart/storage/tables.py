@@ -31,7 +31,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(struct).parquet(path).select(*struct.names)
 
 
-def read_partitions(spark: SparkSession, path: str, schema: StructType | str, column: str, values: Iterable) -> DataFrame:
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType | str, column: str, values: Iterable
+) -> DataFrame:
     """Read the folders of some date or number values of the partition column, without listing the others."""
     struct = _struct(schema)
     folders = sorted({f"{column}={value}" for value in values}.intersection(files.list_names(spark, path)))

@@ -49,11 +49,15 @@ def stream_land_player_counts(
             lambda: quarantine.store(judged.where("outcome <> 'landed'"), batch_id),
         )
 
-    feed = stream_input(spark, data_dir, "player_counts", files_per_batch).withColumn("stat_date", utc_date("observed_at"))
+    feed = stream_input(spark, data_dir, "player_counts", files_per_batch).withColumn(
+        "stat_date", utc_date("observed_at")
+    )
     run_stream(feed, take, f"{path}_progress", poll_seconds)
     late = seconds_between("observed_at", "received_at") > LATE_AFTER
     stored = landed.read().unionByName(quarantine.read())
-    return stored.groupBy("stat_date", "outcome").agg(F.count("*").alias("reading_count"), F.count_if(late).alias("late_count"))
+    return stored.groupBy("stat_date", "outcome").agg(
+        F.count("*").alias("reading_count"), F.count_if(late).alias("late_count")
+    )
 
 
 def _widen_windows(parts: DataFrame) -> DataFrame:
@@ -135,7 +139,9 @@ def stream_busy_periods(
     table = MergedTable(spark, path, schema, by_bucket("game_id", buckets), combine=join_periods)
 
     def take(readings: DataFrame, batch_id: int) -> None:
-        steps = ledger.admit(readings, batch_id).groupBy("game_id", period_number("observed_at", BUSY_GAP).alias("step"))
+        steps = ledger.admit(readings, batch_id).groupBy(
+            "game_id", period_number("observed_at", BUSY_GAP).alias("step")
+        )
         periods = steps.agg(
             F.min("observed_at").alias("period_start"),
             F.max("observed_at").alias("period_end"),
@@ -192,10 +198,9 @@ def stream_hourly_price_players(
 
     updates = stream_input(spark, data_dir, "game_updates", files_per_batch).where("NOT delisted AND price IS NOT NULL")
     readings = valid_readings(stream_input(spark, data_dir, "player_counts", files_per_batch))
-    feed = updates.selectExpr("'update' AS feed", "update_id AS id", "game_id", "changed_at AS at", "price").unionByName(
-        readings.selectExpr("'reading' AS feed", "reading_id AS id", "game_id", "observed_at AS at", "player_count"),
-        allowMissingColumns=True,
-    )
+    updates = updates.selectExpr("'update' AS feed", "update_id AS id", "game_id", "changed_at AS at", "price")
+    polls = readings.selectExpr("'reading' AS feed", "reading_id AS id", "game_id", "observed_at AS at", "player_count")
+    feed = updates.unionByName(polls, allowMissingColumns=True)
     hourly = feed.withColumns({"hour_start": period_start("at", HOUR), "stat_date": utc_date("at")}).drop("at")
     run_stream(hourly, take, f"{path}_progress", poll_seconds)
     return table.read().where("update_count > 0 AND reading_count > 0")

@@ -13,7 +13,12 @@ def run_stream(
 ) -> None:
     """Pass each micro-batch and its id to `handle`. After a stop, the last batch may be passed again."""
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", progress_path).trigger(**trigger).start()
+    query = (
+        stream.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", progress_path)
+        .trigger(**trigger)
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:

@@ -101,7 +101,9 @@ DEPENDANTS = (
         },
         exported_as=(*_FACT_KEYS, "price", "achievements", "average_playtime_forever", "discount", "peak_ccu"),
     ),
-    Table("fact_achievements", ("game_id", "avg_ach_pct"), primary_key=("game_id",), foreign_keys={"game_id": "dim_games"}),
+    Table(
+        "fact_achievements", ("game_id", "avg_ach_pct"), primary_key=("game_id",), foreign_keys={"game_id": "dim_games"}
+    ),
 )
 
 # All tables by name, in load order: parents come before the tables that point to them.

@@ -76,9 +76,8 @@ class Warehouse:
         for name, table in TABLES.items():
             path = f"{self.folder}/{name}"
             files.make_folder(self.spark, path)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._full_name(name)} ({table.ddl}) USING parquet LOCATION {_literal(path)}"
-            )
+            definition = f"({table.ddl}) USING parquet LOCATION {_literal(path)}"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._full_name(name)} {definition}")
 
     def _insert(self, content: Mapping[str, DataFrame], overwrite: bool) -> None:
         def insert(name: str) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.constraints import orphans, repeated_values
+from playmart.operators.constraints import repeated_values
 from playmart.operators.frames import any_null, union_all
 from playmart.warehouse.schema import Table
 

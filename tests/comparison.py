@@ -60,7 +60,9 @@ def _same(left: object, right: object) -> bool:
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Both hold the same rows, in any order. Doubles may differ by the order in which they were summed."""
     found, wanted = (
-        sorted(rows_of(side) if isinstance(side, DataFrame) else map(tuple, side), key=_sort_key) for side in (actual, expected)
+        sorted(
+            rows_of(side) if isinstance(side, DataFrame) else map(tuple, side), key=_sort_key
+        ) for side in (actual, expected)
     )
     for found_row, wanted_row in zip(found, wanted):
         same = len(found_row) == len(wanted_row) and all(map(_same, found_row, wanted_row))

@@ -62,22 +62,100 @@ def staged(*exports: Mapping[str, Iterable[str | None]]) -> dict[str, Rows]:
 
 TEXTS = [
     None, "", "[]", "null", "N/A", "None", "NaN", "NA", "none", " N/A", "Unknown", "NULL", "#N/A", " padded ", "#1",
-    'One,\n"two"', "back\\slash\\", '\\"', '"', '""', "a\r\nb", "a\rb", "\ttab", "工房 🎲", "{not json", "x" * 60_000 + '"',
+    'One,\n"two"',
+    "back\\slash\\",
+    '\\"',
+    '"',
+    '""',
+    "a\r\nb",
+    "a\rb",
+    "\ttab",
+    "工房 🎲",
+    "{not json",
+    "x" * 60_000 + '"',
 ]
 PLACEHOLDERS = [None, "", "  ", " N/A ", "\tnone", "NA", "nan", "[]", "Null", "\xa0n/a　"]
-GENRES = ["Action"] * 6 + ["Indie"] * 4 + ["RPG"] * 3 + ["action", " Action", "a", "B", "Hack, Slash", "ＲＰＧ", "🎲", "Unknown"]
+GENRES = ["Action"] * 6 + ["Indie"] * 4 + ["RPG"] * 3 + [
+    "action",
+    " Action",
+    "a",
+    "B",
+    "Hack, Slash",
+    "ＲＰＧ",
+    "🎲",
+    "Unknown",
+]
 COMPANIES = [
-    "Acme", " Acme", "Acme ", "ACME", "Unknown", "???", "!!", "Lantern Works", "Lantern Work", "Lantern Forks", "lanternforks",
-    "Lantern Fork", "Seven Up", "Seven Ups", "Seven Ops", "İzmir Oyun", "ΟΔΥΣΣΕΥΣ", "𝒜𝒜 Studios", "𝒜𝒞 Studios", 'Q "and", A',
+    "Acme",
+    " Acme",
+    "Acme ",
+    "ACME",
+    "Unknown",
+    "???",
+    "!!",
+    "Lantern Works",
+    "Lantern Work",
+    "Lantern Forks",
+    "lanternforks",
+    "Lantern Fork",
+    "Seven Up",
+    "Seven Ups",
+    "Seven Ops",
+    "İzmir Oyun",
+    "ΟΔΥΣΣΕΥΣ",
+    "𝒜𝒜 Studios",
+    "𝒜𝒞 Studios",
+    'Q "and", A',
 ]
 RELEASES = [
-    "Oct 21, 2008", "October 21, 2008", "2008-10-21", "oct 01, 2008", "OCT 2008", "May 3, 2020", "Feb 29, 2020", "Dec 31, 2021",
-    "Jan 1, 2022", "Jan 1, 2023", "MARCH 4, 2024", "Oct 10, 1582", "Dec 31, 9999", "Feb 29, 2021", "Apr 31, 2019", "2021-13-01",
-    "Jan 1, 0000", "Sept 3, 2020", "November 2026", " Mar 4, 2018", "Mar 4, 2018\n", "2008-1-2", "2027", "soon", "N/A", "", None,
+    "Oct 21, 2008",
+    "October 21, 2008",
+    "2008-10-21",
+    "oct 01, 2008",
+    "OCT 2008",
+    "May 3, 2020",
+    "Feb 29, 2020",
+    "Dec 31, 2021",
+    "Jan 1, 2022",
+    "Jan 1, 2023",
+    "MARCH 4, 2024",
+    "Oct 10, 1582",
+    "Dec 31, 9999",
+    "Feb 29, 2021",
+    "Apr 31, 2019",
+    "2021-13-01",
+    "Jan 1, 0000",
+    "Sept 3, 2020",
+    "November 2026",
+    " Mar 4, 2018",
+    "Mar 4, 2018\n",
+    "2008-1-2",
+    "2027",
+    "soon",
+    "N/A",
+    "",
+    None,
 ]
 PRICES = [None, -1.0, 0.0, 0.0, 0.1, 4.99, 5.0, 9.99, 10.0, 19.99, 20.0, 39.99, 40.0, 1e7]
 COUNTS = [None, -3, 0, 0, 0, 1, 7, 10, 500, 2**31 - 1]
-NUMBER_TEXTS = ["17", "17.0", "+5", "-0", "7.5", "1e2", ".5", "NaN", "Infinity", "1e999", "4,99", "17+", " 3", "0x1F", "1d", ""]
+NUMBER_TEXTS = [
+    "17",
+    "17.0",
+    "+5",
+    "-0",
+    "7.5",
+    "1e2",
+    ".5",
+    "NaN",
+    "Infinity",
+    "1e999",
+    "4,99",
+    "17+",
+    " 3",
+    "0x1F",
+    "1d",
+    "",
+]
 HOT_GAME = 917
 
 
@@ -90,7 +168,9 @@ class _Draw(random.Random):
     def instant(self) -> datetime:
         """On a coarse grid, so that instants tie and fall on the edges of hours, windows and days."""
         nudge = self.choice([0, 0, 0, 1, -1, 600_000_000])
-        return START + timedelta(days=self.randrange(-1, 17), hours=self.choice([0, 0, 1, 6, 12, 18]), microseconds=nudge)
+        return START + timedelta(
+            days=self.randrange(-1, 17), hours=self.choice([0, 0, 1, 6, 12, 18]), microseconds=nudge
+        )
 
     def game(self, ids: list[int]) -> int:
         return HOT_GAME if self.random() < 1 / 3 else self.choice([*ids, 5_000_000_001])
@@ -124,7 +204,10 @@ def _odd_games(draw: _Draw) -> Rows:
             **draw.measures(),
         }
         if 150 <= place < 190:
-            game |= {"developers": [f"Chain {place * 37 % 101:03}"], "publishers": [f"Chain {(place + 1) * 37 % 101:03}"]}
+            game |= {
+                "developers": [f"Chain {place * 37 % 101:03}"],
+                "publishers": [f"Chain {(place + 1) * 37 % 101:03}"],
+            }
         if place >= 220:
             game = games[place % 9] | {"genres": game["genres"]} | ({"price": None} if place % 4 == 0 else {})
         games.append(game | {"game_id": game_id, "source_pos": draw.randrange(-5, 100)})
@@ -133,19 +216,48 @@ def _odd_games(draw: _Draw) -> Rows:
 
 def _odd_documents(draw: _Draw, games: Rows) -> Rows:
     def entry(game: Mapping) -> str:
-        record = {name: value for name, value in game.items() if name not in ("game_id", "source_pos") and draw.random() < 0.98}
+        record = {
+            name: value
+            for name, value in game.items() if name not in ("game_id", "source_pos") and draw.random() < 0.98
+        }
         if draw.random() < 0.5:
-            record[draw.choice(["price", "peak_ccu", "required_age"])] = draw.choice([*NUMBER_TEXTS, 2**31, 3.0, True, [1], {}])
+            record[draw.choice(["price", "peak_ccu", "required_age"])] = draw.choice(
+                [*NUMBER_TEXTS, 2**31, 3.0, True, [1], {}]
+            )
         if draw.random() < 0.2:
-            record[draw.choice(["genres", "developers"])] = draw.choice(["[]", "N/A", "", 3, {}, [f"New {draw.randrange(6)}"]])
+            record[draw.choice(["genres", "developers"])] = draw.choice(
+                ["[]", "N/A", "", 3, {}, [f"New {draw.randrange(6)}"]]
+            )
         return f'"{draw.choice(["", "", "00"])}{game["game_id"]}": {json.dumps(record, indent=draw.choice([None, 1]))}'
 
-    strays = ['"draft-1": {}', '"": {}', '"1234567890123456789": {}', '"12\\n": {}', '"٣": {}', '"77": {}', '"1001": null']
+    strays = [
+        '"draft-1": {}',
+        '"": {}',
+        '"1234567890123456789": {}',
+        '"12\\n": {}',
+        '"٣": {}',
+        '"77": {}',
+        '"1001": null',
+    ]
     strays += ['"1002": 7', '"1003": [{}]', '"78": "{}"', '"79": "{\\"name\\": \\"twice encoded\\"}"']
-    bodies: list[str | None] = ["{" + ",".join([*map(entry, draw.choices(games, k=size)), *strays]) + "}" for size in (150, 60, 1)]
-    bodies += [None, "", "{}", "[]", "null", '[{"80": {}}]', bodies[2][:-9], '{"81": {}} trailing', '{"82": {}}{"83": {}}']
+    bodies: list[str | None] = [
+        "{" + ",".join([*map(entry, draw.choices(games, k=size)), *strays]) + "}" for size in (150, 60, 1)
+    ]
+    bodies += [
+        None,
+        "",
+        "{}",
+        "[]",
+        "null",
+        '[{"80": {}}]',
+        bodies[2][:-9],
+        '{"81": {}} trailing',
+        '{"82": {}}{"83": {}}',
+    ]
     bodies += ["{'84': {}}", '{"85": {}},{"86": {}}', ' \n{"87": {"Name": "wrong case"}}\n']
-    return [{"file_id": file_id, "body": body} for file_id, body in zip(draw.sample(range(-5, 50), len(bodies)), bodies)]
+    return [
+        {"file_id": file_id, "body": body} for file_id, body in zip(draw.sample(range(-5, 50), len(bodies)), bodies)
+    ]
 
 
 def _odd_csv_edition(draw: _Draw, games: Rows) -> Rows:
@@ -159,14 +271,35 @@ def _odd_csv_edition(draw: _Draw, games: Rows) -> Rows:
 
 
 def _odd_responses(draw: _Draw, ids: list[int]) -> Rows:
-    percents = [0, 0.375, 1.005, 2.675, 18.125, 47.5, 47.5, "25.0", "1e1", "bad", "12,5", "NaN", " 3", None, True, [1], {}]
+    percents = [
+        0,
+        0.375,
+        1.005,
+        2.675,
+        18.125,
+        47.5,
+        47.5,
+        "25.0",
+        "1e1",
+        "bad",
+        "12,5",
+        "NaN",
+        " 3",
+        None,
+        True,
+        [1],
+        {},
+    ]
     broken = [None, "", "<html>", "{}", "[]", payload(), payload({"percent": 80}, None), payload({"percent": 80}, 7)]
     broken += [payload({}, "{}"), payload([]), payload({})[:-3], payload({}) + " x", f"[{payload({})}]"]
     broken += ['{"achievementpercentages": []}', '{"achievementpercentages": {"achievements": {"percent": 5}}}']
     rows = []
     for response_id in draw.sample(range(1000), 500):
         elements = [
-            {name: value for name, value in [("name", f"A{place}"), ("percent", draw.choice(percents))] if draw.random() < 0.9}
+            {
+                name: value
+                for name, value in [("name", f"A{place}"), ("percent", draw.choice(percents))] if draw.random() < 0.9
+            }
             for place in range(draw.choice([1, 1, 2, 6]))
         ]
         status = draw.choice([200] * 8 + [None, 206, 403, 404, 429, 429, 499, 500, 599, 600])
@@ -181,7 +314,13 @@ def _odd_updates(draw: _Draw, ids: list[int]) -> Rows:
     for update_id in draw.sample(range(2000), 700):
         state = draw.measures() | ({"price": 5.0, "discount": 50.0} if draw.random() < 0.4 else {})
         change = {"update_id": update_id, "game_id": draw.game(ids[:60]), "changed_at": draw.instant()}
-        rows.append(change | state | {"received_at": draw.instant(), "delisted": draw.random() < 0.15, "genres": draw.names(GENRES)})
+        rows.append(
+            change | state | {
+                "received_at": draw.instant(),
+                "delisted": draw.random() < 0.15,
+                "genres": draw.names(GENRES),
+            }
+        )
     return draw.with_repeats(rows)
 
 
@@ -207,7 +346,9 @@ def sound_export(ids: Iterable[int]) -> dict[str, list[str]]:
         "dim_date": [csv_record(f"{1990 + key}-02-28", key, 1990 + key, 2, None) for key in ids],
         "bridge_game_genres": [csv_record(key, genre) for key in ids if key % 5 for genre in {key, ids[0]}],
         "fact_game_statistics": [
-            csv_record(key, ids[0], ids[-1] if key % 7 else None, f"{ids[0]}.0", 4.99, key // 2, None, 0.35, 9) for key in ids
+            csv_record(
+                key, ids[0], ids[-1] if key % 7 else None, f"{ids[0]}.0", 4.99, key // 2, None, 0.35, 9
+            ) for key in ids
         ],
         "fact_achievements": [csv_record(key, "1e1") for key in ids if key % 3 == 0],
     }
@@ -222,7 +363,9 @@ def _odd_exports(draw: _Draw) -> dict[str, Rows]:
     damaged["fact_game_statistics"] += [csv_record(*draw.choices(NUMBER_TEXTS, k=9)) for _ in range(40)]
     damaged["fact_achievements"] += ["999,1", "90,1", "20,NaN", "22,"]
     dimensions_only = {name: records for name, records in sound_export(range(1, 9)).items() if name == "dim_genres"}
-    without_lookups = {name: records for name, records in sound_export(range(1, 6)).items() if name not in LOOKUP_TABLES}
+    without_lookups = {
+        name: records for name, records in sound_export(range(1, 6)).items() if name not in LOOKUP_TABLES
+    }
     tables = staged(sound_export(range(1, 30)), sound_export(range(60, 66)), dimensions_only, damaged, without_lookups)
     tables["staged_records"] += [
         {"record_id": -1, "export_no": 9, "table_name": "dim_genres", "csv_text": "Misplaced,1"},

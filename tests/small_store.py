@@ -11,7 +11,20 @@ _FIELDS = (
 ).split()
 
 _RECORDS = {
-    30: ("Alpha", 0, 'One,\n"two"', "Oct 21, 2008", ["Zeta", "Acme"], ["Pub B"], ["RPG", "Action"], 10.0, 4, 120, 50, 900),
+    30: (
+        "Alpha",
+        0,
+        'One,\n"two"',
+        "Oct 21, 2008",
+        ["Zeta", "Acme"],
+        ["Pub B"],
+        ["RPG", "Action"],
+        10.0,
+        4,
+        120,
+        50,
+        900,
+    ),
     10: ("Beta", 18, "", "Feb 3, 2021", [" N/A ", "Acme"], [], ["Action"], 0.0, 0, 0, 0, 500),
     20: ("N/A", 0, "none", "soon", [], ["Pub A"], [], 5.0, 1, 30, "35", 500),
     40: ("Twin", 0, "x", "Oct 21, 2008", ["Zeta"], ["Pub A"], ["Indie"], 2.0, 0, 0, 0, 0),
@@ -50,7 +63,11 @@ EXPECTED_TABLES = {
     "dim_genres": [(1, "Action"), (2, "Indie"), (3, "RPG"), (4, "Unknown")],
     "dim_publishers": [(1, "Pub B"), (2, "Unknown"), (3, "Pub A")],
     "dim_developers": [(1, "Zeta"), (2, "Acme"), (3, "Unknown"), (4, " Acme")],
-    "dim_date": [(1, date(2008, 10, 21), 2008, 10, 21), (2, date(2021, 2, 3), 2021, 2, 3), (3, date(2019, 12, 31), 2019, 12, 31)],
+    "dim_date": [
+        (1, date(2008, 10, 21), 2008, 10, 21),
+        (2, date(2021, 2, 3), 2021, 2, 3),
+        (3, date(2019, 12, 31), 2019, 12, 31),
+    ],
     "bridge_game_genres": [(30, 3), (30, 1), (10, 1), (20, 4), (40, 2), (50, 1), (60, 3)],
     "fact_game_statistics": [
         (30, 1, 1, 1, 10.0, 4, 900, 120, 0.5),
@@ -86,5 +103,9 @@ EXPECTED_RANKINGS = {
         (5, "Twin", 0, 0, 2.0),
         (6, "Twin", 0, 0, 2.0),
     ],
-    "achievements_view": [(1, "Unknown", 80.0, 1, 30, 500), (2, "Alpha", 18.12, 4, 120, 900), (3, "Beta", 0.0, 0, 0, 500)],
+    "achievements_view": [
+        (1, "Unknown", 80.0, 1, 30, 500),
+        (2, "Alpha", 18.12, 4, 120, 900),
+        (3, "Beta", 0.0, 0, 0, 500),
+    ],
 }

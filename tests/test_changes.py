@@ -15,7 +15,9 @@ from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
 from tests.inputs import odd_tables, write_inputs
 
 
-@pytest.mark.parametrize(("job", "feed"), [(upsert_game_statistics, "game_updates"), (upsert_achievement_scores, "api_responses")])
+@pytest.mark.parametrize(
+    ("job", "feed"), [(upsert_game_statistics, "game_updates"), (upsert_achievement_scores, "api_responses")]
+)
 def test_batches_may_come_in_any_order_and_more_than_once(spark, odd_dir, tmp_path, job, feed):
     tables = odd_tables()
     for part in (1, 0, 1):

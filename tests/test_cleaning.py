@@ -27,7 +27,9 @@ def test_gaps_are_filled_by_type_whatever_the_column_is_called(spark):
 
 
 def test_a_column_that_is_exactly_half_missing_is_dropped(spark):
-    table = small_frame(spark, [(0, "", []), (0, None, []), (None, "a", None), (1, "b", [])], "n int, half string, l array<int>")
+    table = small_frame(
+        spark, [(0, "", []), (0, None, []), (None, "a", None), (1, "b", [])], "n int, half string, l array<int>"
+    )
     assert drop_sparse_columns(table).columns == ["n", "l"]
     assert drop_sparse_columns(table.limit(0)).columns == table.columns
 

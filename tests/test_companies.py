@@ -32,7 +32,13 @@ def one_edit_apart(a, b):
 
 def test_components_of_a_long_chain_a_hub_and_loose_ends(large):
     chain = random.Random(1).sample(range(1500), 1500)
-    edges = [*itertools.pairwise(chain), *((2000, leaf) for leaf in range(2001, 2800)), (3000, 3000), (3001, 3002), (3002, 3001)]
+    edges = [
+        *itertools.pairwise(chain),
+        *((2000, leaf) for leaf in range(2001, 2800)),
+        (3000, 3000),
+        (3001, 3002),
+        (3002, 3001),
+    ]
     nodes = {node for edge in edges for node in edge} | {4000}
     found = defaultdict(set)
     frames = small_frame(large, zip(nodes), "node int"), small_frame(large, [*edges, (4000, None)], "a int, b int")
@@ -46,7 +52,9 @@ def test_name_clusters(request, session, data):
     data_dir = request.getfixturevalue(data)
     query = "SELECT developer_name, count(*) FROM {games} WHERE developer_name <> 'Unknown' GROUP BY 1"
     counts = dict(sql_rows(data_dir, query, games="games"))
-    plain = {name: "".join(c for c in name.lower() if c.isalpha() or unicodedata.category(c) == "Nd") for name in counts}
+    plain = {
+        name: "".join(c for c in name.lower() if c.isalpha() or unicodedata.category(c) == "Nd") for name in counts
+    }
 
     def linked(a, b):
         return a == b != "" or (min(len(a), len(b)) >= 8 and one_edit_apart(a, b))

@@ -15,11 +15,21 @@ def crowded_dir(tmp_path_factory):
     """Enough distinct values that the sketches can no longer just list them."""
     games = [{"game_id": n, "source_pos": n, "developers": [f"Studio {n}", f"Team {n // 3}"]} for n in range(30_000)]
     updates = [
-        {"update_id": n, "game_id": n % 50_000, "changed_at": START + timedelta(days=n % 9), "delisted": False, "discount": 5.0}
+        {
+            "update_id": n,
+            "game_id": n % 50_000,
+            "changed_at": START + timedelta(days=n % 9),
+            "delisted": False,
+            "discount": 5.0,
+        }
         for n in range(90_000)
     ]
-    readings = [{"reading_id": n, "game_id": n % 9, "observed_at": START, "player_count": n * n % 99_991} for n in range(90_000)]
-    return write_inputs(tmp_path_factory.mktemp("crowded"), raw_games=games, game_updates=updates, player_counts=readings)
+    readings = [
+        {"reading_id": n, "game_id": n % 9, "observed_at": START, "player_count": n * n % 99_991} for n in range(90_000)
+    ]
+    return write_inputs(
+        tmp_path_factory.mktemp("crowded"), raw_games=games, game_updates=updates, player_counts=readings
+    )
 
 
 @pytest.fixture(params=["odd_dir", "crowded_dir", "empty_dir"])
@@ -32,9 +42,13 @@ def close(exact):
 
 
 def test_developers_per_genre(spark, data_dir):
-    query = """SELECT genre_name, year(release_date), count(DISTINCT game_id), count(DISTINCT nullif(developer, 'Unknown'))
+    query = """SELECT genre_name, year(release_date), count(DISTINCT game_id),
+                      count(DISTINCT nullif(developer, 'Unknown'))
                FROM (SELECT *, unnest(developers) AS developer FROM {games}) GROUP BY ALL"""
-    expected = {(genre, year): (games, close(exact)) for genre, year, games, exact in sql_rows(data_dir, query, games="game_genres")}
+    expected = {
+        (genre, year): (games, close(exact))
+        for genre, year, games, exact in sql_rows(data_dir, query, games="game_genres")
+    }
     assert {row[:2]: row[2:] for row in rows_of(approx_developers_per_genre(spark, data_dir))} == expected
 
 
@@ -47,7 +61,8 @@ def test_games_on_sale(spark, data_dir):
 
 
 def test_player_quantiles(large, data_dir):
-    query = "SELECT genre_name, list(player_count ORDER BY player_count) FROM {polls} JOIN {games} USING (game_id) GROUP BY 1"
+    query = """SELECT genre_name, list(player_count ORDER BY player_count)
+               FROM {polls} JOIN {games} USING (game_id) GROUP BY 1"""
     exact = dict(sql_rows(data_dir, query, polls="readings", games="game_genres"))
     rows = rows_of(approx_player_quantiles(large, data_dir))
     assert {row[0]: row[1] for row in rows} == {genre: len(values) for genre, values in exact.items()}

@@ -9,7 +9,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from playmart.functions.dates import parse_date
-from playmart.functions.numbers import exact_int, parse_double, parse_id, parse_whole, percent_to_fraction, round_two_places
+from playmart.functions.numbers import (
+    exact_int,
+    parse_double,
+    parse_id,
+    parse_whole,
+    percent_to_fraction,
+    round_two_places,
+)
 from playmart.functions.records import csv_fields, parse_json
 from playmart.functions.text import clean_list, is_placeholder_cell
 from playmart.storage.tables import small_frame
@@ -38,7 +45,16 @@ def test_lists_lose_only_their_placeholders(spark):
 
 def test_release_dates(spark):
     spellings = dict.fromkeys(["Oct 1, 2008", "oCTOBER 01, 2008", "2008-10-01", "OCT 2008"], date(2008, 10, 1))
-    others = ["Feb 30, 2021", "October 2008", " Oct 1, 2008", "Oct 1, 2008\n", "Oct 1, 08", "2008-10-1", "0000-01-01", None]
+    others = [
+        "Feb 30, 2021",
+        "October 2008",
+        " Oct 1, 2008",
+        "Oct 1, 2008\n",
+        "Oct 1, 08",
+        "2008-10-1",
+        "0000-01-01",
+        None,
+    ]
     assert_maps(spark, parse_date, spellings | {"May 3, 2020": date(2020, 5, 3)}, others)
 
 
@@ -48,7 +64,9 @@ def test_date_formats_can_be_replaced(spark):
 
 
 def test_numbers_are_read_strictly(spark):
-    assert_maps(spark, parse_double, {"1e2": 100.0, "-.5": -0.5, "+3.": 3.0}, [" 1", "1d", "0x1p3", "NaN", "inf", "1e999", ""])
+    assert_maps(
+        spark, parse_double, {"1e2": 100.0, "-.5": -0.5, "+3.": 3.0}, [" 1", "1d", "0x1p3", "NaN", "inf", "1e999", ""]
+    )
     whole = {"17.00": 17, "+5": 5, "-2147483648": -(2**31)}
     assert_maps(spark, lambda text: parse_whole(text, "int"), whole, ["7.5", "2147483648", "1 ", "1e2", "٣"])
     assert_maps(spark, lambda text: parse_whole(text, "bigint"), {"9007199254740993.0": 2**53 + 1}, [str(2**63)])
@@ -67,7 +85,17 @@ def test_discounts_are_multiplied_to_the_last_bit(spark):
 
 
 def test_json_must_be_valid_as_a_whole(spark):
-    invalid = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}]}', "{'a': 1}", '{"a": 1', '[{"a": 1}]', "", None]
+    invalid = [
+        '{"a": 1} x',
+        '{"a": 1}{"a": 2}',
+        '{"a": 1},{"a": 2}',
+        '{"a": 1}]}',
+        "{'a': 1}",
+        '{"a": 1',
+        '[{"a": 1}]',
+        "",
+        None,
+    ]
     assert_maps(spark, lambda text: parse_json(text, "struct<a: int>")["a"], {' {"a": 1}\n': 1}, invalid)
 
 
@@ -79,7 +107,9 @@ def test_csv_records_split_back_into_their_fields(spark, records):
         csv.writer(text).writerow(fields)
         return text.getvalue().removesuffix("\r\n")
 
-    assert evaluate(spark, csv_fields, map(written, records)) == [[text or None for text in fields] for fields in records]
+    assert evaluate(spark, csv_fields, map(written, records)) == [
+        [text or None for text in fields] for fields in records
+    ]
 
 
 def test_a_long_field_full_of_quotes_is_split(spark):

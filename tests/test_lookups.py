@@ -36,7 +36,9 @@ def requests_in(log):
 
 def test_a_task_paces_itself_and_pauses_after_a_429(tmp_path):
     pauses = []
-    ask = PacedRequests(logging_transport(tmp_path / "log"), interval=5, timeout=10, throttle_pause=10, sleep=pauses.append)
+    ask = PacedRequests(
+        logging_transport(tmp_path / "log"), interval=5, timeout=10, throttle_pause=10, sleep=pauses.append
+    )
     list(ask(iter([pa.record_batch({"url": ["0", "1", "2"]})])))
     assert pauses == pytest.approx([5, 5, 10], abs=0.5)
 
@@ -44,9 +46,14 @@ def test_a_task_paces_itself_and_pauses_after_a_429(tmp_path):
 def test_only_the_top_games_are_fetched_and_a_failure_stops_no_other(spark, tmp_path):
     games = [{"game_id": game_id, "source_pos": 0, "peak_ccu": 9 - game_id} for game_id in range(6)]
     service = HttpService(requests_per_second=1000, throttle_pause=0, transport=logging_transport(tmp_path / "log"))
-    answers = fetch_live_achievements(spark, write_inputs(tmp_path / "in", raw_games=games), "{game_id}", top=3, service=service)
+    answers = fetch_live_achievements(
+        spark, write_inputs(tmp_path / "in", raw_games=games), "{game_id}", top=3, service=service
+    )
     for _ in range(2):
-        assert_rows(answers, [(0, "0", 200, "body 0", None), (1, "1", None, None, "timed out after 10 s"), (2, "2", 429, None, None)])
+        assert_rows(
+            answers,
+            [(0, "0", 200, "body 0", None), (1, "1", None, None, "timed out after 10 s"), (2, "2", 429, None, None)],
+        )
     assert sorted(game_id for game_id, _ in requests_in(tmp_path / "log")) == [0, 1, 2]
 
 

@@ -20,7 +20,9 @@ def column_by_game(data_dir, expression):
 
 def test_hits_are_told_apart_among_later_games(spark, sample_dir):
     peaks, rows = column_by_game(sample_dir, "peak_ccu"), rows_of(predict_hits(spark, sample_dir))
-    held_out = [(chance, peaks[game] >= 10) for game, trained, chance in rows if not trained and peaks[game] is not None]
+    held_out = [
+        (chance, peaks[game] >= 10) for game, trained, chance in rows if not trained and peaks[game] is not None
+    ]
     chances, hits = map(np.array, zip(*held_out))
     area = (pd.Series(chances).rank()[hits].mean() - (hits.sum() + 1) / 2) / (~hits).sum()
     assert len(rows) == len(peaks) and area >= 0.75
@@ -34,15 +36,27 @@ def test_critic_scores_beat_the_training_mean_on_later_games(spark, sample_dir):
 
 def test_suggested_genres_mostly_fit_later_games(spark, sample_dir):
     genres, rows = column_by_game(sample_dir, "genres"), rows_of(suggest_missing_genres(spark, sample_dir))
-    assert np.mean([genre in genres[game] for game, has_genre, trained, genre in rows if has_genre and not trained]) >= 0.65
+    assert np.mean(
+        [genre in genres[game] for game, has_genre, trained, genre in rows if has_genre and not trained]
+    ) >= 0.65
 
 
 @pytest.mark.parametrize(
     ("job", "label", "has_label", "is_allowed"),
     [
         (predict_hits, {"peak_ccu": 77}, "peak_ccu IS NOT NULL", lambda chance: 0 <= chance <= 1),
-        (impute_critic_scores, {"metacritic_score": 3}, "metacritic_score IS NOT NULL", lambda score: 1 <= score <= 100),
-        (suggest_missing_genres, {"genres": ["Leak"]}, "list_distinct(genres) <> ['Unknown']", lambda genre: genre != "Unknown"),
+        (
+            impute_critic_scores,
+            {"metacritic_score": 3},
+            "metacritic_score IS NOT NULL",
+            lambda score: 1 <= score <= 100,
+        ),
+        (
+            suggest_missing_genres,
+            {"genres": ["Leak"]},
+            "list_distinct(genres) <> ['Unknown']",
+            lambda genre: genre != "Unknown",
+        ),
     ],
 )
 def test_held_out_labels_affect_no_prediction(spark, odd_dir, tmp_path, job, label, has_label, is_allowed):
@@ -63,13 +77,16 @@ def test_models_cope_with_one_training_game_or_none(spark, tmp_path, empty_dir):
     for job, values in expected.items():
         assert (job(spark, one).first()[-1], job(spark, none).first()[-1]) == values
     assert rows_of(segment_games(spark, one)) == [(1, 1, 0.0)]
-    assert all(job(spark, empty_dir).isEmpty() for job in (*expected, segment_games, forecast_daily_peaks, price_demand_model))
+    assert all(
+        job(spark, empty_dir).isEmpty() for job in (*expected, segment_games, forecast_daily_peaks, price_demand_model)
+    )
 
 
 @pytest.mark.parametrize("data", ["odd_dir", "sample_dir"])
 def test_demand_model_is_the_ridge_solution(spark, request, data):
-    query = """SELECT genre_name, list([1, ln(price), discount / 100, ln(1.0 + achievements), ln(1.0 + peak_ccu)]) FROM {games}
-               WHERE price > 0 AND peak_ccu >= 0 AND discount >= 0 AND achievements >= 0 GROUP BY 1 HAVING count(*) >= 10"""
+    query = """SELECT genre_name, list([1, ln(price), discount / 100, ln(1.0 + achievements), ln(1.0 + peak_ccu)])
+               FROM {games} WHERE price > 0 AND peak_ccu >= 0 AND discount >= 0 AND achievements >= 0
+               GROUP BY 1 HAVING count(*) >= 10"""
     data_dir, expected = request.getfixturevalue(data), []
     for genre, rows in sql_rows(data_dir, query, games="game_genres"):
         inputs, target = np.array(rows)[:, :-1], np.array(rows)[:, -1]
@@ -83,7 +100,9 @@ def test_demand_model_is_the_ridge_solution(spark, request, data):
 def test_games_lie_nearest_to_their_own_segment(spark, request, data, spread_limit):
     data_dir = request.getfixturevalue(data)
     measured = " AND ".join(f"{axis} >= 0" for axis in AXES)
-    ids, *axes = zip(*sql_rows(data_dir, f"SELECT game_id, {', '.join(AXES)} FROM raw_games WHERE {measured} ORDER BY 1"))
+    ids, *axes = zip(
+        *sql_rows(data_dir, f"SELECT game_id, {', '.join(AXES)} FROM raw_games WHERE {measured} ORDER BY 1")
+    )
     points = np.log1p(np.array(axes, dtype=float).T)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     games, segments, distances = zip(*sorted(rows_of(segment_games(spark, data_dir))))
@@ -108,7 +127,11 @@ def test_forecast_beats_repeating_the_last_peak(spark, sample_dir):
 
 def test_the_forecast_week_does_not_affect_its_forecast(spark, odd_dir, tmp_path):
     week_start = START + timedelta(days=10)
-    readings = [row | {"player_count": 5} if row["observed_at"] >= week_start else row for row in odd_tables()["player_counts"]]
-    before, after = (forecast_daily_peaks(spark, folder) for folder in (odd_dir, write_inputs(tmp_path, player_counts=readings)))
+    readings = [
+        row | {"player_count": 5} if row["observed_at"] >= week_start else row for row in odd_tables()["player_counts"]
+    ]
+    before, after = (
+        forecast_daily_peaks(spark, folder) for folder in (odd_dir, write_inputs(tmp_path, player_counts=readings))
+    )
     assert min(row[1] for row in rows_of(before)) == week_start.date()
     assert_rows(after.drop("actual_peak"), before.drop("actual_peak"))

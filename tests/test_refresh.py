@@ -53,8 +53,12 @@ def assert_holds_small_store(warehouse):
 
 def test_json_file_becomes_the_hand_made_warehouse_for_any_sql_client(spark, store, tmp_path):
     (tmp_path / "games.json").write_text(small_store.DOCUMENT)
-    shown = refresh_all(spark, store, str(tmp_path / "it's out"), str(tmp_path / "games.json"), "shop", top=small_store.TOP)
-    assert rows_of(shown) == rows_of(spark.sql("SELECT * FROM genre_view")) == small_store.EXPECTED_RANKINGS["genre_view"]
+    shown = refresh_all(
+        spark, store, str(tmp_path / "it's out"), str(tmp_path / "games.json"), "shop", top=small_store.TOP
+    )
+    assert rows_of(shown) == rows_of(
+        spark.sql("SELECT * FROM genre_view")
+    ) == small_store.EXPECTED_RANKINGS["genre_view"]
 
     client = spark.newSession()
     for name, rows in small_store.EXPECTED_TABLES.items():

@@ -47,7 +47,9 @@ def test_sliced_scans_equal_whole_windows(large, cut):
         sequences = Sequences.by_time(rows, "key", order, key_sample=rows)
     assert sequences.sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < rows.count() / 5
 
-    scanned = sequences.scan(a=sum_before(value), b=max_before(value), c=last_before(value), d=first_after(value), e=sum_after(value))
+    scanned = sequences.scan(
+        a=sum_before(value), b=max_before(value), c=last_before(value), d=first_after(value), e=sum_after(value)
+    )
     whole = Window.partitionBy("key").orderBy(*order)
     before, after = whole.rowsBetween(Window.unboundedPreceding, -1), whole.rowsBetween(1, Window.unboundedFollowing)
     expected = rows.select(
@@ -88,7 +90,10 @@ def test_adaptive_execution_can_split_the_dashboards_joins_to_dimensions(large,
     tables = landed_star(large, odd_dir, *TABLES)
     fact = large.range(60_000, numPartitions=8).selectExpr(
         "id AS game_id",
-        *(f"IF(pmod(hash(id, '{key}'), 3) > 0, 1, id % 5) AS {key}" for key in ("developer_id", "publisher_id", "date_id")),
+        *(
+            f"IF(pmod(hash(id, '{key}'), 3) > 0, 1, id % 5) AS {key}"
+            for key in ("developer_id", "publisher_id", "date_id")
+        ),
         *(f"hash(id, '{name}') AS {name}" for name in TABLES["fact_game_statistics"].columns[4:]),
     )
     tables["fact_game_statistics"] = materialize(fact)

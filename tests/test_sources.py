@@ -71,7 +71,9 @@ def test_json_lines_keep_their_order_when_a_file_is_split(spark, empty_dir, tmp_
 
 def test_unreadable_documents_and_entries_are_quarantined(spark, tmp_path):
     bodies = ['{"1": {"genres": ["A", null]}, "x": {}, "2": 7}', '{"3": {', None, "{}"]
-    data_dir = write_inputs(tmp_path / "in", catalog_files=[{"file_id": n, "body": body} for n, body in enumerate(bodies)])
+    data_dir = write_inputs(
+        tmp_path / "in", catalog_files=[{"file_id": n, "body": body} for n, body in enumerate(bodies)]
+    )
     read_keyed_json(spark, data_dir, str(tmp_path))
     assert rows_of(spark.read.parquet(str(tmp_path / "catalog")).select("game_id", "genres")) == [(1, ["A", None])]
     assert_rows(
@@ -87,6 +89,10 @@ def test_unreadable_documents_and_entries_are_quarantined(spark, tmp_path):
 
 def test_damaged_records_of_the_csv_edition_are_quarantined(spark, tmp_path):
     texts = ["1,Fine,,0,1.5,,", "1,Too few", "Shifted,1,,0,1.5,,"]
-    data_dir = write_inputs(tmp_path / "in", catalog_csv=[{"line_id": n, "csv_text": text} for n, text in enumerate(texts)])
+    data_dir = write_inputs(
+        tmp_path / "in", catalog_csv=[{"line_id": n, "csv_text": text} for n, text in enumerate(texts)]
+    )
     audit_csv_edition(spark, data_dir, str(tmp_path))
-    assert_rows(spark.read.parquet(str(tmp_path / "csv_quarantine")), [(1, texts[1], "malformed"), (2, texts[2], "shifted")])
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "csv_quarantine")), [(1, texts[1], "malformed"), (2, texts[2], "shifted")]
+    )

@@ -24,7 +24,8 @@ STREAMS = {
         ["api_responses"],
         "live_achievements_quarantine",
         "response_id",
-        "SELECT DISTINCT response_id FROM api_responses ANTI JOIN raw_games USING (game_id) WHERE status IS DISTINCT FROM 429",
+        """SELECT DISTINCT response_id FROM api_responses ANTI JOIN raw_games USING (game_id)
+           WHERE status IS DISTINCT FROM 429""",
     ),
     players.stream_land_player_counts: (
         ["player_counts"],
