@@ -1,6 +1,6 @@
 """Finding hot keys, and joining on them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,9 +50,17 @@ def join_lookup(
 
 def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
     """`join_lookup` for a stored summary of the rows themselves, whose column `size` already counts them."""
+    return plan_join_back(rows, summary, keys, size, how)(summary)
+
+
+def plan_join_back(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
+) -> Callable[[DataFrame], DataFrame]:
+    """Decide on `join_back` once, for a loop whose lookups have the summary's keys and are no wider than it."""
     if will_be_broadcast(summary):
-        return rows.join(summary, list(keys), how)
-    return _salted_join(rows, summary, list(keys), how, hot_keys(summary, keys, size))
+        return lambda lookup: rows.join(F.broadcast(lookup), list(keys), how)
+    hot = hot_keys(summary, keys, size)
+    return lambda lookup: _salted_join(rows, lookup, list(keys), how, hot)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:

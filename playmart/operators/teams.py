@@ -8,8 +8,10 @@ on its k seats instead.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.operators.skew import join_back
-from playmart.storage.scratch import materialize
+from playmart.operators.skew import join_back, plan_join_back
+from playmart.storage.scratch import checkpoint, materialize
+
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 class TeamNetwork:
@@ -47,11 +49,13 @@ class TeamNetwork:
         """
         even_share = 1 / max(self._members.count(), 1)
         seats = self._seats.select("id", "team", "weight", "strength")
-        scores = self._members.select("id", "seat_count", F.lit(even_share).alias("score"))
+        with_scores = plan_join_back(seats, self._members.select("id", "seat_count", "strength"), ["id"], "seat_count")
+        scores = self._members.select("id", F.lit(even_share).alias("score"))
         payment = F.col("score") / F.col("strength")
         received = (F.col("weight") * (F.sum(payment).over(Window.partitionBy("team")) - payment)).alias("received")
         new_score = ((1 - damping) * even_share + damping * F.sum("received")).alias("score")
-        for _ in range(iterations):
-            paid = join_back(seats, scores, ["id"], "seat_count").select("id", received)
-            scores = materialize(paid.groupBy("id").agg(F.count("*").alias("seat_count"), new_score))
+        for iteration in range(1, iterations + 1):
+            scores = with_scores(scores).select("id", received).groupBy("id").agg(new_score)
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+                scores = checkpoint(scores)
         return scores.join(self._members.select("id", "member"), "id").select("member", "score")
