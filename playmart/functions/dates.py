@@ -28,7 +28,7 @@ RELEASE_FORMATS = {
 def parse_date(text: Column, formats: Mapping[str, str] = RELEASE_FORMATS) -> Column:
     """The day that the whole text spells in one of the formats; null for other text and impossible days.
 
-    Each value is judged alone, so the result doesn't depend on which rows come first.
+    Each value is read alone, so the result doesn't depend on which rows come first.
     """
     attempts = [F.when(matches(text, shape), F.try_to_date(text, pattern)) for pattern, shape in formats.items()]
     return F.coalesce(*attempts)

@@ -3,7 +3,7 @@ WITH listed AS (
     SELECT DISTINCT *, json_extract(CASE WHEN status = 200 AND json_valid(body) THEN body END,
                                     '$.achievementpercentages.achievements[*]') AS items
     FROM api_responses
-), judged AS (
+), classified AS (
     SELECT *, coalesce(list_distinct(list_transform(items, lambda x: coalesce(json_type(x), ''))) = ['OBJECT'], false) AS usable
     FROM listed
 ), valued AS (
@@ -11,7 +11,7 @@ WITH listed AS (
         CASE WHEN regexp_full_match(x ->> 'percent', '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                   AND isfinite(try_cast(x ->> 'percent' AS DOUBLE))
              THEN try_cast(x ->> 'percent' AS DOUBLE) END) AS percents
-    FROM judged
+    FROM classified
 )
 SELECT *,
        len(percents)::INT AS element_count,

@@ -1,4 +1,4 @@
-"""The state of the inputs: their shapes, gaps, keys and references."""
+"""The state of the inputs: their shapes, gaps and keys."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

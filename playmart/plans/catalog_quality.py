@@ -68,7 +68,7 @@ def audit_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def audit_csv_edition(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge each record of the CSV edition: malformed, shifted, of an unknown game, differing, or ok.
+    """Classify each record of the CSV edition: malformed, shifted, of an unknown game, differing, or ok.
 
     The first two kinds go to `csv_quarantine` with their text.
     """

@@ -1,4 +1,4 @@
--- Up to the first failure every earlier record is stored, so a record is judged against all earlier ones.
+-- Up to the first failure every earlier record is stored, so a record is checked against all earlier ones.
 -- uses: declared_tables, typed_staged, staged_cells
 WITH faults AS (
     SELECT export_no, load_order FROM typed_staged

@@ -42,7 +42,8 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream that grows with every new file."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default, a file that is copied in with a modification time over a week old would be skipped.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses a path to a single file, but takes a pattern that matches one.

@@ -8,35 +8,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.functions.dates import utc_date
+from playmart.operators.skew import will_be_broadcast
 from playmart.storage import files
-from playmart.storage.scratch import checkpoint
-from playmart.storage.tables import partition_values, read_partitions, read_table, replace_partitions
+from playmart.storage.scratch import scratch_path
+from playmart.storage.tables import partition_values, read_partitions, read_table, replace_partitions, replace_table
 
 DEFAULT_BUCKETS = 8
 
 
 class Partitioning(NamedTuple):
-    """A table's folder column. Its value must follow from the key, so that a row never changes folder."""
+    """A table's folder column, whose value follows from the column `key`, so that a row never changes folder."""
 
+    key: str
     name: str
     type: str
     value: Column
+    many_folders: bool
 
 
 def by_day(instant: str) -> Partitioning:
     """One folder per UTC day of a timestamp column."""
-    return Partitioning("day", "date", utc_date(instant))
+    return Partitioning(instant, "day", "date", utc_date(instant), many_folders=True)
 
 
 def by_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> Partitioning:
     """A fixed number of folders by hash. A folder may hold many files, so this doesn't limit parallelism."""
-    return Partitioning(f"bucket_of_{buckets}", "int", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    return Partitioning(key, f"bucket_of_{buckets}", "int", bucket, many_folders=buckets > DEFAULT_BUCKETS)
 
 
 class MergedTable:
     """A table that takes changes by rewriting only the partitions that they touch.
 
-    `combine` reduces stored rows and changes, given as one DataFrame, to the new rows.
+    `combine` reduces stored rows and changes, given as one DataFrame, to the new rows. It must never
+    mix rows that differ in the partitioning's key.
 
     Parquet can't swap several folders at once. The new content is therefore first written beside the
     table, and a merge that stopped halfway is completed from that copy before the table is next used.
@@ -57,6 +62,7 @@ class MergedTable:
         self._schema = StructType.fromDDL(f"{schema}, {partitioning.name} {partitioning.type}")
         self._combine = combine
         self._redo_path = f"{path}_redo"
+        self._changes_path = scratch_path(spark, "changes")
         stored_as = {name.partition("=")[0] for name in files.list_names(spark, path) if "=" in name}
         if stored_as - {partitioning.name}:
             raise ValueError(f"{path} is partitioned by {', '.join(sorted(stored_as))}, not by {partitioning.name}")
@@ -88,25 +94,35 @@ class MergedTable:
         if not self._exists():
             self._create(self._combine(changes), label)
             return
-        changes = checkpoint(changes)
-        stored = self.read_partitions_of(changes).drop(self.partitioning.name)
-        merged = self._partitioned(self._combine(stored.unionByName(changes)))
-        merged.write.mode("overwrite").parquet(self._redo_path)
+        merged = self._merged_partitions(replace_table(changes, self._changes_path))
+        replace_table(self._partitioned(merged), self._redo_path)
         files.touch(self.spark, ready_marker)
         self._complete_last_merge()
 
+    def _merged_partitions(self, changes: DataFrame) -> DataFrame:
+        """The new content of the touched partitions. With few changes, the other rows pass through unshuffled."""
+        stored, key = self.read_partitions_of(changes).drop(self.partitioning.name), self.partitioning.key
+        changed = changes.select(key)
+        if not will_be_broadcast(changed):
+            return self._combine(stored.unionByName(changes))
+        combined = self._combine(stored.join(changed, key, "left_semi").unionByName(changes))
+        return combined.unionByName(stored.join(changed, key, "left_anti"))
+
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partitioning.name, self.partitioning.value)
 
     def _exists(self) -> bool:
         return any(name.startswith("_created-") for name in files.list_names(self.spark, self.path))
 
+    def _write(self, rows: DataFrame) -> None:
+        replace_partitions(rows, self.path, self.partitioning.name, rebalance=self.partitioning.many_folders)
+
     def _create(self, rows: DataFrame, label: str) -> None:
-        replace_partitions(self._partitioned(rows), self.path, self.partitioning.name)
+        self._write(self._partitioned(rows))
         files.touch(self.spark, f"{self.path}/_created-{label}")
 
     def _complete_last_merge(self) -> None:
         names = files.list_names(self.spark, self._redo_path)
         if "_applied" not in names and any(name.startswith("_ready-") for name in names):
-            replace_partitions(read_table(self.spark, self._redo_path, self._schema), self.path, self.partitioning.name)
+            self._write(read_table(self.spark, self._redo_path, self._schema))
             files.touch(self.spark, f"{self._redo_path}/_applied")

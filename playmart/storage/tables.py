@@ -49,13 +49,14 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
+def replace_partitions(df: DataFrame, path: str, *partition_by: str, rebalance: bool = True) -> None:
     """Store `df` as one folder per partition, and leave the partitions it has no rows for as they are.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    Rebalancing gives a small partition one file and spreads a large one over many tasks. With only a
+    few folders that shuffle doesn't pay, as every task can simply write to each.
     """
-    writer = df.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    arranged = df.hint("rebalance", *partition_by) if rebalance else df
+    arranged.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(partition_by))
 
 
 def replace_days(df: DataFrame, path: str, day_column: str, day: str | None = None) -> DataFrame:

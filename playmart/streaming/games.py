@@ -16,8 +16,8 @@ from playmart.sources.inputs import SCHEMAS, read_input, stream_input
 from playmart.sources.keyed_json import document_entries, game_records, rejected_entries
 from playmart.storage import files
 from playmart.storage.merged_table import DEFAULT_BUCKETS, MergedTable, by_bucket
-from playmart.storage.scratch import checkpoint, materialize, output_folder
-from playmart.storage.tables import read_table, replace_partitions
+from playmart.storage.scratch import checkpoint, output_folder, scratch_path
+from playmart.storage.tables import read_table, replace_partitions, replace_table
 from playmart.streaming.runner import run_stream
 from playmart.warehouse.schema import TABLES
 
@@ -82,6 +82,7 @@ def stream_achievement_scores(
     table = MergedTable(spark, path, schema, by_bucket("game_id", buckets), combine=last_answers)
     rejected = f"{SCHEMAS['api_responses']}, reason string"
     quarantine = MergedTable(spark, f"{path}_quarantine", rejected, by_bucket("response_id", buckets), _once_each)
+    notepad = scratch_path(spark, "unknown-games")
 
     def take(answers: DataFrame, batch_id: int) -> None:
         games = read_input(spark, data_dir, "raw_games").select("game_id")
@@ -91,7 +92,7 @@ def stream_achievement_scores(
             table.merge(scores.select("game_id", "avg_ach_pct", *ANSWER_ORDER), batch_id)
 
         def set_aside() -> None:
-            unknown = materialize(answers.groupBy("game_id").count().join(games, "game_id", "left_anti"))
+            unknown = replace_table(answers.groupBy("game_id").count().join(games, "game_id", "left_anti"), notepad)
             strays = join_back(answers, unknown, ["game_id"], "count", "left_semi")
             quarantine.merge(strays.withColumn("reason", F.lit("unknown_game")), batch_id)
 

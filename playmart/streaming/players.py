@@ -42,11 +42,11 @@ def stream_land_player_counts(
         fresh = quarantine.unseen(landed.unseen(readings.distinct(), days, batch_id), days, batch_id)
         games = read_input(spark, data_dir, "raw_games").selectExpr("game_id", "true AS known")
         matched = join_lookup(fresh, games, ["game_id"], "left", key_sample=readings)
-        judged = checkpoint(matched.withColumn("outcome", F.expr(outcome)).drop("known"))
+        sorted_out = checkpoint(matched.withColumn("outcome", F.expr(outcome)).drop("known"))
         run_together(
             spark,
-            lambda: landed.store(judged.where("outcome = 'landed'"), batch_id),
-            lambda: quarantine.store(judged.where("outcome <> 'landed'"), batch_id),
+            lambda: landed.store(sorted_out.where("outcome = 'landed'"), batch_id),
+            lambda: quarantine.store(sorted_out.where("outcome <> 'landed'"), batch_id),
         )
 
     feed = stream_input(spark, data_dir, "player_counts", files_per_batch).withColumn(

@@ -64,9 +64,13 @@ def append_export(warehouse: Warehouse, export: Export) -> dict[str, str]:
     """
     # A dependant's turn comes only if all dimensions were added, so all tables can be checked at once.
     stored = {name: warehouse.read(name) for name in TABLES}
-    grown = {name: stored[name].unionByName(records.drop("misfit")) for name, records in export.items()}
+    parents = stored | {
+        table.name: stored[table.name].unionByName(records.drop("misfit")).select(*table.primary_key).distinct()
+        for table in DIMENSIONS
+        if (records := export.get(table.name)) is not None
+    }
     problems = map_together(
-        warehouse.spark, lambda name: find_problems(TABLES[name], export[name], stored | grown, stored[name]), export
+        warehouse.spark, lambda name: find_problems(TABLES[name], export[name], parents, stored[name]), export
     )
     statuses = dict.fromkeys(TABLES, "not_run")
     for name in TABLES:

@@ -14,12 +14,12 @@ def _ranked(rows: str, measure: str, columns: str) -> str:
     A global `row_number` would run in one task, and a stored view can't checkpoint a sampled sort. So
     each row gets a path of ever finer ranges of the sort key. Its position is its place within the
     finest range, plus the rows of the earlier siblings of each range on its path. The finest range
-    spans 2^20 ids, which bounds a task's share even when half of all games tie on the measure.
+    spans 2^16 ids, which bounds a task's share even when half of all games tie on the measure.
     """
     return f"""
         WITH items AS (
             SELECT *, array(0D - floor({measure} / 65536), 0D - {measure},
-                            shiftright(game_id, 40), shiftright(game_id, 20)) AS path
+                            shiftright(game_id, 40), shiftright(game_id, 16)) AS path
             FROM ({rows})
         ),
         steps AS (

@@ -40,7 +40,9 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "table")
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+@pytest.mark.parametrize("session", ["spark", "large"])
+def test_a_merge_rewrites_only_the_partitions_that_it_touches(request, session, tmp_path):
+    spark = request.getfixturevalue(session)
     table = counters(spark, tmp_path)
     for _ in range(2):
         table.start_with(ones(spark, range(40)))

@@ -1,5 +1,6 @@
 """The streams, fed in shuffled parts that overlap, and stopped at the worst moment."""
 
+import os
 import sys
 
 import pytest
@@ -12,6 +13,8 @@ from tests.comparison import assert_matches_sql, assert_rows, sql_rows
 from tests.failures import Stopped
 from tests.inputs import odd_tables, write_inputs
 
+LONG_AGO = 1_000_000_000
+
 # Each stream's feeds and, if it has a quarantine, its name, a column of it, and SQL for that column.
 STREAMS = {
     games.stream_catalog_files: (
@@ -63,6 +66,8 @@ def test_batches_repeats_and_a_restart_leave_the_same_result(spark, odd_dir, tmp
         job(spark, data_dir, str(output), files_per_batch=1)
 
     write_inputs(inputs, "part-2", **{feed: tables[feed][1::2] for feed in (first_feed, *other_feeds)})
+    for copied_in in inputs.glob("*/part-2.parquet"):
+        os.utime(copied_in, (LONG_AGO, LONG_AGO))
     assert_matches_sql(job(spark, data_dir, str(output)), odd_dir, sql_for(job.__name__))
     if quarantine:
         name, column, query = quarantine
