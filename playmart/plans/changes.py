@@ -68,9 +68,10 @@ def extend_developer_keys(spark: SparkSession, data_dir: str, output_dir: str |
     path = f"{output_folder(spark, output_dir)}/{table.name}"
 
     def stored_dimension() -> DataFrame:
-        if files.exists(spark, f"{path}/_SUCCESS"):
-            return read_table(spark, path, table.ddl)
-        return replace_table(build_star(read_games(spark, data_dir), [table.name])[table.name], path)
+        if not files.exists(spark, f"{path}/_created"):
+            replace_table(build_star(read_games(spark, data_dir), [table.name])[table.name], path)
+            files.touch(spark, f"{path}/_created")
+        return read_table(spark, path, table.ddl)
 
     existing, seen = run_together(
         spark,
@@ -100,10 +101,9 @@ def upsert_game_statistics(
         by_bucket("game_id", buckets),
         combine=last_updates,
     )
-    table.start_with(
-        game_measures(as_first_updates(read_input(spark, data_dir, "raw_games")), *UPDATE_ORDER, "delisted")
-    )
-    table.merge(game_measures(read_input(spark, data_dir, "game_updates"), *UPDATE_ORDER, "delisted"))
+    catalog, updates = (read_input(spark, data_dir, name) for name in ("raw_games", "game_updates"))
+    table.start_with(game_measures(as_first_updates(catalog), *UPDATE_ORDER, "delisted"))
+    table.merge(last_updates(game_measures(updates, *UPDATE_ORDER, "delisted")))
     return table.read().where("NOT delisted").drop("delisted")
 
 

@@ -1,7 +1,9 @@
 """The Spark session that the command line and the tests use."""
 
+import os
 from collections.abc import Mapping
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -23,8 +25,12 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings; `settings` adds to them or overrides them."""
-    builder = SparkSession.builder.appName("playmart").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    """Start a session with the recommended settings. Those given here or to spark-submit take precedence."""
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    defaults = {
+        key: value for key, value in DEFAULT_SETTINGS.items() if not (submitted and SparkContext.getSystemProperty(key))
+    }
+    builder = SparkSession.builder.appName("playmart").config(map={**defaults, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -102,7 +102,7 @@ class MergedTable:
     def _merged_partitions(self, changes: DataFrame) -> DataFrame:
         """The new content of the touched partitions. With few changes, the other rows pass through unshuffled."""
         stored, key = self.read_partitions_of(changes).drop(self.partitioning.name), self.partitioning.key
-        changed = changes.select(key)
+        changed = changes.select(key).distinct()
         if not will_be_broadcast(changed):
             return self._combine(stored.unionByName(changes))
         combined = self._combine(stored.join(changed, key, "left_semi").unionByName(changes))

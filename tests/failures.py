@@ -1,4 +1,4 @@
-"""Making a job stop at a chosen point."""
+"""Making a job stop at a chosen point, or lose what its executors hold."""
 
 from itertools import count
 
@@ -17,3 +17,11 @@ def stop_at_call(monkeypatch, owner, name, number, when=lambda *args, **kwargs:
         return original(*args, **kwargs)
 
     monkeypatch.setattr(owner, name, replacement)
+
+
+def lose_executor_state(spark):
+    """Forget all shuffle output and cached blocks, as the loss of every executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs().keySet().toArray():
+        environment.blockManager().master().removeRdd(rdd_id, True)
