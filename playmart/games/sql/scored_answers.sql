@@ -4,7 +4,8 @@ WITH listed AS (
                                     '$.achievementpercentages.achievements[*]') AS items
     FROM api_responses
 ), classified AS (
-    SELECT *, coalesce(list_distinct(list_transform(items, lambda x: coalesce(json_type(x), ''))) = ['OBJECT'], false) AS usable
+    SELECT *, coalesce(list_distinct(list_transform(items, lambda x: coalesce(json_type(x), ''))) = ['OBJECT'],
+               false) AS usable
     FROM listed
 ), valued AS (
     SELECT *, list_transform(CASE WHEN usable THEN items END, lambda x:

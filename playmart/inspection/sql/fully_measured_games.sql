@@ -1,3 +1,4 @@
 -- uses: games
-SELECT * FROM (SELECT game_id, release_date, price, achievements, peak_ccu, average_playtime_forever, discount FROM games)
+SELECT * FROM (SELECT game_id, release_date, price, achievements, peak_ccu, average_playtime_forever,
+           discount FROM games)
 WHERE COLUMNS(*) IS NOT NULL

@@ -11,6 +11,7 @@ from playmart.functions.text import UNKNOWN, known_names
 from playmart.games.catalog import read_games
 from playmart.models.features import FIRST_HELD_OUT_YEAR, amount, magnitudes, trains_on
 from playmart.registry import job
+from playmart.storage.scratch import checkpoint
 
 HIT_PLAYERS = 10
 
@@ -22,23 +23,26 @@ _GENRE_MODEL_WEIGHTS = 2**22
 def predict_hits(spark: SparkSession, data_dir: str, before_year: int = FIRST_HELD_OUT_YEAR) -> DataFrame:
     """Give every game's chance of reaching ten concurrent players, from what is known at its release.
 
-    The model is a logistic regression on price, achievements, required age and genres.
+    The model is a logistic regression on price, achievements, required age and genres. Games that agree on
+    all of these train as one weighted row, so its many passes don't grow with the catalogue's repeats.
+    If training has only hits or none, every game gets that share.
     """
-    inputs = magnitudes("price", "achievements", "required_age")
-    games = read_games(spark, data_dir).withColumns(
-        {
-            "in_training": trains_on(F.isnotnull("peak_ccu"), before_year),
-            "label": (F.col("peak_ccu") >= HIT_PLAYERS).cast("double"),
-            **inputs,
-        }
-    )
-    hit_share = games.where("in_training").agg(F.avg("label")).first()[0] or 0.0
+    known = ("price", "achievements", "required_age")
+    inputs = magnitudes(*known)
+    flags = HashingTF(inputCol="genres", outputCol="genre_flags", numFeatures=2048, binary=True)
+    assembler = VectorAssembler(inputCols=[*inputs, "genre_flags"], outputCol="features")
+
+    def with_features(rows: DataFrame) -> DataFrame:
+        return assembler.transform(flags.transform(rows.withColumns(inputs)))
+
+    games = read_games(spark, data_dir).withColumn("in_training", trains_on(F.isnotnull("peak_ccu"), before_year))
+    label = (F.col("peak_ccu") >= HIT_PLAYERS).cast("double").alias("label")
+    examples = checkpoint(games.where("in_training").groupBy(*known, "genres", label).count())
+    hit_share = examples.selectExpr("sum(label * count) / sum(count)").first()[0] or 0.0
     probability = F.lit(hit_share)
     if 0 < hit_share < 1:
-        games = HashingTF(inputCol="genres", outputCol="genre_flags", numFeatures=2048, binary=True).transform(games)
-        games = VectorAssembler(inputCols=[*inputs, "genre_flags"], outputCol="features").transform(games)
-        model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4).fit(games.where("in_training"))
-        games, probability = model.transform(games), vector_to_array("probability")[1]
+        model = LogisticRegression(weightCol="count", regParam=0.01, maxIter=50, tol=1e-4).fit(with_features(examples))
+        games, probability = model.transform(with_features(games)), vector_to_array("probability")[1]
     return games.select("game_id", "in_training", probability.alias("hit_probability"))
 
 

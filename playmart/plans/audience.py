@@ -20,7 +20,10 @@ from playmart.storage.tables import replace_days
 
 @job
 def current_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the games by their latest polled player count, beside price and catalogue peak."""
+    """Rank the games by their latest polled player count, beside price and catalogue peak.
+
+    Latest means last observed, not last received; failed polls are passed over. `share_of_peak` can exceed 1.
+    """
     newest = latest(
         valid_readings(read_input(spark, data_dir, "player_counts")), ["game_id"], ["observed_at", "reading_id"]
     )
@@ -40,7 +43,11 @@ def current_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_player_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, day: str | None = None
 ) -> DataFrame:
-    """Write each game's player figures for every UTC day, or for just `day`, to `daily_player_stats`."""
+    """Write each game's player figures for every UTC day, or for just `day`, to `daily_player_stats`.
+
+    A late reading belongs to the day on which it was observed, so that day needs a rerun, which replaces only
+    its folder. `peak_at` is when the peak was first reached.
+    """
     readings = unique_readings(read_input(spark, data_dir, "player_counts").where(on_utc_day("observed_at", day)))
     stats = readings.groupBy("game_id", utc_date("observed_at").alias("stat_date")).agg(
         F.count("*").alias("reading_count"),
@@ -56,7 +63,10 @@ def daily_player_stats(
 def weekly_trending_games(
     spark: SparkSession, data_dir: str, count: int = 20, min_previous_peak: int = 10
 ) -> DataFrame:
-    """List each week's fastest growing games, by their peak over that of the week before."""
+    """List each week's fastest growing games, by their peak over that of the week before.
+
+    Weeks start on Monday in UTC. `min_previous_peak` keeps out tiny games, whose ratios are mostly noise.
+    """
     weeks = (
         valid_readings(read_input(spark, data_dir, "player_counts"))
         .groupBy("game_id", monday_of(utc_date("observed_at")).alias("week_start"))
@@ -74,7 +84,11 @@ def weekly_trending_games(
 
 @job
 def genre_daily_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart each genre's daily audience; a game that wasn't polled on a day counts with its last peak."""
+    """Chart each genre's daily audience; a game that wasn't polled on a day counts with its last peak.
+
+    `total_players` adds up the games' daily peaks, and `carried_count` says how many of them are carried
+    over.
+    """
     peaks = daily_peaks(read_input(spark, data_dir, "player_counts")).withColumnRenamed("stat_date", "since")
     held = peaks.withColumn("until", F.lead("since").over(Window.partitionBy("game_id").orderBy("since")))
     spans = checkpoint(
@@ -94,7 +108,11 @@ def genre_daily_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_surges(
     spark: SparkSession, data_dir: str, factor: float = 3.0, min_players: int = 20, min_baseline_days: int = 4
 ) -> DataFrame:
-    """Flag the days on which a game's peak reached `factor` times its median peak of the week before."""
+    """Flag the days on which a game's peak reached `factor` times its median peak of the week before.
+
+    The median, `baseline`, needs `min_baseline_days` polled days among the seven before, and the peak must be
+    `min_players` or more.
+    """
     week_before = Window.partitionBy("game_id").orderBy(F.unix_date("stat_date")).rangeBetween(-7, -1)
     peaks = daily_peaks(read_input(spark, data_dir, "player_counts"))
     days = peaks.withColumn("earlier", F.sort_array(F.collect_list("peak_players").over(week_before))).selectExpr(

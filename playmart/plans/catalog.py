@@ -51,7 +51,10 @@ def read_keyed_json(
 
 @job
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw catalogue: placeholders, lists, main companies, zero scores and release dates."""
+    """Clean the raw catalogue: placeholders, lists, main companies, zero scores and release dates.
+
+    Each game stays one row. The rules are those of `clean_games`; lists are shown joined by `|`.
+    """
     return with_lists_as_text(read_games(spark, data_dir)).select(
         *TABLES["dim_games"].columns,
         "release_date",
@@ -101,7 +104,10 @@ def bridge_game_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def fact_game_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the main fact: three surrogate keys and five measures for each game."""
+    """Build the main fact: three surrogate keys and five measures for each game.
+
+    `date_id` is null for an undated game. The discount becomes a fraction; missing measures stay null.
+    """
     return _star_table(spark, data_dir, "fact_game_statistics")
 
 
@@ -109,7 +115,11 @@ def fact_game_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_to_star(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, json_path: str | None = None
 ) -> DataFrame:
-    """Turn the JSON catalogue into seven CSV tables in `staging`, and show each game as read back from them."""
+    """Turn the JSON catalogue into seven CSV tables in `staging`, and show each game as read back from them.
+
+    This is the first stage of the refresh on its own, for feeding a loader elsewhere. A rerun replaces the
+    CSV. `genre_ids` lists the game's bridge keys.
+    """
     folder = f"{output_folder(spark, output_dir)}/staging"
     stage_star(read_documents(spark, data_dir, json_path), folder)
     staged = {name: read_own_csv(spark, folder, TABLES[name]) for name in CATALOG_TABLES}

@@ -32,7 +32,10 @@ def preview_catalog(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFr
 
 @job
 def profile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the raw catalogue: its kind, its nulls and its hidden placeholders."""
+    """Profile every column of the raw catalogue: its kind, its nulls and its hidden placeholders.
+
+    `missing_share` counts nulls and placeholder texts together. An empty list is a value.
+    """
     return missing_values(read_as_stored(spark, data_dir, "raw_games")).drop("data_type")
 
 
@@ -46,7 +49,11 @@ def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_sparse_columns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, missing_limit: float = 0.5
 ) -> DataFrame:
-    """Write `narrowed_catalog`, without its mostly missing columns and with gaps filled, and profile it."""
+    """Write `narrowed_catalog`, without its mostly missing columns and with gaps filled, and profile it.
+
+    A column goes once its nulls and placeholders reach `missing_limit` of the rows. The result describes the
+    written table: each column's place, its remaining nulls, and how often it says Unknown.
+    """
     narrowed = drop_sparse_columns(read_as_stored(spark, data_dir, "raw_games"), missing_limit)
     filled = fill_unknown(placeholders_to_null(narrowed))
     return unknown_values(replace_table(filled, f"{output_folder(spark, output_dir)}/narrowed_catalog"))
@@ -54,7 +61,10 @@ def prune_sparse_columns(
 
 @job
 def audit_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the release texts that are no dates, and the games and players they hide from the dashboard."""
+    """Show the release texts that are no dates, and the games and players they hide from the dashboard.
+
+    Null counts as the empty text. `top_game_id` is the most played game with that text, the first to repair.
+    """
     games = read_input(spark, data_dir, "raw_games")
     undated = games.where(parse_date(F.col("release_date")).isNull())
     texts = undated.groupBy(F.coalesce("release_date", F.lit("")).alias("raw_text")).agg(
@@ -102,7 +112,11 @@ def audit_csv_edition(spark: SparkSession, data_dir: str, output_dir: str | None
 
 @job
 def find_twin_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find games that are listed under several ids, which inflate totals and can merge on the dashboard."""
+    """Find games that are listed under several ids, which inflate totals and can merge on the dashboard.
+
+    Twins share a known title, main developer, main publisher and release date. `same_measures` tells that the
+    whole group also agrees on all five measures.
+    """
     listing = F.struct("name", "developer_name", "publisher_name", "release_date").alias("listing")
     games = read_games(spark, data_dir).where(F.col("name") != UNKNOWN).select("game_id", listing, *MEASURES)
     measures = F.struct(*MEASURES)

@@ -40,7 +40,11 @@ COMPARED_COLUMNS = (
 
 @job
 def diff_catalog_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the games that were added, removed or changed between two downloads, and what changed."""
+    """List the games that were added, removed or changed between two downloads, and what changed.
+
+    Both are cleaned first, so a respelled date or a reordered genre list is no change. `changed_columns`
+    names those of `COMPARED_COLUMNS` that differ.
+    """
 
     def versions(games: DataFrame, name: str) -> DataFrame:
         comparable = games.withColumn("genres", F.sort_array(F.array_distinct("genres")))
@@ -63,7 +67,11 @@ def diff_catalog_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def extend_developer_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add a later download's new developers to the stored `dim_developers`, without renumbering any key."""
+    """Add a later download's new developers to the stored `dim_developers`, without renumbering any key.
+
+    The dimension starts from the landed catalogue if it isn't stored yet. `is_new` marks the members that
+    this run added, and `game_count` counts each member's games in the later download.
+    """
     table = TABLES["dim_developers"]
     path = f"{output_folder(spark, output_dir)}/{table.name}"
 

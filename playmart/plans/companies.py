@@ -39,7 +39,11 @@ def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def company_influence(spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Score how central each company is, by PageRank over links that weigh as much as their shared games."""
+    """Score how central each company is, by PageRank over links that weigh as much as their shared games.
+
+    Every developer and publisher that a game credits is a partner of the others. Companies without a partner
+    are left out, and the scores of the rest add up to 1.
+    """
     network = TeamNetwork(credit_teams(read_games(spark, data_dir)))
     scored = network.partner_counts().join(network.page_rank(iterations, damping), "member")
     return scored.selectExpr("member AS company_name", "partner_count", "score AS influence")

@@ -22,7 +22,11 @@ _QUANTILE_ACCURACY = 2_000
 
 @job
 def approx_developers_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many developers compete in each genre and release year."""
+    """Estimate how many developers compete in each genre and release year.
+
+    All credited developers count, not just the main ones. `game_count` is exact, and undated games have no
+    year.
+    """
     year, developers = F.year("release_date").alias("release_year"), known_names("developers").alias("developers")
     games = per_genre(read_games(spark, data_dir).select("genres", year, developers), "release_year", "developers")
     credits = games.select("genre_name", "release_year", F.posexplode_outer("developers").alias("place", "developer"))
@@ -34,7 +38,10 @@ def approx_developers_per_genre(spark: SparkSession, data_dir: str) -> DataFrame
 
 @job
 def approx_player_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the typical and the extreme player counts of each genre, over all polls."""
+    """Estimate the typical and the extreme player counts of each genre, over all polls.
+
+    The quantiles are over readings, so a game weighs more the more often it is polled.
+    """
     polls, games = read_input(spark, data_dir, "player_counts"), read_games(spark, data_dir).select("game_id", "genres")
     readings = join_lookup(unique_readings(polls).drop("observed_at"), games, ["game_id"], key_sample=polls)
     quantiles = F.percentile_approx("player_count", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("at")

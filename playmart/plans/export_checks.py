@@ -32,14 +32,21 @@ def _well_formed(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
 
 @job
 def read_staged_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the staged records of the main fact into the warehouse's types and column order."""
+    """Read the staged records of the main fact into the warehouse's types and column order.
+
+    A field that misfits becomes null without affecting its neighbours. Repeated games stay.
+    """
     table = TABLES["fact_game_statistics"]
     return _well_formed(spark, data_dir, table.name).select("record_id", "export_no", *table.columns)
 
 
 @job
 def infer_staged_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each staged column's type from all its values, to show drift between exports."""
+    """Infer each staged column's type from all its values, to show drift between exports.
+
+    The declared type plays no part. A column is bigint, else double, else string, so one `17.0` or `NA` is
+    enough to widen it; a column without values is empty.
+    """
     value = F.col("raw_value")
     width = (
         F.when(value.isNull(), 0)
@@ -57,7 +64,11 @@ def infer_staged_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def check_staged_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report malformed records, and fields whose text doesn't fit the declared type."""
+    """Report malformed records, and fields whose text doesn't fit the declared type.
+
+    A record that is null or has the wrong number of fields is reported once, under the column name `*`.
+    Numbers and dates may have no padding, and a whole number may end in `.0`.
+    """
     value = F.col("raw_value")
     misfits = F.when(F.col("malformed"), True).when(value.isNull(), False)
     for data_type in sorted(set(COLUMN_TYPES.values())):
@@ -71,7 +82,10 @@ def check_staged_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the primary keys that have a null part or are repeated within an export."""
+    """Report the primary keys that have a null part or are repeated within an export.
+
+    Keys are compared as numbers, so `17` repeats `17.0`. The same key may return in another export.
+    """
     groups = _well_formed(spark, data_dir).groupBy("export_no", "table_name", primary_key()).count()
     return groups.selectExpr(
         "export_no",

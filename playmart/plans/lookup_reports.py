@@ -27,7 +27,11 @@ _OUTCOMES = ("usable", "unusable", "throttled", "refused", "failed")
 
 @job
 def lookup_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for each night how many lookups worked, were unusable, throttled or refused, or failed."""
+    """Count for each night how many lookups worked, were unusable, throttled or refused, or failed.
+
+    Each answer counts once, by its UTC date. Unusable is a 200 without a readable list of achievements,
+    throttled a 429, refused a 403, and failed anything else.
+    """
     status = F.col("status")
     outcome = (
         F.when(F.isnotnull("elements"), "usable")
@@ -53,7 +57,11 @@ def lookup_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def achievement_failure_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per genre how far failed lookups, which are stored as zeros, pull down the mean completion."""
+    """Measure per genre how far failed lookups, which are stored as zeros, pull down the mean completion.
+
+    Each game counts with its last answer, unless that was throttled. `avg_with_failures` follows the
+    warehouse's rule, and `avg_usable` leaves the failures out.
+    """
     scores = with_scores(not_throttled(last_answers(read_input(spark, data_dir, "api_responses"))))
     games = per_genre(scores.join(read_games(spark, data_dir), "game_id"), "element_count", "avg_ach_pct")
     return games.groupBy("genre_name").agg(

@@ -27,7 +27,11 @@ PRICE_LIMITS = (5, 10, 20, 40)
 
 @job
 def top_games_per_genre(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """List each genre's most played games, with their share of the genre's players."""
+    """List each genre's most played games, with their share of the genre's players.
+
+    Unknown peaks come last and ties go to the lower id. The share is of all the genre's games, not just
+    these.
+    """
     games = per_genre(read_games(spark, data_dir), "game_id", "name", "peak_ccu", "price")
     audiences = games.groupBy("genre_name").agg(F.sum("peak_ccu").alias("audience"))
     leaders = top_per_group(games, ["genre_name"], most_played_first(), count).join(audiences, "genre_name")
@@ -44,7 +48,11 @@ def top_games_per_genre(spark: SparkSession, data_dir: str, count: int = 10) ->
 
 @job
 def price_popularity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per genre how price and peak of players move together, by value and by rank."""
+    """Measure per genre how price and peak of players move together, by value and by rank.
+
+    A few giants dominate `pearson`; `spearman` works on ranks and is the better guide. Both are null if the
+    genre's prices or peaks are all equal.
+    """
     games = per_genre(read_games(spark, data_dir).dropna(subset=["price", "peak_ccu"]), "price", "peak_ccu", "game_id")
     ranked = with_mean_ranks(games, ["genre_name"], {"price_rank": "price", "peak_rank": "peak_ccu"})
     return ranked.groupBy("genre_name").agg(
@@ -56,7 +64,10 @@ def price_popularity_correlation(spark: SparkSession, data_dir: str) -> DataFram
 
 @job
 def price_band_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare audience and play time across price bands, with exact quantiles of the peaks."""
+    """Compare audience and play time across price bands, with exact quantiles of the peaks.
+
+    Free games have their own band, and a missing or negative price is unknown.
+    """
     price = F.col("price")
     band = F.when(price.isNull() | (price < 0), "unknown").when(price == 0, "free")
     for limit in PRICE_LIMITS:
@@ -77,7 +88,11 @@ def price_band_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def release_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each genre's releases over the years: volume, price, share of the year and growth."""
+    """Follow each genre's releases over the years: volume, price, share of the year and growth.
+
+    `year_share` is of all games released that year. `growth` is against the calendar year before, and null if
+    the genre had no release then. Undated games are left out.
+    """
     games = read_games(spark, data_dir).withColumn("release_year", F.year("release_date"))
     years = games.groupBy("release_year").agg(F.count("*").alias("released"))
     genre_years = (
@@ -100,7 +115,8 @@ def dashboard_cube(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write `dashboard_cube`: the totals for every mix of genre, publisher and release year.
 
     Rolling genres up would count a game once per genre. Each game therefore also joins one null genre
-    that stands for "any", and only publisher and year are rolled up.
+    that stands for "any", and only publisher and year are rolled up. `grouping_level` adds 4, 2 and 1 for
+    a row that spans all genres, all publishers and all years.
     """
     games = read_games(spark, data_dir).withColumn("genres", F.array_append("genres", F.lit(None).cast("string")))
     genre, publisher, year = axes = ("genre_name", "publisher_name", "release_year")
@@ -119,7 +135,10 @@ def dashboard_cube(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def publisher_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all publishers by players, with a running share that shows how concentrated the market is."""
+    """Rank all publishers by players, with a running share that shows how concentrated the market is.
+
+    A publisher's players are the sum of its games' peaks. Ties are ranked by name.
+    """
     publishers = (
         read_games(spark, data_dir)
         .groupBy("publisher_name")
@@ -145,7 +164,11 @@ def publisher_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def developer_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each dated game with its developer's earlier releases."""
+    """Compare each dated game with its developer's earlier releases.
+
+    `is_new_best` marks a peak above that of every earlier release. Releases of one day go by id, and games of
+    an unknown developer are left out.
+    """
     games = read_games(spark, data_dir).select("game_id", "developer_name", "release_date", "peak_ccu")
     credited = games.where(F.isnotnull("release_date") & (F.col("developer_name") != UNKNOWN))
     releases = Sequences.by_order(credited, ["developer_name"], ["release_date", "game_id"]).scan(
@@ -189,7 +212,10 @@ def genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def frequent_genre_sets(spark: SparkSession, data_dir: str, min_games: int = 5, one_in: int = 200) -> DataFrame:
-    """Find the market niches: all genre sets that `min_games` and one in `one_in` games have, with their price."""
+    """Find the market niches: all genre sets that `min_games` and one in `one_in` games have, with their price.
+
+    A game supports every subset of its genres, whatever else it lists. Unknown is no genre here.
+    """
     games = read_games(spark, data_dir)
     baskets = games.groupBy(known_names("genres").alias("genres")).agg(*subtotals()).drop("peak_sum")
     niches = frequent_itemsets(baskets, "genres", "games", max(min_games, math.ceil(games.count() / one_in)))

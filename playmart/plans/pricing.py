@@ -28,7 +28,11 @@ def _terms_over_time(updates: DataFrame) -> Sequences:
 
 @job
 def price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write `price_history`: one version for each span in which a game's price, discount and listing held."""
+    """Write `price_history`: one version for each span in which a game's price, discount and listing held.
+
+    A version lasts from `valid_from` until the next starts; the current one has no `valid_to`. An update that
+    changes none of the three starts none. The discount stays in percent.
+    """
     versions = (
         _terms_over_time(read_input(spark, data_dir, "game_updates"))
         .scan(previous=last_before(F.struct(*TERMS)))
@@ -62,7 +66,11 @@ def time_weighted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def players_at_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every reading the price and discount that were in force at that instant."""
+    """Attach to every reading the price and discount that were in force at that instant.
+
+    `price_source` says where they come from: the game's last update, else its catalogue row. It is delisted
+    or none where there is no price to give.
+    """
     polls, updates = read_input(spark, data_dir, "player_counts"), read_input(spark, data_dir, "game_updates")
     listed = as_first_updates(read_input(spark, data_dir, "raw_games")).selectExpr(
         "game_id", *UPDATE_ORDER, "'catalog' AS price_source", "price", "discount"
@@ -94,7 +102,11 @@ def find_sales(updates: DataFrame) -> DataFrame:
 
 @job
 def sale_uplift(spark: SparkSession, data_dir: str, hours_before: int = 168) -> DataFrame:
-    """Measure how much each sale raised a game's mean audience over that of the week before it."""
+    """Measure how much each sale raised a game's mean audience over that of the week before it.
+
+    A sale is an unbroken run of discounted updates, and has no `sale_end` while it lasts. `uplift` is the
+    mean during it over the mean before. Both come from running totals, so no reading is paired with a sale.
+    """
     polls, updates = read_input(spark, data_dir, "player_counts"), read_input(spark, data_dir, "game_updates")
     sales = checkpoint(find_sales(updates))
     marks = f"""map('lead_in', timestamp_micros(unix_micros(sale_start) - {hours_before * HOUR * MICROS_PER_SECOND}),

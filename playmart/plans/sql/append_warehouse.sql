@@ -19,5 +19,6 @@ WITH faults AS (
     GROUP BY export_no, table_name, load_order
 )
 SELECT export_no, table_name, status,
-       sum(if(status = 'appended', staged_count, 0)) OVER (PARTITION BY table_name ORDER BY export_no)::BIGINT AS row_count
+       sum(if(status = 'appended', staged_count, 0))
+           OVER (PARTITION BY table_name ORDER BY export_no)::BIGINT AS row_count
 FROM turns

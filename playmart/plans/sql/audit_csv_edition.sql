@@ -11,6 +11,7 @@ WITH split AS (
 )
 SELECT line_id, game_id,
        coalesce(damage, CASE WHEN source_pos IS NULL THEN 'unknown_game'
-                             WHEN fields[2] <> coalesce(name, '') OR try_cast(fields[5] AS DOUBLE) IS DISTINCT FROM price
+                             WHEN fields[2] <> coalesce(name, '') OR try_cast(fields[5] AS DOUBLE) IS DISTINCT
+                             FROM price
                                  THEN 'differs' ELSE 'ok' END) AS verdict
 FROM classified LEFT JOIN raw_games USING (game_id)

@@ -3,7 +3,8 @@ WITH RECURSIVE credits AS (
     SELECT DISTINCT * FROM (SELECT game_id, unnest(developers || publishers) AS company_name FROM games)
     WHERE company_name <> 'Unknown'
 ), links AS (
-    SELECT DISTINCT a.company_name AS source, b.company_name AS target FROM credits AS a JOIN credits AS b USING (game_id)
+    SELECT DISTINCT a.company_name AS source, b.company_name AS target FROM credits AS a
+               JOIN credits AS b USING (game_id)
 ), labels(company_name, group_name) USING KEY (company_name) AS (
     SELECT DISTINCT company_name, company_name FROM credits
     UNION ALL

@@ -2,7 +2,8 @@
 SELECT * REPLACE (if(change_type = 'changed', changed_columns, NULL) AS changed_columns)
 FROM (
     SELECT game_id,
-           CASE WHEN a.download IS NULL THEN 'added' WHEN b.download IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+           CASE WHEN a.download IS NULL THEN 'added' WHEN b.download IS NULL THEN 'removed'
+               ELSE 'changed' END AS change_type,
            concat_ws(',',
                if(a.name <> b.name, 'name', NULL),
                if(a.developer_name <> b.developer_name, 'developer_name', NULL),

@@ -9,7 +9,8 @@ SELECT game.texts['name'] AS game_name, developer.texts['developer_name'] AS dev
        released.wholes['release_day']::INT AS release_day,
        string_agg(DISTINCT genre.texts['genre_name'], ', ' ORDER BY genre.texts['genre_name']) AS genres,
        fact.texts['price']::DOUBLE AS price, fact.wholes['achievements']::INT AS achievements,
-       fact.wholes['peak_ccu']::INT AS peak_ccu, fact.wholes['average_playtime_forever']::INT AS average_playtime_forever,
+       fact.wholes['peak_ccu']::INT AS peak_ccu,
+       fact.wholes['average_playtime_forever']::INT AS average_playtime_forever,
        fact.texts['discount']::DOUBLE AS discount, score.texts['avg_ach_pct']::DOUBLE AS avg_ach_pct
 FROM (FROM kept WHERE table_name = 'fact_game_statistics') AS fact
 JOIN (FROM kept WHERE table_name = 'dim_games') AS game ON game.id = fact.id

@@ -9,7 +9,8 @@ WITH marked AS (
     FROM marked WHERE on_sale GROUP BY game_id, breaks
 )
 SELECT game_id, sale_start, sale_end, max_discount,
-       avg(player_count) FILTER (observed_at >= sale_start - INTERVAL 168 HOURS AND observed_at < sale_start) AS avg_before,
+       avg(player_count) FILTER (observed_at >= sale_start - INTERVAL 168 HOURS
+           AND observed_at < sale_start) AS avg_before,
        avg(player_count) FILTER (observed_at >= sale_start AND coalesce(observed_at < sale_end, true)) AS avg_during,
        avg_during / nullif(avg_before, 0) AS uplift
 FROM sales LEFT JOIN readings USING (game_id)

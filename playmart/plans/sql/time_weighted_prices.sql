@@ -1,6 +1,7 @@
 -- uses: effective_updates
 WITH spans AS (
-    SELECT *, coalesce(lead(changed_at) OVER (PARTITION BY game_id ORDER BY changed_at), max(changed_at) OVER ()) AS until,
+    SELECT *, coalesce(lead(changed_at) OVER (PARTITION BY game_id ORDER BY changed_at),
+               max(changed_at) OVER ()) AS until,
            (epoch_us(until) - epoch_us(changed_at)) / 3.6e9 AS hours
     FROM effective_updates
 )

@@ -32,26 +32,39 @@ def landed_star(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
 
 @job
 def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the whole star into the dashboard's wide table, with each game's genres in one string."""
+    """Flatten the whole star into the dashboard's wide table, with each game's genres in one string.
+
+    Undated games are left out. Games that agree on every other column become one row with all their genres.
+    """
     return publish_in_session(spark, "dashboard_view", landed_star(spark, data_dir, *TABLES))
 
 
 @job
 def genre_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which genres draw the most players, what their games cost and how far players get in them."""
+    """Show which genres draw the most players, what their games cost and how far players get in them.
+
+    Free games count in `avg_price`. `avg_achievement_pct` covers only the games that were looked up, and
+    failed lookups count as 0. `sort_pos` is 1 for the largest `total_peak_ccu`, after any unknown ones.
+    """
     tables = landed_star(spark, data_dir, "dim_genres", "bridge_game_genres", "fact_achievements")
     return publish_in_session(spark, "genre_view", tables)
 
 
 @job
 def popularity_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every game by its peak of concurrent players, beside play time and price."""
+    """Rank every game by its peak of concurrent players, beside play time and price.
+
+    Games with an unknown peak come first, and ties go to the lower id.
+    """
     return publish_in_session(spark, "popularity_view", landed_star(spark, data_dir, "dim_games"))
 
 
 @job
 def achievements_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the enriched games by mean achievement completion, beside their statistics."""
+    """Rank the enriched games by mean achievement completion, beside their statistics.
+
+    Only the most played games are enriched. A failed lookup ranks as 0, and a throttled game is absent.
+    """
     return publish_in_session(
         spark, "achievements_view", landed_star(spark, data_dir, "dim_games", "fact_achievements")
     )

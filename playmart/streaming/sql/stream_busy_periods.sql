@@ -1,6 +1,7 @@
 -- uses: readings
 WITH gaps AS (
-    SELECT *, observed_at > lag(observed_at) OVER (PARTITION BY game_id ORDER BY observed_at) + INTERVAL 6 HOURS AS after_gap
+    SELECT *, observed_at > lag(observed_at) OVER (PARTITION BY game_id
+               ORDER BY observed_at) + INTERVAL 6 HOURS AS after_gap
     FROM readings WHERE player_count >= 100
 ), numbered AS (
     SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY game_id ORDER BY observed_at) AS period_no FROM gaps
