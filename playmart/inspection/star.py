@@ -80,9 +80,8 @@ def company_debuts(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all credited companies by first appearance, the co-developers and co-publishers included."""
-    return first_seen_keys(
-        _credits(spark, data_dir), "company_name", "company_id", [*SOURCE_ORDER, "place"]
-    ).drop("use_count")
+    keys = first_seen_keys(_credits(spark, data_dir), "company_name", "company_id", [*SOURCE_ORDER, "place"])
+    return keys.drop("use_count")
 
 
 @job

@@ -54,9 +54,8 @@ def impute_critic_scores(spark: SparkSession, data_dir: str, before_year: int =
     says little, so it is shrunk towards zero.
     """
     reviews = amount("positive") + amount("negative") + 2
-    balance = F.when(
-        F.isnotnull("positive") & F.isnotnull("negative"), (amount("positive") - amount("negative")) / reviews
-    )
+    counted = F.isnotnull("positive") & F.isnotnull("negative")
+    balance = F.when(counted, (amount("positive") - amount("negative")) / reviews)
     inputs = {
         "review_balance": F.zeroifnull(balance),
         "review_doubt": F.when(balance.isNull(), 1.0).otherwise(2 / reviews),

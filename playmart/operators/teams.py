@@ -24,6 +24,8 @@ class TeamNetwork:
             F.count("*").alias("seat_count"),
             F.expr("sum(weight * (size - 1)) AS strength"),
             F.max(F.struct("size", "team")).alias("largest"),
+            # A 128-bit fingerprint of the member's set of teams, which needs no list of them.
+            F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "team")) for half in (0, 1))).alias("teams"),
         )
         self._members = materialize(members.withColumn("id", F.monotonically_increasing_id()))
         self._seats = materialize(join_back(seats, self._members, ["member"], "seat_count").drop("member"))
@@ -31,15 +33,27 @@ class TeamNetwork:
     def partner_counts(self) -> DataFrame:
         """Each `member` with its exact `partner_count`.
 
-        A member's largest team counts by its size alone. Only its other teams are opened, to find the
-        partners that the largest lacks, so one huge team is never paired with itself.
+        Members that sit in exactly the same teams are alike, and one stands for them all. Its largest
+        team counts by its size alone, and only its other teams are opened, to find the partners that the
+        largest lacks. So huge teams aren't paired up, even where they overlap.
         """
-        seated = self._seats.selectExpr("team", "id AS partner")
-        elsewhere = self._seats.where("team <> largest.team").selectExpr("id", "team", "largest.team AS home")
-        candidates = elsewhere.join(seated, "team").selectExpr("id", "home AS team", "partner").distinct()
-        further = candidates.join(seated, ["team", "partner"], "left_anti").groupBy("id").count()
-        counted = self._members.join(further, "id", "left")
-        return counted.selectExpr("member", "largest.size - 1 + coalesce(count, 0) AS partner_count")
+        by_teams = self._members.groupBy("teams", "seat_count", "largest")
+        kinds = materialize(by_teams.agg(F.min("id").alias("id"), F.count("*").alias("alike")))
+        stand_ins = kinds.select("id", "alike", "seat_count")
+        seats = materialize(join_back(self._seats.select("team", "id", "largest"), stand_ins, ["id"], "seat_count"))
+        seated = seats.selectExpr("team", "id AS partner", "alike")
+        elsewhere = seats.where("team <> largest.team").selectExpr("id", "team", "largest.team AS home")
+        candidates = elsewhere.join(seated, "team").selectExpr("id", "home AS team", "partner", "alike").distinct()
+        further = (
+            candidates.join(seated, ["team", "partner"], "left_anti")
+            .groupBy("id")
+            .agg(F.sum("alike").alias("more"))
+        )
+        counts = kinds.join(further, "id", "left").selectExpr(
+            "teams", "alike", "largest.size - 1 + coalesce(more, 0) AS partner_count"
+        )
+        counted = join_back(self._members.select("member", "teams"), materialize(counts), ["teams"], "alike")
+        return counted.select("member", "partner_count")
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """Each `member` with its weighted PageRank `score`; the scores sum to 1.

@@ -1,4 +1,4 @@
-"""Keeping stored tables current between full refreshes, and the history that a full refresh overwrites.
+"""Keeping stored tables current between full refreshes, and rebuilding past figures from the updates.
 
 All of these can be run again on the same output folder, with the same or with further input.
 """

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.concurrency import run_together
 from playmart.functions.text import UNKNOWN, known_names
 from playmart.games.catalog import read_games
 from playmart.operators.components import with_components
@@ -45,8 +46,8 @@ def company_influence(spark: SparkSession, data_dir: str, iterations: int = 20,
     are left out, and the scores of the rest add up to 1.
     """
     network = TeamNetwork(credit_teams(read_games(spark, data_dir)))
-    scored = network.partner_counts().join(network.page_rank(iterations, damping), "member")
-    return scored.selectExpr("member AS company_name", "partner_count", "score AS influence")
+    counts, scores = run_together(spark, network.partner_counts, lambda: network.page_rank(iterations, damping))
+    return counts.join(scores, "member").selectExpr("member AS company_name", "partner_count", "score AS influence")
 
 
 @job

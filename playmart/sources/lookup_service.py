@@ -40,7 +40,8 @@ class Service(Protocol):
 class HttpService:
     """The remote service, asked from `connections` tasks that share one overall request rate.
 
-    Keep speculative execution off, since a duplicate task would add its own requests to that rate.
+    A task that gets a 429 rests for `throttle_pause` seconds and goes on with its next game. Keep
+    speculative execution off, since a duplicate task would add its own requests to the rate.
     """
 
     requests_per_second: float = 2.0

@@ -91,3 +91,10 @@ def test_a_huge_team_is_not_paired_with_itself(spark):
     teams = small_frame(spark, [(list(range(100_000)), 1), ([0, 1, -1], 1)], "members array<int>, weight bigint")
     counts = TeamNetwork(teams).partner_counts().groupBy("partner_count").count()
     assert sorted(rows_of(counts)) == [(2, 1), (99_999, 99_998), (100_000, 2)]
+
+
+def test_two_huge_teams_that_overlap_are_not_paired_either(large):
+    rows = [(list(range(100_000)), 1), (list(range(10_000, 105_000)), 1)]
+    counts = TeamNetwork(small_frame(large, rows, "members array<int>, weight bigint")).partner_counts()
+    expected = [(94_999, 5_000), (99_999, 10_000), (104_999, 90_000)]
+    assert sorted(rows_of(counts.groupBy("partner_count").count())) == expected
