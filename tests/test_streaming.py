@@ -2,6 +2,8 @@
 
 import os
 import sys
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -74,3 +76,24 @@ def test_batches_repeats_and_a_restart_leave_the_same_result(spark, odd_dir, tmp
         stored = spark.read.parquet(str(output / name))
         whole_documents = stored.where("key IS NULL") if "key" in stored.columns else stored
         assert_rows(whole_documents.select(column), sql_rows(odd_dir, query))
+
+
+def test_a_polling_stream_takes_in_new_files_until_it_is_stopped(spark, odd_dir, tmp_path):
+    readings, inputs = odd_tables()["player_counts"], tmp_path / "in"
+    data_dir = write_inputs(inputs, player_counts=readings[::2])
+    write_inputs(tmp_path / "later", player_counts=readings[1::2])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(players.stream_sliding_peaks, spark, data_dir, poll_seconds=1)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            arrival = inputs / "player_counts.parquet/part-1.parquet"
+            arrival.hardlink_to(tmp_path / "later/player_counts.parquet/part-0.parquet")
+            query.processAllAvailable()
+            # The first call may have been answered by a poll that began before the file arrived.
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), odd_dir, sql_for("stream_sliding_peaks"))
