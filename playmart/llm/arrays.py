@@ -91,11 +91,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray |
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
-def hashed_tokens(texts: pa.Array, punctuation: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every token, and the index of its text.
+def find_tokens(texts: pa.Array, punctuation: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes with A-Z in lower case, and for every token its start, its end and the index of its text.
 
-    A token is a run of letters, digits and non-ASCII characters, with A-Z in lower case, or, if asked for,
-    a run of punctuation.
+    A token is a run of letters, digits and non-ASCII characters or, if asked for, a run of punctuation.
     """
     data, offsets = text_bytes(texts)
     kinds = _KINDS[data]
@@ -106,4 +105,4 @@ def hashed_tokens(texts: pa.Array, punctuation: bool) -> tuple[np.ndarray, np.nd
     wanted = kinds[cuts[:-1]] != _SPACE if punctuation else kinds[cuts[:-1]] == _WORD
     starts, ends = cuts[:-1][wanted], cuts[1:][wanted]
     owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
-    return span_hashes(_LOWER[data], starts, ends), owners
+    return _LOWER[data], starts, ends, owners

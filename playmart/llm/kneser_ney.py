@@ -2,8 +2,8 @@
 
 Models fitted apart would differ by chance on every rare expression, and that noise would drown a few slurs in a
 long text. Here each count is split between the classes. The split follows the data only as far as the data show
-that it differs from the one it backs off to: a bigram's from that of its last word's continuation count, and
-a word's from the classes' overall shares.
+that it differs from the one it backs off to: a bigram's from that of its last word's continuation count, a word's
+from that of all words with its stem, and a stem's from the classes' overall shares.
 """
 
 from typing import NamedTuple
@@ -12,30 +12,38 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from playmart.llm.arrays import hashed_tokens, pair_hashes
+from playmart.llm.arrays import find_tokens, pair_hashes, span_hashes
 
 _DISCOUNT = 0.75
+# The classes' mix of languages and topics moves a share's odds by up to this factor, which is no sign of toxicity.
+_DRIFT = 3
 _BOUNDARY = np.uint64(1)
+# A word's hash has that of its first bytes in its high bits. Those alone stand for the stem's unseen words.
+_STEM_BYTES = 4
+_STEM_BITS = np.uint64(0xFFFFFF << 40)
 
 
 def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every word and every text's end: the hash of the word before it, its own, and the index of its text."""
-    words, owners = hashed_tokens(texts, punctuation=False)
+    data, starts, ends, owners = find_tokens(texts, punctuation=False)
+    stems, wholes = span_hashes(data, starts, np.stack([np.minimum(starts + _STEM_BYTES, ends), ends]))
     rows = np.arange(len(texts))
-    ends = np.searchsorted(owners, rows, "right")
-    words = np.insert(words, ends, _BOUNDARY)
-    return np.roll(words, 1), words, np.insert(owners, ends, rows)
+    text_ends = np.searchsorted(owners, rows, "right")
+    words = np.insert(stems & _STEM_BITS | wholes & ~_STEM_BITS, text_ends, _BOUNDARY)
+    return np.roll(words, 1), words, np.insert(owners, text_ends, rows)
 
 
 def _toxic_share(toxic: np.ndarray, total: np.ndarray, backoff: np.ndarray | float) -> np.ndarray:
     """The toxic class's share of each count.
 
-    The observed share is weighted by the probability that it is real. That compares its likelihood with the
-    backoff's, at prior odds of one to the number of counts, of which some always look uneven by chance.
+    The observed share is weighted by the probability that it is real. That compares its likelihood with the best
+    near the backoff, at prior odds of one to the number of counts, of which some always look uneven by chance.
     """
     observed = (toxic + backoff) / (total + 1)
-    gain = toxic * np.log(observed / backoff) + (total - toxic) * np.log((1 - observed) / (1 - backoff))
-    is_real = np.exp(-np.logaddexp(0, np.log1p(len(total)) - gain))
+    lowest, highest = (backoff / (backoff + (1 - backoff) * factor) for factor in (_DRIFT, 1 / _DRIFT))
+    drifted = np.clip(observed, lowest, highest)
+    gain = toxic * np.log(observed / drifted) + (total - toxic) * np.log((1 - observed) / (1 - drifted))
+    is_real = np.exp(-np.logaddexp(0, np.log1p(np.count_nonzero(total)) - gain))
     return backoff + is_real * (observed - backoff)
 
 
@@ -50,10 +58,11 @@ class ClassModels(NamedTuple):
 
     @classmethod
     def fit(cls, before: np.ndarray, after: np.ndarray, counts: np.ndarray, toxic: np.ndarray) -> "ClassModels":
-        """Estimate from distinct word pairs, with how many documents have each, and how many toxic ones."""
-        words, codes = np.unique(np.concatenate([before, after]), return_inverse=True)
-        contexts, followers = np.split(codes, 2)
-        size = len(words) + 1
+        """Estimate from distinct word pairs, with the count of each, and the part of it that is toxic."""
+        seen = pd.unique(np.concatenate([before, after]))
+        words = pd.unique(np.concatenate([seen, seen & _STEM_BITS]))
+        contexts, followers, stems = map(pd.Index(words).get_indexer, (before, after, words & _STEM_BITS))
+        stems, size = np.append(stems, len(words)), len(words) + 1
 
         def per_word(indices: np.ndarray, values: np.ndarray) -> np.ndarray:
             return np.column_stack([np.bincount(indices, column, size) for column in values.T])
@@ -61,7 +70,8 @@ class ClassModels(NamedTuple):
         continuations = np.bincount(followers, minlength=size)
         toxic_continuations = np.bincount(followers, toxic / counts, size)
         overall = (toxic_continuations.sum() + 1) / (len(counts) + 2)
-        word_share = _toxic_share(toxic_continuations, continuations, overall)
+        stem_share = _toxic_share(np.bincount(stems, toxic_continuations), np.bincount(stems, continuations), overall)
+        word_share = _toxic_share(toxic_continuations, continuations, stem_share[stems])
         # The discounts of the lowest order are spread evenly over all words and the unknown one.
         lowest = np.maximum(continuations - _DISCOUNT, 0) + _DISCOUNT * max(np.count_nonzero(continuations), 1) / size
         lowest = np.column_stack([1 - word_share, word_share]) * lowest[:, None]

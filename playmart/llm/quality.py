@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import SMALL_CHUNK, hashed_tokens, pair_hashes, text_chunks, text_slices
+from playmart.llm.arrays import SMALL_CHUNK, find_tokens, pair_hashes, span_hashes, text_chunks, text_slices
 from playmart.llm.corpus import text_hash, whole_text, without
 from playmart.llm.parcels import bucket_of
 from playmart.operators.ranking import number_rows
@@ -28,7 +28,8 @@ _LEAST_PLAUSIBLE_LOG_RATIO = -0.25
 
 def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every unigram and bigram, and the index of its text."""
-    tokens, owners = hashed_tokens(texts, punctuation=True)
+    data, starts, ends, owners = find_tokens(texts, punctuation=True)
+    tokens = span_hashes(data, starts, ends)
     follows = owners[1:] == owners[:-1]
     tokens[1:][follows & (tokens[1:] == tokens[:-1])] = _ECHO
     hashes = np.concatenate([tokens, pair_hashes(tokens[:-1], tokens[1:])[follows]])

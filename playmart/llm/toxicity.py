@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import SMALL_CHUNK, pair_hashes, text_chunks, text_slices
+from playmart.llm.arrays import SMALL_CHUNK, text_chunks, text_slices
 from playmart.llm.corpus import labelled_sample, whole_text
 from playmart.llm.kneser_ney import ClassModels, Likelihoods, word_pairs
 from playmart.storage.scratch import materialize
@@ -37,8 +37,8 @@ def train_toxicity_model(
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
     sample = materialize(labelled_sample(documents, marked, max_rows, max_bytes))
     calibrates = F.col("place") % _CALIBRATION_EVERY == 0
-    pairs = sample.where(~calibrates).mapInArrow(_distinct_pairs, "before bigint, after bigint, label int")
-    counted = pairs.groupBy("before", "after").agg(F.count("*").cast("int"), F.sum("label").cast("int"))
+    pairs = sample.where(~calibrates).mapInArrow(_led_pairs, "lead int, before bigint, after bigint, label int")
+    counted = pairs.distinct().groupBy("before", "after").agg(F.count("*").cast("int"), F.sum("label").cast("int"))
     before, after, counts, toxic = (column.to_numpy() for column in counted.toArrow().columns)
     classes = ClassModels.fit(before.view(np.uint64), after.view(np.uint64), counts, toxic)
 
@@ -61,13 +61,17 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
-def _distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's word pairs once, so that one text cannot make a phrase typical by repeating it."""
+def _led_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word pairs with the word that leads to each.
+
+    Like a word, a pair counts once for each different word before it. So neither copies of a text nor repeats
+    within it make a phrase typical.
+    """
     for chunk in text_chunks(batches, SMALL_CHUNK):
         before, after, owners = word_pairs(chunk["text"])
-        _, firsts = np.unique(pair_hashes(pair_hashes(before, after), owners.view(np.uint64)), return_index=True)
-        pairs = {"before": before[firsts].view(np.int64), "after": after[firsts].view(np.int64)}
-        yield pa.record_batch(pairs | {"label": chunk["label"].take(owners[firsts])})
+        pairs = {"before": before.view(np.int64), "after": after.view(np.int64), "label": chunk["label"].take(owners)}
+        leads = np.where(np.diff(owners, prepend=-1) > 0, before, np.roll(before, 1))
+        yield pa.record_batch({"lead": leads.astype(np.int32), **pairs})
 
 
 def _likelihoods(spark: SparkSession, classes: ClassModels) -> Column:
