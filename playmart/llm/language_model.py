@@ -91,7 +91,8 @@ def _gram_probabilities(model: LanguageModel, wanted: DataFrame) -> DataFrame:
     shards = bucket_count(spark, model.grams.count(), _GRAMS_PER_SHARD)
     rows = model.grams.unionByName(wanted.withColumn("count", F.lit(0)))
     sharded = rows.withColumn("bucket", F.pmod(F.hash(subtree), F.lit(shards)))
-    return by_bucket(sharded, shards).applyInArrow(price, "token bigint, value double")
+    # The shuffle keeps this apart from the next Python step, which would need a second worker in every task.
+    return by_bucket(sharded, shards).applyInArrow(price, "token bigint, value double").repartition(shards, "token")
 
 
 def _trimmed(texts: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import mix, span_hashes, text_bytes, text_chunks
+from playmart.llm.arrays import SMALL_CHUNK, mix, span_hashes, text_bytes, text_chunks, text_slices
 from playmart.llm.corpus import total_bytes, whole_text
 from playmart.llm.parcels import bucket_count, bucket_of, by_bucket, pack, unpack
 
@@ -81,8 +81,8 @@ def sum_token_values(documents: DataFrame, lookups: Mapping[str, TokenValues]) -
 def _token_buckets(tokens: pa.Array, buckets: int) -> np.ndarray:
     if pa.types.is_integer(tokens.type):
         return bucket_of(mix(tokens.to_numpy().view(np.uint64)), buckets)
-    data, offsets = text_bytes(tokens)
-    return bucket_of(span_hashes(data, offsets[:-1], offsets[1:]), buckets)
+    pieces = (text_bytes(tokens[some]) for some in text_slices(tokens, SMALL_CHUNK))
+    return bucket_of(np.concatenate([span_hashes(data, at[:-1], at[1:]) for data, at in pieces]), buckets)
 
 
 def _answers(rows: DataFrame, buckets: int, lookup: TokenValues) -> DataFrame:
