@@ -1,7 +1,7 @@
 """Models that learn from older releases and then rate every game."""
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 from playmart.functions.text import UNKNOWN, known_names
 from playmart.games.catalog import read_games
 from playmart.models.features import FIRST_HELD_OUT_YEAR, amount, magnitudes, trains_on
+from playmart.models.naive_bayes import likeliest_labels
 from playmart.registry import job
-from playmart.storage.scratch import checkpoint
+from playmart.storage.scratch import checkpoint, materialize
 
 HIT_PLAYERS = 10
 
-# The genre model has a weight per genre and word. The vocabulary is sized to keep it at 32 MB or less.
-_GENRE_MODEL_WEIGHTS = 2**22
-
 
 @job
 def predict_hits(spark: SparkSession, data_dir: str, before_year: int = FIRST_HELD_OUT_YEAR) -> DataFrame:
@@ -78,25 +76,14 @@ def suggest_missing_genres(spark: SparkSession, data_dir: str, before_year: int
 
     The model is naive Bayes over the words of the whole text. A game teaches each of its genres.
     """
-    # The empty word stands in every text, so there is a vocabulary even if no description has a letter.
-    words = F.array_append(F.regexp_extract_all(F.lower("about_the_game"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), "")
-    games = (
+    words = F.regexp_extract_all(F.lower("about_the_game"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    games = materialize(
         read_games(spark, data_dir)
         .where(F.col("about_the_game") != UNKNOWN)
-        .withColumns({"genres": known_names("genres"), "words": words})
-        .withColumn("has_genre", F.size("genres") > 0)
+        .withColumns({"labels": known_names("genres"), "words": words})
+        .withColumn("has_genre", F.size("labels") > 0)
         .withColumn("in_training", trains_on(F.col("has_genre"), before_year))
+        .select("game_id", "words", "labels", "has_genre", "in_training")
     )
-    genre = F.explode("genres").alias("genre")
-    if games.where("in_training").isEmpty():
-        suggested = games.withColumn("suggested_genre", F.lit(None).cast("string"))
-    else:
-        genres = StringIndexer(inputCol="genre", outputCol="label").fit(games.where("in_training").select(genre))
-        vocabulary_size = max(_GENRE_MODEL_WEIGHTS // len(genres.labels), 1)
-        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size)
-        games = counter.fit(games.where("in_training")).transform(games)
-        examples = genres.transform(games.where("in_training").select("features", genre))
-        classifier = NaiveBayes(rawPredictionCol="", probabilityCol="").fit(examples)
-        names = IndexToString(inputCol="prediction", outputCol="suggested_genre", labels=genres.labels)
-        suggested = names.transform(classifier.transform(games))
-    return suggested.select("game_id", "has_genre", "in_training", "suggested_genre")
+    suggested = games.join(likeliest_labels(games.where("in_training"), games, "game_id"), "game_id")
+    return suggested.selectExpr("game_id", "has_genre", "in_training", "label AS suggested_genre")

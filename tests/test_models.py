@@ -41,6 +41,17 @@ def test_suggested_genres_mostly_fit_later_games(spark, sample_dir):
     ) >= 0.65
 
 
+def test_one_rare_word_decides_among_thousands_of_genres(large, tmp_path):
+    taught = [(f"a fine game about topic{number}", [f"Genre {number}"], "2020-01-01") for number in range(3000)]
+    asked = [("a game on topic2718", [], "2024-01-01"), ("unheard of", [], "2024-01-01")]
+    games = [
+        {"game_id": place, "source_pos": place, "about_the_game": text, "genres": genres, "release_date": released}
+        for place, (text, genres, released) in enumerate(asked + taught + taught[5:6])
+    ]
+    suggested = suggest_missing_genres(large, write_inputs(tmp_path, raw_games=games)).where("game_id < 2")
+    assert_rows(suggested.select("game_id", "suggested_genre"), [(0, "Genre 2718"), (1, "Genre 5")])
+
+
 @pytest.mark.parametrize(
     ("job", "label", "has_label", "is_allowed"),
     [
