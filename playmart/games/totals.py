@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SUBTOTAL_SCHEMA = "games bigint, price_sum double, priced bigint, peak_sum bigint"
-
 
 def subtotals() -> list[Column]:
     """Aggregates over games."""

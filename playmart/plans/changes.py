@@ -21,7 +21,7 @@ from playmart.operators.temporal import spread_over_days
 from playmart.registry import job
 from playmart.sources.inputs import read_input
 from playmart.storage import files
-from playmart.storage.merged_table import DEFAULT_BUCKETS, MergedTable, by_bucket
+from playmart.storage.merged_table import MergedTable
 from playmart.storage.scratch import checkpoint, output_folder
 from playmart.storage.tables import read_table, replace_days, replace_table
 from playmart.warehouse.schema import TABLES
@@ -94,9 +94,7 @@ def extend_developer_keys(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 @job
-def upsert_game_statistics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def upsert_game_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge catalogue updates into the stored `game_statistics`, whatever order they arrive in.
 
     A delisted game keeps a flagged row, so that an older update that arrives late can't revive it.
@@ -106,19 +104,16 @@ def upsert_game_statistics(
         f"{output_folder(spark, output_dir)}/game_statistics",
         """game_id bigint, price double, achievements int, peak_ccu int, average_playtime_forever int,
            discount double, update_id bigint, changed_at timestamp, delisted boolean""",
-        by_bucket("game_id", buckets),
         combine=last_updates,
     )
     catalog, updates = (read_input(spark, data_dir, name) for name in ("raw_games", "game_updates"))
     table.start_with(game_measures(as_first_updates(catalog), *UPDATE_ORDER, "delisted"))
-    table.merge(last_updates(game_measures(updates, *UPDATE_ORDER, "delisted")))
+    table.merge(game_measures(updates, *UPDATE_ORDER, "delisted"))
     return table.read().where("NOT delisted").drop("delisted")
 
 
 @job
-def sync_genre_bridge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def sync_genre_bridge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored `genre_links` up to date with each game's last update, and list the links that changed.
 
     A deleted link keeps its row with `linked` false. One further row per game, without a genre, notes the
@@ -129,7 +124,6 @@ def sync_genre_bridge(
         spark,
         f"{output_folder(spark, output_dir)}/genre_links",
         "game_id bigint, genre_name string, linked boolean, changed_at timestamp, update_id bigint",
-        by_bucket("game_id", buckets),
         combine=lambda rows: latest(rows, link, UPDATE_ORDER),
     )
     catalog = as_first_updates(read_games(spark, data_dir))
@@ -156,9 +150,7 @@ def sync_genre_bridge(
 
 
 @job
-def upsert_achievement_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def upsert_achievement_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accumulate each game's last two good scores in `achievement_scores`; a failed night overwrites nothing.
 
     Earlier nights are merged before the last one, which also catches up on any that were missed.
@@ -168,7 +160,6 @@ def upsert_achievement_scores(
         spark,
         f"{output_folder(spark, output_dir)}/achievement_scores",
         "game_id bigint, fetched_at timestamp, response_id bigint, avg_ach_pct double",
-        by_bucket("game_id", buckets),
         combine=lambda rows: top_per_group(rows.distinct(), ["game_id"], newest_first, 2).drop("rank_no"),
     )
     answers = read_input(spark, data_dir, "api_responses").withColumn("night", utc_date("fetched_at"))

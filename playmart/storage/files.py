@@ -22,6 +22,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def version(spark: SparkSession, path: str) -> tuple:
+    """A value that changes with the name, size or modification time of any file at, or below, a path or pattern."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return tuple(listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it."""
     file_system, hadoop_path = _resolve(spark, path)

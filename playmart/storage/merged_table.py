@@ -1,51 +1,39 @@
-"""Upserts into a partitioned Parquet table."""
+"""Upserts into a Parquet table, at the cost of the changes."""
 
+import re
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playmart.functions.dates import utc_date
-from playmart.operators.skew import will_be_broadcast
 from playmart.storage import files
-from playmart.storage.scratch import scratch_path
-from playmart.storage.tables import partition_values, read_partitions, read_table, replace_partitions, replace_table
+from playmart.storage.tables import replace_table, small_frame
 
-DEFAULT_BUCKETS = 8
+_COMMITS = "_commits"
+_COMMIT_NAME = re.compile(r"(\d+)-(\d+)(?:-batch(\d+))?")
 
 
-class Partitioning(NamedTuple):
-    """A table's folder column, whose value follows from the column `key`, so that a row never changes folder."""
+class _Segment(NamedTuple):
+    """The combined rows of the writes numbered `first` to `last`, and the stream batch that brought the last."""
 
-    key: str
-    name: str
-    type: str
-    value: Column
-    many_folders: bool
+    first: int
+    last: int
+    batch_id: int | None
 
-
-def by_day(instant: str) -> Partitioning:
-    """One folder per UTC day of a timestamp column."""
-    return Partitioning(instant, "day", "date", utc_date(instant), many_folders=True)
-
-
-def by_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> Partitioning:
-    """A fixed number of folders by hash. A folder may hold many files, so this doesn't limit parallelism."""
-    bucket = F.pmod(F.hash(key), F.lit(buckets))
-    return Partitioning(key, f"bucket_of_{buckets}", "int", bucket, many_folders=buckets > DEFAULT_BUCKETS)
+    @property
+    def name(self) -> str:
+        return f"{self.first}-{self.last}" + ("" if self.batch_id is None else f"-batch{self.batch_id}")
 
 
 class MergedTable:
-    """A table that takes changes by rewriting only the partitions that they touch.
+    """A table that stores each batch of changes as a segment of its own, and combines the segments when read.
 
-    `combine` reduces stored rows and changes, given as one DataFrame, to the new rows. It must never
-    mix rows that differ in the partitioning's key.
+    `combine` reduces rows to the table's rows. It must give the same for rows that were partly combined before.
 
-    Parquet can't swap several folders at once. The new content is therefore first written beside the
-    table, and a merge that stopped halfway is completed from that copy before the table is next used.
-    There must be one writer at a time.
+    A segment counts once its marker lies in `_commits`, so a write that stops halfway has no effect. Segments are
+    never changed or removed. Beyond `max_segments`, the newest are combined into one that supersedes them; a large
+    old segment joins in only when the newer ones have grown as large. There must be one writer at a time.
     """
 
     def __init__(
@@ -53,76 +41,68 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        partitioning: Partitioning,
         combine: Callable[[DataFrame], DataFrame],
+        max_segments: int = 16,
     ) -> None:
         self.spark = spark
         self.path = path
-        self.partitioning = partitioning
-        self._schema = StructType.fromDDL(f"{schema}, {partitioning.name} {partitioning.type}")
+        self._schema = StructType.fromDDL(schema)
         self._combine = combine
-        self._redo_path = f"{path}_redo"
-        self._changes_path = scratch_path(spark, "changes")
-        stored_as = {name.partition("=")[0] for name in files.list_names(spark, path) if "=" in name}
-        if stored_as - {partitioning.name}:
-            raise ValueError(f"{path} is partitioned by {', '.join(sorted(stored_as))}, not by {partitioning.name}")
-
-    def read(self) -> DataFrame:
-        """The stored rows."""
-        self._complete_last_merge()
-        return read_table(self.spark, self.path, self._schema).drop(self.partitioning.name)
-
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored content of the partitions that `rows` fall into, with the partition column."""
-        self._complete_last_merge()
-        touched = partition_values(self._partitioned(rows), self.partitioning.name)
-        return read_partitions(self.spark, self.path, self._schema, self.partitioning.name, touched)
+        self._max_segments = max_segments
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or just those that match a row of `keys`, whose columns `combine` must not mix."""
+        return self._read(self._live(), keys)
 
     def start_with(self, rows: DataFrame) -> None:
-        """Store the first content, unless the table exists already."""
-        if not self._exists():
-            self._create(rows, "start")
+        """Store the first content, which needs no combining, unless the table exists already."""
+        if not self._live():
+            self._commit(rows, _Segment(1, 1, None))
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Merge `changes` in. A stream passes its `batch_id`, which makes a replayed batch a no-op."""
-        self._complete_last_merge()
-        label = "unnumbered" if batch_id is None else str(batch_id)
-        ready_marker = f"{self._redo_path}/_ready-{label}"
-        markers = (f"{self.path}/_created-{label}", ready_marker)
-        if batch_id is not None and any(files.exists(self.spark, marker) for marker in markers):
-            return
-        if not self._exists():
-            self._create(self._combine(changes), label)
+        live = self._live()
+        if batch_id is not None and live and live[-1].batch_id == batch_id:
             return
-        merged = self._merged_partitions(replace_table(changes, self._changes_path))
-        replace_table(self._partitioned(merged), self._redo_path)
-        files.touch(self.spark, ready_marker)
-        self._complete_last_merge()
-
-    def _merged_partitions(self, changes: DataFrame) -> DataFrame:
-        """The new content of the touched partitions. With few changes, the other rows pass through unshuffled."""
-        stored, key = self.read_partitions_of(changes).drop(self.partitioning.name), self.partitioning.key
-        changed = changes.select(key).distinct()
-        if not will_be_broadcast(changed):
-            return self._combine(stored.unionByName(changes))
-        combined = self._combine(stored.join(changed, key, "left_semi").unionByName(changes))
-        return combined.unionByName(stored.join(changed, key, "left_anti"))
-
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.partitioning.name, self.partitioning.value)
-
-    def _exists(self) -> bool:
-        return any(name.startswith("_created-") for name in files.list_names(self.spark, self.path))
-
-    def _write(self, rows: DataFrame) -> None:
-        replace_partitions(rows, self.path, self.partitioning.name, rebalance=self.partitioning.many_folders)
-
-    def _create(self, rows: DataFrame, label: str) -> None:
-        self._write(self._partitioned(rows))
-        files.touch(self.spark, f"{self.path}/_created-{label}")
-
-    def _complete_last_merge(self) -> None:
-        names = files.list_names(self.spark, self._redo_path)
-        if "_applied" not in names and any(name.startswith("_ready-") for name in names):
-            self._write(read_table(self.spark, self._redo_path, self._schema))
-            files.touch(self.spark, f"{self._redo_path}/_applied")
+        number = live[-1].last + 1 if live else 1
+        self._commit(self._combine(changes), _Segment(number, number, batch_id))
+        if len(live) >= self._max_segments:
+            self._compact()
+
+    def superseded(self) -> list[str]:
+        """The folders that no new reader needs. They may be deleted once running queries have ended."""
+        return [self._folder(segment) for segment in sorted(set(self._committed()) - set(self._live()))]
+
+    def _committed(self) -> list[_Segment]:
+        names = map(_COMMIT_NAME.fullmatch, files.list_names(self.spark, f"{self.path}/{_COMMITS}"))
+        return [_Segment(*(part and int(part) for part in name.groups())) for name in names if name]
+
+    def _live(self) -> list[_Segment]:
+        """The segments that no other contains, oldest first."""
+        live = []
+        for segment in sorted(self._committed(), key=lambda segment: (segment.first, -segment.last)):
+            if not live or segment.first > live[-1].last:
+                live.append(segment)
+        return live
+
+    def _folder(self, segment: _Segment) -> str:
+        return f"{self.path}/{segment.name}"
+
+    def _read(self, segments: list[_Segment], keys: DataFrame | None = None) -> DataFrame:
+        if not segments:
+            return small_frame(self.spark, [], self._schema)
+        rows = self.spark.read.schema(self._schema).parquet(*map(self._folder, segments))
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        return (self._combine(rows) if len(segments) > 1 else rows).select(*self._schema.names)
+
+    def _commit(self, rows: DataFrame, segment: _Segment) -> None:
+        replace_table(rows.to(self._schema), self._folder(segment))
+        files.touch(self.spark, f"{self.path}/{_COMMITS}/{segment.name}")
+
+    def _compact(self) -> None:
+        live = self._live()
+        sizes = [files.size(self.spark, self._folder(segment)) for segment in live]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        chosen = live[min(next(outgrown, len(live)), len(live) - 2) :]
+        self._commit(self._read(chosen), chosen[-1]._replace(first=chosen[0].first))

@@ -7,25 +7,19 @@ from playmart.concurrency import run_together
 from playmart.functions.text import clean_list
 from playmart.games.achievements import ANSWER_ORDER, last_answers, not_throttled, with_scores
 from playmart.games.feeds import UPDATE_ORDER, as_first_updates, last_updates
-from playmart.games.totals import SUBTOTAL_SCHEMA, subtotals, totals
 from playmart.operators.cleaning import fill_unknown, placeholders_to_null
 from playmart.operators.ranking import latest
 from playmart.operators.skew import join_back
 from playmart.registry import job
-from playmart.sources.inputs import SCHEMAS, read_input, stream_input
+from playmart.sources.inputs import read_input, stream_input
 from playmart.sources.keyed_json import document_entries, game_records, rejected_entries
-from playmart.storage import files
-from playmart.storage.merged_table import DEFAULT_BUCKETS, MergedTable, by_bucket
+from playmart.storage.merged_table import MergedTable
 from playmart.storage.scratch import checkpoint, output_folder, scratch_path
-from playmart.storage.tables import read_table, replace_partitions, replace_table
-from playmart.streaming.runner import run_stream
+from playmart.storage.tables import replace_table
+from playmart.streaming.runner import quarantine, run_stream
 from playmart.warehouse.schema import TABLES
 
 
-def _once_each(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
-
-
 @job
 def stream_catalog_files(
     spark: SparkSession,
@@ -33,7 +27,6 @@ def stream_catalog_files(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep `live_games` current as catalogue documents arrive; the highest `file_id` wins, not the last to come.
 
@@ -45,11 +38,8 @@ def stream_catalog_files(
         spark,
         path,
         f"{dimension.ddl}, file_id bigint",
-        by_bucket("game_id", buckets),
         combine=lambda rows: latest(rows, ["game_id"], ["file_id"]),
     )
-    rejected = "file_id bigint, key string, text string, reason string"
-    quarantine = MergedTable(spark, f"{path}_quarantine", rejected, by_bucket("file_id", buckets), _once_each)
 
     def take(documents: DataFrame, batch_id: int) -> None:
         entries = checkpoint(document_entries(documents))
@@ -57,7 +47,7 @@ def stream_catalog_files(
         run_together(
             spark,
             lambda: table.merge(games, batch_id),
-            lambda: quarantine.merge(rejected_entries(entries), batch_id),
+            lambda: quarantine(rejected_entries(entries), f"{path}_quarantine", "file_id", batch_id),
         )
 
     run_stream(stream_input(spark, data_dir, "catalog_files", files_per_batch), take, f"{path}_progress", poll_seconds)
@@ -71,7 +61,6 @@ def stream_achievement_scores(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep `live_achievements` current by the nightly rules: a failure scores 0.0, and a 429 changes nothing.
 
@@ -79,9 +68,7 @@ def stream_achievement_scores(
     """
     path = f"{output_folder(spark, output_dir)}/live_achievements"
     schema = "game_id bigint, avg_ach_pct double, response_id bigint, fetched_at timestamp"
-    table = MergedTable(spark, path, schema, by_bucket("game_id", buckets), combine=last_answers)
-    rejected = f"{SCHEMAS['api_responses']}, reason string"
-    quarantine = MergedTable(spark, f"{path}_quarantine", rejected, by_bucket("response_id", buckets), _once_each)
+    table = MergedTable(spark, path, schema, combine=last_answers)
     notepad = scratch_path(spark, "unknown-games")
 
     def take(answers: DataFrame, batch_id: int) -> None:
@@ -94,7 +81,8 @@ def stream_achievement_scores(
         def set_aside() -> None:
             unknown = replace_table(answers.groupBy("game_id").count().join(games, "game_id", "left_anti"), notepad)
             strays = join_back(answers, unknown, ["game_id"], "count", "left_semi")
-            quarantine.merge(strays.withColumn("reason", F.lit("unknown_game")), batch_id)
+            explained = strays.withColumn("reason", F.lit("unknown_game"))
+            quarantine(explained, f"{path}_quarantine", "response_id", batch_id)
 
         run_together(spark, score, set_aside)
 
@@ -110,40 +98,53 @@ def stream_genre_totals(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep `live_genre_totals` current as games are repriced, moved between genres, added and delisted.
 
-    Totals are stored per bucket of games and recounted for the buckets that a batch touches. Unlike
-    adding and subtracting prices, that builds up no rounding error and is safe to replay.
+    A batch takes its games' old states off the totals and adds their new ones. Games are counted per genre and
+    price, so only integers are added and subtracted, and no rounding error builds up.
     """
     path = f"{output_folder(spark, output_dir)}/live_genre_totals"
     state = ("game_id", *UPDATE_ORDER, "delisted", "genres", "price", "peak_ccu")
-    bucket = by_bucket("game_id", buckets)
     states = MergedTable(
         spark,
         f"{path}_games",
         """game_id bigint, changed_at timestamp, update_id bigint, delisted boolean, genres array<string>,
            price double, peak_ccu int""",
-        bucket,
         combine=last_updates,
     )
-
-    def recount(changes: DataFrame) -> None:
-        # Delisted games count under a null genre, so that a bucket whose games are all gone is rewritten too.
-        genre = F.explode_outer(F.when(~F.col("delisted"), F.array_distinct(clean_list("genres"))))
-        games = states.read_partitions_of(changes).withColumn("genre_name", genre)
-        replace_partitions(games.groupBy(bucket.name, "genre_name").agg(*subtotals()), path, bucket.name)
+    schema = "genre_name string, price double, games bigint, peaks bigint, peak_sum bigint"
+    totals = MergedTable(spark, path, schema, combine=_add_up)
 
     def take(updates: DataFrame, batch_id: int) -> None:
+        before = checkpoint(states.read(updates.select("game_id")))
+        after = last_updates(before.unionByName(updates))
+        # The totals go first: a replay that still has to add them finds the states as they were.
+        totals.merge(_genre_counts(after, 1).unionByName(_genre_counts(before, -1)), batch_id)
         states.merge(updates, batch_id)
-        recount(updates)
 
-    if not files.exists(spark, f"{path}_progress"):
-        catalog = as_first_updates(read_input(spark, data_dir, "raw_games")).select(*state)
-        states.start_with(catalog)
-        recount(catalog)
+    catalog = as_first_updates(read_input(spark, data_dir, "raw_games")).select(*state)
+    run_together(spark, lambda: states.start_with(catalog), lambda: totals.start_with(_add_up(_genre_counts(catalog, 1))))
     feed = stream_input(spark, data_dir, "game_updates", files_per_batch).select(*state)
     run_stream(feed, take, f"{path}_progress", poll_seconds)
-    stored = read_table(spark, path, f"genre_name string, {SUBTOTAL_SCHEMA}")
-    return stored.where("genre_name IS NOT NULL").groupBy("genre_name").agg(*totals())
+    return totals.read().groupBy("genre_name").agg(
+        F.sum("games").alias("game_count"),
+        F.expr("try_divide(sum(price * games), sum(games) FILTER (WHERE price IS NOT NULL))").alias("avg_price"),
+        F.when(F.sum("peaks") > 0, F.sum("peak_sum")).alias("total_peak_ccu"),
+    )
+
+
+def _genre_counts(states: DataFrame, sign: int) -> DataFrame:
+    """What each listed game adds to each of its genres, or takes off them."""
+    return states.where("NOT delisted").select(
+        F.explode(F.array_distinct(clean_list("genres"))).alias("genre_name"),
+        "price",
+        F.lit(sign).alias("games"),
+        (sign * F.isnotnull("peak_ccu").cast("int")).alias("peaks"),
+        (sign * F.zeroifnull("peak_ccu").cast("bigint")).alias("peak_sum"),
+    )
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("games", "peaks", "peak_sum"))
+    return counts.groupBy("genre_name", "price").agg(*sums).where("games <> 0 OR peaks <> 0 OR peak_sum <> 0")

@@ -9,7 +9,7 @@ from playmart.games.feeds import valid_readings
 from playmart.operators.skew import join_lookup
 from playmart.registry import job
 from playmart.sources.inputs import SCHEMAS, read_input, stream_input
-from playmart.storage.merged_table import DEFAULT_BUCKETS, MergedTable, by_bucket, by_day
+from playmart.storage.merged_table import MergedTable
 from playmart.storage.scratch import checkpoint, output_folder
 from playmart.storage.tables import partition_values
 from playmart.streaming.runner import Ledger, run_stream
@@ -83,7 +83,7 @@ def stream_sliding_peaks(
     """
     path = f"{output_folder(spark, output_dir)}/sliding_peaks"
     schema = "game_id bigint, window_start timestamp, peak_players int, min_players int, last_observed_at timestamp"
-    table = MergedTable(spark, path, schema, by_day("window_start"), combine=_widen_windows)
+    table = MergedTable(spark, path, schema, combine=_widen_windows)
 
     def take(readings: DataFrame, batch_id: int) -> None:
         steps = _widen_windows(readings)
@@ -125,7 +125,6 @@ def stream_busy_periods(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep in `busy_periods` the runs of readings with 100 or more players that are at most six hours apart.
 
@@ -136,7 +135,7 @@ def stream_busy_periods(
     reading_schema = "reading_id bigint, game_id bigint, observed_at timestamp, player_count int"
     ledger = Ledger(spark, f"{path}_readings", reading_schema, ["reading_id"])
     schema = "game_id bigint, period_start timestamp, period_end timestamp, reading_count bigint, peak_players int"
-    table = MergedTable(spark, path, schema, by_bucket("game_id", buckets), combine=join_periods)
+    table = MergedTable(spark, path, schema, combine=join_periods)
 
     def take(readings: DataFrame, batch_id: int) -> None:
         steps = ledger.admit(readings, batch_id).groupBy(
@@ -183,7 +182,7 @@ def stream_hourly_price_players(
     ledger = Ledger(spark, f"{path}_events", event_schema, ["feed", "id"])
     schema = """game_id bigint, hour_start timestamp, update_count bigint, min_price double,
                 reading_count bigint, peak_players int"""
-    table = MergedTable(spark, path, schema, by_day("hour_start"), combine=_add_hours)
+    table = MergedTable(spark, path, schema, combine=_add_hours)
 
     def take(events: DataFrame, batch_id: int) -> None:
         parts = ledger.admit(events, batch_id).selectExpr(
@@ -194,7 +193,7 @@ def stream_hourly_price_players(
             "bigint(feed = 'reading') AS reading_count",
             "player_count AS peak_players",
         )
-        table.merge(_add_hours(parts), batch_id)
+        table.merge(parts, batch_id)
 
     updates = stream_input(spark, data_dir, "game_updates", files_per_batch).where("NOT delisted AND price IS NOT NULL")
     readings = valid_readings(stream_input(spark, data_dir, "player_counts", files_per_batch))

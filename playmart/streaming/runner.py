@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.skew import will_be_broadcast
 from playmart.storage.tables import partition_values, read_partitions, read_table, replace_partitions
 
 
@@ -25,6 +26,21 @@ def run_stream(
         query.stop()
 
 
+def _not_in(rows: DataFrame, stored: DataFrame, identity: list[str]) -> DataFrame:
+    """The rows whose identity isn't stored. A small batch filters the stored rows where they lie, unshuffled."""
+    asked, known = rows.select(*identity), stored.select(*identity)
+    if will_be_broadcast(asked):
+        known = known.join(asked, identity, "left_semi")
+    return rows.join(known, identity, "left_anti")
+
+
+def quarantine(rows: DataFrame, path: str, identity: str, batch_id: int) -> None:
+    """Store a batch's rejected rows in a folder of their own, unless an earlier batch stored that identity."""
+    labelled = rows.distinct().withColumn("batch_id", F.lit(batch_id))
+    earlier = read_table(rows.sparkSession, path, labelled.schema).where(F.col("batch_id") < batch_id)
+    replace_partitions(_not_in(labelled, earlier, [identity]), path, "batch_id", rebalance=False)
+
+
 class Ledger:
     """A feed's rows in one folder per `stat_date`, and within it one per batch.
 
@@ -44,8 +60,7 @@ class Ledger:
 
     def unseen(self, rows: DataFrame, days: list, batch_id: int) -> DataFrame:
         """Those of the rows, all from the given days, that no earlier batch has stored."""
-        earlier = self._days(days).where(F.col("batch_id") < batch_id)
-        return rows.join(earlier.select(*self._identity), self._identity, "left_anti")
+        return _not_in(rows, self._days(days).where(F.col("batch_id") < batch_id), self._identity)
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows as the given batch."""

@@ -3,11 +3,12 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from playmart.storage import files, merged_table, scratch
-from playmart.storage.merged_table import MergedTable, by_bucket
+from playmart.storage.merged_table import MergedTable
 from playmart.storage.tables import small_frame
 from tests.comparison import assert_rows
 from tests.failures import Stopped, stop_at_call
@@ -15,13 +16,13 @@ from tests.failures import Stopped, stop_at_call
 SCHEMA = "key bigint, total bigint"
 
 
-def counters(spark, path, buckets=4):
+def counters(spark, path, max_segments=16):
     """A table whose merge adds up, so that any doubled or lost batch shows."""
 
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("total").alias("total"))
 
-    return MergedTable(spark, str(path / "counters"), SCHEMA, by_bucket("key", buckets), add_up)
+    return MergedTable(spark, str(path / "counters"), SCHEMA, add_up, max_segments)
 
 
 def ones(spark, keys):
@@ -40,31 +41,37 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "table")
 
 
-@pytest.mark.parametrize("session", ["spark", "large"])
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(request, session, tmp_path):
-    spark = request.getfixturevalue(session)
-    table = counters(spark, tmp_path)
+def stored_files(table):
+    return {path: path.stat().st_mtime_ns for path in Path(table.path).glob("*/*.parquet")}
+
+
+def test_small_merges_write_their_own_rows_and_leave_the_base_alone(spark, tmp_path):
+    table = counters(spark, tmp_path, max_segments=3)
     for _ in range(2):
-        table.start_with(ones(spark, range(40)))
-    before = set(Path(table.path).glob("*/*.parquet"))
-    table.merge(ones(spark, [7]))
-    assert len({path.parent for path in before - set(Path(table.path).glob("*/*.parquet"))}) == 1
-    assert_rows(table.read(), [(key, 1 + (key == 7)) for key in range(40)])
-    with pytest.raises(ValueError, match="bucket_of_4"):
-        counters(spark, tmp_path, buckets=5)
-
-
-@pytest.mark.parametrize(
-    ("owner", "step", "call"),
-    [(files, "touch", 1), (files, "touch", 2), (files, "touch", 3), (merged_table, "replace_partitions", 2)],
-)
+        table.start_with(spark.range(200_000).selectExpr("id AS key", "1L AS total"))
+    base = stored_files(table)
+    table.merge(ones(spark, range(40)))
+    assert sum(pq.read_metadata(path).num_rows for path in stored_files(table).keys() - base.keys()) == 40
+
+    for _ in range(4):
+        table.merge(ones(spark, range(40)))
+    assert base.items() <= stored_files(table).items()
+    assert sum(pq.read_metadata(path).num_rows for path in stored_files(table).keys() - base.keys()) < 400
+    folders = {path.rpartition("/")[0].removeprefix("file://") for path in table.read().inputFiles()}
+    assert len(folders) <= 3 and table.superseded() and folders.isdisjoint(table.superseded())
+    assert_rows(table.read().groupBy("total").count(), [(1, 199_960), (6, 40)])
+    assert_rows(table.read(spark.range(39, 41).toDF("key")), [(39, 6), (40, 1)])
+
+
+@pytest.mark.parametrize("call", [1, 3, 4], ids=["first-batch", "later-batch", "compaction"])
+@pytest.mark.parametrize(("owner", "step"), [(files, "touch"), (merged_table, "replace_table")])
 def test_a_batch_counts_once_wherever_its_merge_stops(spark, tmp_path, monkeypatch, owner, step, call):
     stop_at_call(monkeypatch, owner, step, call)
     stops = 0
-    for batch_id in (0, 0, 1, 1):
+    for batch_id in (0, 0, 1, 1, 2, 2, 3, 3):
         try:
-            counters(spark, tmp_path).merge(ones(spark, range(batch_id, 6)), batch_id)
+            counters(spark, tmp_path, max_segments=2).merge(ones(spark, range(batch_id, 6)), batch_id)
         except Stopped:
             stops += 1
     assert stops == 1
-    assert_rows(counters(spark, tmp_path).read(), [(key, 2 if key else 1) for key in range(6)])
+    assert_rows(counters(spark, tmp_path).read(), [(key, min(key + 1, 4)) for key in range(6)])
