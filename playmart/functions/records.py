@@ -1,5 +1,7 @@
 """CSV records and JSON documents that are held in a text column."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = uuid4().hex
 
 
 def csv_fields(record: Column) -> Column:
@@ -29,13 +32,15 @@ def csv_fields(record: Column) -> Column:
 def parse_json(text: Column, schema: str) -> Column:
     """Like `from_json`, but null unless the whole text is one valid JSON value.
 
-    Spark stops reading after the first value. Inside an envelope, trailing text is a syntax error too.
+    Spark stops reading after the first value. Inside an envelope, trailing text is a syntax error too, unless
+    it mimics the envelope. It then adds a value or an entry, or ends the envelope before a key that it can't know.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    envelope = F.from_json(wrapped, f"struct<values: array<{schema}>, complete: boolean>", _STRICT_JSON)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_SEAL}":null}}'))
+    envelope = F.from_json(wrapped, f"map<string, array<{schema}>>", _STRICT_JSON)
 
     def only_value(parsed: Column) -> Column:
-        return F.when(parsed["complete"] & (F.size(parsed["values"]) == 1), F.get(parsed["values"], 0))
+        is_intact = F.map_keys(parsed) == F.array(F.lit("values"), F.lit(_SEAL))
+        return F.when(is_intact & (F.size(parsed["values"]) == 1), F.get(parsed["values"], 0))
 
     # Passing the envelope through a lambda parses it once, though it is inspected three times.
     return F.get(F.transform(F.array(envelope), only_value), 0)

@@ -36,14 +36,14 @@ def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_games(read_input(spark, data_dir, "raw_games"))
 
 
-def clean_documents(documents: DataFrame) -> DataFrame:
-    """The games of keyed JSON documents, cleaned."""
-    return clean_games(game_records(document_entries(documents)))
+def clean_entries(entries: DataFrame) -> DataFrame:
+    """The games in the entries of keyed JSON documents, cleaned."""
+    return clean_games(game_records(entries))
 
 
 def read_later_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later download, which was landed as JSON documents, cleaned."""
-    return clean_documents(read_input(spark, data_dir, "catalog_files"))
+    return clean_entries(document_entries(read_input(spark, data_dir, "catalog_files")))
 
 
 def per_genre(games: DataFrame, *columns: Column | str) -> DataFrame:

@@ -1,30 +1,62 @@
 """From a download of the catalogue to the tables of the star."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playmart.concurrency import run_together
-from playmart.games.catalog import LIST_COLUMNS, SCORE_COLUMNS, clean_documents, read_games, with_lists_as_text
+from playmart.games.catalog import (
+    LIST_COLUMNS,
+    SCORE_COLUMNS,
+    SOURCE_ORDER,
+    clean_entries,
+    read_games,
+    with_lists_as_text,
+)
 from playmart.games.star import CATALOG_TABLES, FACT_KEYS, build_star
 from playmart.operators.skew import join_lookup
 from playmart.registry import job
 from playmart.sources.csv_files import read_own_csv, write_csv_tables
-from playmart.sources.inputs import read_input
+from playmart.sources.inputs import SCHEMAS, input_path, read_input
 from playmart.sources.keyed_json import document_entries, numbered_game_records, read_document_files, rejected_entries
-from playmart.storage.scratch import materialize, output_folder
+from playmart.storage.scratch import checkpoint, materialize, output_folder
 from playmart.storage.tables import replace_table
 from playmart.warehouse.schema import MEASURES, TABLES
 
+log = logging.getLogger(__name__)
+
+
+class BrokenDownload(ValueError):
+    """A catalogue document is cut off or no JSON object, so an unknown number of games is missing."""
+
+
+def is_strict(strict: bool | None, json_path: str | None) -> bool:
+    """Unless told otherwise, a download must be whole, while the landed table may hold unreadable documents."""
+    return json_path is not None if strict is None else strict
+
 
 def read_documents(spark: SparkSession, data_dir: str, json_path: str | None = None) -> DataFrame:
     """The catalogue documents: the JSON files at `json_path` if given, else the landed table."""
     return read_document_files(spark, json_path) if json_path else read_input(spark, data_dir, "catalog_files")
 
 
-def stage_star(documents: DataFrame, folder: str) -> None:
-    """Write the seven catalogue tables as CSV. The documents are parsed and cleaned once for all of them."""
-    stored = materialize(clean_documents(documents).drop("file_id", "developers", "publishers", *SCORE_COLUMNS))
-    write_csv_tables(documents.sparkSession, build_star(stored), folder)
+def _set_aside(entries: DataFrame, folder: str, strict: bool) -> None:
+    """Write what can't be read to `catalog_quarantine`. If `strict`, a whole unreadable document is an error."""
+    path = f"{folder}/catalog_quarantine"
+    if reasons := dict(replace_table(rejected_entries(entries), path).groupBy("reason").count().collect()):
+        log.warning("Set aside in %s: %s", path, reasons)
+    if strict and (broken := reasons.get("unreadable_document")):
+        raise BrokenDownload(f"{broken} of the catalogue's documents can't be read; see {path}")
+
+
+def stage_star(documents: DataFrame, folder: str, strict: bool = False) -> None:
+    """Write the seven catalogue tables as CSV in `staging`. The documents are parsed and cleaned once for all."""
+    spark, entries = documents.sparkSession, checkpoint(document_entries(documents))
+    games = clean_entries(entries).drop("file_id", "developers", "publishers", *SCORE_COLUMNS)
+    stored, _ = run_together(spark, lambda: materialize(games), lambda: _set_aside(entries, folder, strict))
+    write_csv_tables(spark, build_star(stored), f"{folder}/staging")
 
 
 def _star_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,11 +76,32 @@ def read_keyed_json(
     games, _ = run_together(
         spark,
         lambda: replace_table(numbered_game_records(entries), f"{folder}/catalog"),
-        lambda: replace_table(rejected_entries(entries), f"{folder}/catalog_quarantine"),
+        lambda: _set_aside(entries, folder, strict=False),
     )
     return with_lists_as_text(games)
 
 
+@job
+def land_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    json_path: str | None = None,
+    strict: bool | None = None,
+) -> DataFrame:
+    """Land every field of the JSON catalogue as `raw_games`, so that the output folder can feed the other jobs.
+
+    What can't be read goes to `catalog_quarantine`. With `strict`, the default for `json_path`, an unreadable
+    document fails the job and leaves the earlier table.
+    """
+    folder = output_folder(spark, output_dir)
+    entries = materialize(document_entries(read_documents(spark, data_dir, json_path)))
+    _set_aside(entries, folder, is_strict(strict, json_path))
+    schema = StructType.fromDDL(SCHEMAS["raw_games"])
+    fields = {field.name: field.dataType.simpleString() for field in schema if field.name not in SOURCE_ORDER}
+    return replace_table(numbered_game_records(entries, fields).select(*schema.names), input_path(folder, "raw_games"))
+
+
 @job
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw catalogue: placeholders, lists, main companies, zero scores and release dates.
@@ -113,16 +166,20 @@ def fact_game_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def catalog_to_star(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, json_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    json_path: str | None = None,
+    strict: bool | None = None,
 ) -> DataFrame:
     """Turn the JSON catalogue into seven CSV tables in `staging`, and show each game as read back from them.
 
     This is the first stage of the refresh on its own, for feeding a loader elsewhere. A rerun replaces the
-    CSV. `genre_ids` lists the game's bridge keys.
+    CSV. `genre_ids` lists the game's bridge keys. Unreadable documents are treated as by `land_catalog`.
     """
-    folder = f"{output_folder(spark, output_dir)}/staging"
-    stage_star(read_documents(spark, data_dir, json_path), folder)
-    staged = {name: read_own_csv(spark, folder, TABLES[name]) for name in CATALOG_TABLES}
+    folder = output_folder(spark, output_dir)
+    stage_star(read_documents(spark, data_dir, json_path), folder, is_strict(strict, json_path))
+    staged = {name: read_own_csv(spark, f"{folder}/staging", TABLES[name]) for name in CATALOG_TABLES}
     genre_ids = F.array_join(F.sort_array(F.collect_list("genre_id")).cast("array<string>"), ",")
     games = fact = staged["fact_game_statistics"]
     for key in FACT_KEYS:

@@ -5,9 +5,11 @@ Under the output folder it keeps:
     staging/<table>       the eight tables as CSV
     validated/<table>     the same records, typed, as they passed validation
     warehouse/<table>     the loaded tables
-    runs/<number>/        one refresh's landed answers, and a marker for each finished stage
+    catalog_quarantine    the documents and entries that couldn't be read
+    runs/<number>/        one refresh's landed answers, and markers for its input and each finished stage
 """
 
+import hashlib
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -18,10 +20,11 @@ from pyspark.sql import functions as F
 
 from playmart.concurrency import map_together
 from playmart.games.achievements import TOP_GAMES, achievement_facts, most_played
-from playmart.plans.catalog import read_documents, stage_star
+from playmart.plans.catalog import is_strict, read_documents, stage_star
 from playmart.plans.enrichment import recorded_service
 from playmart.registry import job
 from playmart.sources.csv_files import read_foreign_csv, read_own_csv, write_csv_tables
+from playmart.sources.inputs import input_path
 from playmart.sources.lookup_service import ANSWER_SCHEMA, URL_TEMPLATE, Service, land_answers
 from playmart.storage import files
 from playmart.storage.scratch import output_folder
@@ -36,16 +39,36 @@ log = logging.getLogger(__name__)
 
 STAGES = ("stage_catalog", "look_up", "stage_achievements", "validate", "load_dimensions", "load_facts")
 
-# Marks a run that is over, either completed or rejected. Any other run is resumed.
+# Marks a run that is over, either completed or rejected. Any other run is resumed if its input is the same.
 _CLOSED = "closed"
 
 
-def _run_folder(spark: SparkSession, folder: str, start_over: bool) -> str:
-    """The folder of the run to resume, or else of a new one."""
-    runs = f"{folder}/runs"
+def _open_run(spark: SparkSession, folder: str, inputs: tuple, start_over: bool) -> str:
+    """The folder of the stopped run that had these inputs, or else of a new one."""
+    runs, marker = f"{folder}/runs", f"input-{hashlib.sha256(repr(inputs).encode()).hexdigest()}"
     last = max((int(name) for name in files.list_names(spark, runs) if name.isdigit()), default=0)
-    resume = last and not start_over and not files.exists(spark, f"{runs}/{last}/{_CLOSED}")
-    return f"{runs}/{last if resume else last + 1}"
+    markers = files.list_names(spark, f"{runs}/{last}")
+    resume = marker in markers and _CLOSED not in markers and not start_over
+    state = f"{runs}/{last if resume else last + 1}"
+    files.touch(spark, f"{state}/{marker}")
+    return state
+
+
+@dataclass(frozen=True)
+class Download:
+    """The catalogue documents of a refresh. `version` changes whenever they do; if `strict`, all must be readable."""
+
+    read: Callable[[], DataFrame]
+    version: tuple
+    strict: bool
+
+    @classmethod
+    def at(
+        cls, spark: SparkSession, data_dir: str, json_path: str | None = None, strict: bool | None = None
+    ) -> "Download":
+        """The JSON files at `json_path` if given, else the landed table."""
+        version = files.version(spark, json_path or input_path(data_dir, "catalog_files"))
+        return cls(partial(read_documents, spark, data_dir, json_path), version, is_strict(strict, json_path))
 
 
 @dataclass(frozen=True)
@@ -56,7 +79,7 @@ class _Run:
     folder: str
     state: str
     warehouse: Warehouse
-    read_documents: Callable[[], DataFrame]
+    download: Download
     service: Service
     url_template: str
     top: int
@@ -66,7 +89,6 @@ class _Run:
         return f"{self.folder}/staging"
 
     def proceed(self, stop_after: str | None) -> None:
-        files.make_folder(self.spark, self.state)
         finished = files.list_names(self.spark, self.state)
         for stage in STAGES:
             if stage not in finished:
@@ -79,7 +101,7 @@ class _Run:
         self._mark(_CLOSED)
 
     def stage_catalog(self) -> None:
-        stage_star(self.read_documents(), self.staging)
+        stage_star(self.download.read(), self.folder, self.download.strict)
 
     def look_up(self) -> None:
         fact = read_own_csv(self.spark, self.staging, TABLES["fact_game_statistics"])
@@ -116,7 +138,7 @@ class _Run:
 
 def refresh_warehouse(
     spark: SparkSession,
-    read_documents: Callable[[], DataFrame],
+    download: Download,
     service: Service,
     folder: str,
     database: str | None = None,
@@ -127,15 +149,16 @@ def refresh_warehouse(
 ) -> Warehouse:
     """Refresh the warehouse under `folder`, or carry on with the refresh that last stopped there.
 
-    Invalid tables raise `InvalidExport` and leave the old content. `stop_after` names one of `STAGES`;
-    stopping after `validate` prepares everything ahead of a short loading window. `start_over` abandons
-    a stopped refresh. The documents are read only if their stage is still to do.
+    A stopped refresh is resumed only with the same download, kind of service, `url_template` and `top`, and
+    `start_over` abandons it in any case. `BrokenDownload` and `InvalidExport` leave the old content. `stop_after`
+    names one of `STAGES`; stopping after `validate` prepares everything ahead of a short loading window.
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"{stop_after!r} is none of the stages {', '.join(STAGES)}")
     warehouse = Warehouse(spark, f"{folder}/warehouse", database)
-    state = _run_folder(spark, folder, start_over)
-    _Run(spark, folder, state, warehouse, read_documents, service, url_template, top).proceed(stop_after)
+    inputs = (download.version, download.strict, type(service).__name__, url_template, top)
+    state = _open_run(spark, folder, inputs, start_over)
+    _Run(spark, folder, state, warehouse, download, service, url_template, top).proceed(stop_after)
     return warehouse
 
 
@@ -151,13 +174,15 @@ def refresh_all(
     top: int = TOP_GAMES,
     stop_after: str | None = None,
     start_over: bool = False,
+    strict: bool | None = None,
 ) -> DataFrame:
     """Run or resume the nightly refresh, publish the four views, and show the genre view.
 
     Without a `service`, the landed responses answer the lookups. A refresh that is told to stop early
-    shows the tables' present sizes instead.
+    shows the tables' present sizes instead. With `strict`, the default for `json_path`, an unreadable
+    document fails the refresh before the warehouse is touched.
     """
-    documents = partial(read_documents, spark, data_dir, json_path)
+    documents = Download.at(spark, data_dir, json_path, strict)
     service = service or recorded_service(spark, data_dir)
     folder = output_folder(spark, output_dir)
     warehouse = refresh_warehouse(
@@ -171,7 +196,7 @@ def refresh_resume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: str = "load_dimensions"
 ) -> DataFrame:
     """Rehearse recovery: stop a refresh during the load, restart it, and count every table and view."""
-    documents, service = partial(read_documents, spark, data_dir), recorded_service(spark, data_dir)
+    documents, service = Download.at(spark, data_dir), recorded_service(spark, data_dir)
     folder = output_folder(spark, output_dir)
     refresh_warehouse(spark, documents, service, folder, stop_after=stop_after)
     counts = refresh_warehouse(spark, documents, service, folder).row_counts([*TABLES, *VIEWS])

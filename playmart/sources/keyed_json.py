@@ -4,6 +4,8 @@ Only the top level is taken apart where a document is read. Its records are shuf
 typed afterwards, so the work on one huge document is spread over the cluster.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from playmart.operators.frames import with_parsed
 from playmart.operators.ranking import number_rows
 from playmart.storage.scratch import materialize
 
+# The fields that the warehouse is built from.
 RECORD_FIELDS = {
     "name": "string",
     "required_age": "int",
@@ -30,8 +33,9 @@ RECORD_FIELDS = {
     "user_score": "int",
 }
 
-# The opening quote of a text value under a numeric key, where that text could pass for an object.
-_TEXT_IN_PLACE_OF_RECORD = r'("[0-9]++"\s*+:\s*+")(?=\{)'
+# The opening quote of a text value that could pass for an object, under a key that ends in a digit.
+# Both the brace and the digit may be written as Unicode escapes; an escaped digit ends in a digit too.
+_TEXT_IN_PLACE_OF_RECORD = r'([0-9]"\s*+:\s*+")(?=\{|\\u007[bB])'
 
 
 def read_document_files(spark: SparkSession, path: str) -> DataFrame:
@@ -60,7 +64,8 @@ def document_entries(documents: DataFrame) -> DataFrame:
     """
     # Read as text, the object {} and the string "{}" look alike. A leading blank tells them apart.
     body = F.col("body")
-    marked = F.when(body.contains('"{'), F.regexp_replace(body, _TEXT_IN_PLACE_OF_RECORD, "$1 ")).otherwise(body)
+    may_pass = body.contains('"{') | body.contains('"\\u007')
+    marked = F.when(may_pass, F.regexp_replace(body, _TEXT_IN_PLACE_OF_RECORD, "$1 ")).otherwise(body)
     whole_document = F.array(F.struct(F.lit(None).cast("string").alias("key"), body.alias("value")))
     entries = F.coalesce(F.map_entries(parse_json(marked, "map<string, string>")), whole_document)
     rows = documents.select("file_id", F.posexplode(entries).alias("place", "entry")).select(
@@ -85,7 +90,7 @@ def _place() -> Column:
     return F.struct("file_id", "place")
 
 
-def game_records(entries: DataFrame) -> DataFrame:
+def game_records(entries: DataFrame, fields: Mapping[str, str] = RECORD_FIELDS) -> DataFrame:
     """One typed row per game. A repeated id keeps its first place and its last record.
 
     `source_pos` is that place as a sortable struct, and `file_id` is the document of that record.
@@ -100,18 +105,18 @@ def game_records(entries: DataFrame) -> DataFrame:
         )
     )
     # Numbers may be quoted, and are therefore read as text first.
-    numbers = [name for name, data_type in RECORD_FIELDS.items() if data_type in ("int", "double")]
-    schema = ", ".join(f"{name} {'string' if name in numbers else kind}" for name, kind in RECORD_FIELDS.items())
+    numbers = [name for name, data_type in fields.items() if data_type in ("int", "double")]
+    schema = ", ".join(f"{name} {'string' if name in numbers else kind}" for name, kind in fields.items())
     return (
         with_parsed(games, "fields", F.from_json("record", schema))
         .select("game_id", "source_pos", "file_id", "fields.*")
         .withColumns({name: parse_double(F.col(name)) for name in numbers})
-        .withColumns({name: exact_int(F.col(name)) for name in numbers if RECORD_FIELDS[name] == "int"})
+        .withColumns({name: exact_int(F.col(name)) for name in numbers if fields[name] == "int"})
     )
 
 
-def numbered_game_records(entries: DataFrame) -> DataFrame:
+def numbered_game_records(entries: DataFrame, fields: Mapping[str, str] = RECORD_FIELDS) -> DataFrame:
     """`game_records` of stored entries, with `source_pos` running 1..N. Only the ids are sorted, not the records."""
     places = entries.where("reason IS NULL").groupBy("game_id").agg(F.min(_place()).alias("first_place"))
     positions = number_rows(places, ["first_place"], "source_pos").select("game_id", "source_pos")
-    return positions.join(game_records(entries).select("game_id", *RECORD_FIELDS), "game_id")
+    return positions.join(game_records(entries, fields).select("game_id", *fields), "game_id")

@@ -90,6 +90,10 @@ def test_json_must_be_valid_as_a_whole(spark):
         '{"a": 1}{"a": 2}',
         '{"a": 1},{"a": 2}',
         '{"a": 1}]}',
+        '{"a": 1}],"z":[0',
+        '{"a": 1}],"z":[null',
+        '{"a": 2}],"values":[{"a": 1}',
+        '{"a": 1}],"complete":null}',
         "{'a': 1}",
         '{"a": 1',
         '[{"a": 1}]',

@@ -1,13 +1,13 @@
 """The nightly refresh: its result, and what happens when it is stopped, repeated or given bad data."""
 
-from functools import partial
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from playmart.plans.catalog import BrokenDownload
 from playmart.plans.enrichment import recorded_service
-from playmart.plans.refresh import STAGES, refresh_all, refresh_warehouse
-from playmart.sources.inputs import read_input
+from playmart.plans.refresh import STAGES, Download, refresh_all, refresh_warehouse
 from playmart.storage import files
 from playmart.warehouse.validation import InvalidExport
 from tests import small_store
@@ -39,8 +39,8 @@ def service(spark, store):
 
 @pytest.fixture
 def refresh(spark, store, service, tmp_path):
-    def run(data_dir=store, **options):
-        documents = partial(read_input, spark, data_dir, "catalog_files")
+    def run(data_dir=store, documents=None, **options):
+        documents = documents or Download.at(spark, data_dir)
         return refresh_warehouse(spark, documents, service, str(tmp_path / "out"), top=small_store.TOP, **options)
 
     return run
@@ -81,14 +81,31 @@ def test_a_crash_at_the_end_of_every_stage_and_inside_the_load_changes_nothing(r
     assert sorted(service.asked) == [10, 20, 30, 60]
 
 
-def test_a_restart_needs_neither_the_documents_nor_the_old_catalog(spark, refresh, empty_dir):
+def test_a_restart_needs_neither_a_second_reading_nor_the_old_catalog(spark, refresh, store, service):
     stopped = refresh(stop_after="load_dimensions")
     assert stopped.read("dim_games").count() == 6
     assert stopped.read("bridge_game_genres").isEmpty()
     for listed in spark.catalog.listTables(stopped.database):
         if listed.tableType == "EXTERNAL":
             spark.sql(f"DROP TABLE {stopped.database}.{listed.name}")
-    assert_holds_small_store(refresh(empty_dir))
+    assert_holds_small_store(refresh(documents=replace(Download.at(spark, store), read=None)))
+    assert sorted(service.asked) == [10, 20, 30, 60]
+
+
+def test_a_changed_download_starts_a_new_run(refresh, tmp_path):
+    write_inputs(tmp_path / "nightly", catalog_files=[{"file_id": 1, "body": '{"7": {"genres": ["Yesterday"]}}'}])
+    refresh(str(tmp_path / "nightly"), stop_after="stage_catalog")
+    assert_holds_small_store(refresh(write_inputs(tmp_path / "nightly", **small_store.INPUTS)))
+
+
+def test_a_cut_off_download_is_quarantined_and_leaves_the_warehouse(spark, refresh, store, tmp_path):
+    warehouse = refresh()
+    (tmp_path / "games.json").write_text(small_store.DOCUMENT[:300])
+    with pytest.raises(BrokenDownload):
+        refresh_all(spark, store, str(tmp_path / "out"), str(tmp_path / "games.json"))
+    quarantined = spark.read.parquet(str(tmp_path / "out/catalog_quarantine"))
+    assert_rows(quarantined.select("text", "reason"), [(small_store.DOCUMENT[:300], "unreadable_document")])
+    assert_holds_small_store(warehouse)
 
 
 def test_earlier_content_is_replaced_but_never_by_invalid_tables(refresh, tmp_path):
@@ -104,9 +121,10 @@ def test_earlier_content_is_replaced_but_never_by_invalid_tables(refresh, tmp_pa
     assert (tmp_path / "out/runs/3/closed").exists()
 
 
-def test_a_stopped_refresh_can_be_abandoned(refresh, empty_dir):
-    refresh(empty_dir, stop_after="stage_catalog")
+def test_a_stopped_refresh_can_be_abandoned(refresh, service):
+    refresh(stop_after="look_up")
     assert_holds_small_store(refresh(start_over=True))
+    assert len(service.asked) == 2 * small_store.TOP
 
 
 def test_an_unknown_stage_is_refused(refresh):

@@ -7,14 +7,15 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
-from playmart.plans.catalog import read_keyed_json
-from playmart.plans.catalog_quality import audit_csv_edition
+from playmart.plans.catalog import land_catalog, read_keyed_json
+from playmart.plans.catalog_quality import audit_csv_edition, profile_catalog
+from playmart.plans.enrichment import score_responses
 from playmart.sources.csv_files import read_foreign_csv, read_inferred_csv, read_own_csv, write_csv_tables
 from playmart.storage.tables import small_frame
 from playmart.warehouse.schema import TABLES
 from tests.comparison import assert_rows, rows_of
 from tests.conftest import session_with
-from tests.inputs import TEXTS, write_inputs
+from tests.inputs import TEXTS, payload, write_inputs
 
 
 def test_csv_round_trip_loses_nothing_and_replaces_earlier_output(spark, tmp_path):
@@ -96,3 +97,24 @@ def test_damaged_records_of_the_csv_edition_are_quarantined(spark, tmp_path):
     assert_rows(
         spark.read.parquet(str(tmp_path / "csv_quarantine")), [(1, texts[1], "malformed"), (2, texts[2], "shifted")]
     )
+
+
+def test_text_cannot_pass_for_valid_json_or_for_a_record(spark, tmp_path):
+    bodies = ['{"1":{"name":"x"}}],"z":[0', r'{"\u0034": "{}", "5": "\u007b}", "\u0036": {}, "6": {"name": "last"}}']
+    data_dir = write_inputs(
+        tmp_path,
+        catalog_files=[{"file_id": number, "body": body} for number, body in enumerate(bodies)],
+        api_responses=[{"response_id": 1, "game_id": 1, "status": 200, "body": payload({"percent": 50}) + '],"z":[0'}],
+    )
+    assert_rows(read_keyed_json(spark, data_dir).select("game_id", "name"), [(6, "last")])
+    assert_rows(score_responses(spark, data_dir).select("avg_ach_pct"), [(0.0,)])
+
+
+def test_a_json_file_lands_with_every_field_and_can_be_profiled(spark, tmp_path):
+    (tmp_path / "games.json").write_text('{"7": {"name": "A", "positive": "12", "notes": "n"}, "3": {"negative": 4}}')
+    landed = land_catalog(spark, str(tmp_path), str(tmp_path / "landing"), str(tmp_path / "games.json"))
+    shown = landed.select("game_id", "source_pos", "positive", "negative", "notes")
+    assert_rows(shown, [(7, 1, 12, None, "n"), (3, 2, None, 4, None)])
+    assert len(landed.columns) == 22
+    profiled = {row.column_name for row in profile_catalog(spark, str(tmp_path / "landing")).collect()}
+    assert profiled >= set(landed.columns[2:])
