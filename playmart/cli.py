@@ -4,12 +4,14 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from playmart.registry import all_jobs
 from playmart.session import build_session
 from playmart.sources.lookup_service import HttpService
 
+Jobs = Mapping[str, Callable]
+
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
@@ -20,7 +22,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             dest="service",
             nargs="?",
             const=HttpService(),
-            type=lambda rate: HttpService(requests_per_second=float(rate)),
+            type=lambda rate: HttpService.at_rate(float(rate)),
             metavar="REQUESTS_PER_SECOND",
             help="ask the remote service at --url-template, by default twice a second",
         )
@@ -46,22 +48,23 @@ def _add_command(commands, name: str, function: Callable) -> None:
     command.add_argument("--master", help="Spark master, if spark-submit doesn't set one")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """A parser with one command per job, whose options are the job's parameters."""
-    parser = argparse.ArgumentParser(prog="playmart", description="Run a job of the game store's warehouse.")
+    parser = argparse.ArgumentParser(prog="playmart", description="Run one of these Spark jobs.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         _add_command(commands, name, function)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run the job that the arguments name, and show or save its result. `jobs` defaults to the warehouse's."""
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, master, save, show = (options.pop(key) for key in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
-    result = all_jobs()[name](build_session(master), **options)
+    result = jobs[name](build_session(master), **options)
     if save:
         result.write.parquet(save)
     else:

@@ -108,13 +108,13 @@ def lookup_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def rarest_achievements(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """List the rarest achievements in each game's last usable answer, which its mean completion hides."""
     usable = with_elements(read_input(spark, data_dir, "api_responses")).where("elements IS NOT NULL")
-    answers = last_answers(usable.select("game_id", *ANSWER_ORDER, "elements"))
     rated = F.transform(
         "elements",
         lambda item, place: F.struct(parse_double(item.percent).alias("pct"), place, item["name"].alias("name")),
     )
     rarest = F.slice(F.sort_array(F.filter(rated, lambda item: item.pct.isNotNull())), 1, count)
-    return answers.select("game_id", F.posexplode(rarest).alias("place", "item")).selectExpr(
+    answers = last_answers(usable.select("game_id", *ANSWER_ORDER, rarest.alias("rarest")))
+    return answers.select("game_id", F.posexplode("rarest").alias("place", "item")).selectExpr(
         "game_id", "place + 1 AS rank_no", "item.name AS achievement_name", "item.pct AS earned_pct"
     )
 

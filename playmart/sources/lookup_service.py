@@ -5,6 +5,7 @@ first, and everything else reads that table.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -16,7 +17,8 @@ from playmart.games.achievements import last_answers
 from playmart.operators.skew import will_be_broadcast
 from playmart.sources import paced_requests
 from playmart.sources.paced_requests import PacedRequests, Transport, http_get
-from playmart.storage.scratch import checkpoint
+from playmart.storage import files
+from playmart.storage.scratch import materialize, scratch_path
 from playmart.storage.tables import read_table
 
 # Tasks get that module's code with the job, so executors don't need this package installed.
@@ -40,17 +42,28 @@ class Service(Protocol):
 class HttpService:
     """The remote service, asked from `connections` tasks that share one overall request rate.
 
-    A task that gets a 429 rests for `throttle_pause` seconds and goes on with its next game. Keep
-    speculative execution off, since a duplicate task would add its own requests to the rate.
+    After a 429 the connection rests for `throttle_pause` seconds and goes on with its next game. With the default
+    of one connection that pauses the whole lookup. Tasks can't signal each other, so further connections each
+    go on until they are throttled themselves. Keep speculative execution off, since a duplicate task would add
+    its own requests to the rate. Answers are landed about every `batch_seconds`.
     """
 
     requests_per_second: float = 2.0
     timeout: float = 10.0
     throttle_pause: float = 10.0
-    connections: int = 2
-    batch_size: int | None = 100
+    connections: int = 1
+    batch_seconds: float = 120.0
     transport: Transport = http_get
 
+    @classmethod
+    def at_rate(cls, requests_per_second: float) -> "HttpService":
+        """The service with as few connections as reach that rate, if an answer takes a quarter of a second."""
+        return cls(requests_per_second, connections=math.ceil(requests_per_second / 4))
+
+    @property
+    def batch_size(self) -> int:
+        return math.ceil(self.requests_per_second * self.batch_seconds)
+
     def answer(self, requests: DataFrame) -> DataFrame:
         interval = self.connections / self.requests_per_second
         ask = PacedRequests(self.transport, interval, self.timeout, self.throttle_pause)
@@ -80,6 +93,17 @@ def request_url(url_template: str) -> Column:
     return F.replace(F.lit(url_template), F.lit("{game_id}"), F.col("game_id").cast("string"))
 
 
+def _batches(requests: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The requests in batches of about `size`. They are stored once, in a folder each, so a batch reads only itself."""
+    spark, requests = requests.sparkSession, materialize(requests)
+    folder, count = scratch_path(spark, "requests"), math.ceil(requests.count() / size)
+    numbered = requests.withColumn("batch", F.pmod(F.xxhash64("game_id"), F.lit(max(count, 1))))
+    numbered.repartition("batch").write.partitionBy("batch").parquet(folder)
+    for name in files.list_names(spark, folder):
+        if name.startswith("batch="):
+            yield spark.read.schema(requests.schema).parquet(f"{folder}/{name}")
+
+
 def land_answers(games: DataFrame, service: Service, path: str, url_template: str = URL_TEMPLATE) -> DataFrame:
     """Ask once for each game that the table at `path` has no answer for, and return that table.
 
@@ -92,9 +116,6 @@ def land_answers(games: DataFrame, service: Service, path: str, url_template: st
     if service.batch_size is None:
         service.answer(requests).write.mode("append").parquet(path)
     else:
-        requests = checkpoint(requests)
-        batches = math.ceil(requests.count() / service.batch_size)
-        for batch_no in range(batches):
-            batch = requests.where(F.pmod(F.xxhash64("game_id"), F.lit(batches)) == batch_no)
+        for batch in _batches(requests, service.batch_size):
             service.answer(batch).write.mode("append").parquet(path)
     return read_table(spark, path, ANSWER_SCHEMA)

@@ -66,7 +66,7 @@ def test_the_rate_limit_holds_over_all_tasks(spark, tmp_path):
 
 
 def test_a_restart_asks_only_for_games_that_are_not_landed(spark, tmp_path, monkeypatch):
-    service = HttpService(1000, throttle_pause=0, batch_size=10, transport=logging_transport(tmp_path / "log"))
+    service = HttpService(1000, throttle_pause=0, batch_seconds=0.01, transport=logging_transport(tmp_path / "log"))
     arguments = spark.range(30).toDF("game_id"), service, str(tmp_path / "answers"), "{game_id}"
     stop_at_call(monkeypatch, HttpService, "answer", 2)
     with pytest.raises(Stopped):
@@ -77,6 +77,26 @@ def test_a_restart_asks_only_for_games_that_are_not_landed(spark, tmp_path, monk
     assert sorted(game_id for game_id, _ in requests_in(tmp_path / "log")) == list(range(30))
 
 
+def test_no_request_goes_out_during_the_pause_after_a_429(spark, tmp_path):
+    service = HttpService(transport=logging_transport(tmp_path / "log"))
+    land_answers(spark.range(2, 8, numPartitions=1).toDF("game_id"), service, str(tmp_path / "answers"), "{game_id}")
+    times = dict(requests_in(tmp_path / "log"))
+    assert min(at - times[2] for at in times.values() if at > times[2]) >= 10
+
+
+def test_a_batch_reads_only_its_own_requests(spark, tmp_path, monkeypatch):
+    answer, stored_rows = HttpService.answer, []
+
+    def noting(service, requests):
+        stored_rows.append(spark.read.parquet(*requests.inputFiles()).count())
+        return answer(service, requests)
+
+    monkeypatch.setattr(HttpService, "answer", noting)
+    service = HttpService(1000, throttle_pause=0, batch_seconds=0.01, transport=logging_transport(tmp_path / "log"))
+    land_answers(spark.range(30).toDF("game_id"), service, str(tmp_path / "answers"), "{game_id}")
+    assert len(stored_rows) == 3 and sum(stored_rows) == 30
+
+
 def test_an_http_error_is_an_answer(monkeypatch):
     def refuse(url, timeout):
         raise urllib.error.HTTPError(url, 403, "Forbidden", {}, io.BytesIO(b"no \xff"))
