@@ -9,7 +9,7 @@ from playmart.operators.frames import any_null, overall
 from playmart.session import shuffle_partitions
 
 
-def _most_shards(spark: SparkSession) -> int:
+def most_shards(spark: SparkSession) -> int:
     """A shard holds a quarter of an even shuffle partition at most. A key that needs several is hot."""
     return 4 * shuffle_partitions(spark)
 
@@ -22,7 +22,7 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     none, Catalyst sees an empty table and drops the parts of a plan that handle them.
     """
     spark = sizes.sparkSession
-    shards = F.ceil(F.try_divide(size, overall(sizes, F.sum(size))) * _most_shards(spark))
+    shards = F.ceil(F.try_divide(size, overall(sizes, F.sum(size))) * most_shards(spark))
     hot = sizes.select(*keys, shards.alias("_shards")).where("_shards > 1")
     return F.broadcast(spark.createDataFrame(hot.toArrow(), hot.schema))
 
@@ -66,7 +66,7 @@ def plan_join_back(
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: DataFrame) -> DataFrame:
     shards = F.coalesce("_shards", F.lit(1))
     # Rows with a null key match nothing, so they may go anywhere.
-    row_shards = F.when(any_null(keys), _most_shards(rows.sparkSession)).otherwise(shards)
+    row_shards = F.when(any_null(keys), most_shards(rows.sparkSession)).otherwise(shards)
     dealt = rows.join(hot, keys, "left").withColumn("_shard", F.pmod(F.xxhash64(*rows.columns), row_shards))
     repeated = lookup.join(hot, keys, "left").withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     return dealt.drop("_shards").join(repeated.drop("_shards"), [*keys, "_shard"], how).drop("_shard")

@@ -1,6 +1,6 @@
 """The four views straight from the landed inputs, without loading a warehouse first.
 
-Each job builds just the tables that its view reads, and publishes the view to the session's SQL.
+Each job stores just the tables that its view reads, and publishes the view over them to the session's SQL.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from playmart.plans.enrichment import recorded_service
 from playmart.registry import job
 from playmart.sources.lookup_service import URL_TEMPLATE, request_url
 from playmart.warehouse.schema import TABLES
-from playmart.warehouse.views import VIEWS, publish_in_session
+from playmart.warehouse.views import VIEWS, publish_in_session, stored_for_views
 
 
 def landed_star(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -30,13 +30,17 @@ def landed_star(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
     return tables | build_star(games, [name for name in names if name in CATALOG_TABLES])
 
 
+def _stored_star(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    return stored_for_views(spark, landed_star(spark, data_dir, *names))
+
+
 @job
 def dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the whole star into the dashboard's wide table, with each game's genres in one string.
 
     Undated games are left out. Games that agree on every other column become one row with all their genres.
     """
-    return publish_in_session(spark, "dashboard_view", landed_star(spark, data_dir, *TABLES))
+    return publish_in_session(spark, "dashboard_view", _stored_star(spark, data_dir, *TABLES))
 
 
 @job
@@ -46,7 +50,7 @@ def genre_view(spark: SparkSession, data_dir: str) -> DataFrame:
     Free games count in `avg_price`. `avg_achievement_pct` covers only the games that were looked up, and
     failed lookups count as 0. `sort_pos` is 1 for the largest `total_peak_ccu`, after any unknown ones.
     """
-    tables = landed_star(spark, data_dir, "dim_genres", "bridge_game_genres", "fact_achievements")
+    tables = _stored_star(spark, data_dir, "dim_genres", "bridge_game_genres", "fact_achievements")
     return publish_in_session(spark, "genre_view", tables)
 
 
@@ -56,7 +60,7 @@ def popularity_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Games with an unknown peak come first, and ties go to the lower id.
     """
-    return publish_in_session(spark, "popularity_view", landed_star(spark, data_dir, "dim_games"))
+    return publish_in_session(spark, "popularity_view", _stored_star(spark, data_dir, "dim_games"))
 
 
 @job
@@ -66,12 +70,12 @@ def achievements_view(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the most played games are enriched. A failed lookup ranks as 0, and a throttled game is absent.
     """
     return publish_in_session(
-        spark, "achievements_view", landed_star(spark, data_dir, "dim_games", "fact_achievements")
+        spark, "achievements_view", _stored_star(spark, data_dir, "dim_games", "fact_achievements")
     )
 
 
 @job
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all four views to the session's SQL over one shared star, and count their rows."""
-    tables = landed_star(spark, data_dir, *TABLES)
+    tables = _stored_star(spark, data_dir, *TABLES)
     return row_counts({name: publish_in_session(spark, name, tables) for name in VIEWS}, "view_name")

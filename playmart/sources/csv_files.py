@@ -27,6 +27,10 @@ DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 
+class UnreadableCsv(ValueError):
+    """A CSV's header doesn't fit its table, so none of its records can be read."""
+
+
 def write_csv_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write each table, with its columns in export order, in place of its earlier CSV."""
 
@@ -57,9 +61,11 @@ def read_foreign_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No CSV for {table.name} at {path}")
     options = {**DIALECT, "multiLine": _holds_text(table)}
-    header = spark.read.options(**options).csv(path).columns
+    header = spark.read.options(**options).csv(path).columns if files.size(spark, path) else []
+    if not header:
+        raise UnreadableCsv(f"{path} has no header")
     if strangers := [name for name in header if name not in table.columns]:
-        raise ValueError(f"{path} has columns that {table.name} lacks: {', '.join(strangers)}")
+        raise UnreadableCsv(f"{path} has columns that {table.name} lacks: {', '.join(strangers)}")
     schema = ", ".join(f"{name} string" for name in (*header, "_malformed"))
     text = spark.read.options(**options, enforceSchema=False, columnNameOfCorruptRecord="_malformed").csv(path, schema)
     text = text.withColumns({name: F.lit(None).cast("string") for name in table.columns if name not in header})

@@ -10,8 +10,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.concurrency import map_together
-from playmart.sources.csv_files import find_csv, read_foreign_csv
+from playmart.sources.csv_files import UnreadableCsv, find_csv, read_foreign_csv
 from playmart.storage.scratch import materialize
+from playmart.storage.tables import small_frame
 from playmart.warehouse.schema import DEPENDANTS, DIMENSIONS, TABLES
 from playmart.warehouse.store import Warehouse
 from playmart.warehouse.validation import InvalidExport, Problems, find_problems
@@ -21,10 +22,24 @@ log = logging.getLogger(__name__)
 Export = Mapping[str, DataFrame]
 
 
-def read_csv_export(spark: SparkSession, folder: str) -> Export:
-    """The export that lies in `folder` as one CSV per table, parsed once."""
+def read_csv_export(spark: SparkSession, folder: str) -> tuple[Export, dict[str, str]]:
+    """The export that lies in `folder` as one CSV per table, parsed once, and why any of its files can't be read.
+
+    Such a file stands in the export as a single misfit, so that it fails like any other bad table.
+    """
     paths = {name: path for name in TABLES if (path := find_csv(spark, folder, name))}
-    return map_together(spark, lambda name: materialize(read_foreign_csv(spark, paths[name], TABLES[name])), paths)
+    unreadable = {}
+
+    def read(name: str) -> DataFrame:
+        table = TABLES[name]
+        try:
+            return materialize(read_foreign_csv(spark, paths[name], table))
+        except UnreadableCsv as error:
+            log.warning("Can't read %s: %s", name, error)
+            unreadable[name] = str(error)
+            return small_frame(spark, [[*(None for _ in table.columns), True]], f"{table.ddl}, misfit boolean")
+
+    return map_together(spark, read, paths), unreadable
 
 
 def check_reload(warehouse: Warehouse, export: Export) -> dict[str, Problems]:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.concurrency import map_together
 from playmart.operators.frames import row_counts
 from playmart.storage import files
-from playmart.storage.tables import small_frame
+from playmart.storage.tables import replace_table, small_frame
 from playmart.warehouse.schema import DEPENDANTS, DIMENSIONS, TABLES
-from playmart.warehouse.views import VIEWS
+from playmart.warehouse.views import SUPPORT_TABLES, VIEWS
 
 
 def _literal(text: str) -> str:
@@ -31,6 +31,7 @@ class Warehouse:
         self.database = database or f"playmart_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
         if not self.database.isidentifier():
             raise ValueError(f"Not a database name: {self.database!r}")
+        self._support_is_current = False
         self._create_if_absent()
 
     def read(self, name: str) -> DataFrame:
@@ -50,18 +51,40 @@ class Warehouse:
         nothing = {table.name: small_frame(self.spark, [], table.ddl) for table in stale if self._has_files(table.name)}
         self._insert(nothing, overwrite=True)
         self._insert(content, overwrite=True)
+        self._keep_views_current()
 
     def append(self, content: Mapping[str, DataFrame]) -> None:
         """Add rows to the given tables, parents first. A table's files appear only once all are written."""
         self._insert(content, overwrite=False)
+        self._keep_views_current()
 
     def publish_views(self) -> None:
-        """Store the four views in the database, and let this session's SQL use their bare names too."""
-        tables = {name: self._full_name(name) for name in TABLES}
+        """Store the four views in the database, and let this session's SQL use their bare names too.
+
+        From then on every load also renews the ranks and hot keys that the views read.
+        """
+        if not self._support_is_current:
+            self._store_support_tables()
+        tables = {name: self._full_name(name) for name in (*TABLES, *SUPPORT_TABLES)}
         for name, query in VIEWS.items():
             self.spark.sql(f"CREATE OR REPLACE VIEW {self._full_name(name)} AS {query.format(**tables)}")
             self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS TABLE {self._full_name(name)}")
 
+    def _keep_views_current(self) -> None:
+        if any(map(self._has_files, SUPPORT_TABLES)):
+            self._store_support_tables()
+
+    def _store_support_tables(self) -> None:
+        tables = {name: self.read(name) for name in TABLES}
+
+        def store(name: str) -> None:
+            stored = replace_table(SUPPORT_TABLES[name](tables), f"{self.folder}/{name}")
+            self._declare(name, stored.schema.toDDL())
+            self.spark.catalog.refreshTable(self._full_name(name))
+
+        map_together(self.spark, store, SUPPORT_TABLES)
+        self._support_is_current = True
+
     def _full_name(self, name: str) -> str:
         return f"{self.database}.{name}"
 
@@ -74,14 +97,18 @@ class Warehouse:
         if files.qualified(self.spark, location) != self.folder:
             raise ValueError(f"The database {self.database} lies in {location}, not in {self.folder}")
         for name, table in TABLES.items():
-            path = f"{self.folder}/{name}"
-            files.make_folder(self.spark, path)
-            definition = f"({table.ddl}) USING parquet LOCATION {_literal(path)}"
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._full_name(name)} {definition}")
+            self._declare(name, table.ddl)
+
+    def _declare(self, name: str, columns: str) -> None:
+        path = f"{self.folder}/{name}"
+        files.make_folder(self.spark, path)
+        definition = f"({columns}) USING parquet LOCATION {_literal(path)}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._full_name(name)} {definition}")
 
     def _insert(self, content: Mapping[str, DataFrame], overwrite: bool) -> None:
         def insert(name: str) -> None:
             content[name].select(*TABLES[name].columns).write.insertInto(self._full_name(name), overwrite)
 
+        self._support_is_current = False
         for level in (DIMENSIONS, DEPENDANTS):
             map_together(self.spark, insert, [table.name for table in level if table.name in content])

@@ -1,63 +1,90 @@
-"""The four analytical views, as Spark SQL over the warehouse tables, whose names stand in braces.
+"""The four analytical views, as Spark SQL over tables whose names stand in braces.
 
 They rely on the declared constraints, which every loader checks: keys are unique and have their parents.
+What plain SQL can't do at scale, ranking all rows and finding hot keys, lies in the `SUPPORT_TABLES`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playmart.concurrency import map_together
+from playmart.operators.frames import overall
+from playmart.operators.ranking import number_rows
+from playmart.operators.skew import most_shards
+from playmart.storage.scratch import materialize
 
-def _ranked(rows: str, measure: str, columns: str) -> str:
-    """SQL that numbers `rows` as `sort_pos`, by `measure` descending with nulls first, then by `game_id`.
+Tables = Mapping[str, DataFrame]
 
-    A global `row_number` would run in one task, and a stored view can't checkpoint a sampled sort. So
-    each row gets a path of ever finer ranges of the sort key. Its position is its place within the
-    finest range, plus the rows of the earlier siblings of each range on its path. The finest range
-    spans 2^16 ids, which bounds a task's share even when half of all games tie on the measure.
+
+def _ranks(fact: DataFrame, measure: str) -> DataFrame:
+    """`(game_id, sort_pos)` by `measure` descending with nulls first, then by id, in one range shuffle."""
+    ranked = number_rows(fact.select("game_id", measure), [F.desc_nulls_first(measure), "game_id"], "sort_pos")
+    return ranked.drop(measure)
+
+
+def _popularity_ranks(tables: Tables) -> DataFrame:
+    return _ranks(tables["fact_game_statistics"], "peak_ccu")
+
+
+def _achievement_ranks(tables: Tables) -> DataFrame:
+    shown = tables["fact_achievements"].join(tables["fact_game_statistics"].select("game_id"), "game_id")
+    return _ranks(shown, "avg_ach_pct")
+
+
+def _hot_members(tables: Tables) -> DataFrame:
+    """`(key_name, member_id, shards)` for the dimension members that have too many games for one task.
+
+    Each has over 1/(16P) of the references by all four keys, for P shuffle partitions. So there are fewer than
+    16P at any scale, and they can be broadcast. They never affect a view's rows.
     """
+    keys = {"fact_game_statistics": ["date_id", "developer_id", "publisher_id"], "bridge_game_genres": ["genre_id"]}
+    fact, bridge = (tables[name].unpivot([], columns, "key_name", "member_id") for name, columns in keys.items())
+    sizes = fact.union(bridge).groupBy("key_name", "member_id").count()
+    shards = F.ceil(F.try_divide("count", overall(sizes, F.sum("count"))) * 4 * most_shards(sizes.sparkSession))
+    return sizes.select("key_name", "member_id", shards.alias("shards")).where("shards > 1")
+
+
+SUPPORT_TABLES: dict[str, Callable[[Tables], DataFrame]] = {
+    "popularity_ranks": _popularity_ranks,
+    "achievement_ranks": _achievement_ranks,
+    "hot_members": _hot_members,
+}
+
+
+def _with_members(rows: str, dimension: str, key: str) -> str:
+    """SQL that joins `rows` to a dimension. A hot member's rows are dealt over shards, and it is repeated for each."""
+    hot = f"LEFT JOIN (SELECT member_id AS {key}, shards FROM {{hot_members}} WHERE key_name = '{key}') hot USING ({key})"
     return f"""
-        WITH items AS (
-            SELECT *, array(0D - floor({measure} / 65536), 0D - {measure},
-                            shiftright(game_id, 40), shiftright(game_id, 16)) AS path
-            FROM ({rows})
-        ),
-        steps AS (
-            SELECT path, size, slice(path, 1, depth) AS parent, slice(path, 1, depth + 1) AS branch
-            FROM (SELECT path, count(*) AS size FROM items GROUP BY path)
-            LATERAL VIEW explode(sequence(0, 3)) AS depth
-        ),
-        branches AS (
-            SELECT branch, sum(sum(size)) OVER (PARTITION BY parent ORDER BY branch) - sum(size) AS ahead
-            FROM steps
-            GROUP BY parent, branch
-        ),
-        offsets AS (SELECT path, sum(ahead) AS ahead FROM steps JOIN branches USING (branch) GROUP BY path)
-        SELECT ahead + row_number() OVER (PARTITION BY path ORDER BY game_id) AS sort_pos, {columns}
-        FROM items JOIN offsets USING (path)
-        ORDER BY sort_pos
+        SELECT * EXCEPT (shard)
+        FROM (SELECT /*+ BROADCAST(hot) */ * EXCEPT (shards), pmod(xxhash64(game_id), nvl(shards, 1)) AS shard
+              FROM {rows} {hot})
+        JOIN (SELECT /*+ BROADCAST(hot) */ * EXCEPT (shards), explode(sequence(0, nvl(shards, 1) - 1)) AS shard
+              FROM {{{dimension}}} {hot})
+        USING ({key}, shard)
     """
 
 
 # Undated games drop out. The id is no grouping key, so games that agree on all else merge their genres.
-DASHBOARD = """
-    WITH game_genres AS (
+DASHBOARD = f"""
+    WITH dated AS ({_with_members("{fact_game_statistics}", "dim_date", "date_id")}),
+    developed AS ({_with_members("dated", "dim_developers", "developer_id")}),
+    published AS ({_with_members("developed", "dim_publishers", "publisher_id")}),
+    game_genres AS (
         SELECT game_id, collect_list(genre_name) AS genre_names
-        FROM {bridge_game_genres} JOIN {dim_genres} USING (genre_id)
+        FROM ({_with_members("{bridge_game_genres}", "dim_genres", "genre_id")})
         GROUP BY game_id
     )
     SELECT name AS game_name, developer_name, publisher_name,
            release_date, release_year, release_month, release_day,
-           IF(count(genre) > 0, array_join(sort_array(collect_set(genre)), ', '), NULL) AS genres,
+           IF(count(genre_names) > 0,
+              array_join(sort_array(array_distinct(flatten(collect_set(genre_names)))), ', '), NULL) AS genres,
            price, achievements, peak_ccu, average_playtime_forever, discount, avg_ach_pct
-    FROM {fact_game_statistics}
-    JOIN {dim_games} USING (game_id)
+    FROM published
+    JOIN {{dim_games}} USING (game_id)
     LEFT JOIN game_genres USING (game_id)
-    LEFT JOIN {fact_achievements} USING (game_id)
-    JOIN {dim_date} USING (date_id)
-    JOIN {dim_developers} USING (developer_id)
-    JOIN {dim_publishers} USING (publisher_id)
-    LATERAL VIEW OUTER explode(genre_names) AS genre
+    LEFT JOIN {{fact_achievements}} USING (game_id)
     GROUP BY ALL
 """
 
@@ -77,17 +104,22 @@ GENRES = """
     ORDER BY sort_pos
 """
 
-POPULARITY = _ranked(
-    "SELECT * FROM {fact_game_statistics} JOIN {dim_games} USING (game_id)",
-    measure="peak_ccu",
-    columns="name AS game_name, peak_ccu, average_playtime_forever, price",
-)
+POPULARITY = """
+    SELECT sort_pos, name AS game_name, peak_ccu, average_playtime_forever, price
+    FROM {popularity_ranks}
+    JOIN {fact_game_statistics} USING (game_id)
+    JOIN {dim_games} USING (game_id)
+    ORDER BY sort_pos
+"""
 
-ACHIEVEMENTS = _ranked(
-    "SELECT * FROM {fact_achievements} JOIN {fact_game_statistics} USING (game_id) JOIN {dim_games} USING (game_id)",
-    measure="avg_ach_pct",
-    columns="name AS game_name, avg_ach_pct, achievements, average_playtime_forever, peak_ccu",
-)
+ACHIEVEMENTS = """
+    SELECT sort_pos, name AS game_name, avg_ach_pct, achievements, average_playtime_forever, peak_ccu
+    FROM {achievement_ranks}
+    JOIN {fact_achievements} USING (game_id)
+    JOIN {fact_game_statistics} USING (game_id)
+    JOIN {dim_games} USING (game_id)
+    ORDER BY sort_pos
+"""
 
 VIEWS = {
     "dashboard_view": DASHBOARD,
@@ -97,12 +129,18 @@ VIEWS = {
 }
 
 
-def view_over(spark: SparkSession, name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """A view's rows over tables that are given as DataFrames, stored or not."""
-    return spark.sql(VIEWS[name], **tables)
+def stored_for_views(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
+    """The tables computed once, so that reading a view repeats no cleaning. No view shows the descriptions."""
+    return map_together(spark, lambda name: materialize(tables[name].drop("about_the_game")), tables)
+
+
+def view_over(spark: SparkSession, name: str, tables: Tables) -> DataFrame:
+    """A view's rows over warehouse tables that are given as DataFrames."""
+    support = {part: materialize(build(tables)) for part, build in SUPPORT_TABLES.items() if part in VIEWS[name]}
+    return spark.sql(VIEWS[name], **tables, **support)
 
 
-def publish_in_session(spark: SparkSession, name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+def publish_in_session(spark: SparkSession, name: str, tables: Tables) -> DataFrame:
     """Make `view_over` available to this session's SQL under the view's name, and return it."""
     view_over(spark, name, tables).createOrReplaceTempView(name)
     return spark.table(name)

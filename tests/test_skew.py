@@ -9,10 +9,8 @@ from playmart.operators.sequences import Sequences, first_after, last_before, ma
 from playmart.operators.skew import hot_keys, join_lookup
 from playmart.plans.audience import weekly_trending_games
 from playmart.plans.catalog import dim_games
-from playmart.plans.views import landed_star
 from playmart.storage.scratch import materialize
-from playmart.warehouse.schema import TABLES
-from playmart.warehouse.views import view_over
+from playmart.warehouse import views
 from tests.comparison import assert_rows, physical_plan, rows_of
 
 
@@ -86,24 +84,28 @@ def test_only_outsized_keys_are_hot(large):
     assert rows_of(hot_keys(events(large).groupBy("key").count(), ["key"], "count")) == [(0, 17)]
 
 
-def test_adaptive_execution_can_split_the_dashboards_joins_to_dimensions(large, odd_dir):
-    tables = landed_star(large, odd_dir, *TABLES)
-    fact = large.range(60_000, numPartitions=8).selectExpr(
-        "id AS game_id",
-        *(
-            f"IF(pmod(hash(id, '{key}'), 3) > 0, 1, id % 5) AS {key}"
-            for key in ("developer_id", "publisher_id", "date_id")
-        ),
-        *(f"hash(id, '{name}') AS {name}" for name in TABLES["fact_game_statistics"].columns[4:]),
+def test_the_dashboard_spreads_a_hot_publisher_without_adaptive_execution(large):
+    large.conf.set("spark.sql.adaptive.enabled", "false")
+    fact = large.range(6000).selectExpr(
+        "id AS game_id", "id AS date_id", "id AS developer_id", "IF(id % 2 = 0, 0, id % 199) AS publisher_id"
     )
-    tables["fact_game_statistics"] = materialize(fact)
-    tables["dim_games"] = large.range(60_000).selectExpr("id AS game_id", "string(id) AS name")
-    large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
-    large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
-    dashboard = view_over(large, "dashboard_view", tables)
-    rows_of(dashboard)
-    for key in ("developer_id", "publisher_id", "date_id"):
-        assert f"(skew=true) [{key}#" in physical_plan(dashboard)
+    tables = {"fact_game_statistics": fact, "bridge_game_genres": fact.selectExpr("game_id", "game_id AS genre_id")}
+    joined = large.sql(
+        views._with_members("{fact}", "publishers", "publisher_id"),
+        fact=fact,
+        publishers=large.range(199).toDF("publisher_id"),
+        hot_members=materialize(views.SUPPORT_TABLES["hot_members"](tables)),
+    )
+    assert_rows(joined.select(*fact.columns), fact)
+    assert largest_partition_share(joined) < 0.25
+
+
+def test_ranking_is_even_with_sparse_ids_and_half_the_games_tied(large):
+    fact = large.range(20_000).selectExpr("xxhash64(id) AS game_id", "int(id % 2 * id) AS peak_ccu")
+    ranks = views.SUPPORT_TABLES["popularity_ranks"]({"fact_game_statistics": fact})
+    expected = fact.select("game_id", F.row_number().over(Window.orderBy(F.desc("peak_ccu"), "game_id")))
+    assert_rows(ranks, expected)
+    assert max(large.read.parquet(path).count() for path in ranks.inputFiles()) < 20_000 / 5
 
 
 def test_scans_read_only_what_a_job_needs(spark, odd_dir):
