@@ -66,7 +66,7 @@ def benchmark_matches(
     they are, and repeated rows once. A benchmark over `max_broadcast_bytes` is joined by a salted shuffle.
     """
     is_small = total_bytes(benchmark) <= max_broadcast_bytes
-    readings = materialize(_readings(benchmark))
+    readings = materialize(_readings(benchmark).where(F.size("template") >= window))
     places = F.collect_list(F.struct("reading", "position")).alias("places")
     index = materialize(_windows(readings, window, "reading").groupBy("window").agg(places))
 
@@ -138,9 +138,9 @@ def _readings(benchmark: DataFrame) -> DataFrame:
 def _windows(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     """The keys, each window's `position` from 0 in the column `template`, and its hash as `window`."""
     last = F.size("template") - size
-    positions = rows.select(*keys, "template", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("position"))
+    position = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("position")
     window = F.xxhash64(F.slice("template", F.col("position") + 1, size))
-    return positions.select(*keys, "position", window.alias("window"))
+    return rows.select(*keys, "template", position).select(*keys, "position", window.alias("window"))
 
 
 def _confirmed(suspects: DataFrame, window: int, min_tokens: int) -> DataFrame:
@@ -153,8 +153,8 @@ def _confirmed(suspects: DataFrame, window: int, min_tokens: int) -> DataFrame:
         return F.slice("item_words", start + 1, window) == F.slice("doc_words", start + F.col("shift") + 1, window)
 
     def filling(place: Column) -> Column:
-        kind, old, new = F.get("template", place), F.get("item_words", place), F.get("doc_words", place + F.col("shift"))
-        return F.struct(kind.alias("kind"), old.alias("old"), new.alias("new"))
+        old, new = F.get("item_words", place), F.get("doc_words", place + F.col("shift"))
+        return F.struct(F.get("template", place).alias("kind"), old.alias("old"), new.alias("new"))
 
     def all_differ(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)

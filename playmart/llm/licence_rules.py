@@ -23,7 +23,8 @@ KEYWORDS = (
     "gpl",
 )
 
-_UNDER = r"(?:under|subject to|governed by|covered by|^license|^spdx license identifier) (?:the terms of )?(?:the |an? )?"
+_GRANTING = "(?:under|subject to|governed by|covered by|^license|^spdx license identifier)"
+_UNDER = f"{_GRANTING} (?:the terms of )?(?:the |an? )?"
 _VERSION = r"(?:version |v ?)?"
 _CC = r"(?:cc|creative commons|creativecommons org licenses) (?:by|attribution)"
 _CC_TERMS = {"NC": "(?:nc|non ?commercial)", "SA": "(?:sa|share ?alike)", "ND": r"(?:nd|no ?deriv\w*)"}
@@ -64,7 +65,7 @@ SENTENCES = [
     ("mit_permission", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit_notice", r"above copyright notice and this permission notice .{0,40}shall be included in all copies"),
     ("boost_permission", r"permission is hereby granted free of charge to any person or organization obtaining"),
-    ("isc_permission", r"permission to use copy modify and (?:or )?distribute this software for any .{0,40}granted provided"),
+    ("isc_permission", r"permission to use copy modify and (?:or )?distribute this software .{0,60}granted provided"),
     ("free_permission", r"permission to use copy modify and (?:or )?distribute this software for any purpose"),
     ("zlib_permission", r"permission is granted to anyone to use this software for any purpose including commercial"),
     ("bsd_permission", r"redistribution and use in source and binary forms with or without modification are permitted"),
@@ -87,7 +88,7 @@ SENTENCES = [
     ("grant=BSL-1.0", rf"{_UNDER}(?:boost software license|bsl 1\.0)"),
     ("grant=CC0-1.0", r"\bcc0\b|creative commons zero"),
     ("grant=Unlicense", rf"free and unencumbered software released into the public domain|{_UNDER}unlicense\b"),
-    ("public_domain", r"(?:released|placed|dedicated) (?:in|into|to) the public domain|(?:work|file) is in the public domain"),
+    ("public_domain", r"(?:released|placed|dedicated|work is|file is) (?:in|into|to) the public domain"),
     ("rights_reserved", r"\ball rights reserved\b"),
     ("copyright", r"^(?:copyright|©) "),
 ]

@@ -93,45 +93,51 @@ class _Densities:
 
     def __init__(self, page: Page):
         self._elements = elements = page.elements
-        self._find_furniture()
         self._chars, self._link_chars, self._tags, self._link_tags = ([0] * len(elements) for _ in range(4))
+        self._has_headline = [False] * len(elements)
         for element, text in filter(None, page.flow):
             self._chars[element.index] += len(text.strip())
+        for element in reversed(elements[1:]):
+            own, parent = element.index, element.parent.index
+            self._chars[parent] += self._chars[own]
+            self._tags[parent] += self._tags[own] + 1
+            self._has_headline[parent] |= self._has_headline[own] or element.tag == "h1"
+
+        self._is_furniture = self._find_furniture()
         for element in reversed(elements[1:]):
             own, parent = element.index, element.parent.index
             is_link = self._is_furniture[own] or element.tag == "a" and "href" in element.attributes.lower()
             if is_link:
                 self._link_chars[own] = self._chars[own]
-            self._chars[parent] += self._chars[own]
             self._link_chars[parent] += self._link_chars[own]
-            self._tags[parent] += self._tags[own] + 1
             self._link_tags[parent] += self._link_tags[own] + is_link
 
         link_share = max(self._link_chars[0], 1) / max(self._chars[0], 1)
         counts = zip(self._chars, self._tags, self._link_chars, self._link_tags)
         self._density = [composite_density(*own, link_share) for own in counts]
 
-    def _find_furniture(self) -> None:
-        """Mark furniture, and note the article that each element lies in."""
+    def _find_furniture(self) -> list[bool]:
+        """Whether each element is marked as furniture, or lies in such.
+
+        Whatever its marks, an element only wraps the content if it holds the `main` element, or the headline with
+        an article or with most of the text. And an article's own header belongs to it.
+        """
         elements = self._elements
-        self._article = [None] * len(elements)
-        for element in elements[1:]:
-            self._article[element.index] = element if element.tag == "article" else self._article[element.parent.index]
-        # Whatever holds the main element, or an article with the page's headline, is a wrapper by any name.
-        wraps, has_headline = [False] * len(elements), [False] * len(elements)
+        wraps, in_article, is_furniture = ([False] * len(elements) for _ in range(3))
         for element in reversed(elements[1:]):
-            own, parent = element.index, element.parent.index
-            wraps[own] |= element.tag == "main" or element.tag == "article" and has_headline[own]
-            wraps[parent] |= wraps[own]
-            has_headline[parent] |= has_headline[own] or element.tag == "h1"
-        self._is_furniture = [False] * len(elements)
-        for element in elements[1:]:
             own = element.index
-            if self._is_furniture[element.parent.index]:
-                self._is_furniture[own] = True
+            is_large = element.tag != "header" and 2 * self._chars[own] > self._chars[0]
+            wraps[own] |= element.tag == "main" or self._has_headline[own] and (element.tag == "article" or is_large)
+            wraps[element.parent.index] |= wraps[own]
+        for element in elements[1:]:
+            own, parent = element.index, element.parent.index
+            in_article[own] = in_article[parent] or element.tag == "article"
+            if is_furniture[parent]:
+                is_furniture[own] = True
             elif not wraps[own] and (element.attributes or element.tag in _FURNITURE_TAGS):
                 marks = _furniture_marks(element)
-                self._is_furniture[own] = bool(marks - {"header"} if self._article[own] else marks)
+                is_furniture[own] = bool(marks - {"header"} if in_article[own] else marks)
+        return is_furniture
 
     def _densest_subtrees(self) -> list[Element]:
         """For each element, the one with the highest density sum in its subtree.
@@ -157,8 +163,8 @@ class _Densities:
     def content(self) -> list[bool]:
         """Whether each element's own text is content.
 
-        From the body down, each element that reaches the threshold contributes its densest subtree. If the heart
-        lies in an `article`, the markup has drawn that boundary already.
+        From the body down, each element that reaches the threshold contributes its densest subtree, and a
+        headline beside the path joins them. If the heart lies in an `article` or holds the headline, it is whole.
         """
         elements, density, best = self._elements, self._density, self._densest_subtrees()
         path = [best[0]]
@@ -166,14 +172,15 @@ class _Densities:
             path.append(path[-1].parent)
         threshold = min(density[element.index] for element in path)
 
-        article = self._article[best[0].index]
+        article = next((element for element in path if element.tag == "article"), None)
         is_content, is_reached = [False] * len(elements), [False] * len(elements)
         is_content[(article or best[0]).index] = density[0] > 0
-        is_reached[0] = density[0] > 0 and not article
+        is_reached[0] = density[0] > 0 and not article and not self._has_headline[best[0].index]
+        on_path = set(path)
         for element in elements[1:]:
             own, parent = element.index, element.parent.index
             is_reached[own] = is_reached[parent] and density[own] >= threshold
-            if is_reached[own]:
+            if is_reached[own] or element.tag == "h1" and is_reached[parent] and element.parent in on_path:
                 is_content[best[own].index] = True
             is_noise = self._is_furniture[own] or density[own] < threshold and self._is_menu(element)
             is_content[own] = (is_content[own] or is_content[parent]) and not is_noise

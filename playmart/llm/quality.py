@@ -61,8 +61,9 @@ def importance_weights(documents: DataFrame, target: DataFrame, buckets: int = 1
 
     def weigh_chunk(texts: pa.Array) -> pa.Array:
         features, owners = _features(texts, buckets)
+        counts = np.bincount(owners, minlength=len(texts))
         weights = np.bincount(owners, log_ratios.value[features], len(texts)).astype(float)
-        return pa.StructArray.from_arrays([np.bincount(owners, None, len(texts)), weights], ["n_features", "log_weight"])
+        return pa.StructArray.from_arrays([counts, weights], ["n_features", "log_weight"])
 
     @F.arrow_udf("struct<n_features: bigint, log_weight: double>")
     def weigh(texts: pa.Array) -> pa.Array:

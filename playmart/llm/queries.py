@@ -118,3 +118,17 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document's own notices name."""
     return scan_licences(read_corpus_table(spark, data_dir, "documents"))
+
+
+JOBS = (
+    simhash_components,
+    benchmark_contamination,
+    repeated_bytes,
+    language_model_scores,
+    quality_selection,
+    packed_pieces,
+    page_texts,
+    toxicity_scores,
+    nearest_embeddings,
+    document_licences,
+)

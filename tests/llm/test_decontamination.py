@@ -50,7 +50,7 @@ def test_plain_passages_match_as_common_runs_of_words_do(spark):
     rng, items = random.Random(0), [(seed, prose(seed + 500, 30)) for seed in range(10)]
     cuts = [" ".join(rng.choice(items)[1].split()[rng.randrange(15) :][: rng.randrange(8, 20)]) for _ in range(80)]
     rows = [(seed, f"{prose(seed, 20)} {cut} {prose(seed + 100, 20)}") for seed, cut in enumerate(cuts)]
-    expected = [(doc_id, item_id) for doc_id, text in rows for item_id, item in items if thirteens(text) & thirteens(item)]
+    expected = [(row[0], item[0]) for row in rows for item in items if thirteens(row[1]) & thirteens(item[1])]
     found = benchmark_matches(documents_of(spark, rows), benchmark_of(spark, items)).select("doc_id", "item_id")
     assert ordered(found.collect()) == ordered(expected)
 

@@ -28,7 +28,7 @@ CASES = [
     ),
     ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"]),
     (f"{prose(1, 60_000)}\nLicensed under the Apache Licence, Version 2.0.", ["Apache-2.0"]),
-    ("Licensed under CC BY-NC 4.0. Released under the MIT License. Released under the MIT License.", ["CC-BY-NC-4.0", "MIT"]),
+    ("Licensed under CC BY-NC 4.0." + " Released under the MIT License." * 2, ["CC-BY-NC-4.0", "MIT"]),
     ("Creative Commons Attribution-NonCommercial-ShareAlike 3.0", ["CC-BY-NC-SA-3.0"]),
     ("// SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0-or-later"]),
     ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),

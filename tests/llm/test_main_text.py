@@ -22,12 +22,13 @@ WORDY = prose(4, 400)
         f"<table><tr><td><ul>{LINKS}</ul><td><h1>{TITLE}</h1>{BODY}<ul>{LINKS}</ul></table>",
         f"<nav>{LINKS}</nav><div><div><h1>{TITLE}</h1><div>{BODY}</div></div></div>",
         f"<header>{WORDY}</header><article><header><h1>{TITLE}</h1></header><div>{BODY}</div></article><aside>{WORDY}",
-        f"<div class=has-sidebar><h1>{TITLE}</h1>{BODY}<div id='userComments'><article><p>{WORDY}</article></div></div>",
+        f"<div class=has-sidebar><h1>{TITLE}</h1>{BODY}<div id=userComments><article><p>{WORDY}</article></div></div>",
         f"<form><div class=cookie-bar>{WORDY}</div><main><h1>{TITLE}</h1>{BODY}<p hidden>{WORDY}</main></form>",
         f"<article><h1>{TITLE}</h1><div class='ad'>{WORDY}</div>{BODY}<form><p>{WORDY}</p></form></article>",
+        f"<div class='page sidebar-left'><div><h1>{TITLE}</h1>{BODY}</div><div><p>{PARAGRAPHS[0]}</div></div>",
         f"<title>x</title><script>a='</p>'<b</script><!-- <p>{WORDY} --><h1>{TITLE}</h2>{BODY}<style>p{{}}",
     ],
-    ids=["divs", "table", "wrapped", "semantic", "comments", "page-form", "inline-advert", "scripts"],
+    ids=["divs", "table", "wrapped", "semantic", "comments", "page-form", "inline-advert", "boxes", "scripts"],
 )
 def test_the_article_is_found_in_any_layout(layout):
     assert main_text(layout) == "\n\n".join([TITLE, *PARAGRAPHS])
@@ -45,7 +46,7 @@ def test_separate_dense_parts_all_count():
         ("plain 1 < 2", "plain 1 < 2"),
         (f"<nav>{LINKS}</nav><footer>Only furniture</footer>", ""),
         ("<p>a &amp;\n\t b&#33; &lt;i&gt; un<b>bro</b>ken<br>line", "a & b! <i> unbroken line"),
-        ("<article><h1>Hi</h1><p><b>One<br><p>Two <a href=x>link</a></p><p title='a>b'>3<p cla", "Hi\n\nOne\n\nTwo link\n\n3"),
+        ("<article><h1>Hi</h1><p><b>1<br><p>2 <a href=x>to</a></p><p title='a>b'>3<p cla", "Hi\n\n1\n\n2 to\n\n3"),
         ("<div>" * 50_000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "�"),
     ],

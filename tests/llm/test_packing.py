@@ -41,7 +41,9 @@ def test_sequences_give_back_every_document(large, name):
     tokenizer = Tokenizer.from_file(path)
     encoded = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text in rows]
     expected = [(doc_id, at, len(ids), ids[at : at + 256]) for doc_id, ids in encoded for at in range(0, len(ids), 256)]
-    read_back = [(row.doc_id, row.start, row.doc_tokens, stored[row.sequence_id][row.offset :][: row.length]) for row in pieces]
+    read_back = [
+        (row.doc_id, row.start, row.doc_tokens, stored[row.sequence_id][row.offset :][: row.length]) for row in pieces
+    ]
     assert ordered(read_back) == ordered(expected)
 
     filled = defaultdict(int)
@@ -53,7 +55,7 @@ def test_sequences_give_back_every_document(large, name):
 
 
 def test_one_common_length_still_fills_its_sequences(large):
-    pieces = large.range(3000).selectExpr("id AS doc_id", "0 AS start", "100 AS length", "'mine' AS rank", "9 AS offset")
+    pieces = large.range(3000).selectExpr("id doc_id", "0 start", "100 length", "'mine' rank", "9 AS offset")
     packed = pack_pieces(pieces, 1000).select("sequence_id", "offset", "rank").collect()
     assert sorted(packed) == [(number, offset, "mine") for number in range(300) for offset in range(0, 1000, 100)]
 

@@ -8,20 +8,6 @@ from playmart.storage.scratch import materialize
 from playmart.storage.tables import small_frame
 from tests.llm.corpora import documents_of, odd_rows, prose
 
-QUERIES = [
-    queries.simhash_components,
-    queries.benchmark_contamination,
-    queries.repeated_bytes,
-    queries.language_model_scores,
-    queries.quality_selection,
-    queries.packed_pieces,
-    queries.page_texts,
-    queries.toxicity_scores,
-    queries.nearest_embeddings,
-    queries.document_licences,
-    corpus_pipeline.run,
-]
-
 
 def write_tables(spark, folder, **rows):
     for name, schema in SCHEMAS.items():
@@ -34,7 +20,7 @@ def no_rows_dir(spark, tmp_path_factory):
     return write_tables(spark, tmp_path_factory.mktemp("no_rows"))
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_an_empty_result(spark, no_rows_dir, query):
     assert query(spark, no_rows_dir).collect() == []
 

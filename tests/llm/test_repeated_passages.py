@@ -13,9 +13,11 @@ from playmart.llm.segments import cut_segments
 from playmart.llm.suffix_array import suffix_array
 from tests.llm.corpora import documents_of, odd_rows, ordered, prose
 
+REPETITIVE_BYTES = st.lists(st.sampled_from([b"a", b"b", b"ab", b"abb", b"\x00", b"\xff"]), max_size=60).map(b"".join)
+
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.sampled_from([b"a", b"b", b"ab", b"abb", b"\x00", b"\xff"]), max_size=60).map(b"".join) | st.binary())
+@given(REPETITIVE_BYTES | st.binary())
 def test_suffix_array_equals_sorting(data):
     assert suffix_array(np.frombuffer(data, np.uint8)).tolist() == sorted(range(len(data)), key=lambda at: data[at:])
 
@@ -27,7 +29,7 @@ def test_segments_hold_each_window_once_under_one_key(texts, length, with_hot_ke
     segments = cut_segments(array, length, np.empty(0, np.uint64))
     if with_hot_keys:
         segments = cut_segments(array, length, np.unique(segments.keys)[::2])
-    windows = [(row, at, key) for row, start, size, key in zip(*segments) for at in range(start, start + size - length + 1)]
+    windows = [(row, start + at, key) for row, start, size, key in zip(*segments) for at in range(size - length + 1)]
     assert [window[:2] for window in windows] == [
         (row, at) for row, text in enumerate(texts) for at in range(len(text) - length + 1)
     ]

@@ -1,4 +1,5 @@
 import random
+from operator import mul
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ def test_results_equal_brute_force(large, count, block_size):
     vectors = small_frame(large, rows, "vec_id bigint, vector array<bigint>").selectExpr("*", "'x' score", "'x' bucket")
     expected = []
     for query_id, query in {(number, tuple(vector)) for number, vector in usable if number % 20 == 0}:
-        scored = [(-sum(a * b for a, b in zip(query, vector)), number) for number, vector in usable if number != query_id]
+        scored = [(-sum(map(mul, query, vector)), number) for number, vector in usable if number != query_id]
         expected += [(query_id, rank, number, -score) for rank, (score, number) in enumerate(sorted(scored)[:10], 1)]
     found = top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, 10, block_size)
     assert ordered(found.collect()) == ordered(expected)

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -19,21 +20,25 @@ def plain_fingerprint(text):
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
-def test_groups_equal_the_closure_of_all_pairs(large):
-    base = prose(1, 900).split()
-    edits = [(step, " ".join(base[: 900 - 3 * step])) for step in range(25)]
-    rows = [*edits, *((100 + seed, prose(seed, 30)) for seed in range(40)), *odd_rows()]
+def plain_groups(rows):
     prints = [plain_fingerprint(text) for _, text in rows]
     groups = [{place} for place in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         if (prints[a] ^ prints[b]).bit_count() <= 2:
             for place in (merged := groups[a] | groups[b]):
                 groups[place] = merged
-    expected = [
+    return [
         (doc_id, value, min(rows[place][0] for place in group if rows[place][0] is not None))
         for (doc_id, _), value, group in zip(rows, prints, groups)
     ]
-    assert any(len({prints[place] for place in group}) > 2 for group in groups)
+
+
+def test_groups_equal_the_closure_of_all_pairs(large):
+    base = prose(1, 900).split()
+    edits = [(step, " ".join(base[: 900 - 3 * step])) for step in range(25)]
+    rows = [*edits, *((100 + seed, prose(seed, 30)) for seed in range(40)), *odd_rows()]
+    expected = plain_groups(rows)
+    assert max(Counter(first for _, first in {row[1:] for row in expected}).values()) > 2
 
     found = near_duplicate_groups(documents_of(large, rows)).collect()
     assert ordered((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found) == ordered(expected)
