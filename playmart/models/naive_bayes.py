@@ -23,7 +23,8 @@ def likeliest_labels(examples: DataFrame, texts: DataFrame, key: str, smoothing:
     taught = examples.select("words", F.explode("labels").alias("label"))
     labels = materialize(taught.groupBy("label").agg(F.count("*").alias("texts"), F.sum(F.size("words")).alias("size")))
     counts = taught.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
-    listed = counts.groupBy("word").agg(F.collect_list(F.struct("label", "count")).alias("uses"), F.sum("count").alias("n"))
+    uses = F.collect_list(F.struct("label", "count")).alias("uses")
+    listed = counts.groupBy("word").agg(uses, F.sum("count").alias("n"))
     expected = listed.withColumn("expected", smoothing * F.col("n") / overall(labels, F.sum("size")))
 
     def weighed(use: Column) -> Column:
@@ -31,11 +32,13 @@ def likeliest_labels(examples: DataFrame, texts: DataFrame, key: str, smoothing:
 
     postings = materialize(expected.select("word", F.transform("uses", weighed).alias("weights")))
     words = texts.select(key, F.size("words").alias("length"), F.explode("words").alias("word"))
+    distinct = words.groupBy(key, "length", "word").count()
     # A text's postings are brought together before they are opened, so the row per word and label is never shuffled.
-    matched = join_lookup(words, postings, ["word"]).repartition(key).select(key, "length", F.inline("weights"))
-    evidence = matched.groupBy(key, "length", "label").agg(F.sum("weight").alias("weight"))
+    matched = join_lookup(distinct, postings, ["word"], key_sample=words).repartition(key)
+    opened = matched.select(key, "length", "count", F.inline("weights"))
+    evidence = opened.groupBy(key, "length", "label").agg(F.expr("sum(count * weight) AS weight"))
     score = F.col("weight") + _exact(F.log("texts") - F.col("length") * F.log1p(F.col("size") / smoothing))
-    scored = join_lookup(evidence, labels, ["label"])
+    scored = join_lookup(evidence, labels, ["label"], key_sample=taught)
     best = scored.groupBy(key).agg(F.min_by("label", F.struct(-score, "label")).alias("label"))
     commonest = overall(labels, F.min_by("label", F.struct(-F.col("texts"), "label")))
     return texts.select(key).join(best, key, "left").withColumn("label", F.coalesce("label", commonest))

@@ -124,7 +124,8 @@ def stream_genre_totals(
         states.merge(updates, batch_id)
 
     catalog = as_first_updates(read_input(spark, data_dir, "raw_games")).select(*state)
-    run_together(spark, lambda: states.start_with(catalog), lambda: totals.start_with(_add_up(_genre_counts(catalog, 1))))
+    first_totals = _add_up(_genre_counts(catalog, 1))
+    run_together(spark, lambda: states.start_with(catalog), lambda: totals.start_with(first_totals))
     feed = stream_input(spark, data_dir, "game_updates", files_per_batch).select(*state)
     run_stream(feed, take, f"{path}_progress", poll_seconds)
     return totals.read().groupBy("genre_name").agg(

@@ -55,13 +55,13 @@ SUPPORT_TABLES: dict[str, Callable[[Tables], DataFrame]] = {
 
 def _with_members(rows: str, dimension: str, key: str) -> str:
     """SQL that joins `rows` to a dimension. A hot member's rows are dealt over shards, and it is repeated for each."""
-    hot = f"LEFT JOIN (SELECT member_id AS {key}, shards FROM {{hot_members}} WHERE key_name = '{key}') hot USING ({key})"
+    hot = f"(SELECT member_id AS {key}, shards FROM {{hot_members}} WHERE key_name = '{key}') AS hot"
     return f"""
         SELECT * EXCEPT (shard)
         FROM (SELECT /*+ BROADCAST(hot) */ * EXCEPT (shards), pmod(xxhash64(game_id), nvl(shards, 1)) AS shard
-              FROM {rows} {hot})
+              FROM {rows} LEFT JOIN {hot} USING ({key}))
         JOIN (SELECT /*+ BROADCAST(hot) */ * EXCEPT (shards), explode(sequence(0, nvl(shards, 1) - 1)) AS shard
-              FROM {{{dimension}}} {hot})
+              FROM {{{dimension}}} LEFT JOIN {hot} USING ({key}))
         USING ({key}, shard)
     """
 

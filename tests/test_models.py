@@ -42,7 +42,7 @@ def test_suggested_genres_mostly_fit_later_games(spark, sample_dir):
 
 
 def test_one_rare_word_decides_among_thousands_of_genres(large, tmp_path):
-    taught = [(f"a fine game about topic{number}", [f"Genre {number}"], "2020-01-01") for number in range(3000)]
+    taught = [(f"game topic{number}", [f"Genre {number}"], "2020-01-01") for number in range(3000)]
     asked = [("a game on topic2718", [], "2024-01-01"), ("unheard of", [], "2024-01-01")]
     games = [
         {"game_id": place, "source_pos": place, "about_the_game": text, "genres": genres, "release_date": released}
