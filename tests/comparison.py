@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from playmart.crosscheck import sql_for
-from playmart.sources.inputs import SCHEMAS
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -26,10 +25,8 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each input table that the folder holds."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
