@@ -2,8 +2,8 @@
 
 Models fitted apart would differ by chance on every rare expression, and that noise would drown a few slurs in a
 long text. Here each count is split between the classes. The split follows the data only as far as the data show
-that it differs from the one it backs off to: a bigram's from that of its last word's continuation count, a word's
-from that of all words with its stem, and a stem's from the classes' overall shares.
+that it differs from the one it backs off to: a bigram's from that of its last word, a word's from that of all
+words with its stem, and a stem's from the classes' overall shares.
 """
 
 from typing import NamedTuple
@@ -16,11 +16,11 @@ from playmart.llm.arrays import find_tokens, pair_hashes, span_hashes
 
 _DISCOUNT = 0.75
 # The classes' mix of languages and topics moves a share's odds by up to this factor, which is no sign of toxicity.
-_DRIFT = 3
+_DRIFT = 2
 _BOUNDARY = np.uint64(1)
 # A word's hash has that of its first bytes in its high bits. Those alone stand for the stem's unseen words.
 _STEM_BYTES = 4
-_STEM_BITS = np.uint64(0xFFFFFF << 40)
+STEM_BITS = np.uint64(0xFFFFFF << 40)
 
 
 def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -29,7 +29,7 @@ def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     stems, wholes = span_hashes(data, starts, np.stack([np.minimum(starts + _STEM_BYTES, ends), ends]))
     rows = np.arange(len(texts))
     text_ends = np.searchsorted(owners, rows, "right")
-    words = np.insert(stems & _STEM_BITS | wholes & ~_STEM_BITS, text_ends, _BOUNDARY)
+    words = np.insert(stems & STEM_BITS | wholes & ~STEM_BITS, text_ends, _BOUNDARY)
     return np.roll(words, 1), words, np.insert(owners, text_ends, rows)
 
 
@@ -57,26 +57,28 @@ class ClassModels(NamedTuple):
     discounted: np.ndarray
 
     @classmethod
-    def fit(cls, before: np.ndarray, after: np.ndarray, counts: np.ndarray, toxic: np.ndarray) -> "ClassModels":
-        """Estimate from distinct word pairs, with the count of each, and the part of it that is toxic."""
+    def fit(
+        cls, before: np.ndarray, after: np.ndarray, counts: np.ndarray, evidence: np.ndarray, toxic: np.ndarray
+    ) -> "ClassModels":
+        """Estimate from distinct word pairs: each one's count, the `evidence` on its class, and that for `toxic`."""
         seen = pd.unique(np.concatenate([before, after]))
-        words = pd.unique(np.concatenate([seen, seen & _STEM_BITS]))
-        contexts, followers, stems = map(pd.Index(words).get_indexer, (before, after, words & _STEM_BITS))
+        words = pd.unique(np.concatenate([seen, seen & STEM_BITS]))
+        contexts, followers, stems = map(pd.Index(words).get_indexer, (before, after, words & STEM_BITS))
         stems, size = np.append(stems, len(words)), len(words) + 1
 
         def per_word(indices: np.ndarray, values: np.ndarray) -> np.ndarray:
             return np.column_stack([np.bincount(indices, column, size) for column in values.T])
 
+        overall = (toxic.sum(dtype=float) + 1) / (evidence.sum(dtype=float) + 2)
+        by_word = per_word(followers, np.column_stack([toxic, evidence]))
+        stem_share = _toxic_share(*per_word(stems, by_word).T, overall)
+        word_share = _toxic_share(*by_word.T, stem_share[stems])
         continuations = np.bincount(followers, minlength=size)
-        toxic_continuations = np.bincount(followers, toxic / counts, size)
-        overall = (toxic_continuations.sum() + 1) / (len(counts) + 2)
-        stem_share = _toxic_share(np.bincount(stems, toxic_continuations), np.bincount(stems, continuations), overall)
-        word_share = _toxic_share(toxic_continuations, continuations, stem_share[stems])
         # The discounts of the lowest order are spread evenly over all words and the unknown one.
         lowest = np.maximum(continuations - _DISCOUNT, 0) + _DISCOUNT * max(np.count_nonzero(continuations), 1) / size
         lowest = np.column_stack([1 - word_share, word_share]) * lowest[:, None]
 
-        pair_share = _toxic_share(toxic, counts, word_share[followers])
+        pair_share = _toxic_share(toxic, evidence, word_share[followers])
         shares = np.column_stack([1 - pair_share, pair_share])
         totals = per_word(contexts, shares * counts[:, None])
         freed = np.divide(_DISCOUNT * per_word(contexts, shares), totals, out=np.ones((size, 2)), where=totals > 0)

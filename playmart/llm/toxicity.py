@@ -8,12 +8,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import SMALL_CHUNK, text_chunks, text_slices
+from playmart.llm.arrays import SMALL_CHUNK, pair_hashes, text_chunks, text_slices
 from playmart.llm.corpus import labelled_sample, whole_text
-from playmart.llm.kneser_ney import ClassModels, Likelihoods, word_pairs
+from playmart.llm.kneser_ney import STEM_BITS, ClassModels, Likelihoods, word_pairs
 from playmart.storage.scratch import materialize
 
 _CALIBRATION_EVERY = 4
+# Evidence is summed as integers, which give the same model in any order.
+_ONE_USE = 1 << 16
+_MOST_USES_PER_DOCUMENT = 8
 _RIDGE = 0.01
 _NEWTON_STEPS = 50
 
@@ -31,20 +34,16 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit on a `labelled_sample` within these bounds, which also bound the model. `labels` is `(doc_id, toxic)`.
 
-    Every fourth document of each class is kept out of the counts, and calibrates the scores. Without toxic
+    Every fourth document of each class calibrates the scores, on models fitted without it. Without toxic
     examples, every score is below one half.
     """
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
     sample = materialize(labelled_sample(documents, marked, max_rows, max_bytes))
     calibrates = F.col("place") % _CALIBRATION_EVERY == 0
-    pairs = sample.where(~calibrates).mapInArrow(_led_pairs, "lead int, before bigint, after bigint, label int")
-    counted = pairs.distinct().groupBy("before", "after").agg(F.count("*").cast("int"), F.sum("label").cast("int"))
-    before, after, counts, toxic = (column.to_numpy() for column in counted.toArrow().columns)
-    classes = ClassModels.fit(before.view(np.uint64), after.view(np.uint64), counts, toxic)
-
-    held = sample.where(calibrates).select("label", _likelihoods(documents.sparkSession, classes).alias("fit"))
+    unseen_fit = _likelihoods(documents.sparkSession, _class_models(sample.where(~calibrates)))
+    held = sample.where(calibrates).select("label", unseen_fit.alias("fit"))
     outcomes, *terms = (column.to_numpy() for column in held.select("label", *_calibration_terms()).toArrow().columns)
-    return ToxicityModel(classes, _logistic_weights(np.column_stack(terms), outcomes).tolist())
+    return ToxicityModel(_class_models(sample), _logistic_weights(np.column_stack(terms), outcomes).tolist())
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -61,17 +60,35 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
-def _led_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word pairs with the word that leads to each.
+def _class_models(examples: DataFrame) -> ClassModels:
+    """Like a word, a pair counts once for each different word before it, so copies don't make a phrase typical."""
+    uses = examples.mapInArrow(_pair_uses, "lead int, before bigint, after bigint, label int, evidence int")
+    distinct = uses.groupBy("lead", "before", "after", "label").agg(F.max("evidence").alias("evidence"))
+    counted = distinct.groupBy("before", "after").agg(
+        F.count("*").cast("int"),
+        *((F.sum(part) / _ONE_USE).cast("float") for part in ("evidence", F.col("evidence") * F.col("label"))),
+    )
+    before, after, *counts = (column.to_numpy() for column in counted.toArrow().columns)
+    return ClassModels.fit(before.view(np.uint64), after.view(np.uint64), *counts)
+
+
+def _pair_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each use of a word pair, with the word that leads to it and its worth as evidence for the label.
 
-    Like a word, a pair counts once for each different word before it. So neither copies of a text nor repeats
-    within it make a phrase typical.
+    A document's uses of one stem share the worth of a few, so a single long text can't make its subject toxic.
     """
     for chunk in text_chunks(batches, SMALL_CHUNK):
         before, after, owners = word_pairs(chunk["text"])
-        pairs = {"before": before.view(np.int64), "after": after.view(np.int64), "label": chunk["label"].take(owners)}
-        leads = np.where(np.diff(owners, prepend=-1) > 0, before, np.roll(before, 1))
-        yield pa.record_batch({"lead": leads.astype(np.int32), **pairs})
+        stem_uses = np.unique_all(pair_hashes(after & STEM_BITS, owners.view(np.uint64)))
+        worth = np.minimum(_ONE_USE, _ONE_USE * _MOST_USES_PER_DOCUMENT // stem_uses.counts)
+        columns = {
+            "lead": np.where(np.diff(owners, prepend=-1) > 0, before, np.roll(before, 1)).astype(np.int32),
+            "before": before.view(np.int64),
+            "after": after.view(np.int64),
+            "label": chunk["label"].take(owners),
+            "evidence": worth[stem_uses.inverse_indices].astype(np.int32),
+        }
+        yield pa.record_batch(columns)
 
 
 def _likelihoods(spark: SparkSession, classes: ClassModels) -> Column:

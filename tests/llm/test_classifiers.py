@@ -57,7 +57,7 @@ def test_a_labelled_sample_keeps_its_bounds(spark):
 def test_each_class_model_is_a_distribution():
     before, after, _ = word_pairs(pa.array([prose(1, 3000) + " ba zorgle" * 9]))
     pairs, counts = np.unique(np.column_stack([before, after]), axis=0, return_counts=True)
-    models = ClassModels.fit(*pairs.T, counts, np.random.default_rng(0).binomial(counts, 0.2))
+    models = ClassModels.fit(*pairs.T, counts, counts, np.random.default_rng(0).binomial(counts, 0.2))
     assert models.continuation.sum(axis=0) == pytest.approx([1, 1])
     for place, word in enumerate(models.words[:50]):
         seen = models.discounted[:-1][pairs[:, 0] == word].sum(axis=0)
