@@ -56,11 +56,11 @@ def cut_segments(texts: pa.Array, length: int, hot_keys: np.ndarray) -> Segments
     """
     data, offsets = text_bytes(texts)
     parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
-    for rows in chunk_slices(offsets, SMALL_CHUNK):
-        bounds = offsets[rows.start : rows.stop + 1]
-        if bounds[-1] - bounds[0] >= length:
-            starts, windows, keys = _window_runs(data[bounds[0] : bounds[-1]], bounds - bounds[0], length, hot_keys)
-            parts.append((bounds[0] + starts, windows, keys))
+    for first in range(0, len(data) - length + 1, SMALL_CHUNK):
+        block = data[first : first + SMALL_CHUNK + length - 1]
+        inner = offsets[slice(*np.searchsorted(offsets, [first, first + len(block)]))] - first
+        starts, windows, keys = _window_runs(block, np.concatenate([[0], inner, [len(block)]]), length, hot_keys)
+        parts.append((first + starts, windows, keys))
     starts, windows, keys = map(np.concatenate, zip(*parts))
 
     # Text that repeats itself keeps one key for as long as it does. Its pieces are equal, and are merged later.

@@ -1,5 +1,6 @@
 import random
 from itertools import groupby
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,10 @@ def test_suffix_array_equals_sorting(data):
 @given(st.lists(st.text("ab", max_size=300), max_size=5), st.integers(1, 12), st.booleans())
 def test_segments_hold_each_window_once_under_one_key(texts, length, with_hot_keys):
     array = pa.array(texts, pa.string())
-    segments = cut_segments(array, length, np.empty(0, np.uint64))
-    if with_hot_keys:
-        segments = cut_segments(array, length, np.unique(segments.keys)[::2])
+    with patch("playmart.llm.segments.SMALL_CHUNK", 37):
+        segments = cut_segments(array, length, np.empty(0, np.uint64))
+        if with_hot_keys:
+            segments = cut_segments(array, length, np.unique(segments.keys)[::2])
     windows = [(row, start + at, key) for row, start, size, key in zip(*segments) for at in range(size - length + 1)]
     assert [window[:2] for window in windows] == [
         (row, at) for row, text in enumerate(texts) for at in range(len(text) - length + 1)
