@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables.
+From the command line: `python corpus_pipeline.py run DATA_DIR --save PATH`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.cli import main
 from playmart.llm import queries
 from playmart.llm.corpus import read_corpus_table
 from playmart.llm.decontamination import drop_contaminated
@@ -55,3 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
