@@ -76,8 +76,13 @@ def _with_cuts(documents: DataFrame, length: int, whole_characters: bool = False
     def per_document(df: DataFrame) -> DataFrame:
         return df.repartition(buckets, *ROW_KEY)
 
-    def gathered(parcels: DataFrame, name: str) -> DataFrame:
-        return per_document(parcels).groupBy(*ROW_KEY).agg(F.flatten(F.collect_list(name)).alias(name))
+    def gathered(parcels: DataFrame, name: str, kind: str) -> DataFrame:
+        def regroup(arrived: pa.Table) -> pa.Table:
+            owners = {key: unpack(arrived, key).to_numpy() for key in ROW_KEY}
+            return pa.table(pack(owners, {name: unpack(arrived, name)}))
+
+        schema = f"id bigint, text_hash int, {name} array<{kind}>"
+        return per_document(by_bucket(parcels, buckets).applyInArrow(regroup, schema))
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batch.filter(batch["is_copy"].is_null()) for batch in batches):
@@ -94,16 +99,19 @@ def _with_cuts(documents: DataFrame, length: int, whole_characters: bool = False
 
     rows = per_document(keyed(documents)).join(per_document(_later_copies(digests)), ROW_KEY, "left")
     announced = rows.mapInArrow(announce, f"bucket int, {_OWNERS}, tag array<int>")
-    shared = by_bucket(announced, buckets).applyInArrow(_shared_keys, "id bigint, text_hash int, tag array<int>")
-    sent = rows.join(gathered(shared, "tag"), ROW_KEY, "left").mapInArrow(
+    shared = by_bucket(announced, buckets).applyInArrow(
+        lambda parcels: _to_owners(_shared_keys(parcels), buckets), f"bucket int, {_OWNERS}, tag array<int>"
+    )
+    sent = rows.join(gathered(shared, "tag", "int"), ROW_KEY, "left").mapInArrow(
         send, f"bucket int, {_OWNERS}, tag array<int>, start array<int>, size array<int>, content array<binary>"
     )
     found = by_bucket(sent, buckets).applyInArrow(
-        lambda parcels: _spans_with_earlier_owner(parcels, length), "id bigint, text_hash int, span array<bigint>"
+        lambda parcels: _to_owners(_spans_with_earlier_owner(parcels, length), buckets),
+        f"bucket int, {_OWNERS}, span array<bigint>",
     )
     text = whole_text("row.text").cast("binary")
     spans = F.when(F.col("is_copy"), F.array(F.length(text).cast("bigint"))).otherwise(F.col("span"))
-    return rows.join(gathered(found, "span"), ROW_KEY, "left").select("row", cut(text, spans).alias("cut"))
+    return rows.join(gathered(found, "span", "bigint"), ROW_KEY, "left").select("row", cut(text, spans).alias("cut"))
 
 
 def _later_copies(digests: DataFrame) -> DataFrame:
@@ -136,6 +144,14 @@ def _owners(chunk: pa.RecordBatch, rows: np.ndarray) -> dict[str, np.ndarray]:
     return {name: chunk[name].to_numpy()[rows] for name in ROW_KEY}
 
 
+def _to_owners(records: dict[str, np.ndarray], buckets: int) -> pa.Table:
+    """Parcels that bring all records of a document to one bucket."""
+    addresses = mix((records["id"] ^ records["text_hash"]).view(np.uint64))
+    order = np.argsort(addresses, kind="stable")
+    sent = {name: column[order] for name, column in records.items()}
+    return pa.table(pack({"bucket": bucket_of(addresses[order], buckets)}, sent))
+
+
 def _salted(chunk: pa.RecordBatch, keys: np.ndarray) -> np.ndarray:
     """Keys that are equal within this chunk, but lead to other buckets than they do from other chunks."""
     return mix(keys + mix(chunk["id"].to_numpy().view(np.uint64) + np.uint64(1)).sum())
@@ -157,15 +173,15 @@ def _announce_keys(chunk: pa.RecordBatch, segments: Segments, buckets: int) -> p
     return pack({"bucket": bucket_of(routes, buckets)}, _owners(chunk, sent.rows) | {"tag": sent.tags})
 
 
-def _shared_keys(parcels: pa.Table) -> pa.Table:
-    """For each document, those of its keys in this bucket that another document has too."""
+def _shared_keys(parcels: pa.Table) -> dict[str, np.ndarray]:
+    """The keys in this bucket that several documents have, once with each of those."""
     ids, hashes, tags = (unpack(parcels, name).to_numpy() for name in (*ROW_KEY, "tag"))
     order = np.argsort(tags)
     ids, hashes, tags = ids[order], hashes[order], tags[order]
     visits = runs(tags, ids, hashes)[0]
     sizes = runs(tags[visits])[1]
     shared = visits[np.repeat(sizes > 1, sizes)]
-    return pa.table(pack({"id": ids[shared], "text_hash": hashes[shared]}, {"tag": tags[shared]}))
+    return {"id": ids[shared], "text_hash": hashes[shared], "tag": tags[shared]}
 
 
 def _merge_equal(contents: pa.Array, ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -195,8 +211,8 @@ def _send_segments(chunk: pa.RecordBatch, segments: Segments, buckets: int) -> p
     return pack({"bucket": bucket_of(routes, buckets)}, owners | records)
 
 
-def _spans_with_earlier_owner(parcels: pa.Table, length: int) -> pa.Table:
-    """For each document, the spans `start << 32 | end` that this bucket's segments show to be repeats."""
+def _spans_with_earlier_owner(parcels: pa.Table, length: int) -> dict[str, np.ndarray]:
+    """The spans `start << 32 | end` that this bucket's segments show to be repeats, with their documents."""
     ids, hashes, tags, starts, sizes = (unpack(parcels, name).to_numpy() for name in (*ROW_KEY, "tag", "start", "size"))
     contents = unpack(parcels, "content")
     unsettled = np.flatnonzero(contents.is_valid().to_numpy(zero_copy_only=False))
@@ -217,8 +233,7 @@ def _spans_with_earlier_owner(parcels: pa.Table, length: int) -> pa.Table:
     segments = np.concatenate([later, losers])
     span_starts = np.concatenate([starts[later], starts[losers] + skipped])
     span_ends = span_starts + np.concatenate([sizes[later], windows + length - 1])
-    owners = {"id": ids[segments], "text_hash": hashes[segments]}
-    return pa.table(pack(owners, {"span": span_starts << 32 | span_ends}))
+    return {"id": ids[segments], "text_hash": hashes[segments], "span": span_starts << 32 | span_ends}
 
 
 def _repeated_windows(
