@@ -1,5 +1,6 @@
 """Finding hot keys, and joining on them."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +28,18 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     return F.broadcast(spark.createDataFrame(hot.toArrow(), hot.schema))
 
 
+def _bytes(size: str) -> float:
+    """A size as Spark writes it in settings and plans, such as `-1`, `256k` or `1.5 MiB`."""
+    number, unit = re.match(r"\s*(-?[\d.]+(?:E\+\d+)?)\s*([KMGTPE]?)", size.upper()).groups()
+    return float(number) * 1024 ** " KMGTPE".index(unit)
+
+
 def will_be_broadcast(df: DataFrame) -> bool:
-    """Whether `df` passes Spark's own size check for a broadcast join."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether `df` passes Spark's own size check for a broadcast join, which starts from the sizes of its files."""
+    spark = df.sparkSession
+    (plan,) = spark.sql("EXPLAIN COST TABLE {df}", df=df).collect()[0]
+    estimate = plan.partition("sizeInBytes=")[2]
+    return bool(estimate) and _bytes(estimate[:40]) <= _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
 def join_lookup(

@@ -36,6 +36,7 @@ COMPARED_COLUMNS = (
     "discount",
     "peak_ccu",
 )
+_LINK = ["game_id", "genre_name"]
 
 
 @job
@@ -112,6 +113,12 @@ def upsert_game_statistics(spark: SparkSession, data_dir: str, output_dir: str |
     return table.read().where("NOT delisted").drop("delisted")
 
 
+def genre_links(spark: SparkSession, folder: str) -> MergedTable:
+    """The table that `sync_genre_bridge` keeps in an output folder. The current links are its `linked` rows."""
+    schema = "game_id bigint, genre_name string, linked boolean, changed_at timestamp, update_id bigint"
+    return MergedTable(spark, f"{folder}/genre_links", schema, lambda rows: latest(rows, _LINK, UPDATE_ORDER))
+
+
 @job
 def sync_genre_bridge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored `genre_links` up to date with each game's last update, and list the links that changed.
@@ -119,13 +126,7 @@ def sync_genre_bridge(spark: SparkSession, data_dir: str, output_dir: str | None
     A deleted link keeps its row with `linked` false. One further row per game, without a genre, notes the
     update that the game is synced to, so that an older one that arrives late changes nothing.
     """
-    link = ["game_id", "genre_name"]
-    table = MergedTable(
-        spark,
-        f"{output_folder(spark, output_dir)}/genre_links",
-        "game_id bigint, genre_name string, linked boolean, changed_at timestamp, update_id bigint",
-        combine=lambda rows: latest(rows, link, UPDATE_ORDER),
-    )
+    table = genre_links(spark, output_folder(spark, output_dir))
     catalog = as_first_updates(read_games(spark, data_dir))
     table.start_with(per_genre(catalog, "game_id", F.lit(True).alias("linked"), *UPDATE_ORDER))
 
@@ -143,10 +144,10 @@ def sync_genre_bridge(spark: SparkSession, data_dir: str, output_dir: str | None
         .withColumn("old", F.coalesce("old", nothing))
         .withColumn("new", F.when(F.col("delisted"), nothing).otherwise(clean_list("genres")))
         .withColumn("genre_name", F.explode(touched))
-        .selectExpr(*link, "array_contains(new, genre_name) IS TRUE AS linked", *UPDATE_ORDER)
+        .selectExpr(*_LINK, "array_contains(new, genre_name) IS TRUE AS linked", *UPDATE_ORDER)
     )
     table.merge(changes)
-    return changes.dropna(subset=link).selectExpr(*link, "IF(linked, 'insert', 'delete') AS change_type")
+    return changes.dropna(subset=_LINK).selectExpr(*_LINK, "IF(linked, 'insert', 'delete') AS change_type")
 
 
 @job

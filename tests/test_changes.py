@@ -7,6 +7,7 @@ from playmart.plans.audience import daily_player_stats
 from playmart.plans.changes import (
     backfill_genre_totals,
     extend_developer_keys,
+    genre_links,
     sync_genre_bridge,
     upsert_achievement_scores,
     upsert_game_statistics,
@@ -33,7 +34,7 @@ def test_synced_links_are_stored_and_a_second_sync_finds_nothing(spark, odd_dir,
     assert not sync_genre_bridge(spark, odd_dir, str(tmp_path)).isEmpty()
     assert sync_genre_bridge(spark, odd_dir, str(tmp_path)).isEmpty()
     assert sync_genre_bridge(spark, earlier, str(tmp_path)).isEmpty()
-    stored = spark.read.parquet(str(tmp_path / "genre_links")).where("linked").select("game_id", "genre_name")
+    stored = genre_links(spark, str(tmp_path)).read().where("linked").select("game_id", "genre_name")
     assert_rows(stored, sql_rows(odd_dir, "SELECT game_id, unnest(genres) FROM {games}", games="listed_games"))
 
 

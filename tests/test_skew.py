@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.ranking import number_rows
 from playmart.operators.sequences import Sequences, first_after, last_before, max_before, sum_after, sum_before
-from playmart.operators.skew import hot_keys, join_lookup
+from playmart.operators.skew import hot_keys, join_lookup, will_be_broadcast
 from playmart.plans.audience import weekly_trending_games
 from playmart.plans.catalog import dim_games
 from playmart.storage.scratch import materialize
@@ -80,6 +80,13 @@ def test_a_small_lookup_is_broadcast_without_salt(spark):
     assert "BroadcastHashJoin" in plan and "_shard" not in plan
 
 
+@pytest.mark.parametrize(("limit", "most_rows"), [("-1", 0), ("8000", 1000), ("256k", 32_768), ("10MB", 1_310_720)])
+def test_the_size_check_follows_the_sessions_limit(large, limit, most_rows):
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    for rows in (1, 900, 30_000, 1_000_000, 2_000_000, 2**62):
+        assert will_be_broadcast(large.range(rows)) == (rows <= most_rows)
+
+
 def test_only_outsized_keys_are_hot(large):
     assert rows_of(hot_keys(events(large).groupBy("key").count(), ["key"], "count")) == [(0, 17)]
 
