@@ -63,7 +63,10 @@ def benchmark_matches(
     names differently. A copy in one case, or with other punctuation, is `verbatim`.
 
     Texts and items with fewer than `window` tokens, null ones included, match nothing. Null ids are reported as
-    they are, and repeated rows once. A benchmark over `max_broadcast_bytes` is joined by a salted shuffle.
+    they are, repeated rows once, and items with equal texts each. Long texts are read whole, other columns are
+    ignored, and either table being empty gives no rows.
+
+    A benchmark over `max_broadcast_bytes` is joined by a salted shuffle.
     """
     is_small = total_bytes(benchmark) <= max_broadcast_bytes
     readings = materialize(_readings(benchmark).where(F.size("template") >= window))

@@ -55,7 +55,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     - `base_score`: its log10 probability under add-one word frequencies;
     - `n_tokens`: its words and the end, of which `n_known` were seen in training, among `train_tokens` in all.
 
-    A text without words is scored as the end mark alone. A model trained on nothing gives each byte 8 bits.
+    A null text, or one without words, is scored as the end mark alone, and a long one whole. Repeated rows tie,
+    other columns are ignored, and an empty table gives no rows. A model trained on nothing gives each byte 8 bits.
     """
     words = model.words.select("token", F.log10(F.col("count") + 1).alias("value"))
     train_tokens, vocabulary = model.words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()

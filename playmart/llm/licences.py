@@ -35,6 +35,7 @@ def scan_licences(
     A sentence with legal wording that no pattern knows has the identifier `unknown`. `n_unmatched` counts the
     sentences that no rule used, which are worth a human look. Where rules tie, the earlier wins. A text without
     a notice has empty lists. The result depends on the text alone, so the id may be null or repeated.
+    Null texts are empty ones, long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def has_keyword(lowered: Column) -> Column:

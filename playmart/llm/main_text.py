@@ -39,7 +39,8 @@ def with_main_text(pages: DataFrame, html: str = "html", output: str = "text") -
     """Add each page's `main_text` as the column `output`, in place of any column of that name.
 
     Rows are independent, so nothing is shuffled and repeated rows get the same text. Null HTML gives the empty
-    string, and invalid UTF-8 reads as replacement characters.
+    string, and invalid UTF-8 reads as replacement characters. Pages of any length or depth are read whole. Other
+    columns pass through, nulls included, and an empty table gives no rows.
     """
 
     @F.arrow_udf("string")

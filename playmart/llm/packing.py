@@ -55,7 +55,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, order: Sequence[str] = ("doc_i
 
     Other columns are carried along, and columns with those two names are replaced. Pieces of equal length are
     ranked by the columns in `order`, which may be null. Ties and repeated rows each get a place of their own.
-    A length that is null, or not from 1 to `capacity`, raises a ValueError.
+    A length that is null, or not from 1 to `capacity`, raises a ValueError. An empty table gives no rows.
     """
     spark, pieces = pieces.sparkSession, materialize(pieces)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))

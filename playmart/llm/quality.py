@@ -51,8 +51,9 @@ def _feature_counts(documents: DataFrame, buckets: int) -> np.ndarray:
 def importance_weights(documents: DataFrame, target: DataFrame, buckets: int = 10_000) -> DataFrame:
     """One row per input row: `doc_id`, `text_hash`, `n_features`, and `log_weight`, high if it resembles `target`.
 
-    The raw model is fitted on all of `documents`. A text without tokens has the log weight 0, and so has every
-    text if `target` has no tokens.
+    The raw model is fitted on all of `documents`. A null text, or one without tokens, has the log weight 0, and
+    so has every text if `target` has no tokens. Long texts are read whole, repeated rows count each time, ids may
+    be null, other columns are ignored, and an empty table gives no rows.
     """
     raw, wanted = _feature_counts(documents, buckets) + 1, _feature_counts(target, buckets)
     prior = _PRIOR_PER_BUCKET * buckets

@@ -43,7 +43,8 @@ def repeated_spans(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
     A byte of a text's UTF-8 is removed if a string of `min_bytes` bytes covers it that a document with a smaller
     id holds too. `spans` lists the maximal removed runs as `(start, end)`, with `end` excluded. Strings never
     cross documents, so shorter and empty texts stay whole, as do repeats within one document. Rows that tie on
-    the id take nothing from each other, and a null id counts as the highest.
+    the id take nothing from each other, repeated rows included, and a null id counts as the highest. Null texts
+    are empty ones, long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     size = F.octet_length(whole_text("row.text")).cast("bigint")
     return _with_cuts(documents, min_bytes).select("row.doc_id", size.alias("n_bytes"), "cut.spans", "cut.kept")

@@ -27,7 +27,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, block_
     Both inputs have the columns `vec_id` and `vector`, an array of integers. A task holds about `block_size`
     components of each. Ties go to the smaller id, and a candidate with the query's own id is passed over. Rows with
     a null id, vector or component take no part. A shorter vector continues with zeros, so an empty one scores 0.
-    A repeated query is answered once, and a repeated candidate takes a rank each time. Scores must fit 64 bits.
+    A repeated query is answered once, and a repeated candidate takes a rank each time. Other columns are ignored,
+    and either table being empty gives no rows. Scores are exact while they fit 64 bits, and wrap beyond that.
     """
     queries, candidates = _usable(queries).distinct(), _usable(candidates)
     blocks = max(1, -(-_components(queries, k) // block_size))

@@ -105,7 +105,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     Documents are linked if their fingerprints differ in at most `max_distance` bits. `component_id` is the smallest
     id that links lead to, and `is_first` marks the document that has it. Texts without words are all linked.
     A null id counts as the highest, so `component_id` is null only where a group has no id at all. Texts that
-    tie on the id are ordered by `text_hash`. Repeated rows get the same result.
+    tie on the id are ordered by `text_hash`. Repeated rows get the same result. Null texts are empty ones, long
+    texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
     rows = materialize(documents.select("doc_id", text_hash(), fingerprint))

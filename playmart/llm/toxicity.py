@@ -49,7 +49,8 @@ def train_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: `doc_id`, a `score` from 0 to 1, and the log-likelihood per token under each model.
 
-    The score depends on the text alone, so repeated rows tie and the id may be null. A text without words scores 0.
+    The score depends on the text alone, so repeated rows tie and the id may be null. A null text, or one without
+    words, scores 0. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     log_odds = sum(weight * term for weight, term in zip(model.calibration, _calibration_terms(), strict=True))
     return documents.select("doc_id", _likelihoods(documents.sparkSession, model.classes).alias("fit")).select(

@@ -9,12 +9,14 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from playmart.cli import build_parser
 from playmart.crosscheck import sql_for
 from playmart.llm import queries
 from tests.comparison import assert_rows, rows_of
+from tests.failures import lose_executor_state
 from tests.llm.test_language_model import plain_scores
 from tests.llm.test_repeated_passages import plain_cuts
 from tests.llm.test_simhash import plain_groups
@@ -67,6 +69,21 @@ def test_nearest_embeddings(spark, sample_dir):
     assert_rows(queries.nearest_embeddings(spark, sample_dir), expected)
 
 
+@pytest.mark.parametrize("job", [queries.repeated_bytes, queries.quality_selection, queries.packed_pieces])
+def test_losing_the_executors_after_every_write_changes_nothing(spark, data_dir, monkeypatch, job):
+    expected, write = rows_of(job(spark, data_dir)), DataFrameWriter.parquet
+
+    def write_then_lose(*arguments, **options):
+        write(*arguments, **options)
+        lose_executor_state(spark)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose)
+    result = job(spark, data_dir)
+    for _ in range(2):
+        assert_rows(result, expected)
+        lose_executor_state(spark)
+
+
 def test_every_job_is_a_command():
     parser = build_parser({job.__name__: job for job in queries.JOBS})
     assert parser.parse_args(["packed_pieces", "in", "--tokenizer-dir", "files"]).tokenizer_dir == "files"
