@@ -1,6 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables.
+In every stage a null text is an empty one, a null id counts as the highest, long texts are read whole, and no
+documents give no rows. All stages but the last pass other columns through, whatever their names or values.
+
 From the command line: `python corpus_pipeline.py run DATA_DIR --save PATH`.
 """
 
@@ -18,7 +21,10 @@ from playmart.storage.scratch import materialize
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that resampling towards the well-labelled ones selects; all, if none is labelled as good."""
+    """Keep the documents that resampling towards the well-labelled ones selects.
+
+    All stay if none is labelled as good. Ties go to the smaller id, and repeated rows stay or go together.
+    """
     return resample(docs, queries.good_examples(docs, sf_dir))
 
 
@@ -28,7 +34,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what a document with a smaller id holds too, and drop the documents that lose all their text."""
+    """Cut out what a document with a smaller id holds too, and drop the documents that lose all their text.
+
+    Rows that tie on the id, repeated ones included, take nothing from each other.
+    """
     return drop_repeated_passages(docs, queries.MIN_REPEAT_BYTES)
 
 
