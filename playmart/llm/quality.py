@@ -9,15 +9,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.arrays import SMALL_CHUNK, find_tokens, pair_hashes, span_hashes, text_chunks, text_slices
-from playmart.llm.corpus import text_hash, whole_text, without
+from playmart.llm.corpus import ordered_id, text_hash, whole_text
 from playmart.llm.parcels import bucket_of
+from playmart.operators.frames import overall
 from playmart.operators.ranking import number_rows
 from playmart.storage.scratch import materialize
 
+BUCKETS = 10_000
+
 # Stands for any token that repeats the one before it, so that stuttering is one feature whatever the word.
 _ECHO = np.uint64(1)
 # The target model starts from this many features per bucket drawn from the raw model.
@@ -48,13 +51,8 @@ def _feature_counts(documents: DataFrame, buckets: int) -> np.ndarray:
     return np.bincount(used.to_numpy(), counts.to_numpy(), buckets)
 
 
-def importance_weights(documents: DataFrame, target: DataFrame, buckets: int = 10_000) -> DataFrame:
-    """One row per input row: `doc_id`, `text_hash`, `n_features`, and `log_weight`, high if it resembles `target`.
-
-    The raw model is fitted on all of `documents`. A null text, or one without tokens, has the log weight 0, and
-    so has every text if `target` has no tokens. Long texts are read whole, repeated rows count each time, ids may
-    be null, other columns are ignored, and an empty table gives no rows.
-    """
+def _fit_weight(documents: DataFrame, target: DataFrame, buckets: int) -> Column:
+    """Fit both models. The result gives the struct `(n_features, log_weight)` of a row's text."""
     raw, wanted = _feature_counts(documents, buckets) + 1, _feature_counts(target, buckets)
     prior = _PRIOR_PER_BUCKET * buckets
     ratios = (wanted * raw.sum() / raw + prior) / (wanted.sum() + prior)
@@ -70,8 +68,26 @@ def importance_weights(documents: DataFrame, target: DataFrame, buckets: int = 1
     def weigh(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([weigh_chunk(texts[rows]) for rows in text_slices(texts, SMALL_CHUNK)])
 
-    weighed = documents.select("doc_id", text_hash(), weigh(whole_text()).alias("weight"))
-    return weighed.select("doc_id", "text_hash", "weight.*")
+    return weigh(whole_text())
+
+
+def _weighed(documents: DataFrame, weight: Column) -> DataFrame:
+    return documents.select("doc_id", text_hash(), weight.alias("weight")).select("doc_id", "text_hash", "weight.*")
+
+
+def _sampling_key(log_weight: Column, hashed_text: Column, seed: int) -> Column:
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", hashed_text), 12) + 0.5) / 2.0**52
+    return log_weight - F.log(-F.log(uniform))
+
+
+def importance_weights(documents: DataFrame, target: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """One row per input row: `doc_id`, `text_hash`, `n_features`, and `log_weight`, high if it resembles `target`.
+
+    The raw model is fitted on all of `documents`. A null text, or one without tokens, has the log weight 0, and
+    so has every text if `target` has no tokens. Long texts are read whole, repeated rows count each time, ids may
+    be null, other columns are ignored, and an empty table gives no rows.
+    """
+    return _weighed(documents, _fit_weight(documents, target, buckets))
 
 
 def gumbel_top_k(weights: DataFrame, keep: int | None = None, seed: int = 0) -> DataFrame:
@@ -82,8 +98,7 @@ def gumbel_top_k(weights: DataFrame, keep: int | None = None, seed: int = 0) ->
     last. Repeated rows draw alike and take a rank each.
     """
     weights = materialize(weights)
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 12) + 0.5) / 2.0**52
-    noisy = weights.withColumn("sampling_key", F.col("log_weight") - F.log(-F.log(uniform)))
+    noisy = weights.withColumn("sampling_key", _sampling_key(F.col("log_weight"), F.col("text_hash"), seed))
     if keep is None:
         keep = weights.where(F.col("log_weight") >= _LEAST_PLAUSIBLE_LOG_RATIO * F.col("n_features")).count()
     ranked = number_rows(noisy, [F.desc("sampling_key"), F.asc_nulls_last("doc_id"), "text_hash"], "rank")
@@ -91,5 +106,15 @@ def gumbel_top_k(weights: DataFrame, keep: int | None = None, seed: int = 0) ->
 
 
 def resample(documents: DataFrame, target: DataFrame, keep: int | None = None, seed: int = 0) -> DataFrame:
-    """The documents that `gumbel_top_k` selects, with all their columns. Repeated rows stay or go together."""
-    return without(documents, gumbel_top_k(importance_weights(documents, target), keep, seed).where("NOT selected"))
+    """The documents that `gumbel_top_k` selects, with all their columns. Repeated rows stay or go together.
+
+    Each is weighed again and compared with the last that was selected, since a join would shuffle all texts.
+    """
+
+    def place(log_weight: Column, hashed_text: Column) -> Column:
+        return F.struct((-_sampling_key(log_weight, hashed_text, seed)).alias("key"), ordered_id(), hashed_text)
+
+    weight = _fit_weight(documents, target, BUCKETS)
+    selected = gumbel_top_k(_weighed(documents, weight), keep, seed).where("selected")
+    last = overall(selected, F.max(place(F.col("log_weight"), F.col("text_hash"))))
+    return documents.where(place(weight["log_weight"], text_hash()) <= last)

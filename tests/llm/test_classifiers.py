@@ -29,6 +29,14 @@ def test_resampling_keeps_unseen_prose_and_drops_junk(large):
     assert sorted(row.doc_id for row in kept.collect()) == [seed for seed in range(700) if seed % 7]
 
 
+@pytest.mark.parametrize("keep", [0, 37])
+def test_resampling_returns_just_the_selected_documents(spark, keep):
+    documents = documents_of(spark, [(seed, prose(seed, seed)) for seed in range(200)])
+    target = documents.where("doc_id % 3 = 0")
+    selected = gumbel_top_k(importance_weights(documents, target), keep).where("selected").select("doc_id").collect()
+    assert ordered(resample(documents.repartition(3), target, keep).select("doc_id").collect()) == ordered(selected)
+
+
 def test_gumbel_top_k_draws_in_proportion_to_the_weights(spark):
     weights = spark.range(40_000).selectExpr("id AS doc_id", "0 AS text_hash", f"id % 2 * {math.log(3)}D AS log_weight")
     chosen = gumbel_top_k(weights, keep=1000).where("selected").collect()
