@@ -1,5 +1,6 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
+import os
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -53,11 +54,16 @@ class _Encoder:
     """Encodes each distinct word once if the tokenizer drops the white space between words, and else whole texts."""
 
     def __init__(self, tokenizer: Tokenizer):
+        # Spark has given this task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         probe = " One two,\tthree\n\n4 \x0b(five)\x0c\r six "
         self._by_word = self._ids(probe) == [number for word in probe.split() for number in self._ids(word)]
+        suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,14 +86,23 @@ class _Encoder:
         if len(self._words) > _MOST_CACHED_WORDS:
             self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        unseen = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unseen))
-        calls = (unseen[first : first + _WORDS_PER_CALL] for first in range(0, len(unseen), _WORDS_PER_CALL))
-        self._encoded = pa.concat_arrays([self._encoded, *map(self._encode_words, calls)])
-        self._words = pa.concat_arrays([self._words, unseen])
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._ends_word.any()
+        for chosen, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_words)):
+            unseen = words.filter(is_new := chosen & (places < 0))
+            places[is_new] = len(self._words) + np.arange(len(unseen))
+            calls = (unseen.slice(first, _WORDS_PER_CALL) for first in range(0, len(unseen), _WORDS_PER_CALL))
+            self._encoded = pa.concat_arrays([self._encoded, *(encode(call.to_pylist()) for call in calls)])
+            self._words = pa.concat_arrays([self._words, unseen])
         return self._encoded.take(places)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+    def _encode_plain(self, words: list[str]) -> pa.ListArray:
+        """Words of letters as one text, which is nearly twice as fast. The tokens that end a word part them again."""
+        (encoding,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, _ID)
+        offsets = np.flatnonzero(np.append(True, self._ends_word[ids]))
+        return pa.ListArray.from_arrays(offsets, ids) if len(offsets) == len(words) + 1 else self._encode_words(words)
+
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return pa.ListArray.from_arrays(offsets, np.array(encoding.ids, _ID))
