@@ -5,6 +5,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+from playmart.llm.memory import release_memory
+
 # Small enough that eight bytes of work space for each byte of text stay in the processor's cache.
 SMALL_CHUNK = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
@@ -42,7 +44,9 @@ def text_slices(texts: pa.Array, size: int) -> Iterator[slice]:
 
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into ones with about `size` bytes in the column `text`."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], size))
+    for batch in batches:
+        yield from (batch[rows] for rows in text_slices(batch["text"], size))
+        release_memory()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

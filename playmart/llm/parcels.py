@@ -11,11 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from playmart.llm.arrays import offsets_of, runs
+from playmart.llm.memory import release_memory
 from playmart.session import shuffle_partitions
 
 
 def pack(destination: Mapping[str, np.ndarray], records: Mapping[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
     """One parcel for each destination. Records keep their order within it."""
+    release_memory()
     order = np.lexsort(tuple(destination.values()))
     starts, sizes = runs(*(column[order] for column in destination.values()))
     offsets = offsets_of(sizes).astype(np.int32)

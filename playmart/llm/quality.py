@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.arrays import SMALL_CHUNK, find_tokens, pair_hashes, span_hashes, text_chunks, text_slices
 from playmart.llm.corpus import ordered_id, text_hash, whole_text
+from playmart.llm.memory import use_small_batches
 from playmart.llm.parcels import bucket_of
 from playmart.operators.frames import overall
 from playmart.operators.ranking import number_rows
@@ -53,6 +54,7 @@ def _feature_counts(documents: DataFrame, buckets: int) -> np.ndarray:
 
 def _fit_weight(documents: DataFrame, target: DataFrame, buckets: int) -> Column:
     """Fit both models. The result gives the struct `(n_features, log_weight)` of a row's text."""
+    use_small_batches(documents.sparkSession)
     raw, wanted = _feature_counts(documents, buckets) + 1, _feature_counts(target, buckets)
     prior = _PRIOR_PER_BUCKET * buckets
     ratios = (wanted * raw.sum() / raw + prior) / (wanted.sum() + prior)

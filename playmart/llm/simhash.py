@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.arrays import runs
 from playmart.llm.corpus import ROW_KEY, keyed, ordered_id, text_hash, whole_text
+from playmart.llm.memory import use_small_batches
 from playmart.llm.parcels import bucket_count
 from playmart.llm.vantage_tree import HammingIndex, VantageTree
 from playmart.operators.components import with_components
@@ -108,6 +109,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     tie on the id are ordered by `text_hash`. Repeated rows get the same result. Null texts are empty ones, long
     texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
+    use_small_batches(documents.sparkSession)
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
     rows = materialize(documents.select("doc_id", text_hash(), fingerprint))
     member = F.struct(ordered_id(), "text_hash", "doc_id")

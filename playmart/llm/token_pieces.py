@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from playmart.llm.arrays import offsets_of, ranges, text_chunks
 from playmart.llm.corpus import whole_text
+from playmart.llm.memory import release_memory, use_small_batches
 
 _CHUNK_BYTES = 4 << 20
 _MOST_CACHED_WORDS = 1 << 20
@@ -34,7 +35,10 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_len
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             ids, offsets = encoder.encode(chunk["text"])
             yield _pieces(chunk["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_length)
+        del encoder
+        release_memory()
 
+    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
 
