@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,8 @@ from playmart.llm.corpus import labelled_sample, whole_text
 from playmart.llm.kneser_ney import STEM_BITS, ClassModels, Likelihoods, word_pairs
 from playmart.storage.scratch import materialize
 
+Values = TypeVar("Values", Column, np.ndarray)
+
 _CALIBRATION_EVERY = 4
 # Evidence is summed as integers, which give the same model in any order.
 _ONE_USE = 1 << 16
@@ -40,10 +43,8 @@ def train_toxicity_model(
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
     sample = materialize(labelled_sample(documents, marked, max_rows, max_bytes))
     calibrates = F.col("place") % _CALIBRATION_EVERY == 0
-    unseen_fit = _likelihoods(documents.sparkSession, _class_models(sample.where(~calibrates)))
-    held = sample.where(calibrates).select("label", unseen_fit.alias("fit"))
-    outcomes, *terms = (column.to_numpy() for column in held.select("label", *_calibration_terms()).toArrow().columns)
-    return ToxicityModel(_class_models(sample), _logistic_weights(np.column_stack(terms), outcomes).tolist())
+    calibration = _calibrate(_class_models(sample.where(~calibrates)), sample.where(calibrates).toArrow())
+    return ToxicityModel(_class_models(sample), calibration)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -52,7 +53,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     The score depends on the text alone, so repeated rows tie and the id may be null. A null text, or one without
     words, scores 0. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    log_odds = sum(weight * term for weight, term in zip(model.calibration, _calibration_terms(), strict=True))
+    terms = _calibration_terms(F.col("fit.tokens"), F.col("fit.ordinary"), F.col("fit.toxic"))
+    log_odds = sum(weight * term for weight, term in zip(model.calibration, terms, strict=True))
     return documents.select("doc_id", _likelihoods(documents.sparkSession, model.classes).alias("fit")).select(
         "doc_id",
         F.when(F.col("fit.tokens") > 1, 1 / (1 + F.exp(-log_odds))).otherwise(0.0).alias("score"),
@@ -105,10 +107,16 @@ def _likelihoods(spark: SparkSession, classes: ClassModels) -> Column:
     return likelihoods(whole_text())
 
 
-def _calibration_terms() -> list[Column]:
-    """The margin per token, and its confidence: chance moves a mean less, by the root of the text's length."""
-    margin, confidence = F.col("fit.toxic") - F.col("fit.ordinary"), F.sqrt("fit.tokens")
-    return [F.lit(1.0), margin, confidence, margin * confidence]
+def _calibration_terms(tokens: Values, ordinary: Values, toxic: Values) -> list[Values]:
+    """A constant, the margin per token, and its confidence: chance moves a mean less, by the root of the length."""
+    margin, confidence = toxic - ordinary, tokens**0.5
+    return [tokens**0, margin, confidence, margin * confidence]
+
+
+def _calibrate(classes: ClassModels, unseen: pa.Table) -> list[float]:
+    models, chunks = Likelihoods(classes), text_chunks(unseen.to_batches(), SMALL_CHUNK)
+    fits = np.hstack([np.empty((3, 0)), *(models.per_token(chunk["text"]) for chunk in chunks)])
+    return _logistic_weights(np.column_stack(_calibration_terms(*fits)), unseen["label"].to_numpy()).tolist()
 
 
 def _logistic_weights(terms: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
