@@ -20,16 +20,21 @@ _CALIBRATION_EVERY = 4
 # Evidence is summed as integers, which give the same model in any order.
 _ONE_USE = 1 << 16
 _MOST_USES_PER_DOCUMENT = 8
-_RIDGE = 0.01
-_NEWTON_STEPS = 50
+# With few labels, the calibration stays near this intercept and slope: toxic text is rare, and has high margins.
+_PRIOR_WEIGHTS = np.array([-3.0, 8.0])
+_PRIOR_PRECISION = np.diag([1 / 2**2, 1 / 3**2])
+_LEAST_SLOPE = 1.0
+_CALIBRATION_STEPS = 500
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the weights of `_calibration_terms` that turn their margin into log odds."""
+    """The two language models, and the line that turns a text's `_standard_margin` into log odds."""
 
     classes: ClassModels
-    calibration: list[float]
+    baseline: float
+    intercept: float
+    slope: float
 
 
 def train_toxicity_model(
@@ -43,8 +48,14 @@ def train_toxicity_model(
     marked = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("label"))
     sample = materialize(labelled_sample(documents, marked, max_rows, max_bytes))
     calibrates = F.col("place") % _CALIBRATION_EVERY == 0
-    calibration = _calibrate(_class_models(sample.where(~calibrates)), sample.where(calibrates).toArrow())
-    return ToxicityModel(_class_models(sample), calibration)
+    held = sample.where(calibrates).toArrow()
+    unseen_margins, _ = _sample_margins(_class_models(sample.where(~calibrates)), held)
+    classes = _class_models(sample)
+    _, baseline = _sample_margins(classes, held)
+    intercept, slope = _logistic_weights(unseen_margins, held["label"].to_numpy())
+    # A few unlucky examples must not turn the order of the scores around.
+    slope = 0.0 if sample.where("label = 1").isEmpty() else max(slope, _LEAST_SLOPE)
+    return ToxicityModel(classes, baseline, intercept, slope)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -53,8 +64,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     The score depends on the text alone, so repeated rows tie and the id may be null. A null text, or one without
     words, scores 0. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    terms = _calibration_terms(F.col("fit.tokens"), F.col("fit.ordinary"), F.col("fit.toxic"))
-    log_odds = sum(weight * term for weight, term in zip(model.calibration, terms, strict=True))
+    margin = _standard_margin(F.col("fit.tokens"), F.col("fit.toxic") - F.col("fit.ordinary"), model.baseline)
+    log_odds = model.intercept + model.slope * margin
     return documents.select("doc_id", _likelihoods(documents.sparkSession, model.classes).alias("fit")).select(
         "doc_id",
         F.when(F.col("fit.tokens") > 1, 1 / (1 + F.exp(-log_odds))).otherwise(0.0).alias("score"),
@@ -107,25 +118,25 @@ def _likelihoods(spark: SparkSession, classes: ClassModels) -> Column:
     return likelihoods(whole_text())
 
 
-def _calibration_terms(tokens: Values, ordinary: Values, toxic: Values) -> list[Values]:
-    """A constant, the margin per token, and its confidence: chance moves a mean less, by the root of the length."""
-    margin, confidence = toxic - ordinary, tokens**0.5
-    return [tokens**0, margin, confidence, margin * confidence]
+def _standard_margin(tokens: Values, margin: Values, baseline: float) -> Values:
+    """The margin per token above ordinary text's, in units of its chance spread, which shrinks as a text grows."""
+    return (margin - baseline) * tokens**0.5
 
 
-def _calibrate(classes: ClassModels, unseen: pa.Table) -> list[float]:
-    models, chunks = Likelihoods(classes), text_chunks(unseen.to_batches(), SMALL_CHUNK)
-    fits = np.hstack([np.empty((3, 0)), *(models.per_token(chunk["text"]) for chunk in chunks)])
-    return _logistic_weights(np.column_stack(_calibration_terms(*fits)), unseen["label"].to_numpy()).tolist()
+def _sample_margins(classes: ClassModels, examples: pa.Table) -> tuple[np.ndarray, float]:
+    """The examples' standard margins, and the baseline: the median margin of the ordinary ones."""
+    models, chunks = Likelihoods(classes), text_chunks(examples.to_batches(), SMALL_CHUNK)
+    tokens, ordinary, toxic = np.hstack([np.empty((3, 0)), *(models.per_token(chunk["text"]) for chunk in chunks)])
+    usual = (toxic - ordinary)[examples["label"].to_numpy() == 0]
+    baseline = float(np.median(usual)) if len(usual) else 0.0
+    return _standard_margin(tokens, toxic - ordinary, baseline), baseline
 
 
-def _logistic_weights(terms: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by damped Newton steps. One added ordinary example makes ignorance lean that way."""
-    terms, outcomes = np.vstack([terms, np.eye(1, terms.shape[1])]), np.append(outcomes, 0)
-    scale = np.sqrt((terms**2).mean(axis=0)) + 1e-6
-    terms, weights = terms / scale, np.zeros(terms.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        chance = np.exp(-np.logaddexp(0, -terms @ weights))
-        curvature = (terms.T * chance * (1 - chance)) @ terms + _RIDGE * np.eye(len(weights))
-        weights += np.linalg.solve(curvature, terms.T @ (outcomes - chance) - _RIDGE * weights) / 2
-    return weights / scale
+def _logistic_weights(margins: np.ndarray, outcomes: np.ndarray) -> list[float]:
+    """The likeliest intercept and slope. Each step solves a quadratic bound on the loss, so none can overshoot."""
+    terms, weights = np.column_stack([np.ones(len(margins)), margins]), _PRIOR_WEIGHTS
+    pull = terms.T @ (outcomes - 0.5) + _PRIOR_PRECISION @ _PRIOR_WEIGHTS
+    for _ in range(_CALIBRATION_STEPS):
+        log_odds = np.abs(terms @ weights) + 1e-9
+        weights = np.linalg.solve((terms.T * np.tanh(log_odds / 2) / (2 * log_odds)) @ terms + _PRIOR_PRECISION, pull)
+    return weights.tolist()
