@@ -6,20 +6,22 @@ token in it, so the commonest token costs no more than one record per block.
 
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial, reduce
-from itertools import islice
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import SMALL_CHUNK, mix, span_hashes, text_bytes, text_chunks, text_slices
+from playmart.llm.arrays import SMALL_CHUNK, mix, runs, span_hashes, text_bytes, text_chunks, text_slices
 from playmart.llm.corpus import total_bytes, whole_text
+from playmart.llm.memory import release_memory, use_small_batches
 from playmart.llm.parcels import bucket_count, bucket_of, by_bucket, pack, unpack
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
 _BLOCK_BYTES = 32 << 20
 _SUMS = pa.struct({"tokens": pa.int64(), "found": pa.int64(), "total": pa.float64()})
 
@@ -42,12 +44,11 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """`(token, count)` over all texts. Tasks sum up a block's worth of text before anything is shuffled."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = (tokenizer.split(chunk["text"]).flatten() for chunk in text_chunks(batches, _CHUNK_BYTES))
-        counts = (pa.RecordBatch.from_struct_array(pc.value_counts(some)) for some in tokens)
-        while block := list(islice(counts, _BLOCK_BYTES // _CHUNK_BYTES)):
-            merged = pa.Table.from_batches(block).group_by("values", use_threads=False).aggregate([("counts", "sum")])
-            yield from merged.rename_columns({"values": "token", "counts_sum": "count"}).to_batches()
+        chunks = text_chunks(batches, _CHUNK_BYTES)
+        for first in chunks:
+            yield _tally(chain([first], islice(chunks, _BLOCK_BYTES // _CHUNK_BYTES)), tokenizer.split)
 
+    use_small_batches(documents.sparkSession)
     tallies = documents.select(whole_text().alias("text")).mapInArrow(
         tally, f"token {tokenizer.token_type}, count bigint"
     )
@@ -78,6 +79,23 @@ def sum_token_values(documents: DataFrame, lookups: Mapping[str, TokenValues]) -
     return blocks.applyInArrow(add_up, f"doc_id bigint, {schema}")
 
 
+def _tally(chunks: Iterator[pa.RecordBatch], split: Callable) -> pa.RecordBatch:
+    """`(token, count)` over one or more chunks. Numbers are counted by sorting, which is faster than hashing them."""
+    parts = (split(chunk["text"]).flatten() for chunk in chunks)
+    first = next(parts)
+    if not pa.types.is_integer(first.type):
+        counts = pa.Table.from_struct_array(pa.chunked_array(map(pc.value_counts, chain([first], parts))))
+        merged = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")]).combine_chunks()
+        return merged.rename_columns({"values": "token", "counts_sum": "count"}).to_batches()[0]
+    tokens = counts = np.empty(0, np.int64)
+    for part in chain([first], parts):
+        tokens, counts = map(np.concatenate, zip((tokens, counts), np.unique_counts(part.to_numpy())))
+        order = np.argsort(tokens, kind="stable")
+        starts = runs(tokens[order])[0]
+        tokens, counts = tokens[order[starts]], np.add.reduceat(counts[order], starts)
+    return pa.record_batch({"token": tokens, "count": counts})
+
+
 def _token_buckets(tokens: pa.Array, buckets: int) -> np.ndarray:
     if pa.types.is_integer(tokens.type):
         return bucket_of(mix(tokens.to_numpy().view(np.uint64)), buckets)
@@ -90,8 +108,7 @@ def _answers(rows: DataFrame, buckets: int, lookup: TokenValues) -> DataFrame:
     split, kind = lookup.tokenizer
 
     def ask(texts: pa.Table) -> pa.Table:
-        chunks = text_chunks(texts.to_batches(), _CHUNK_BYTES)
-        tokens = pa.chunked_array([split(chunk["text"]).flatten().unique() for chunk in chunks]).unique()
+        tokens = _tally(text_chunks(texts.to_batches(), _CHUNK_BYTES), split)["token"]
         block = np.full(len(tokens), texts["block"][0].as_py(), np.int32)
         return pa.table(pack({"bucket": _token_buckets(tokens, buckets), "block": block}, {"token": tokens}))
 
@@ -117,11 +134,17 @@ def _answers(rows: DataFrame, buckets: int, lookup: TokenValues) -> DataFrame:
 
 
 def _sums(texts: pa.Table, split: Callable, known: pa.Array, values: np.ndarray) -> pa.ChunkedArray:
+    release_memory()
+    # Arrow builds its hash table anew for each call, which only large chunks repay. pandas keeps one, for numbers.
+    index = pd.Index(mix(known.to_numpy().view(np.uint64))) if pa.types.is_integer(known.type) else None
     values, parts = np.append(values, 0.0), []
-    for chunk in text_chunks(texts.to_batches(), 2 * _CHUNK_BYTES):
+    for chunk in text_chunks(texts.to_batches(), 4 * _CHUNK_BYTES if index is None else SMALL_CHUNK):
         tokens = split(chunk["text"])
         offsets = tokens.offsets.to_numpy().astype(np.int64)
-        places = pc.index_in(tokens.flatten(), known).fill_null(-1).to_numpy()
+        if index is None:
+            places = pc.index_in(tokens.flatten(), known).fill_null(-1).to_numpy()
+        else:
+            places = index.get_indexer(mix(tokens.flatten().to_numpy().view(np.uint64)))
         found, total = (np.add.reduceat(column, offsets[:-1]) for column in (places >= 0, values[places]))
         parts.append(pa.StructArray.from_arrays([np.diff(offsets), found, total], fields=list(_SUMS)))
     return pa.chunked_array(parts, _SUMS)
