@@ -3,6 +3,10 @@
 Two generative models, one of the target text and one of the raw corpus, draw hashed unigrams and bigrams
 independently. A document's weight is the ratio of its two probabilities. Adding Gumbel noise to the log weights
 and taking the top k samples k documents without replacement, in proportion to their weights.
+
+The method compares examples of equal length. Over whole documents, a slight mismatch of subject would add up to
+more against a book than speaks against a line of junk. So the ratio is tempered: no text weighs more than a short
+example of its own average quality.
 """
 
 from collections.abc import Iterator
@@ -26,8 +30,10 @@ BUCKETS = 10_000
 _ECHO = np.uint64(1)
 # The target model starts from this many features per bucket drawn from the raw model.
 _PRIOR_PER_BUCKET = 1
-# A text like the target's has a log weight near 0 per feature, and below 0 by chance if the raw corpus is clean too.
-_LEAST_PLAUSIBLE_LOG_RATIO = -0.25
+# A text of n features counts as n * m / (n + m) of them: nearly all of a few, and never more than this m.
+_EXAMPLE_FEATURES = 32
+# A text like the target's has a log ratio near 0 per feature, and below 0 by chance if the raw corpus is clean too.
+_LEAST_PLAUSIBLE_LOG_WEIGHT = -0.25 * _EXAMPLE_FEATURES
 
 
 def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +69,8 @@ def _fit_weight(documents: DataFrame, target: DataFrame, buckets: int) -> Column
     def weigh_chunk(texts: pa.Array) -> pa.Array:
         features, owners = _features(texts, buckets)
         counts = np.bincount(owners, minlength=len(texts))
-        weights = np.bincount(owners, log_ratios.value[features], len(texts)).astype(float)
+        tempering = _EXAMPLE_FEATURES / (counts + _EXAMPLE_FEATURES)
+        weights = tempering * np.bincount(owners, log_ratios.value[features], len(texts))
         return pa.StructArray.from_arrays([counts, weights], ["n_features", "log_weight"])
 
     @F.arrow_udf("struct<n_features: bigint, log_weight: double>")
@@ -102,7 +109,7 @@ def gumbel_top_k(weights: DataFrame, keep: int | None = None, seed: int = 0) ->
     weights = materialize(weights)
     noisy = weights.withColumn("sampling_key", _sampling_key(F.col("log_weight"), F.col("text_hash"), seed))
     if keep is None:
-        keep = weights.where(F.col("log_weight") >= _LEAST_PLAUSIBLE_LOG_RATIO * F.col("n_features")).count()
+        keep = weights.where(F.col("log_weight") >= _LEAST_PLAUSIBLE_LOG_WEIGHT).count()
     ranked = number_rows(noisy, [F.desc("sampling_key"), F.asc_nulls_last("doc_id"), "text_hash"], "rank")
     return ranked.withColumn("selected", F.col("rank") <= keep)
 

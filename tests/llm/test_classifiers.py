@@ -29,6 +29,15 @@ def test_resampling_keeps_unseen_prose_and_drops_junk(large):
     assert sorted(row.doc_id for row in kept.collect()) == [seed for seed in range(700) if seed % 7]
 
 
+def test_a_long_clean_text_never_loses_its_place_to_short_junk(spark):
+    # Its subject, a few words that the target lacks, adds up to more against it than all of a short text.
+    book = " ".join(f"{prose(seed, 100)} whale{seed % 3}" for seed in range(1000, 1600))
+    scraps = [(seed, " | ".join(prose(seed, 30).split())) for seed in range(300, 340)]
+    documents = documents_of(spark, [*((seed, prose(seed, 300)) for seed in range(300)), *scraps, (999, book)])
+    kept = resample(documents, documents.where("doc_id < 250"))
+    assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == [*range(300), 999]
+
+
 @pytest.mark.parametrize("keep", [0, 37])
 def test_resampling_returns_just_the_selected_documents(spark, keep):
     documents = documents_of(spark, [(seed, prose(seed, seed)) for seed in range(200)])
