@@ -2,7 +2,7 @@
 
 A text's template is its words in lower case, with a typed placeholder for each number, name and unit. Windows of
 the templates are hash-joined, and the hits that lie equally far apart in item and document form an alignment.
-Only then are the few aligned documents read again, to check that they fill the item's slots consistently.
+Only then are the few aligned documents read again, once each, to check that they fill the items' slots consistently.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -82,12 +82,15 @@ def benchmark_matches(
 
     texts = documents.select(ordered_id(), text_hash(), "doc_id", whole_text().alias("text"))
     hits = look_up(windows_of(texts), index, "window", windows_of(texts.sample(_KEY_SAMPLE_RATE, seed=0)))
+    span = F.struct(F.min("position").alias("first"), (F.max("position") + window - 1).alias("last"))
     alignments = materialize(
         hits.select(*ROW_KEY, "position", F.explode("places").alias("place"))
         .groupBy(*ROW_KEY, "place.reading", (F.col("position") - F.col("place.position")).alias("shift"))
-        .agg(F.collect_set("place.position").alias("starts"))
+        .agg(F.collect_set("place.position").alias("starts"), span.alias("span"))
+        .withColumn("opens", F.array_min("starts"))
     )
-    suspects = look_up(texts.join(alignments, ROW_KEY), readings, "reading", alignments)
+    aligned = _passages(texts, alignments).join(alignments, [*ROW_KEY, "span"])
+    suspects = look_up(aligned, readings, "reading", alignments)
     matches = _confirmed(suspects, window, min_tokens).withColumn("item_id", F.explode("item_ids"))
     strongest = (F.max(name).alias(name) for name in ("matched_tokens", "verbatim"))
     return matches.groupBy("doc_id", "text_hash", "item_id").agg(*strongest)
@@ -146,24 +149,36 @@ def _windows(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     return rows.select(*keys, "template", position).select(*keys, "position", window.alias("window"))
 
 
+def _passages(texts: DataFrame, alignments: DataFrame) -> DataFrame:
+    """The `doc_words` of each aligned `span`. A text is split into words once, even if it holds the whole benchmark."""
+    wanted = materialize(alignments.groupBy(*ROW_KEY).agg(F.collect_set("span").alias("spans")))
+    rows = with_parsed(texts.join(wanted, ROW_KEY), "words", words_of(F.col("text")))
+
+    def passage(span: Column) -> Column:
+        # Inside a lambda, `slice` would copy all of the text's words for each span.
+        words = F.transform(F.sequence(span["first"], span["last"]), lambda place: F.lower(F.get("words", place)))
+        return F.struct(span.alias("span"), words.alias("doc_words"))
+
+    return rows.select(*ROW_KEY, "doc_id", F.inline(F.transform("spans", passage))).distinct()
+
+
 def _confirmed(suspects: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    """The alignments that are long enough, and verbatim or consistent."""
+    """The alignments that are long enough, and verbatim or consistent. `doc_words` start at the item's word `opens`."""
 
     def covered(starts: Column) -> Column:
         return F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + window - 1))))
 
     def is_verbatim(start: Column) -> Column:
-        return F.slice("item_words", start + 1, window) == F.slice("doc_words", start + F.col("shift") + 1, window)
+        return F.slice("item_words", start + 1, window) == F.slice("doc_words", start - F.col("opens") + 1, window)
 
     def filling(place: Column) -> Column:
-        old, new = F.get("item_words", place), F.get("doc_words", place + F.col("shift"))
+        old, new = F.get("item_words", place), F.get("doc_words", place - F.col("opens"))
         return F.struct(F.get("template", place).alias("kind"), old.alias("old"), new.alias("new"))
 
     def all_differ(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
-    rows = with_parsed(suspects, "doc_words", _lowered(words_of(F.col("text"))))
-    rows = with_parsed(rows, "tokens", F.transform(covered(F.col("starts")), filling))
+    rows = with_parsed(suspects, "tokens", F.transform(covered(F.col("starts")), filling))
     slots = F.filter("tokens", lambda token: token["kind"].isin(NUMBER, NAME, UNIT))
     fillings = F.array_distinct(slots)
     names = F.filter(fillings, lambda slot: slot["kind"] == NAME)

@@ -55,6 +55,13 @@ def test_plain_passages_match_as_common_runs_of_words_do(spark):
     assert ordered(found.collect()) == ordered(expected)
 
 
+def test_a_dump_of_the_whole_benchmark_matches_every_item(spark):
+    items = [(seed, prose(seed, 30)) for seed in range(1000)]
+    dump = "\n".join(text for _, text in items)
+    report = contamination_report(documents_of(spark, [(1, dump), (2, prose(-5000, 30))]), benchmark_of(spark, items))
+    assert ordered(report.collect()) == [(1, True, list(range(1000)), 30, False), (2, False, [], 0, False)]
+
+
 def test_dropping_handles_null_and_repeated_ids(large):
     documents = documents_of(large, [(None, ORIGINAL), (None, "clean"), (1, ORIGINAL), (1, ORIGINAL), (1, None)])
     kept = drop_contaminated(documents, benchmark_of(large, [(None, ORIGINAL)]))
