@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators import local_components
 from playmart.operators.skew import join_back, join_lookup
-from playmart.storage.scratch import checkpoint, materialize
+from playmart.storage.scratch import LoopState, materialize
 
 # Tasks get that module's code with the job, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(local_components)
@@ -20,14 +20,15 @@ cloudpickle.register_pickle_by_value(local_components)
 
 def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add `component`, which two nodes share exactly if the two-column `edges` connect them."""
-    steps = []
-    edges = _simple(edges.toDF("a", "b"))
+    steps, graph = [], LoopState()
+    edges = graph.store(_simple(edges.toDF("a", "b")))
     while not edges.isEmpty():
         leaders = materialize(_choose_leaders(edges, seed=len(steps)))
         for end in ("a", "b"):
             edges = join_back(edges, leaders.toDF(end, f"leader_{end}", "degree"), [end], "degree").drop("degree")
-        edges = _simple(edges.selectExpr("leader_a AS a", "leader_b AS b"))
+        edges = graph.store(_simple(edges.selectExpr("leader_a AS a", "leader_b AS b")))
         steps.append(leaders.drop("degree"))
+    graph.clear()
 
     # Follow the leaders from the last, smallest step back, so that each step is joined only once.
     *earlier, labels = [nodes.withColumn("leader", F.col(node)), *steps]
@@ -40,7 +41,7 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 def _simple(edges: DataFrame) -> DataFrame:
     """The edges without loops, direction or repeats."""
-    return checkpoint(edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

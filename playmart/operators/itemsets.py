@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.frames import union_all
 from playmart.operators.skew import join_back
-from playmart.storage.scratch import checkpoint, materialize
+from playmart.storage.scratch import LoopState, materialize
 
 
 def frequent_itemsets(baskets: DataFrame, items: str, support: str, min_support: int) -> DataFrame:
@@ -18,15 +18,16 @@ def frequent_itemsets(baskets: DataFrame, items: str, support: str, min_support:
     measures = [name for name in baskets.columns if name != items]
     sums = [F.sum(name).alias(name) for name in measures]
     frontier = baskets.select(F.slice(items, 1, 0).alias("itemset"), F.col(items).alias("_rest"), *measures)
-    levels = []
+    levels, state = [], LoopState()
     while True:
-        frontier = checkpoint(frontier.where("size(_rest) > 0").groupBy("itemset", "_rest").agg(*sums))
+        frontier = state.store(frontier.where("size(_rest) > 0").groupBy("itemset", "_rest").agg(*sums))
         grown = frontier.select("*", F.posexplode("_rest").alias("_place", "_item"))
         grown = grown.withColumn("itemset", F.array_append("itemset", F.col("_item")))
         totals = grown.groupBy("itemset").agg(F.count("*").alias("_rows"), *sums)
         frequent = materialize(totals.where(F.col(support) >= min_support))
         levels.append(frequent.drop("_rows"))
         if frequent.isEmpty():
+            state.clear()
             return union_all(levels)
         kept = join_back(grown, frequent.select("itemset", "_rows"), ["itemset"], "_rows")
         frontier = kept.withColumn("_rest", F.expr("slice(_rest, _place + 2, size(_rest))"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.skew import join_back, plan_join_back
-from playmart.storage.scratch import checkpoint, materialize
+from playmart.storage.scratch import LoopState, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
@@ -68,8 +68,9 @@ class TeamNetwork:
         payment = F.col("score") / F.col("strength")
         received = (F.col("weight") * (F.sum(payment).over(Window.partitionBy("team")) - payment)).alias("received")
         new_score = ((1 - damping) * even_share + damping * F.sum("received")).alias("score")
+        state = LoopState()
         for iteration in range(1, iterations + 1):
             scores = with_scores(scores).select("id", received).groupBy("id").agg(new_score)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-                scores = checkpoint(scores)
+                scores = state.store(scores)
         return scores.join(self._members.select("id", "member"), "id").select("member", "score")

@@ -54,10 +54,25 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+class OwnFolder:
+    """A folder with a fresh name in `parent`. It is made here, so nothing of anyone else's goes with `remove`."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/playmart-{uuid4().hex}"
+        self._file_system, self._hadoop_path = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Remove the folder and its content now."""
+        self._file_system.delete(self._hadoop_path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder and its content when the application ends."""
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+
 def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a fresh name in `parent`. That folder alone is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/playmart-{uuid4().hex}"
-    file_system, hadoop_path = _resolve(spark, folder)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
-    return folder
+    folder = OwnFolder(spark, parent)
+    folder.remove_at_exit()
+    return folder.path

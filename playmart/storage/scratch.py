@@ -58,3 +58,25 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     path = scratch_path(df.sparkSession, "table")
     df.write.parquet(path, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class LoopState:
+    """Scratch space for a table that every pass of a loop replaces. It holds two passes at most, however many run."""
+
+    def __init__(self) -> None:
+        self._folder: files.OwnFolder | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Like `materialize`. `df` may read the table that was stored before, but nothing may do so afterwards."""
+        spark = df.sparkSession
+        folder = files.OwnFolder(spark, _application_folder(spark))
+        df.write.mode("append").parquet(folder.path)
+        self.clear()
+        self._folder = folder
+        return spark.read.schema(df.schema).parquet(folder.path)
+
+    def clear(self) -> None:
+        """Free the table that was stored last."""
+        if self._folder is not None:
+            self._folder.remove()
+            self._folder = None

@@ -2,9 +2,11 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playmart.storage import files, merged_table, scratch
@@ -41,6 +43,23 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "table")
 
 
+def test_a_loop_keeps_only_its_last_pass_and_leaves_other_tables_alone(spark):
+    def stored(df):
+        return [Path(urlparse(name).path) for name in df.inputFiles()]
+
+    state, other = scratch.LoopState(), scratch.materialize(spark.range(3))
+    first = state.store(other)
+    first_files = stored(first)
+    with pytest.raises(PySparkException):
+        state.store(first.select(F.raise_error(F.col("id").cast("string")).cast("int").alias("id")))
+    second = state.store(first.selectExpr("id + 1 AS id"))
+    assert_rows(second, [(1,), (2,), (3,)])
+    assert first_files and not any(path.exists() for path in first_files)
+    state.clear()
+    assert not any(path.exists() for path in stored(second))
+    assert other.count() == 3
+
+
 def stored_files(table):
     return {path: path.stat().st_mtime_ns for path in Path(table.path).glob("*/*.parquet")}
 
