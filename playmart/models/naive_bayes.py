@@ -7,6 +7,11 @@ from playmart.operators.frames import overall
 from playmart.operators.skew import join_lookup
 from playmart.storage.scratch import materialize
 
+_BROADCAST_BYTES = 32 << 20
+# What a row or a posting takes in memory beside its word or label.
+_ENTRY_BYTES = 40
+_WORDS_PER_TASK = 1 << 19
+
 
 def _exact(log_value: Column) -> Column:
     """In millionths. Integers add up alike in any order, so equal texts can't be told apart by rounding."""
@@ -30,15 +35,44 @@ def likeliest_labels(examples: DataFrame, texts: DataFrame, key: str, smoothing:
     def weighed(use: Column) -> Column:
         return F.struct(use["label"].alias("label"), _exact(F.log1p(use["count"] / F.col("expected"))).alias("weight"))
 
-    postings = materialize(expected.select("word", F.transform("uses", weighed).alias("weights")))
-    words = texts.select(key, F.size("words").alias("length"), F.explode("words").alias("word"))
-    distinct = words.groupBy(key, "length", "word").count()
-    # A text's postings are brought together before they are opened, so the row per word and label is never shuffled.
-    matched = join_lookup(distinct, postings, ["word"], key_sample=words).repartition(key)
-    opened = matched.select(key, "length", "count", F.inline("weights"))
+    postings = materialize(expected.select("word", "n", F.transform("uses", weighed).alias("weights")))
+    opened = _with_postings(texts, postings, key).select(key, "length", "count", F.inline("weights"))
     evidence = opened.groupBy(key, "length", "label").agg(F.expr("sum(count * weight) AS weight"))
     score = F.col("weight") + _exact(F.log("texts") - F.col("length") * F.log1p(F.col("size") / smoothing))
     scored = join_lookup(evidence, labels, ["label"], key_sample=taught)
     best = scored.groupBy(key).agg(F.min_by("label", F.struct(-score, "label")).alias("label"))
     commonest = overall(labels, F.min_by("label", F.struct(-F.col("texts"), "label")))
     return texts.select(key).join(best, key, "left").withColumn("label", F.coalesce("label", commonest))
+
+
+def _with_postings(texts: DataFrame, postings: DataFrame, key: str) -> DataFrame:
+    """Each text's distinct words with their `count` and `weights`, all in one partition, where they can be summed.
+
+    Common words make up most of a text and have the longest postings, so theirs are broadcast. The postings of
+    the other words, however many those are, reach their texts through a shuffle.
+    """
+
+    def counted(words: DataFrame) -> DataFrame:
+        return words.groupBy(key, "length", "word").count()
+
+    total = texts.agg(F.sum(F.size("words"))).first()[0] or 0
+    tasks = max(-(-total // _WORDS_PER_TASK), texts.sparkSession.sparkContext.defaultParallelism)
+    dealt = texts.select(key, "words").repartition(tasks, key)
+    words = dealt.select(key, F.size("words").alias("length"), F.explode("words").alias("word"))
+    is_common = _common_enough(postings)
+    common, rare = (postings.where(chosen).drop("n") for chosen in (is_common, ~is_common))
+    others = words.join(F.broadcast(common.select("word")), "word", "left_anti")
+    fetched = join_lookup(counted(others), rare, ["word"], key_sample=others).repartition(tasks, key)
+    return counted(words).join(F.broadcast(common), "word").unionByName(fetched)
+
+
+def _common_enough(postings: DataFrame) -> Column:
+    """Whether a word is among the commonest, whose postings together fit a broadcast."""
+    magnitude = F.floor(F.log2("n"))
+    size = F.octet_length(F.concat_ws("", "word", "weights.label")) + _ENTRY_BYTES * (F.size("weights") + 1)
+    room = _BROADCAST_BYTES
+    for level, needed in sorted(postings.groupBy(magnitude).agg(F.sum(size)).collect(), reverse=True):
+        room -= needed
+        if room < 0:
+            return magnitude > level
+    return F.lit(True)

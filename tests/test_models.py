@@ -1,5 +1,8 @@
 """The models: accuracy on held-out games, no leaks from them, and inputs with nothing to learn."""
 
+import math
+import random
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -8,8 +11,10 @@ import pytest
 
 from playmart.models.demand import price_demand_model
 from playmart.models.forecast import forecast_daily_peaks
+from playmart.models.naive_bayes import likeliest_labels
 from playmart.models.predictions import impute_critic_scores, predict_hits, suggest_missing_genres
 from playmart.models.segments import AXES, segment_games
+from playmart.storage.tables import small_frame
 from tests.comparison import assert_rows, rows_of, sql_rows
 from tests.inputs import START, odd_tables, write_inputs
 
@@ -52,6 +57,58 @@ def test_one_rare_word_decides_among_thousands_of_genres(large, tmp_path):
     assert_rows(suggested.select("game_id", "suggested_genre"), [(0, "Genre 2718"), (1, "Genre 5")])
 
 
+def labelled_texts(count, labels):
+    """Made-up rows `(id, words, labels)`, in which a few words are common and many are rare."""
+    rng = random.Random(0)
+    texts = [[f"w{int(1000 ** rng.random())}" for _ in range(rng.randint(1, 60))] for _ in range(count)]
+    return [(number, words, [f"Genre {number % labels}"]) for number, words in enumerate(texts)]
+
+
+def label_texts(spark, rows):
+    texts = small_frame(spark, rows, "id bigint, words array<string>, labels array<string>")
+    return likeliest_labels(texts, texts, "id")
+
+
+def shuffled_bytes(node):
+    """The uncompressed size of all shuffles in a plan that has run."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(node.plan())
+    own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(node.children().apply(place)) for place in range(node.children().size()))
+
+
+def test_scoring_shuffles_no_more_for_many_genres_than_for_few(spark):
+    sizes = []
+    for labels in (2, 50):
+        labelled = label_texts(spark, labelled_texts(1000, labels))
+        assert len(labelled.collect()) == 1000
+        sizes.append(shuffled_bytes(labelled._jdf.queryExecution().executedPlan()))
+    assert 0 < sizes[1] < 1.1 * sizes[0]
+
+
+@pytest.mark.parametrize("session", ["spark", "large"])
+@pytest.mark.parametrize("room", [0, 20_000, 1 << 25])
+def test_labels_are_the_likeliest_however_many_words_fit_a_broadcast(request, monkeypatch, session, room):
+    monkeypatch.setattr("playmart.models.naive_bayes._BROADCAST_BYTES", room)
+    rows, counts = labelled_texts(300, 10), defaultdict(Counter)
+    for _, words, (label,) in rows:
+        counts[label].update(words)
+    everywhere = sum(counts.values(), Counter())
+    prior = {word: 500 * count / everywhere.total() for word, count in everywhere.items()}
+
+    def log_chance(words, seen):
+        return sum(math.log(seen[word] + prior[word]) for word in words) - len(words) * math.log(seen.total() + 500)
+
+    def likeliest(words):
+        sharing = [label for label in counts if counts[label].keys() & words]
+        return max(sharing, key=lambda label: log_chance(words, counts[label]))
+
+    expected = [(number, likeliest(words)) for number, words, _ in rows]
+    assert_rows(label_texts(request.getfixturevalue(session), rows), expected)
+
+
 @pytest.mark.parametrize(
     ("job", "label", "has_label", "is_allowed"),
     [
