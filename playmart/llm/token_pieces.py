@@ -28,10 +28,12 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_len
     has more than `max_length`, into full pieces and a rest. An empty text is `end_id` alone, and invalid UTF-8 reads
     as replacement characters. Every input row yields its own pieces, whether its id is null or repeated.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A tokenizer's word cache is never freed, so a worker must load one for all its tasks rather than one for each.
+    tokenizer = documents.sparkSession.sparkContext.broadcast(Tokenizer.from_str(definition))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(Tokenizer.from_str(definition.value))
+        encoder = _Encoder(tokenizer.value)
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             ids, offsets = encoder.encode(chunk["text"])
             yield _pieces(chunk["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, max_length)

@@ -1,6 +1,7 @@
 import os
 from collections import Counter, defaultdict
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from playmart.llm.packing import assemble_sequences, pack_pieces, plan_patterns
-from playmart.llm.token_pieces import token_pieces
+from playmart.llm.token_pieces import _Encoder, token_pieces
 from tests.llm.corpora import documents_of, odd_rows, ordered, prose
 
 
@@ -54,6 +55,19 @@ def test_sequences_give_back_every_document(large, name):
     assert sum(filled.values()) > 0.99 * 256 * len(stored)
 
 
+def test_a_worker_loads_one_tokenizer_for_all_its_tasks(spark, monkeypatch, tmp_path):
+    def noting_encoder(tokenizer):
+        (tmp_path / f"{os.getpid()}.{vars(tokenizer).setdefault('mark', uuid4().hex)}").touch()
+        return _Encoder(tokenizer)
+
+    monkeypatch.setattr("playmart.llm.token_pieces._Encoder", noting_encoder)
+    tasks = 8 * spark.sparkContext.defaultParallelism
+    documents = spark.range(tasks, numPartitions=tasks).selectExpr("id AS doc_id", "'one two' AS text")
+    pieces = token_pieces(documents, str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), 2, 256)
+    assert len(pieces.collect()) == tasks
+    assert set(Counter(load.stem for load in tmp_path.iterdir()).values()) == {1}
+
+
 def test_one_common_length_still_fills_its_sequences(large):
     pieces = large.range(3000).selectExpr("id doc_id", "0 start", "100 length", "'mine' rank", "9 AS offset")
     packed = pack_pieces(pieces, 1000).select("sequence_id", "offset", "rank").collect()
